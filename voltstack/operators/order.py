@@ -1,0 +1,23 @@
+"""Sorting, top-k and latest-row selection."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+
+def sort_by(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Multi-key sort; pass columns with explicit direction and NULL placement."""
+    return df.orderBy(*order)
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """First ``k`` rows by ``order``; Spark plans this as ``TakeOrderedAndProject``,
+    which keeps only ``k`` rows per task before merging."""
+    return df.orderBy(*order).limit(k)
+
+
+def latest_row(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The single first row by ``order`` (e.g. newest timestamp, then largest id)."""
+    return df.orderBy(*order).limit(1)
