@@ -57,3 +57,13 @@ def exists_gate(df: DataFrame, probe: DataFrame) -> DataFrame:
     one = probe.select(F.lit(1).alias("__g")).limit(1)
     # At most one row after the limit, so the broadcast is size-safe.
     return df.withColumn("__g", F.lit(1)).join(F.broadcast(one), on="__g", how="left_semi").drop("__g")
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame (e.g. a global aggregate) to every row of ``df``.
+
+    The one-row side is broadcast (its size is fixed) and joined on a constant
+    key, so the plan is a broadcast hash join rather than a cartesian product.
+    """
+    keyed = F.broadcast(one_row.withColumn("__attach", F.lit(1)))
+    return df.withColumn("__attach", F.lit(1)).join(keyed, "__attach", "left").drop("__attach")

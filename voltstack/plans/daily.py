@@ -17,6 +17,8 @@ tables come from the same silver version.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,18 @@ SUMMARY_SCHEMA = (
 )
 
 
+def write_tables(wh: Warehouse, layer: str, frames: dict[str, DataFrame], parallel: int = 4) -> None:
+    """Write independent tables as concurrent Spark jobs.
+
+    Small tables use a fraction of the task slots each; submitting them together
+    keeps the cluster busy instead of waiting for each write in turn.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+        futures = [pool.submit(wh.replace, df, layer, name) for name, df in frames.items()]
+        for f in futures:
+            f.result()
+
+
 def bronze(wh: Warehouse) -> DataFrame:
     return wh.read_log("bronze", "ev_raw", BRONZE_SCHEMA)
 
@@ -77,9 +91,8 @@ def gold_refresh(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
     table and returns ``(table_name, row_count)``.
     """
     built = gold.build_gold(silver_version)
+    write_tables(wh, "gold", {n: built[n] for n in ["fact_registration", "dim_vehicle", "dim_location", "dim_utility"]})
     # Marts are built from the written fact and dimensions, not recomputed.
-    for name in ["fact_registration", "dim_vehicle", "dim_location", "dim_utility"]:
-        wh.replace(built[name], "gold", name)
     fact = wh.read("gold", "fact_registration")
     vehicles = wh.read("gold", "dim_vehicle")
     locations = wh.read("gold", "dim_location")
@@ -89,8 +102,7 @@ def gold_refresh(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
         "mart_county_adoption": gold.mart_county_adoption(star),
         "mart_type_share": gold.mart_type_share(star),
     }
-    for name, df in marts.items():
-        wh.replace(df, "gold", name)
+    write_tables(wh, "gold", marts)
     counts = [(name, wh.read("gold", name).count()) for name in GOLD_TABLES]
     spark = silver_version.sparkSession
     out = spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -70,6 +70,17 @@ def _marts(spark: SparkSession, tables_dir: str, run: str) -> Warehouse:
     return wh
 
 
+def _mart_frames(spark: SparkSession, tables_dir: str, run: str) -> dict[str, DataFrame]:
+    """The three marts over a freshly written silver version, without writing gold.
+
+    Dashboard figures only need the marts; building them straight from the
+    written silver skips four table writes and their read-backs.
+    """
+    _, current = _silver(spark, tables_dir, run)
+    built = gold.build_gold(current)
+    return {name: built[name] for name in ("mart_year_make", "mart_county_adoption", "mart_type_share")}
+
+
 def _seed(wh: Warehouse, df: DataFrame, layer: str, name: str) -> None:
     """Start a warehouse log from an existing table (a plain distributed copy)."""
     wh.append(df, layer, name)
@@ -133,15 +144,15 @@ def dim_utility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_year_make(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _marts(spark, tables_dir, "mart_year_make").read("gold", "mart_year_make")
+    return _one_gold_table(spark, tables_dir, "mart_year_make")
 
 
 def mart_county_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _marts(spark, tables_dir, "mart_county").read("gold", "mart_county_adoption")
+    return _one_gold_table(spark, tables_dir, "mart_county_adoption")
 
 
 def mart_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _marts(spark, tables_dir, "mart_type_share").read("gold", "mart_type_share")
+    return _one_gold_table(spark, tables_dir, "mart_type_share")
 
 
 def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,46 +218,42 @@ def ask_question(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- dashboard figures -----------------------------------------------------------
 
-def _mart(wh: Warehouse, name: str) -> DataFrame:
-    return wh.read("gold", name)
-
-
 def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _marts(spark, tables_dir, "kpis")
-    return insights.headline_kpis(_mart(wh, "mart_year_make"), _mart(wh, "mart_county_adoption"))
+    m = _mart_frames(spark, tables_dir, "kpis")
+    return insights.headline_kpis(m["mart_year_make"], m["mart_county_adoption"])
 
 
 def top_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.top_makes(_mart(_marts(spark, tables_dir, "top_makes"), "mart_year_make"))
+    return insights.top_makes(_mart_frames(spark, tables_dir, "top_makes")["mart_year_make"])
 
 
 def county_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _marts(spark, tables_dir, "drilldown")
-    return insights.county_drilldown(_mart(wh, "mart_type_share"), _mart(wh, "mart_county_adoption"))
+    m = _mart_frames(spark, tables_dir, "drilldown")
+    return insights.county_drilldown(m["mart_type_share"], m["mart_county_adoption"])
 
 
 def make_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.make_summary(_mart(_marts(spark, tables_dir, "make_summary"), "mart_year_make"))
+    return insights.make_summary(_mart_frames(spark, tables_dir, "make_summary")["mart_year_make"])
 
 
 def bev_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.bev_share(_mart(_marts(spark, tables_dir, "bev_share"), "mart_year_make"))
+    return insights.bev_share(_mart_frames(spark, tables_dir, "bev_share")["mart_year_make"])
 
 
 def range_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.range_coverage(_mart(_marts(spark, tables_dir, "range_coverage"), "mart_year_make"))
+    return insights.range_coverage(_mart_frames(spark, tables_dir, "range_coverage")["mart_year_make"])
 
 
 def weighted_range_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.weighted_range_by_year(_mart(_marts(spark, tables_dir, "weighted_range"), "mart_year_make"))
+    return insights.weighted_range_by_year(_mart_frames(spark, tables_dir, "weighted_range")["mart_year_make"])
 
 
 def county_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.county_list(_mart(_marts(spark, tables_dir, "county_list"), "mart_type_share"))
+    return insights.county_list(_mart_frames(spark, tables_dir, "county_list")["mart_type_share"])
 
 
 def type_by_year_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.type_by_year_pivot(_mart(_marts(spark, tables_dir, "type_pivot"), "mart_year_make"))
+    return insights.type_by_year_pivot(_mart_frames(spark, tables_dir, "type_pivot")["mart_year_make"])
 
 
 # -- data quality ------------------------------------------------------------------
@@ -441,3 +448,31 @@ def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_run(wh, stage, DEFAULT_AS_OF)
 
 
+
+
+# -- streaming ---------------------------------------------------------------------
+
+def _stream_dirs(wh: Warehouse) -> str:
+    return f"{wh.root}/_checkpoints"
+
+
+def silver_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the bronze table into silver with upserts; returns silver after the stream ends."""
+    from voltstack.streaming import silver_stream_upsert as run
+    from voltstack.streaming.state import current_silver
+
+    wh = _warehouse(spark, "silver_stream")
+    query = run(spark, tables_dir, wh, f"{_stream_dirs(wh)}/silver", glob="ev_raw.parquet")
+    query.awaitTermination()
+    return current_silver(wh)
+
+
+def metrics_on_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the bronze table, keep silver current and measure the checks after every load."""
+    from voltstack.streaming import metrics_on_change_stream as run
+    from voltstack.streaming.metrics import logged_measurements
+
+    wh = _warehouse(spark, "metrics_stream")
+    query = run(spark, tables_dir, wh, f"{_stream_dirs(wh)}/metrics", glob="ev_raw.parquet")
+    query.awaitTermination()
+    return logged_measurements(wh)

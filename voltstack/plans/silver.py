@@ -70,6 +70,17 @@ _ELEMENTS_SCHEMA = "struct<data:array<string>>"
 _POINT = r"^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$"
 
 
+def spread(bronze: DataFrame) -> DataFrame:
+    """Spread documents over all task slots when the scan yields fewer splits than slots.
+
+    Parsing JSON is the expensive step, and a few large Parquet row groups would
+    otherwise parse on a handful of cores. A bronze table of many files already
+    has more splits than slots and is left as it is (no shuffle).
+    """
+    slots = bronze.sparkSession.sparkContext.defaultParallelism
+    return bronze.repartition(slots) if bronze.rdd.getNumPartitions() < slots else bronze
+
+
 def flatten_envelope(bronze: DataFrame) -> DataFrame:
     """One row per element of each document's ``data`` array, with lineage.
 
@@ -77,7 +88,7 @@ def flatten_envelope(bronze: DataFrame) -> DataFrame:
     empty ``data`` member gives no rows; repeated bronze rows give repeated output.
     """
     doc = F.from_json(F.col("raw_record"), _ELEMENTS_SCHEMA)
-    return bronze.select(
+    return spread(bronze).select(
         "file_name",
         "file_row_number",
         "batch_id",
@@ -92,7 +103,7 @@ def exploded_rows(bronze: DataFrame) -> DataFrame:
     Strings come back unquoted, bare numbers as their JSON text, JSON null as NULL.
     """
     doc = F.from_json(F.col("raw_record"), _ROWS_SCHEMA)
-    return bronze.select(
+    return spread(bronze).select(
         "file_name",
         "file_row_number",
         "ingested_at",
