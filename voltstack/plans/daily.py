@@ -41,16 +41,15 @@ SUMMARY_SCHEMA = (
 )
 
 
-def write_tables(wh: Warehouse, layer: str, frames: dict[str, DataFrame], parallel: int = 4) -> None:
-    """Write independent tables as concurrent Spark jobs.
+def write_tables(wh: Warehouse, layer: str, frames: dict[str, DataFrame], parallel: int = 4) -> dict[str, int]:
+    """Write independent tables as concurrent Spark jobs; returns rows written per table.
 
     Small tables use a fraction of the task slots each; submitting them together
     keeps the cluster busy instead of waiting for each write in turn.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
-        futures = [pool.submit(wh.replace, df, layer, name) for name, df in frames.items()]
-        for f in futures:
-            f.result()
+        futures = {name: pool.submit(wh.replace_counted, df, layer, name) for name, df in frames.items()}
+        return {name: f.result()[1] for name, f in futures.items()}
 
 
 def bronze(wh: Warehouse) -> DataFrame:
@@ -91,7 +90,9 @@ def gold_refresh(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
     table and returns ``(table_name, row_count)``.
     """
     built = gold.build_gold(silver_version)
-    write_tables(wh, "gold", {n: built[n] for n in ["fact_registration", "dim_vehicle", "dim_location", "dim_utility"]})
+    counted = write_tables(
+        wh, "gold", {n: built[n] for n in ["fact_registration", "dim_vehicle", "dim_location", "dim_utility"]}
+    )
     # Marts are built from the written fact and dimensions, not recomputed.
     fact = wh.read("gold", "fact_registration")
     vehicles = wh.read("gold", "dim_vehicle")
@@ -102,8 +103,8 @@ def gold_refresh(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
         "mart_county_adoption": gold.mart_county_adoption(star),
         "mart_type_share": gold.mart_type_share(star),
     }
-    write_tables(wh, "gold", marts)
-    counts = [(name, wh.read("gold", name).count()) for name in GOLD_TABLES]
+    counted.update(write_tables(wh, "gold", marts))
+    counts = [(name, counted[name]) for name in GOLD_TABLES]
     spark = silver_version.sparkSession
     out = spark.createDataFrame(counts, "table_name string, row_count bigint")
     newest = silver_version.agg(F.max("ingested_at")).first()[0]

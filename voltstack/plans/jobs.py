@@ -300,15 +300,7 @@ def orphan_fact_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_metrics_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, current = _gold(spark, tables_dir, "quality_run")
     _seed(wh, read_table(spark, tables_dir, "dq_metric_log"), "governance", "dq_metric_log")
-    daily.measure(wh, current, DEFAULT_AS_OF)
-    logged = daily.metric_log(wh).where(F.col("measurement_time") == F.lit(DEFAULT_AS_OF).cast("timestamp_ntz"))
-    return logged.select(
-        "measurement_time",
-        "metric_name",
-        "table_name",
-        F.array_join("column_names", ", ").alias("column_list"),
-        "value",
-    )
+    return daily.measure(wh, current, DEFAULT_AS_OF)
 
 
 def custom_metric(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,9 +88,14 @@ def silver_checks(silver: DataFrame, as_of) -> DataFrame:
 
 
 def orphan_fact_count(fact: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Fact rows whose ``vehicle_key`` is ``NOT IN`` the dimension's keys (SQL NULL rules)."""
-    orphans = anti_join_not_in(fact.select("vehicle_key"), vehicles.select("vehicle_key"), "vehicle_key")
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("orphan_count"))
+    """Fact rows whose ``vehicle_key`` is ``NOT IN`` the dimension's keys (SQL NULL rules).
+
+    The fact is first counted per key (a map-side combinable aggregate), so the
+    anti join sees one row per distinct key however many rows share it.
+    """
+    per_key = fact.groupBy("vehicle_key").agg(F.count(F.lit(1)).alias("__rows"))
+    orphans = anti_join_not_in(per_key, vehicles.select("vehicle_key"), "vehicle_key")
+    return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("orphan_count"))
 
 
 def measure_quality(silver: DataFrame, fact: DataFrame, vehicles: DataFrame, as_of) -> DataFrame:

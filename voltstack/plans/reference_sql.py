@@ -366,3 +366,129 @@ QUERIES = {
     " UNION ALL SELECT 'sv_agg_ev_type_share_by_county', CAST(count(*) AS BIGINT) FROM mart_type_share",
     "stage_list": "SELECT file_path AS path, file_size AS size, modified_at FROM stage_files",
 }
+
+
+# New documents of the landing folder: .json files whose path is not in bronze yet,
+# split into non-blank lines, numbered from 1 within each file.
+NEW_DOCS = """
+lines AS (
+    SELECT file_path, unnest(string_split(content, chr(10))) AS line,
+           generate_subscripts(string_split(content, chr(10)), 1) AS idx
+    FROM stage_files
+    WHERE file_path LIKE '%.json' AND file_path NOT IN (SELECT file_name FROM ev_raw)
+),
+new_docs AS (
+    SELECT regexp_replace(line, '\r$', '') AS raw_record, file_path AS file_name,
+           CAST(row_number() OVER (PARTITION BY file_path ORDER BY idx) AS BIGINT) AS file_row_number,
+           """ + AS_OF + """ AS ingested_at, 'batch_20240401_063000' AS batch_id
+    FROM lines WHERE trim(line) <> ''
+),
+bronze_all AS (SELECT * FROM ev_raw UNION ALL SELECT * FROM new_docs)"""
+
+_RECONCILE_SELECT = QUERIES["reconcile_run"].split(_with(FLAT, TYPED, SILVER, GOLD, QUARANTINE), 1)[1]
+
+QUERIES["superseded_rows"] = _with(FLAT, TYPED) + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY dol_vehicle_id
+        ORDER BY ingested_at DESC, file_name DESC, file_row_number DESC, position DESC) AS rn
+    FROM typed
+)
+SELECT l.dol_vehicle_id, l.file_name, l.file_row_number, l.position, l.ingested_at,
+       w.file_name AS winner_file_name, w.position AS winner_position
+FROM ranked l JOIN ranked w ON l.dol_vehicle_id IS NOT DISTINCT FROM w.dol_vehicle_id AND w.rn = 1
+WHERE l.rn > 1"""
+
+QUERIES["bronze_ingest"] = _with(NEW_DOCS) + " SELECT * FROM new_docs"
+
+QUERIES["stage_preview"] = """
+WITH first_file AS (SELECT min(file_path) AS p FROM stage_files WHERE file_path LIKE '%.json'),
+lines AS (
+    SELECT unnest(string_split(content, chr(10))) AS line, generate_subscripts(string_split(content, chr(10)), 1) AS idx
+    FROM stage_files WHERE file_path = (SELECT p FROM first_file)
+),
+docs AS (
+    SELECT CAST(row_number() OVER (ORDER BY idx) AS BIGINT) AS file_row_number,
+           regexp_replace(line, '\r$', '') AS raw_record
+    FROM lines WHERE trim(line) <> ''
+)
+SELECT * FROM docs WHERE file_row_number <= 5"""
+
+QUERIES["daily_run"] = (
+    _with(NEW_DOCS, FLAT.replace("FROM ev_raw", "FROM bronze_all"), TYPED, SILVER, GOLD, QUARANTINE)
+    + _RECONCILE_SELECT.replace("coalesce((SELECT max(audit_id) FROM run_audit_log), 0) + 1", "1")
+)
+
+QUERIES["silver_stream_upsert"] = QUERIES["silver_registrations"]
+
+_CHECKS = """
+checks AS (
+    SELECT
+        CAST(count(*) FILTER (WHERE dol_vehicle_id IS NULL) AS BIGINT) AS null_id,
+        CAST(count(*) FILTER (WHERE make IS NULL) AS BIGINT) AS null_make,
+        CAST(count(*) FILTER (WHERE county IS NULL) AS BIGINT) AS null_county,
+        CAST(count(dol_vehicle_id) - count(DISTINCT dol_vehicle_id) AS BIGINT) AS dups,
+        CAST(count(*) AS BIGINT) AS n,
+        CAST(trunc(epoch(""" + AS_OF + """) - epoch(max(ingested_at))) AS BIGINT) AS fresh,
+        CAST(count(*) FILTER (WHERE range_is_researched AND electric_range <= 0) AS BIGINT) AS bad_range,
+        CAST(count(*) FILTER (WHERE model_year < 1990 OR model_year > year(""" + AS_OF + """) + 2) AS BIGINT) AS bad_year,
+        (SELECT CAST(count(*) AS BIGINT) FROM fact WHERE vehicle_key NOT IN (SELECT vehicle_key FROM dim_vehicle))
+            AS orphans
+    FROM silver
+)"""
+
+QUERIES["quality_metrics_run"] = _with(FLAT, TYPED, SILVER, GOLD, _CHECKS) + """
+SELECT """ + AS_OF + """ AS measurement_time, m.metric_name, m.table_name, m.column_list, m.value
+FROM checks, (VALUES (1)) AS one(x),
+LATERAL (SELECT unnest([
+    {'metric_name': 'NULL_COUNT', 'table_name': 'REGISTRATIONS', 'column_list': 'DOL_VEHICLE_ID', 'value': null_id},
+    {'metric_name': 'NULL_COUNT', 'table_name': 'REGISTRATIONS', 'column_list': 'MAKE', 'value': null_make},
+    {'metric_name': 'NULL_COUNT', 'table_name': 'REGISTRATIONS', 'column_list': 'COUNTY', 'value': null_county},
+    {'metric_name': 'DUPLICATE_COUNT', 'table_name': 'REGISTRATIONS', 'column_list': 'DOL_VEHICLE_ID', 'value': dups},
+    {'metric_name': 'ROW_COUNT', 'table_name': 'REGISTRATIONS', 'column_list': '', 'value': n},
+    {'metric_name': 'FRESHNESS', 'table_name': 'REGISTRATIONS', 'column_list': 'INGESTED_AT', 'value': fresh},
+    {'metric_name': 'INVALID_RANGE_COUNT', 'table_name': 'REGISTRATIONS',
+     'column_list': 'ELECTRIC_RANGE, RANGE_IS_RESEARCHED', 'value': bad_range},
+    {'metric_name': 'INVALID_MODEL_YEAR_COUNT', 'table_name': 'REGISTRATIONS', 'column_list': 'MODEL_YEAR',
+     'value': bad_year},
+    {'metric_name': 'ORPHAN_FACT_COUNT', 'table_name': 'FACT_REGISTRATION', 'column_list': 'VEHICLE_KEY',
+     'value': orphans}
+], max_depth := 2)) AS m"""
+
+# Silver re-derived at every load time t from the rows loaded up to t, then measured.
+QUERIES["metrics_on_change_stream"] = _with(FLAT, TYPED) + """,
+times AS (SELECT DISTINCT ingested_at AS t FROM ev_raw),
+upto AS (SELECT times.t, typed.* FROM times JOIN typed ON typed.ingested_at <= times.t),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY t, dol_vehicle_id
+        ORDER BY ingested_at DESC, file_name DESC, file_row_number DESC, position DESC) AS rn
+    FROM upto
+),
+s AS (SELECT * FROM ranked WHERE rn = 1),
+per_t AS (
+    SELECT times.t,
+        CAST(count(s.t) FILTER (WHERE s.dol_vehicle_id IS NULL) AS BIGINT) AS null_id,
+        CAST(count(s.t) FILTER (WHERE s.make IS NULL) AS BIGINT) AS null_make,
+        CAST(count(s.t) FILTER (WHERE s.county IS NULL) AS BIGINT) AS null_county,
+        CAST(count(s.dol_vehicle_id) - count(DISTINCT s.dol_vehicle_id) AS BIGINT) AS dups,
+        CAST(count(s.t) AS BIGINT) AS n,
+        CAST(trunc(epoch(times.t) - epoch(max(s.ingested_at))) AS BIGINT) AS fresh,
+        CAST(count(s.t) FILTER (WHERE s.range_is_researched AND s.electric_range <= 0) AS BIGINT) AS bad_range,
+        CAST(count(s.t) FILTER (WHERE s.model_year < 1990 OR s.model_year > year(times.t) + 2) AS BIGINT) AS bad_year
+    FROM times LEFT JOIN s ON s.t = times.t
+    GROUP BY times.t
+)
+SELECT t AS measurement_time, m.metric_name, m.table_name, m.column_list, m.value
+FROM per_t, LATERAL (SELECT unnest([
+    {'metric_name': 'NULL_COUNT', 'table_name': 'REGISTRATIONS', 'column_list': 'DOL_VEHICLE_ID', 'value': null_id},
+    {'metric_name': 'NULL_COUNT', 'table_name': 'REGISTRATIONS', 'column_list': 'MAKE', 'value': null_make},
+    {'metric_name': 'NULL_COUNT', 'table_name': 'REGISTRATIONS', 'column_list': 'COUNTY', 'value': null_county},
+    {'metric_name': 'DUPLICATE_COUNT', 'table_name': 'REGISTRATIONS', 'column_list': 'DOL_VEHICLE_ID', 'value': dups},
+    {'metric_name': 'ROW_COUNT', 'table_name': 'REGISTRATIONS', 'column_list': '', 'value': n},
+    {'metric_name': 'FRESHNESS', 'table_name': 'REGISTRATIONS', 'column_list': 'INGESTED_AT', 'value': fresh},
+    {'metric_name': 'INVALID_RANGE_COUNT', 'table_name': 'REGISTRATIONS',
+     'column_list': 'ELECTRIC_RANGE, RANGE_IS_RESEARCHED', 'value': bad_range},
+    {'metric_name': 'INVALID_MODEL_YEAR_COUNT', 'table_name': 'REGISTRATIONS', 'column_list': 'MODEL_YEAR',
+     'value': bad_year},
+    {'metric_name': 'ORPHAN_FACT_COUNT', 'table_name': 'FACT_REGISTRATION', 'column_list': 'VEHICLE_KEY',
+     'value': CAST(0 AS BIGINT)}
+], max_depth := 2)) AS m"""

@@ -191,8 +191,10 @@ def model_key_violations(fact: DataFrame, vehicles: DataFrame, locations: DataFr
 
     def related(key: str, dim: DataFrame, label: str) -> DataFrame:
         keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
-        missing = fact.select(key).join(keys, key, "left_anti")
-        return missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+        # Count the fact per key first: the anti join then sees each key once.
+        per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+        missing = per_key.join(keys, key, "left_anti")
+        return missing.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("violations")).select(
             F.lit(label).alias("check_name"), "violations"
         )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from voltstack.sources.store import path_exists
@@ -35,8 +35,9 @@ def snapshot_export(
         raise FileExistsError(f"snapshot version already exists: {taken}")
     counts = []
     for name, df in tables.items():
-        df.write.mode("errorifexists").format(fmt).save(targets[name])
-        counts.append((name, version, spark.read.format(fmt).load(targets[name]).count()))
+        obs = Observation()
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt).save(targets[name])
+        counts.append((name, version, int(obs.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, version string, row_count bigint")
 
 

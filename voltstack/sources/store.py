@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "voltstack.warehouse.dir"
 
@@ -99,6 +100,16 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def replace_counted(self, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
+        """:meth:`replace`, also returning the number of rows written.
+
+        The count is collected by an ``Observation`` during the write itself, so
+        the new version is not scanned again.
+        """
+        obs = Observation()
+        path = self.replace(df.observe(obs, F.count(F.lit(1)).alias("rows")), layer, name)
+        return path, int(obs.get["rows"])
+
     def read(self, layer: str, name: str) -> DataFrame:
         path = self.current_path(layer, name)
         if path is None:
