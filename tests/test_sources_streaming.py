@@ -41,8 +41,7 @@ def test_split_documents_skips_blank_lines(spark):
 
 def test_bronze_ingest_skips_loaded_and_non_json_and_is_idempotent(spark, scratch):
     wh = Warehouse(spark, scratch)
-    wh.append(spark.createDataFrame([("{}", "old.json", 1, ts("2024-01-01 06:00:00"), "b0")], BRONZE_SCHEMA),
-              "bronze", "ev_raw")
+    daily.append_bronze(wh, spark.createDataFrame([("{}", "old.json", 1, ts("2024-01-01 06:00:00"), "b0")], BRONZE_SCHEMA))
     stage = _stage(spark, [
         ("old.json", envelope(record("9"))),
         ("new.json", envelope(record("1")) + "\n" + envelope(record("2"))),

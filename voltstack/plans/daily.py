@@ -52,10 +52,18 @@ def write_tables(wh: Warehouse, layer: str, frames: dict[str, DataFrame], parall
         return {name: f.result()[1] for name, f in futures.items()}
 
 
+# Bronze is laid out by load batch, so reading one load back prunes to its folder.
+BRONZE_PARTITIONS = ["batch_id"]
+
+
 def bronze(wh: Warehouse) -> DataFrame:
     return wh.read_log("bronze", "ev_raw", BRONZE_SCHEMA)
 
 
+def append_bronze(wh: Warehouse, rows: DataFrame) -> None:
+    wh.append(rows, "bronze", "ev_raw", partition_by=BRONZE_PARTITIONS)
+
+
 def audit_log(wh: Warehouse) -> DataFrame:
     return wh.read_log("governance", "pipeline_audit", audit.AUDIT_SCHEMA)
 
@@ -71,7 +79,7 @@ def refresh_log(wh: Warehouse) -> DataFrame:
 def ingest(wh: Warehouse, stage: DataFrame, batch_id: str, as_of) -> DataFrame:
     """Append the not-yet-loaded ``.json`` files of ``stage`` to bronze; returns the appended rows."""
     rows = new_documents(stage, bronze(wh), batch_id, as_of)
-    wh.append(rows, "bronze", "ev_raw")
+    append_bronze(wh, rows)
     return bronze(wh).where(F.col("batch_id") == F.lit(batch_id))
 
 

@@ -335,7 +335,7 @@ def metric_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, current = _silver(spark, tables_dir, "reconcile")
     wh.replace(gold.fact_registration(current), "gold", "fact_registration")
-    _seed(wh, read_table(spark, tables_dir, "ev_raw"), "bronze", "ev_raw")
+    daily.append_bronze(wh, read_table(spark, tables_dir, "ev_raw"))
     _seed(wh, read_table(spark, tables_dir, "run_audit_log"), "governance", "pipeline_audit")
     return daily.reconcile(wh, _batch_id(spark, DEFAULT_AS_OF), DEFAULT_AS_OF)
 
@@ -428,14 +428,14 @@ def stage_preview(spark: SparkSession, tables_dir: str, file_path: str | None =
 
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, "bronze_ingest")
-    _seed(wh, read_table(spark, tables_dir, "ev_raw"), "bronze", "ev_raw")
+    daily.append_bronze(wh, read_table(spark, tables_dir, "ev_raw"))
     stage = read_table(spark, tables_dir, "stage_files")
     return daily.ingest(wh, stage, _batch_id(spark, DEFAULT_AS_OF), DEFAULT_AS_OF)
 
 
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, "daily_run")
-    _seed(wh, read_table(spark, tables_dir, "ev_raw"), "bronze", "ev_raw")
+    daily.append_bronze(wh, read_table(spark, tables_dir, "ev_raw"))
     stage = read_table(spark, tables_dir, "stage_files")
     return daily.daily_run(wh, stage, DEFAULT_AS_OF)
 

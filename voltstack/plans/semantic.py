@@ -226,49 +226,78 @@ class Request:
 
 
 _WORDS = re.compile(r"[a-z0-9_\-]+")
+# Multi-word names written as one dimension token before matching.
+_PHRASES = {"model year": "model_year", "vehicle year": "vehicle_year", "ev type": "ev_type",
+            "zip code": "zip_code", "vehicle type": "electric_vehicle_type"}
+_NOT_GROUPED = ("vehicle_key", "location_key", "electric_range")
+
+
+def _singular(word: str) -> str:
+    if word.endswith("ies"):
+        return word[:-3] + "y"
+    if word.endswith("s") and not word.endswith("ss"):
+        return word[:-1]
+    return word
+
+
+def _dimension_of(word: str) -> str | None:
+    for candidate in (word, _singular(word)):
+        try:
+            col = resolve_dimension(candidate)
+        except ValueError:
+            continue
+        return None if col in _NOT_GROUPED else col
+    return None
 
 
 def resolve_question(question: str) -> Request:
     """Map a question in plain words to a request over the semantic model.
 
-    Keyword rules: growth / trend / year-over-year give the growth query; share /
-    percent with eligibility gives the eligibility share; average range gives the
-    researched mean range; "top N" limits; dimension names and synonyms pick the
-    grouping; "all states" lifts the Washington rule; a make name given in
-    capitals or quotes is not guessed - makes are filtered only via "make X".
+    Keyword rules: growth / trend / year-over-year give the growth query; share
+    or percent of eligibility gives the eligibility share; "average range" asks
+    for the researched mean range; "by / per / each X" and "top N X" choose the
+    grouping, where X is a dimension name or synonym; "make X" filters one make;
+    "all states" lifts the Washington rule. Price questions are refused.
     """
     q = question.lower()
-    words = _WORDS.findall(q)
+    for phrase, token in _PHRASES.items():
+        q = q.replace(phrase, token)
     if "msrp" in q or "price" in q:
         raise ValueError(REFUSED["base_msrp"])
     all_states = "all states" in q or "every state" in q
-    limit = None
-    m = re.search(r"\btop\s+(\d+)", q)
-    if m:
-        limit = int(m.group(1))
-    dims: list[str] = []
-    for w in words:
-        try:
-            col = resolve_dimension(w)
-        except ValueError:
-            continue
-        if col not in dims and col not in ("vehicle_key", "location_key", "electric_range"):
-            dims.append(col)
-    filters: dict = {}
-    mk = re.search(r"\bmake\s+([a-z][a-z\-]*)", q)
-    if mk and mk.group(1) not in ("by", "and", "per", "in"):
-        filters["make"] = mk.group(1).upper()
     if any(w in q for w in ("growth", "trend", "year-over-year", "yoy")):
         return Request("yoy_growth", all_states=all_states)
     if "eligib" in q and any(w in q for w in ("share", "percent", "%")):
         return Request("cafv_share", all_states=all_states)
-    measures = ["avg_range"] if ("average range" in q or "mean range" in q or "avg range" in q) else ["registrations"]
-    if "model_year" not in dims and ("by year" in q or "model year" in q):
-        dims.append("model_year")
-    if "county" not in dims and ("counties" in q or "county" in q):
-        dims.append("county")
-    if "ev_type" not in dims and ("type" in q or "bev" in words or "phev" in words):
-        dims.append("ev_type")
+
+    filters: dict = {}
+    mk = re.search(r"\bmake\s+([a-z][a-z\-]*)", q)
+    if mk and _dimension_of(mk.group(1)) is None and mk.group(1) not in ("and", "in", "for"):
+        filters["make"] = mk.group(1).upper()
+        q = q[: mk.start()] + q[mk.end():]
+
+    limit = None
+    dims: list[str] = []
+    top = re.search(r"\btop\s+(\d+)\s+([a-z_]+)", q)
+    if top:
+        limit = int(top.group(1))
+        col = _dimension_of(top.group(2))
+        if col:
+            dims.append(col)
+    for m in re.finditer(r"\b(?:by|per|each|across)\s+([a-z_]+)(?:\s+and\s+([a-z_]+))?", q):
+        for word in m.groups():
+            col = _dimension_of(word) if word else None
+            if col and col not in dims:
+                dims.append(col)
+    if not dims:
+        for word in _WORDS.findall(q):
+            col = _dimension_of(word)
+            if col and col not in dims:
+                dims.append(col)
+    if "average range" in q or "mean range" in q or "avg range" in q:
+        measures = ["avg_range"]
+    else:
+        measures = ["registrations"]
     return Request("semantic", dims, measures, filters, all_states, limit)
 
 

@@ -117,8 +117,12 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     # -- append-only logs ---------------------------------------------------
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        df.write.mode("append").parquet(self.table_dir(layer, name))
+    def append(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> None:
+        """Append rows; ``partition_by`` lays the log out in one folder per value."""
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.table_dir(layer, name))
 
     def read_log(self, layer: str, name: str, schema: str) -> DataFrame:
         path = self.table_dir(layer, name)
