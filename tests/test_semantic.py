@@ -70,3 +70,33 @@ def test_questions_pick_the_right_answer():
     assert (r.measures, r.dimensions, r.filters) == (["avg_range"], ["model_year"], {"make": "TESLA"})
     r = semantic.resolve_question("Top 5 counties in all states")
     assert (r.limit, r.dimensions, r.all_states) == (5, ["county"], True)
+
+
+# The six questions offered to users of the question box, each with the named query it must equal.
+SUGGESTED = [
+    ("What is the year-over-year growth trend in EV registrations?", semantic.yoy_growth),
+    ("What is the BEV vs PHEV breakdown?", semantic.type_breakdown),
+    ("What is Tesla market share by county?", semantic.make_by_county),
+    ("What percentage of vehicles are CAFV eligible?", semantic.cafv_share),
+    ("What is the average electric range by model year for researched vehicles?", None),
+]
+
+
+@pytest.mark.parametrize("question,named", SUGGESTED)
+def test_suggested_questions_equal_named_queries(stars, question, named):
+    everything, wa = stars
+    got = semantic.answer(everything, semantic.resolve_question(question))
+    if named is None:
+        expected = semantic.avg_range_by_year(wa).select("model_year", "avg_range").where("avg_range IS NOT NULL")
+        got = got.where("avg_range IS NOT NULL")
+    else:
+        expected = named(wa)
+    cols = expected.columns
+    assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_top_counties_question(stars):
+    everything, wa = stars
+    got = semantic.answer(everything, semantic.resolve_question("Which counties have the most EV registrations?"))
+    top = semantic.top_counties(wa, k=1000).collect()
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, top), key=repr)

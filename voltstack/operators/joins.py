@@ -29,41 +29,25 @@ def anti_join_not_in(df: DataFrame, dim: DataFrame, key: str, dim_key: str | Non
     * otherwise rows with a NULL key do not qualify.
 
     Spark plans a literal ``NOT IN`` subquery as a null-aware anti join that must
-    broadcast the subquery side; here the same rules are expressed with a regular
-    ``left_anti`` join (shuffle or broadcast, chosen at run time) and two
-    whole-dimension flags computed by one aggregate.
+    broadcast the subquery side. Here the two whole-dimension facts are read
+    first by one small aggregate (two numbers reach the driver), and the rows are
+    then found with a regular ``left_anti`` join, shuffled or broadcast as the
+    measured sizes decide.
     """
     dim_key = dim_key or key
     keys = dim.select(F.col(dim_key).alias("__k"))
     flags = keys.agg(
-        F.count(F.lit(1)).alias("__dim_rows"),
-        F.count_if(F.col("__k").isNull()).alias("__dim_nulls"),
-    )
-    present = keys.where(F.col("__k").isNotNull()).distinct()
-    missing = df.join(present, df[key] == present["__k"], "left_anti")
-    # The flags frame is a global aggregate, hence exactly one row: broadcasting
-    # it is size-safe and keeps the fact side where it is.
-    flagged = missing.withColumn("__one", F.lit(1)).join(
-        F.broadcast(flags.withColumn("__one", F.lit(1))), on="__one", how="left"
-    )
-    keep = F.when(F.col("__dim_nulls") > 0, F.lit(False)).when(
-        F.col("__dim_rows") == 0, F.lit(True)
-    ).otherwise(F.col(key).isNotNull())
-    return flagged.where(keep).drop("__one", "__dim_rows", "__dim_nulls")
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("__k").isNull()).alias("nulls"),
+    ).first()
+    if flags["nulls"] > 0:
+        return df.where(F.lit(False))
+    if flags["rows"] == 0:
+        return df
+    present = keys.distinct()
+    return df.where(F.col(key).isNotNull()).join(present, df[key] == present["__k"], "left_anti")
 
 
 def exists_gate(df: DataFrame, probe: DataFrame) -> DataFrame:
     """``df`` unchanged if ``probe`` has any row, else no rows (uncorrelated ``EXISTS``)."""
-    one = probe.select(F.lit(1).alias("__g")).limit(1)
-    # At most one row after the limit, so the broadcast is size-safe.
-    return df.withColumn("__g", F.lit(1)).join(F.broadcast(one), on="__g", how="left_semi").drop("__g")
-
-
-def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row frame (e.g. a global aggregate) to every row of ``df``.
-
-    The one-row side is broadcast (its size is fixed) and joined on a constant
-    key, so the plan is a broadcast hash join rather than a cartesian product.
-    """
-    keyed = F.broadcast(one_row.withColumn("__attach", F.lit(1)))
-    return df.withColumn("__attach", F.lit(1)).join(keyed, "__attach", "left").drop("__attach")
+    return df if probe.take(1) else df.where(F.lit(False))

@@ -93,27 +93,33 @@ def _batch_id(spark: SparkSession, as_of: str) -> str:
 # -- bronze and silver -------------------------------------------------------
 
 def flatten_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per element of every bronze document's data array: lineage, 0-based position, compact JSON."""
     return silver.flatten_envelope(read_table(spark, tables_dir, "ev_raw"))
 
 
 def positional_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened elements typed into silver columns (with lineage), before deduplication."""
     return silver.positional_rows(read_table(spark, tables_dir, "ev_raw"))
 
 
 def silver_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver: one row per vehicle id, the newest delivered row; written as a new version."""
     _, current = _silver(spark, tables_dir, "silver")
     return current
 
 
 def superseded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened rows that lost deduplication, with the winning row's file and position."""
     return silver.superseded_rows(read_table(spark, tables_dir, "ev_raw"))
 
 
 def quarantine_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened bronze rows, distinct non-NULL vehicle ids, and rows deduplication discards."""
     return silver.quarantine_count(read_table(spark, tables_dir, "ev_raw"))
 
 
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of flattened bronze, silver and fact side by side."""
     bronze = read_table(spark, tables_dir, "ev_raw")
     _, current = _silver(spark, tables_dir, "layers")
     return audit.layer_counts(silver.exploded_rows(bronze), current, gold.fact_registration(current))
@@ -128,34 +134,42 @@ def _one_gold_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
 
 
 def fact_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact table over freshly built silver, written and read back."""
     return _one_gold_table(spark, tables_dir, "fact_registration")
 
 
 def dim_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle dimension over freshly built silver, written and read back."""
     return _one_gold_table(spark, tables_dir, "dim_vehicle")
 
 
 def dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location dimension over freshly built silver, written and read back."""
     return _one_gold_table(spark, tables_dir, "dim_location")
 
 
 def dim_utility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Utility dimension over freshly built silver, written and read back."""
     return _one_gold_table(spark, tables_dir, "dim_utility")
 
 
 def mart_year_make(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Washington registrations by model year, make and EV type, with researched range and year share."""
     return _one_gold_table(spark, tables_dir, "mart_year_make")
 
 
 def mart_county_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Washington registrations by county with distinct makes and models, year span and rank."""
     return _one_gold_table(spark, tables_dir, "mart_county_adoption")
 
 
 def mart_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Washington registrations by county and EV type with the type's share of the county."""
     return _one_gold_table(spark, tables_dir, "mart_type_share")
 
 
 def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild fact, dimensions and marts from one silver version; row count per written table."""
     wh, current = _silver(spark, tables_dir, "gold_refresh")
     return daily.gold_refresh(wh, current, DEFAULT_AS_OF)
 
@@ -163,40 +177,49 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- semantic model and named queries ------------------------------------------
 
 def registrations_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Washington registrations per vehicle model year."""
     return semantic.registrations_by_year(_star(spark, tables_dir, "by_year")).orderBy(
         F.col("model_year").asc_nulls_last()
     )
 
 
 def yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations per model year with the previous present year's count and percent growth."""
     return semantic.yoy_growth(_star(spark, tables_dir, "yoy"))
 
 
 def top_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty Washington counties with the most registrations."""
     return semantic.top_counties(_star(spark, tables_dir, "top_counties"))
 
 
 def type_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Washington registrations per EV type."""
     return semantic.type_breakdown(_star(spark, tables_dir, "types"))
 
 
 def make_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per county with at least ten star rows: all rows and those of one make (TESLA by default)."""
     return semantic.make_by_county(_star(spark, tables_dir, "make_by_county"))
 
 
 def cafv_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Washington star rows per clean-fuel eligibility status."""
     return semantic.cafv_breakdown(_star(spark, tables_dir, "cafv"))
 
 
 def cafv_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of Washington star rows in each clean-fuel eligibility status."""
     return semantic.cafv_share(_star(spark, tables_dir, "cafv_share"))
 
 
 def avg_range_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean dimension range of researched Washington vehicles per model year."""
     return semantic.avg_range_by_year(_star(spark, tables_dir, "avg_range"))
 
 
 def model_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the semantic model's three unique keys and two fact-to-dimension relationships."""
     _, current = _silver(spark, tables_dir, "model_keys")
     return semantic.model_key_violations(
         gold.fact_registration(current), gold.dim_vehicle(current), gold.dim_location(current)
@@ -209,50 +232,60 @@ def semantic_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return semantic.semantic_query(star, ["region", "powertrain"], ["registrations", "rows", "avg_range"])
 
 
-def ask_question(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Example question answered over the semantic model."""
+def ask_question(
+    spark: SparkSession, tables_dir: str, question: str = "What is Tesla market share by county?"
+) -> DataFrame:
+    """Answer a question in plain words over the semantic model (default: one make's share by county)."""
     star = _star(spark, tables_dir, "question", wa_only=False)
-    request = semantic.resolve_question("Which are the top 10 counties by electric vehicle registrations?")
-    return semantic.answer(star, request)
+    return semantic.answer(star, semantic.resolve_question(question))
 
 
 # -- dashboard figures -----------------------------------------------------------
 
 def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard headline: total registrations, county rows, distinct makes, top county."""
     m = _mart_frames(spark, tables_dir, "kpis")
     return insights.headline_kpis(m["mart_year_make"], m["mart_county_adoption"])
 
 
 def top_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen makes with the most Washington registrations."""
     return insights.top_makes(_mart_frames(spark, tables_dir, "top_makes")["mart_year_make"])
 
 
 def county_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top county's registrations split by EV type, with the county total."""
     m = _mart_frames(spark, tables_dir, "drilldown")
     return insights.county_drilldown(m["mart_type_share"], m["mart_county_adoption"])
 
 
 def make_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per make: registrations and the plain mean of its groups' average ranges."""
     return insights.make_summary(_mart_frames(spark, tables_dir, "make_summary")["mart_year_make"])
 
 
 def bev_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Battery versus plug-in hybrid registrations and the battery share."""
     return insights.bev_share(_mart_frames(spark, tables_dir, "bev_share")["mart_year_make"])
 
 
 def range_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations with and without a known average range, and the percent excluded."""
     return insights.range_coverage(_mart_frames(spark, tables_dir, "range_coverage")["mart_year_make"])
 
 
 def weighted_range_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registration-weighted mean range per model year over groups with a known range."""
     return insights.weighted_range_by_year(_mart_frames(spark, tables_dir, "weighted_range")["mart_year_make"])
 
 
 def county_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct counties for the county filter."""
     return insights.county_list(_mart_frames(spark, tables_dir, "county_list")["mart_type_share"])
 
 
 def type_by_year_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model year by EV type matrix of registrations."""
     return insights.type_by_year_pivot(_mart_frames(spark, tables_dir, "type_pivot")["mart_year_make"])
 
 
@@ -264,14 +297,17 @@ def _checks(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL vehicle ids, makes and counties in silver."""
     return _checks(spark, tables_dir, "nulls").select("null_vehicle_id", "null_make", "null_county")
 
 
 def duplicate_id_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus non-NULL vehicle ids in silver (0 when deduplication works)."""
     return _checks(spark, tables_dir, "duplicates").select("duplicate_count")
 
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of silver and fact."""
     _, current = _silver(spark, tables_dir, "row_counts")
     fact = gold.fact_registration(current)
     one = F.count(F.lit(1))
@@ -281,23 +317,28 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def freshness_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest ingest time in silver and the seconds from it to the clock."""
     return _checks(spark, tables_dir, "freshness").select("newest_ingested_at", "freshness_seconds")
 
 
 def invalid_range_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows marked researched with a range of 0 or less."""
     return _checks(spark, tables_dir, "invalid_range").select("invalid_range_count")
 
 
 def invalid_model_year_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows with a model year before 1990 or after the clock's year plus two."""
     return _checks(spark, tables_dir, "invalid_year").select("invalid_model_year_count")
 
 
 def orphan_fact_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose vehicle key is NOT IN the vehicle dimension (SQL NULL rules)."""
     _, current = _silver(spark, tables_dir, "orphans")
     return quality.orphan_fact_count(gold.fact_registration(current), gold.dim_vehicle(current))
 
 
 def quality_metrics_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure the nine checks on silver and fact, append them to the metric log, return them."""
     wh, current = _gold(spark, tables_dir, "quality_run")
     _seed(wh, read_table(spark, tables_dir, "dq_metric_log"), "governance", "dq_metric_log")
     return daily.measure(wh, current, DEFAULT_AS_OF)
@@ -315,24 +356,29 @@ def custom_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def freshness_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every freshness measurement of silver, labelled stale or fresh, newest first."""
     return quality.freshness_history(read_table(spark, tables_dir, "dq_metric_log"))
 
 
 def metric_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred newest measurements of one database with qualified names."""
     return quality.metric_report(read_table(spark, tables_dir, "dq_metric_log"))
 
 
 def failing_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows with a value above zero, and their number."""
     return quality.failing_metrics(quality.metric_report(read_table(spark, tables_dir, "dq_metric_log")))
 
 
 def metric_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of report values per metric name."""
     return quality.metric_totals(quality.metric_report(read_table(spark, tables_dir, "dq_metric_log")))
 
 
 # -- reconciliation and monitoring ------------------------------------------------
 
 def reconcile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconcile bronze, silver and fact; append the audit row to the log and return it."""
     wh, current = _silver(spark, tables_dir, "reconcile")
     wh.replace(gold.fact_registration(current), "gold", "fact_registration")
     daily.append_bronze(wh, read_table(spark, tables_dir, "ev_raw"))
@@ -341,22 +387,27 @@ def reconcile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failure_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert row if a run in the last hour ended FAIL or WARN, else nothing."""
     return audit.failure_alert(read_table(spark, tables_dir, "run_audit_log"), DEFAULT_AS_OF)
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message row for the latest reconciliation run."""
     return audit.run_summary(read_table(spark, tables_dir, "run_audit_log"), DEFAULT_AS_OF)
 
 
 def reconciliation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty newest reconciliation runs."""
     return audit.reconciliation_history(read_table(spark, tables_dir, "run_audit_log"))
 
 
 def system_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layer counts and the latest reconciliation status in one row."""
     return audit.system_health(layer_counts(spark, tables_dir), read_table(spark, tables_dir, "run_audit_log"))
 
 
 def refresh_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per derived table: latest refresh settings and the newest data time reached."""
     return monitoring.refresh_status(read_table(spark, tables_dir, "refresh_log"))
 
 
@@ -371,21 +422,25 @@ def _exported(spark: SparkSession, tables_dir: str, run: str) -> tuple[Warehouse
 
 
 def snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the three marts as immutable versioned Parquet copies; rows per export."""
     return _exported(spark, tables_dir, "export")[2]
 
 
 def snapshot_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The county mart read back from its exported version."""
     _, base, _ = _exported(spark, tables_dir, "snapshot_read")
     return _snapshot_read(spark, base, "agg_adoption_by_county", SNAPSHOT_VERSION)
 
 
 def export_top_counties(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The first ten counties by rank, read from the exported county mart."""
     _, base, _ = _exported(spark, tables_dir, "export_top")
     snap = _snapshot_read(spark, base, "agg_adoption_by_county", SNAPSHOT_VERSION)
     return snap.orderBy(F.col("county_rank").asc(), F.col("county").asc_nulls_last()).limit(k)
 
 
 def export_county_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top county's EV-type shares, read from the exported type-share mart."""
     _, base, _ = _exported(spark, tables_dir, "export_mix")
     county = _snapshot_read(spark, base, "agg_adoption_by_county", SNAPSHOT_VERSION)
     shares = _snapshot_read(spark, base, "agg_ev_type_share_by_county", SNAPSHOT_VERSION)
@@ -398,12 +453,14 @@ def export_county_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_external_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register an exported county-mart version as a catalog table and query it."""
     _, base, _ = _exported(spark, tables_dir, "external")
     register_external(spark, EXTERNAL_COUNTY_TABLE, snapshot_location(base, "agg_adoption_by_county", SNAPSHOT_VERSION))
     return spark.sql(f"SELECT * FROM {EXTERNAL_COUNTY_TABLE}")
 
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the three consumer views over the marts; rows per view."""
     wh = _marts(spark, tables_dir, "views")
     marts = {m: wh.current_path("gold", m) for m in VIEW_NAMES}
     return _publish_views(spark, marts, VIEW_NAMES)
@@ -412,6 +469,7 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- landing folder and bronze ----------------------------------------------------
 
 def stage_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files in the landing folder with size and modification time."""
     return _stage_list(read_table(spark, tables_dir, "stage_files"))
 
 
@@ -427,6 +485,7 @@ def stage_preview(spark: SparkSession, tables_dir: str, file_path: str | None =
 
 
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the landing folder's not-yet-loaded .json files to bronze; the appended rows."""
     wh = _warehouse(spark, "bronze_ingest")
     daily.append_bronze(wh, read_table(spark, tables_dir, "ev_raw"))
     stage = read_table(spark, tables_dir, "stage_files")
@@ -434,6 +493,7 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, refresh silver and gold, measure, reconcile and summarise; the run's audit row."""
     wh = _warehouse(spark, "daily_run")
     daily.append_bronze(wh, read_table(spark, tables_dir, "ev_raw"))
     stage = read_table(spark, tables_dir, "stage_files")

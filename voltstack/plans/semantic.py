@@ -270,6 +270,9 @@ def resolve_question(question: str) -> Request:
     if "eligib" in q and any(w in q for w in ("share", "percent", "%")):
         return Request("cafv_share", all_states=all_states)
 
+    share = re.search(r"\b([a-z][a-z\-]*)\s+(?:market\s+)?share\s+(?:by|per|in each)\s+count", q)
+    if share and _dimension_of(share.group(1)) is None and share.group(1) not in ("the", "market", "type"):
+        return Request("make_by_county", filters={"make": share.group(1).upper()}, all_states=all_states)
     filters: dict = {}
     mk = re.search(r"\bmake\s+([a-z][a-z\-]*)", q)
     if mk and _dimension_of(mk.group(1)) is None and mk.group(1) not in ("and", "in", "for"):
@@ -294,7 +297,9 @@ def resolve_question(question: str) -> Request:
             col = _dimension_of(word)
             if col and col not in dims:
                 dims.append(col)
-    if "average range" in q or "mean range" in q or "avg range" in q:
+    if not dims and re.search(r"\b(bev|phev)\b", q):
+        dims.append("ev_type")
+    if re.search(r"\b(average|mean|avg)\s+(electric\s+)?range\b", q):
         measures = ["avg_range"]
     else:
         measures = ["registrations"]
@@ -308,6 +313,8 @@ def answer(star_all_states: DataFrame, request: Request) -> DataFrame:
         return yoy_growth(wa)
     if request.kind == "cafv_share":
         return cafv_share(wa)
+    if request.kind == "make_by_county":
+        return make_by_county(wa, make=request.filters["make"])
     out = semantic_query(star_all_states, request.dimensions, request.measures, request.filters, request.all_states)
     if request.limit:
         lead = request.measures[0]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstack.functions import batch_id_for
-from voltstack.operators import attach_row
 from voltstack.sources import BRONZE_SCHEMA, Warehouse, split_documents
 from voltstack.sources.landing import qualified_path
 from voltstack.sources.store import list_dirs, path_exists
@@ -80,14 +79,15 @@ def ingest_new_files_stream(
         epoch_dir = f"{wh.table_dir('bronze', STREAM_TABLE)}/epoch={epoch:08d}"
         if _committed(wh, epoch_dir):
             return
-        when = batch.agg(F.max("modified").cast("timestamp_ntz").alias("t"))
-        stamped = attach_row(_documents(batch, root), when)
-        rows = stamped.select(
+        # The micro-batch time: one value, read by a small aggregate.
+        when = batch.agg(F.max("modified").cast("timestamp_ntz")).first()[0]
+        t = F.lit(when).cast("timestamp_ntz")
+        rows = _documents(batch, root).select(
             "raw_record",
             "file_name",
             "file_row_number",
-            F.col("t").alias("ingested_at"),
-            F.concat(batch_id_for(F.col("t")), F.lit(f"_{epoch}")).alias("batch_id"),
+            t.alias("ingested_at"),
+            F.concat(batch_id_for(t), F.lit(f"_{epoch}")).alias("batch_id"),
         )
         rows.write.mode("errorifexists").parquet(f"{epoch_dir}/attempt={uuid.uuid4().hex}")
 

@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltstack.operators import attach_row, dedup_latest
+from voltstack.operators import dedup_latest
 from voltstack.plans import quality, silver
 from voltstack.sources import Warehouse
 from voltstack.sources.store import list_dirs, path_exists
@@ -99,18 +99,22 @@ def measure_loads(prev: DataFrame, batch: DataFrame) -> DataFrame:
     gone = gone.select("t", *_with_indicators(inds, -1))
     changes = starts.unionByName(ends).unionByName(gone).groupBy("t").agg(*[F.sum(n).alias(n) for n in names])
 
-    base = prev.select(*_with_indicators(inds, 1)).agg(
-        *[F.coalesce(F.sum(n), F.lit(0)).alias(f"__b_{n}") for n in names],
-    )
-    newest_prev = prev.agg(F.max("ingested_at").alias("__newest_prev"))
+    # Checks over the state before this micro-batch and its newest ingest time:
+    # a handful of numbers, read by one aggregate and applied as literals.
+    base = prev.select(*_with_indicators(inds, 1), "ingested_at").agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names],
+        F.max("ingested_at").alias("__newest_prev"),
+    ).first()
     flat_times = rows.select(F.col("ingested_at").alias("t")).distinct().withColumn("__has_rows", F.lit(True))
 
+    # One row per load time of this micro-batch, so the ordered window is small.
     w = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     series = times.join(changes, "t", "left").join(flat_times, "t", "left")
-    series = attach_row(attach_row(series, base), newest_prev)
-    cols = [(F.col(f"__b_{n}") + F.coalesce(F.sum(F.coalesce(F.col(n), F.lit(0))).over(w), F.lit(0))).alias(n)
+    cols = [(F.lit(base[n]) + F.coalesce(F.sum(F.coalesce(F.col(n), F.lit(0))).over(w), F.lit(0))).alias(n)
             for n in names]
-    newest = F.greatest(F.col("__newest_prev"), F.max(F.when(F.col("__has_rows"), F.col("t"))).over(w))
+    newest = F.greatest(
+        F.lit(base["__newest_prev"]).cast("timestamp_ntz"), F.max(F.when(F.col("__has_rows"), F.col("t"))).over(w)
+    )
     series = series.select("t", *cols, newest.alias("__newest"))
 
     high = F.lit(None).cast("bigint")
