@@ -165,3 +165,21 @@ def test_daily_run_is_idempotent(spark, sf0001):
     assert first.overall_status in ("PASS", "WARN", "FAIL")
     assert first.bronze_row_count - first.bronze_minus_dupes == first.quarantine_count
     assert first.silver_row_count == first.gold_fact_count
+
+
+def test_daily_runs_merge_incrementally_and_equal_a_rebuild(spark, sf0001, scratch):
+    wh = Warehouse(spark, scratch)
+    daily.append_bronze(wh, jobs.read_table(spark, sf0001, "ev_raw"))
+    stage = jobs.read_table(spark, sf0001, "stage_files")
+    paths = sorted(r.file_path for r in stage.where(F.col("file_path").endswith(".json")).select("file_path").collect())
+    early = stage.where(~F.col("file_path").isin(paths[len(paths) // 2:]))
+    first = daily.daily_run(wh, early, "2024-04-01 06:30:00").first()
+    second = daily.daily_run(wh, stage, "2024-04-02 06:30:00").first()
+    assert second.audit_id == first.audit_id + 1
+    assert second.bronze_row_count >= first.bronze_row_count
+    rebuilt = silver.silver_registrations(daily.bronze(wh))
+    merged = daily.current_silver(wh)
+    assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
+    assert second.silver_row_count == rebuilt.count() == second.gold_fact_count
+    again = daily.daily_run(wh, stage, "2024-04-02 06:30:00").first()
+    assert (again.bronze_row_count, again.silver_row_count) == (second.bronze_row_count, second.silver_row_count)

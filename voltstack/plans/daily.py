@@ -83,11 +83,33 @@ def ingest(wh: Warehouse, stage: DataFrame, batch_id: str, as_of) -> DataFrame:
     return bronze(wh).where(F.col("batch_id") == F.lit(batch_id))
 
 
+def current_silver(wh: Warehouse) -> DataFrame:
+    """The current silver version (the stored lineage columns are not part of it)."""
+    return wh.read("silver", "registrations").select(*silver.SILVER_COLUMNS)
+
+
 def refresh_silver(wh: Warehouse, bronze_rows: DataFrame | None = None, lenient: bool = False) -> DataFrame:
-    """Rebuild silver from all of bronze as a new version; returns the written version."""
+    """Rebuild silver from all of bronze as a new version; returns the written version.
+
+    The stored version keeps the delivery-order columns (file name, row number
+    in file, position) so that later loads can be merged incrementally.
+    """
     src = bronze(wh) if bronze_rows is None else bronze_rows
-    wh.replace(silver.silver_registrations(src, lenient), "silver", "registrations")
-    return wh.read("silver", "registrations")
+    wh.replace(silver.silver_with_lineage(src, lenient), "silver", "registrations")
+    return current_silver(wh)
+
+
+def merge_silver(wh: Warehouse, new_bronze: DataFrame, lenient: bool = False) -> DataFrame:
+    """Merge newly loaded bronze rows into silver as a new version; returns it.
+
+    Only the new documents are parsed; the result equals a rebuild from all of
+    bronze. Falls back to the full rebuild when no silver version exists yet.
+    """
+    if not wh.versions("silver", "registrations"):
+        return refresh_silver(wh, lenient=lenient)
+    merged = silver.merge_latest(wh.read("silver", "registrations"), silver.positional_rows(new_bronze, lenient))
+    wh.replace(merged, "silver", "registrations")
+    return current_silver(wh)
 
 
 def gold_refresh(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
@@ -132,7 +154,7 @@ def measure(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
 def reconcile(wh: Warehouse, batch_id: str, as_of) -> DataFrame:
     """Reconcile bronze, silver and fact as stored; append and return the audit row."""
     row = audit.reconcile(
-        bronze(wh), wh.read("silver", "registrations"), wh.read("gold", "fact_registration"),
+        bronze(wh), current_silver(wh), wh.read("gold", "fact_registration"),
         audit_log(wh), batch_id, as_of,
     )
     wh.append(row, "governance", "pipeline_audit")
@@ -144,14 +166,15 @@ def reconcile(wh: Warehouse, batch_id: str, as_of) -> DataFrame:
 def daily_run(wh: Warehouse, stage: DataFrame, as_of, batch_id: str | None = None) -> DataFrame:
     """Ingest, refresh silver and gold, measure quality, reconcile and summarise.
 
-    One batch id is used by every step (default ``batch_`` + ``as_of``). Returns
-    the audit row of this run. Re-running with the same inputs appends no bronze
-    rows and yields the same counts.
+    One batch id is used by every step (default ``batch_`` + ``as_of``). Silver is
+    refreshed incrementally from the documents this run loaded (a full rebuild
+    on the first run). Returns the audit row of this run. Re-running with the
+    same inputs appends no bronze rows and yields the same counts.
     """
     if batch_id is None:
         batch_id = stage.sparkSession.range(1).select(batch_id_for(F.lit(as_of).cast("timestamp_ntz"))).first()[0]
-    ingest(wh, stage, batch_id, as_of)
-    current = refresh_silver(wh)
+    loaded = ingest(wh, stage, batch_id, as_of)
+    current = merge_silver(wh, loaded)
     gold_refresh(wh, current, as_of)
     measure(wh, current, as_of)
     row = reconcile(wh, batch_id, as_of)

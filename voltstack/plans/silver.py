@@ -222,3 +222,27 @@ def quarantine_count(bronze: DataFrame) -> DataFrame:
     return counts.select(
         "bronze_rows", "distinct_ids", (F.col("bronze_rows") - F.col("distinct_ids")).alias("quarantine_count")
     )
+
+
+def merge_latest(current: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Silver rows (with lineage) updated by newly typed rows: the newest row per vehicle id.
+
+    Only vehicles present in ``new_rows`` are deduplicated again; every other
+    current row passes through an anti join against the touched ids, so a load
+    that touches few vehicles does not re-sort the whole table. The result
+    equals :func:`silver_registrations` over all rows seen so far. Both inputs
+    carry the silver columns plus ``file_name``, ``file_row_number`` and
+    ``position``.
+    """
+    cols = [*SILVER_COLUMNS, *LINEAGE]
+    touched = new_rows.select(F.col("dol_vehicle_id").alias("__tid")).distinct()
+    on = current["dol_vehicle_id"].eqNullSafe(touched["__tid"])
+    untouched = current.join(touched, on, "left_anti").select(*cols)
+    contenders = current.join(touched, on, "left_semi").select(*cols).unionByName(new_rows.select(*cols))
+    return untouched.unionByName(dedup_latest(contenders, ["dol_vehicle_id"], LATEST_FIRST))
+
+
+def silver_with_lineage(bronze: DataFrame, lenient: bool = False) -> DataFrame:
+    """Silver plus the lineage columns that order deliveries (kept for incremental merges)."""
+    latest = dedup_latest(positional_rows(bronze, lenient), ["dol_vehicle_id"], LATEST_FIRST)
+    return latest.select(*SILVER_COLUMNS, *LINEAGE)

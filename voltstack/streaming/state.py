@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltstack.operators import dedup_latest
 from voltstack.plans import monitoring, silver
 from voltstack.sources import BRONZE_SCHEMA, Warehouse
 
@@ -34,7 +33,7 @@ def previous_state(wh: Warehouse, epoch: int) -> DataFrame:
 
 def upsert(wh: Warehouse, prev: DataFrame, new_rows: DataFrame, epoch: int) -> None:
     """Write state version ``epoch + 1``: the newest row per vehicle id over old state and new rows."""
-    merged = dedup_latest(prev.unionByName(new_rows), ["dol_vehicle_id"], silver.LATEST_FIRST)
+    merged = silver.merge_latest(prev, new_rows)
     path = wh.version_path(STATE_LAYER, STATE_TABLE, epoch + 1)
     merged.write.mode("errorifexists").parquet(path)
 
