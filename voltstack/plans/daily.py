@@ -61,7 +61,17 @@ def bronze(wh: Warehouse) -> DataFrame:
 
 
 def append_bronze(wh: Warehouse, rows: DataFrame) -> None:
+    """Append documents to bronze, and their per-batch vehicle-id counts to the key index.
+
+    ``rows`` must give the same rows when evaluated twice (a stored table, or a
+    checkpointed frame), since both appends read it.
+    """
     wh.append(rows, "bronze", "ev_raw", partition_by=BRONZE_PARTITIONS)
+    wh.append(silver.bronze_keys(rows), "bronze", "ev_raw_keys", partition_by=BRONZE_PARTITIONS)
+
+
+def bronze_key_index(wh: Warehouse) -> DataFrame:
+    return wh.read_log("bronze", "ev_raw_keys", "batch_id string, dol_vehicle_id string, rows bigint")
 
 
 def audit_log(wh: Warehouse) -> DataFrame:
@@ -78,9 +88,11 @@ def refresh_log(wh: Warehouse) -> DataFrame:
 
 def ingest(wh: Warehouse, stage: DataFrame, batch_id: str, as_of) -> DataFrame:
     """Append the not-yet-loaded ``.json`` files of ``stage`` to bronze; returns the appended rows."""
-    rows = new_documents(stage, bronze(wh), batch_id, as_of)
+    # The new documents depend on what bronze already holds, so they are pinned
+    # (checkpointed to the shared folder) before bronze changes under them.
+    rows = new_documents(stage, bronze(wh), batch_id, as_of).checkpoint(eager=True)
     append_bronze(wh, rows)
-    return bronze(wh).where(F.col("batch_id") == F.lit(batch_id))
+    return rows
 
 
 def current_silver(wh: Warehouse) -> DataFrame:
@@ -153,8 +165,8 @@ def measure(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
 
 def reconcile(wh: Warehouse, batch_id: str, as_of) -> DataFrame:
     """Reconcile bronze, silver and fact as stored; append and return the audit row."""
-    row = audit.reconcile(
-        bronze(wh), current_silver(wh), wh.read("gold", "fact_registration"),
+    row = audit.reconcile_counts(
+        silver.quarantine_from_keys(bronze_key_index(wh)), current_silver(wh), wh.read("gold", "fact_registration"),
         audit_log(wh), batch_id, as_of,
     )
     wh.append(row, "governance", "pipeline_audit")

@@ -107,6 +107,7 @@ def exploded_rows(bronze: DataFrame) -> DataFrame:
         "file_name",
         "file_row_number",
         "ingested_at",
+        "batch_id",
         F.posexplode(doc["data"]).alias("position", "row"),
     )
 
@@ -224,6 +225,27 @@ def quarantine_count(bronze: DataFrame) -> DataFrame:
     )
 
 
+def bronze_keys(bronze: DataFrame) -> DataFrame:
+    """Per load batch and vehicle id: the number of flattened rows (NULL id kept as a group).
+
+    A compact index of bronze: it holds everything the reconciliation counts
+    need, so they can be recomputed without parsing the documents again.
+    """
+    ids = exploded_rows(bronze).select("batch_id", F.get(F.col("row"), POSITION["dol_vehicle_id"]).alias("dol_vehicle_id"))
+    return ids.groupBy("batch_id", "dol_vehicle_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def quarantine_from_keys(keys: DataFrame) -> DataFrame:
+    """:func:`quarantine_count` from a :func:`bronze_keys` index."""
+    counts = keys.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("bronze_rows"),
+        F.count_distinct("dol_vehicle_id").alias("distinct_ids"),
+    )
+    return counts.select(
+        "bronze_rows", "distinct_ids", (F.col("bronze_rows") - F.col("distinct_ids")).alias("quarantine_count")
+    )
+
+
 def merge_latest(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Silver rows (with lineage) updated by newly typed rows: the newest row per vehicle id.
 
