@@ -52,10 +52,6 @@ def write_tables(wh: Warehouse, layer: str, frames: dict[str, DataFrame], parall
         return {name: f.result()[1] for name, f in futures.items()}
 
 
-# Bronze is laid out by load batch, so reading one load back prunes to its folder.
-BRONZE_PARTITIONS = ["batch_id"]
-
-
 def bronze(wh: Warehouse) -> DataFrame:
     return wh.read_log("bronze", "ev_raw", BRONZE_SCHEMA)
 
@@ -66,8 +62,8 @@ def append_bronze(wh: Warehouse, rows: DataFrame) -> None:
     ``rows`` must give the same rows when evaluated twice (a stored table, or a
     checkpointed frame), since both appends read it.
     """
-    wh.append(rows, "bronze", "ev_raw", partition_by=BRONZE_PARTITIONS)
-    wh.append(silver.bronze_keys(rows), "bronze", "ev_raw_keys", partition_by=BRONZE_PARTITIONS)
+    wh.append(rows, "bronze", "ev_raw")
+    wh.append(silver.bronze_keys(rows), "bronze", "ev_raw_keys")
 
 
 def bronze_key_index(wh: Warehouse) -> DataFrame:
