@@ -120,3 +120,10 @@ def test_superseded_rows_count_and_winner(spark):
     for r in lost:
         if r.dol_vehicle_id == "1":
             assert (r.winner_file_name, r.winner_position) == ("b.json", 0)
+
+
+def test_replaying_bronze_rows_changes_nothing(spark, sf0001):
+    b = spark.read.parquet(f"{sf0001}/ev_raw.parquet")
+    once = silver.silver_registrations(b)
+    replayed = silver.silver_registrations(b.unionByName(b).unionByName(b.limit(7)))
+    assert once.exceptAll(replayed).count() == 0 and replayed.exceptAll(once).count() == 0

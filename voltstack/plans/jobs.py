@@ -218,6 +218,14 @@ def avg_range_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return semantic.avg_range_by_year(_star(spark, tables_dir, "avg_range"))
 
 
+def utility_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Washington registrations and star rows per electric utility."""
+    _, current = _silver(spark, tables_dir, "utilities")
+    return semantic.utility_breakdown(
+        gold.fact_registration(current), gold.dim_utility(current), gold.dim_location(current)
+    )
+
+
 def model_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of the semantic model's three unique keys and two fact-to-dimension relationships."""
     _, current = _silver(spark, tables_dir, "model_keys")

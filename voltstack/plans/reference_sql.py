@@ -492,3 +492,11 @@ FROM per_t, LATERAL (SELECT unnest([
     {'metric_name': 'ORPHAN_FACT_COUNT', 'table_name': 'FACT_REGISTRATION', 'column_list': 'VEHICLE_KEY',
      'value': CAST(0 AS BIGINT)}
 ], max_depth := 2)) AS m"""
+
+QUERIES["utility_breakdown"] = _ALL + """
+SELECT u.electric_utility, CAST(count(f.registration_key) AS BIGINT) AS registrations, CAST(count(*) AS BIGINT) AS rows
+FROM fact f
+JOIN dim_location l ON f.location_key = l.location_key
+JOIN dim_utility u ON f.utility_key = u.utility_key
+WHERE l.is_wa_registration
+GROUP BY u.electric_utility"""

@@ -178,6 +178,23 @@ def avg_range_by_year(star: DataFrame) -> DataFrame:
     return out.orderBy(F.col("model_year").asc_nulls_last())
 
 
+def utility_breakdown(fact: DataFrame, utilities: DataFrame, locations: DataFrame) -> DataFrame:
+    """Washington registrations per electric utility text (multi-utility values kept whole).
+
+    The fact is counted per (utility key, location key) before joining the
+    utility and location dimensions, so the joins see distinct key pairs.
+    """
+    pairs = fact.groupBy("utility_key", "location_key").agg(
+        F.count("registration_key").alias("n_registrations"), F.count(F.lit(1)).alias("n_rows")
+    )
+    wa = locations.where(F.col("is_wa_registration")).select("location_key")
+    g = pairs.join(wa, "location_key").join(utilities, "utility_key").groupBy("electric_utility").agg(
+        F.sum("n_registrations").cast("bigint").alias("registrations"),
+        F.sum("n_rows").cast("bigint").alias("rows"),
+    )
+    return g.orderBy(F.col("registrations").desc(), F.col("electric_utility").asc_nulls_last())
+
+
 def model_key_violations(fact: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
     """Violations of the model's three unique keys and two fact-to-dimension relationships.
 
