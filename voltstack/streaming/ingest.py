@@ -77,7 +77,7 @@ def ingest_new_files_stream(
 
     def apply(batch: DataFrame, epoch: int) -> None:
         epoch_dir = f"{wh.table_dir('bronze', STREAM_TABLE)}/epoch={epoch:08d}"
-        if _committed(wh, epoch_dir):
+        if _committed(wh, epoch_dir) or not batch.take(1):
             return
         # The micro-batch time: one value, read by a small aggregate.
         when = batch.agg(F.max("modified").cast("timestamp_ntz")).first()[0]

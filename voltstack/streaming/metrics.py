@@ -31,7 +31,7 @@ from voltstack.streaming import state
 from voltstack.streaming.upsert import bronze_stream
 
 K = silver.LATEST_FIRST
-METRICS_TABLE = "stream_metrics"
+METRICS_TABLE = "dq_metric_log_stream"
 OUT_SCHEMA = quality.RUN_SCHEMA
 
 
@@ -168,13 +168,14 @@ def metrics_on_change_stream(
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if state.committed(wh, epoch):
+        if state.committed(wh, epoch) or not batch.take(1):
             return
         prev = state.previous_state(wh, epoch)
         epoch_dir = f"{wh.table_dir('governance', METRICS_TABLE)}/epoch={epoch:08d}"
         if not _measured(wh, epoch_dir):
             # A fresh attempt folder per try: a crashed attempt never commits and is ignored.
-            measure_loads(prev, batch).write.mode("errorifexists").parquet(f"{epoch_dir}/attempt={uuid.uuid4().hex}")
+            rows = quality.to_metric_log(measure_loads(prev, batch))
+            rows.write.mode("errorifexists").parquet(f"{epoch_dir}/attempt={uuid.uuid4().hex}")
         state.upsert(wh, prev, silver.positional_rows(batch), epoch)
 
     return (
@@ -192,9 +193,20 @@ def _measured(wh: Warehouse, epoch_dir: str) -> bool:
     )
 
 
-def logged_measurements(wh: Warehouse) -> DataFrame:
-    """All measurements written by the stream so far (committed attempts only)."""
+def metric_log_rows(wh: Warehouse) -> DataFrame:
+    """The stream's metric-log rows (metric-log layout; committed attempts only)."""
     base = wh.table_dir("governance", METRICS_TABLE)
     if not path_exists(wh.spark, base):
-        return wh.spark.createDataFrame([], OUT_SCHEMA)
-    return wh.spark.read.schema(OUT_SCHEMA).parquet(f"{base}/epoch=*/attempt=*")
+        return wh.spark.createDataFrame([], quality.METRIC_LOG_SCHEMA)
+    return wh.spark.read.schema(quality.METRIC_LOG_SCHEMA).parquet(f"{base}/epoch=*/attempt=*")
+
+
+def logged_measurements(wh: Warehouse) -> DataFrame:
+    """The stream's measurements as (measurement_time, metric_name, table_name, column_list, value)."""
+    return metric_log_rows(wh).select(
+        "measurement_time",
+        "metric_name",
+        "table_name",
+        F.array_join("column_names", ", ").alias("column_list"),
+        "value",
+    )

@@ -40,7 +40,7 @@ def silver_stream_upsert(
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if state.committed(wh, epoch):
+        if state.committed(wh, epoch) or not batch.take(1):
             return
         prev = state.previous_state(wh, epoch)
         new_rows = silver.positional_rows(batch)
