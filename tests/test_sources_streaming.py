@@ -183,3 +183,17 @@ def test_daily_runs_merge_incrementally_and_equal_a_rebuild(spark, sf0001, scrat
     assert second.silver_row_count == rebuilt.count() == second.gold_fact_count
     again = daily.daily_run(wh, stage, "2024-04-02 06:30:00").first()
     assert (again.bronze_row_count, again.silver_row_count) == (second.bronze_row_count, second.silver_row_count)
+
+
+def test_key_index_heals_a_load_that_stopped_before_indexing(spark, sf0001, scratch):
+    wh = Warehouse(spark, scratch)
+    raw = jobs.read_table(spark, sf0001, "ev_raw")
+    first = raw.where(F.col("ingested_at") < "2024-02-01")
+    daily.append_bronze(wh, first)
+    # A load whose bronze append succeeded but whose index append never ran.
+    wh.append(raw.where(F.col("ingested_at") >= "2024-02-01"), "bronze", "ev_raw")
+    counts = silver.quarantine_from_keys(daily.bronze_key_index(wh)).first()
+    expected = silver.quarantine_count(raw).first()
+    assert (counts.bronze_rows, counts.distinct_ids) == (expected.bronze_rows, expected.distinct_ids)
+    again = silver.quarantine_from_keys(daily.bronze_key_index(wh)).first()
+    assert (again.bronze_rows, again.distinct_ids) == (expected.bronze_rows, expected.distinct_ids)

@@ -66,8 +66,24 @@ def append_bronze(wh: Warehouse, rows: DataFrame) -> None:
     wh.append(silver.bronze_keys(rows), "bronze", "ev_raw_keys")
 
 
+KEY_INDEX_SCHEMA = "batch_id string, dol_vehicle_id string, rows bigint"
+
+
 def bronze_key_index(wh: Warehouse) -> DataFrame:
-    return wh.read_log("bronze", "ev_raw_keys", "batch_id string, dol_vehicle_id string, rows bigint")
+    """The per-load vehicle-id index, first completed for any bronze batch it lacks.
+
+    A run that stopped between the bronze append and the index append leaves a
+    batch unindexed; it is found by comparing batch ids (one narrow column of
+    bronze) and indexed from its documents, so the counts never miss a load.
+    """
+    index = wh.read_log("bronze", "ev_raw_keys", KEY_INDEX_SCHEMA)
+    loaded = bronze(wh).select("batch_id").distinct()
+    missing = loaded.join(index.select("batch_id").distinct(), "batch_id", "left_anti")
+    if missing.take(1):
+        gap = bronze(wh).join(missing, "batch_id", "left_semi")
+        wh.append(silver.bronze_keys(gap), "bronze", "ev_raw_keys")
+        index = wh.read_log("bronze", "ev_raw_keys", KEY_INDEX_SCHEMA)
+    return index
 
 
 def audit_log(wh: Warehouse) -> DataFrame:

@@ -232,7 +232,12 @@ def bronze_keys(bronze: DataFrame) -> DataFrame:
     need, so they can be recomputed without parsing the documents again.
     """
     ids = exploded_rows(bronze).select("batch_id", F.get(F.col("row"), POSITION["dol_vehicle_id"]).alias("dol_vehicle_id"))
-    return ids.groupBy("batch_id", "dol_vehicle_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    counted = ids.groupBy("batch_id", "dol_vehicle_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    # One zero-count row per batch marks it as indexed even when its documents hold no rows.
+    markers = bronze.select("batch_id").distinct().select(
+        "batch_id", F.lit(None).cast("string").alias("dol_vehicle_id"), F.lit(0).cast("bigint").alias("rows")
+    )
+    return counted.unionByName(markers)
 
 
 def quarantine_from_keys(keys: DataFrame) -> DataFrame:
