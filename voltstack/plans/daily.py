@@ -3,7 +3,9 @@
 Table layout under the warehouse root:
 
 * ``bronze/ev_raw``                 append-only log of loaded documents
-* ``silver/registrations``          versioned, replaced on every refresh
+* ``bronze/ev_raw_keys``            per-load vehicle-id counts (what reconciliation counts)
+* ``silver/registrations``          versioned, replaced on every refresh; stores the
+                                    delivery-order columns so loads merge incrementally
 * ``gold/<table>``                  fact, dimensions and marts, versioned
 * ``governance/pipeline_audit``     append-only reconciliation log
 * ``governance/dq_metric_log``      append-only metric log
@@ -35,12 +37,6 @@ GOLD_TABLES = [
     "mart_county_adoption",
     "mart_type_share",
 ]
-SUMMARY_SCHEMA = (
-    "subject_time string, overall_status string, bronze_row_count bigint, silver_row_count bigint, "
-    "quarantine_count bigint, gold_fact_count bigint, notes string"
-)
-
-
 def write_tables(wh: Warehouse, layer: str, frames: dict[str, DataFrame], parallel: int = 4) -> dict[str, int]:
     """Write independent tables as concurrent Spark jobs; returns rows written per table.
 
