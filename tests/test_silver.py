@@ -127,3 +127,15 @@ def test_replaying_bronze_rows_changes_nothing(spark, sf0001):
     once = silver.silver_registrations(b)
     replayed = silver.silver_registrations(b.unionByName(b).unionByName(b.limit(7)))
     assert once.exceptAll(replayed).count() == 0 and replayed.exceptAll(once).count() == 0
+
+
+def test_a_non_array_element_does_not_void_its_document(spark):
+    raw = '{"data": [' + ",".join([
+        envelope(record("1"))[len('{"meta": {"view": {"id": "test"}}, "data": ['):-2],
+        '"stray text"',
+        '{"not": "an array"}',
+    ]) + "]}"
+    b = bronze(spark, _docs((raw, "2024-01-01 06:00:00")))
+    rows = silver.positional_rows(b).orderBy("position").collect()
+    assert [r.dol_vehicle_id for r in rows] == ["1", None, None]
+    assert silver.flatten_envelope(b).count() == 3

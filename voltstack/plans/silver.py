@@ -65,8 +65,8 @@ LINEAGE = ["file_name", "file_row_number", "position"]
 # Newest-first order that decides which delivered row of a vehicle wins.
 LATEST_FIRST = ["ingested_at", "file_name", "file_row_number", "position"]
 
-_ROWS_SCHEMA = "struct<data:array<array<string>>>"
 _ELEMENTS_SCHEMA = "struct<data:array<string>>"
+_FIELDS_SCHEMA = "array<string>"
 _POINT = r"^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$"
 
 
@@ -100,15 +100,24 @@ def flatten_envelope(bronze: DataFrame) -> DataFrame:
 def exploded_rows(bronze: DataFrame) -> DataFrame:
     """Flattened elements as ``array<string>`` (JSON text of each field), with lineage.
 
-    Strings come back unquoted, bare numbers as their JSON text, JSON null as NULL.
+    Strings come back unquoted, bare numbers as their JSON text, JSON null as
+    NULL. Each element is parsed on its own, so an element that is not an array
+    becomes a row of NULL fields instead of voiding its whole document.
     """
-    doc = F.from_json(F.col("raw_record"), _ROWS_SCHEMA)
+    doc = F.from_json(F.col("raw_record"), _ELEMENTS_SCHEMA)
     return spread(bronze).select(
         "file_name",
         "file_row_number",
         "ingested_at",
         "batch_id",
-        F.posexplode(doc["data"]).alias("position", "row"),
+        F.posexplode(doc["data"]).alias("position", "element"),
+    ).select(
+        "file_name",
+        "file_row_number",
+        "ingested_at",
+        "batch_id",
+        "position",
+        F.from_json(F.col("element"), _FIELDS_SCHEMA).alias("row"),
     )
 
 
