@@ -81,9 +81,9 @@ def _mart_frames(spark: SparkSession, tables_dir: str, run: str) -> dict[str, Da
     return {name: built[name] for name in ("mart_year_make", "mart_county_adoption", "mart_type_share")}
 
 
-def _seed(wh: Warehouse, df: DataFrame, layer: str, name: str) -> None:
-    """Start a warehouse log from an existing table (a plain distributed copy)."""
-    wh.append(df, layer, name)
+def _attach(wh: Warehouse, tables_dir: str, table: str, layer: str, name: str) -> None:
+    """Use an existing input table as the start of a warehouse log, without copying it."""
+    wh.attach(layer, name, f"{tables_dir.rstrip('/')}/{table}.parquet")
 
 
 def _batch_id(spark: SparkSession, as_of: str) -> str:
@@ -348,14 +348,14 @@ def orphan_fact_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_metrics_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure the nine checks on silver and fact, append them to the metric log, return them."""
     wh, current = _gold(spark, tables_dir, "quality_run")
-    _seed(wh, read_table(spark, tables_dir, "dq_metric_log"), "governance", "dq_metric_log")
+    _attach(wh, tables_dir, "dq_metric_log", "governance", "dq_metric_log")
     return daily.measure(wh, current, DEFAULT_AS_OF)
 
 
 def custom_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Example user metric: silver rows whose location could not be parsed, logged to the metric log."""
     wh, current = _silver(spark, tables_dir, "custom_metric")
-    _seed(wh, read_table(spark, tables_dir, "dq_metric_log"), "governance", "dq_metric_log")
+    _attach(wh, tables_dir, "dq_metric_log", "governance", "dq_metric_log")
     row = quality.custom_metric(
         current, "MISSING_LOCATION_COUNT", ["vehicle_location"], lambda loc: F.count_if(loc.isNull()), DEFAULT_AS_OF
     )
@@ -389,8 +389,8 @@ def reconcile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconcile bronze, silver and fact; append the audit row to the log and return it."""
     wh, current = _silver(spark, tables_dir, "reconcile")
     wh.replace(gold.fact_registration(current), "gold", "fact_registration")
-    daily.append_bronze(wh, read_table(spark, tables_dir, "ev_raw"))
-    _seed(wh, read_table(spark, tables_dir, "run_audit_log"), "governance", "pipeline_audit")
+    _attach(wh, tables_dir, "ev_raw", "bronze", "ev_raw")
+    _attach(wh, tables_dir, "run_audit_log", "governance", "pipeline_audit")
     return daily.reconcile(wh, _batch_id(spark, DEFAULT_AS_OF), DEFAULT_AS_OF)
 
 
@@ -495,7 +495,7 @@ def stage_preview(spark: SparkSession, tables_dir: str, file_path: str | None =
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the landing folder's not-yet-loaded .json files to bronze; the appended rows."""
     wh = _warehouse(spark, "bronze_ingest")
-    daily.append_bronze(wh, read_table(spark, tables_dir, "ev_raw"))
+    _attach(wh, tables_dir, "ev_raw", "bronze", "ev_raw")
     stage = read_table(spark, tables_dir, "stage_files")
     return daily.ingest(wh, stage, _batch_id(spark, DEFAULT_AS_OF), DEFAULT_AS_OF)
 
@@ -503,7 +503,7 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, refresh silver and gold, measure, reconcile and summarise; the run's audit row."""
     wh = _warehouse(spark, "daily_run")
-    daily.append_bronze(wh, read_table(spark, tables_dir, "ev_raw"))
+    _attach(wh, tables_dir, "ev_raw", "bronze", "ev_raw")
     stage = read_table(spark, tables_dir, "stage_files")
     return daily.daily_run(wh, stage, DEFAULT_AS_OF)
 

@@ -62,11 +62,21 @@ def default_root(spark: SparkSession, run_name: str) -> str:
 
 
 class Warehouse:
-    """Layered tables under one root folder."""
+    """Layered tables under one root folder.
+
+    An append-only log may also have *attached* locations: existing Parquet data
+    (for example a bronze table kept elsewhere) that is read as part of the log
+    but never written or copied. Appends always go to the warehouse's own folder.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attached: dict[tuple[str, str], list[str]] = {}
+
+    def attach(self, layer: str, name: str, location: str) -> None:
+        """Read ``location`` as part of the log ``layer.name`` (read-only, not copied)."""
+        self.attached.setdefault((layer, name), []).append(location)
 
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -125,7 +135,12 @@ class Warehouse:
         writer.parquet(self.table_dir(layer, name))
 
     def read_log(self, layer: str, name: str, schema: str) -> DataFrame:
-        path = self.table_dir(layer, name)
-        if not path_exists(self.spark, path):
+        own = self.table_dir(layer, name)
+        paths = [*self.attached.get((layer, name), []), *([own] if path_exists(self.spark, own) else [])]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        parts = [self.spark.read.schema(schema).parquet(p) for p in paths]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
