@@ -139,3 +139,19 @@ def test_a_non_array_element_does_not_void_its_document(spark):
     rows = silver.positional_rows(b).orderBy("position").collect()
     assert [r.dol_vehicle_id for r in rows] == ["1", None, None]
     assert silver.flatten_envelope(b).count() == 3
+
+
+def test_superseded_rows_with_a_large_null_id_group(spark):
+    docs = []
+    for day in range(1, 6):
+        raw = envelope(*[record(None, city=f"c{day}_{i}") for i in range(40)], record(str(day)))
+        when = ts(f"2024-01-0{day} 06:00:00")
+        docs.append((raw, f"d{day}.json", 1, when, "b"))
+        if day == 5:
+            docs.append((raw, f"d{day}.json", 1, when, "b"))  # the newest file loaded twice
+    b = bronze(spark, docs)
+    lost = silver.superseded_rows(b).collect()
+    assert len(lost) == silver.positional_rows(b).count() - silver.silver_registrations(b).count() == 200 + 41 - 1
+    nulls = [r for r in lost if r.dol_vehicle_id is None]
+    assert len(nulls) == 200 + 40 - 1
+    assert {(r.winner_file_name, r.winner_position) for r in nulls} == {("d5.json", 39)}

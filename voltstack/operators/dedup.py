@@ -30,6 +30,7 @@ def losers_with_winner(
     key: str,
     order: Sequence[str],
     winner_cols: dict[str, str],
+    null_salts: int = 64,
 ) -> DataFrame:
     """Every row of ``df`` except one copy of its group's winner, with winner columns attached.
 
@@ -39,15 +40,26 @@ def losers_with_winner(
     with :func:`dedup_latest`, and the multiplicity is expanded again at the end, so
     identical copies of a row appear once per extra copy. ``winner_cols`` maps an
     output name to the winner column it copies.
+
+    All NULL keys form one group, which dirty input can make arbitrarily large:
+    its rows are spread over ``null_salts`` join keys and its single winner row is
+    repeated once per salt, so no task receives the whole group. Other hot keys
+    are left to adaptive execution's skew-join splitting.
     """
     cols = [key, *[c for c in order if c != key]]
     carried = [c for c in df.columns if c not in cols]
     grouped = df.groupBy(*cols, *carried).agg(F.count(F.lit(1)).alias("__copies"))
+    salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*order), F.lit(null_salts))).otherwise(F.lit(0))
+    grouped = grouped.withColumn("__salt", salt.cast("int"))
     winners = dedup_latest(grouped.select(*cols), [key], order).select(
         F.col(key).alias("__wkey"),
         *[F.col(c).alias(f"__w_{c}") for c in order],
+        F.explode(
+            F.when(F.col(key).isNull(), F.sequence(F.lit(0), F.lit(null_salts - 1))).otherwise(F.array(F.lit(0)))
+        ).alias("__wsalt"),
     )
-    joined = grouped.join(winners, grouped[key].eqNullSafe(winners["__wkey"]), "inner")
+    on = grouped[key].eqNullSafe(winners["__wkey"]) & (grouped["__salt"] == winners["__wsalt"])
+    joined = grouped.join(winners, on, "inner")
     is_winner = F.lit(True)
     for c in order:
         is_winner = is_winner & F.col(c).eqNullSafe(F.col(f"__w_{c}"))
