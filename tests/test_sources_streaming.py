@@ -197,3 +197,18 @@ def test_key_index_heals_a_load_that_stopped_before_indexing(spark, sf0001, scra
     assert (counts.bronze_rows, counts.distinct_ids) == (expected.bronze_rows, expected.distinct_ids)
     again = silver.quarantine_from_keys(daily.bronze_key_index(wh)).first()
     assert (again.bronze_rows, again.distinct_ids) == (expected.bronze_rows, expected.distinct_ids)
+
+
+def test_register_external_replaces_only_external_tables(spark, scratch):
+    base = os.path.join(scratch, "exports")
+    snapshot_export({"t": spark.createDataFrame([("A", 1)], "county string, n long")}, base, "v1")
+    snapshot_export({"t": spark.createDataFrame([("A", 1), ("B", 2)], "county string, n long")}, base, "v2")
+    register_external(spark, "snap_replace", os.path.join(base, "t", "v1"))
+    register_external(spark, "snap_replace", os.path.join(base, "t", "v2"))
+    assert spark.table("snap_replace").count() == 2
+    assert snapshot_read(spark, base, "t", "v1").count() == 1
+    spark.sql("DROP VIEW IF EXISTS snap_managed")
+    spark.createDataFrame([(1,)], "x int").write.mode("overwrite").saveAsTable("snap_managed")
+    with pytest.raises(FileExistsError):
+        register_external(spark, "snap_managed", os.path.join(base, "t", "v2"))
+    assert spark.table("snap_managed").count() == 1

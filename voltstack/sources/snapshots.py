@@ -54,7 +54,12 @@ def register_external(spark: SparkSession, name: str, location: str, fmt: str =
     """
     if not _NAME.match(name):
         raise ValueError(f"invalid table name: {name}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            # Dropping a managed table would delete its data; only external ones are replaced.
+            raise FileExistsError(f"{name} exists as a {kind.lower()} table; not replacing it")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=location, source=fmt)
     return spark.table(name)
 
