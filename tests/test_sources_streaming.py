@@ -212,3 +212,36 @@ def test_register_external_replaces_only_external_tables(spark, scratch):
     with pytest.raises(FileExistsError):
         register_external(spark, "snap_managed", os.path.join(base, "t", "v2"))
     assert spark.table("snap_managed").count() == 1
+
+
+def test_landing_stream_ignores_known_paths_and_other_files(spark, scratch):
+    from voltstack.streaming.ingest import ingest_new_files_stream, streamed_bronze
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(landing, "day1"))
+
+    def put(rel, text, stamp):
+        path = os.path.join(landing, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(text)
+        os.utime(path, (stamp, stamp))
+
+    put("day1/a.json", envelope(record("1")) + "\n\n" + envelope(record("2")), 1_700_000_000)
+    put("day1/notes.txt", "not data", 1_700_000_010)
+    put("day1/empty.json", "", 1_700_000_020)
+    put("day1/part.json.tmp", '{"data": [', 1_700_000_030)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    ckpt = os.path.join(scratch, "ckpt")
+    ingest_new_files_stream(spark, landing, wh, ckpt).awaitTermination()
+    first = streamed_bronze(wh).collect()
+    assert sorted((r.file_name, r.file_row_number) for r in first) == [("day1/a.json", 1), ("day1/a.json", 2)]
+    # The known path changes and a new file lands; only the new file is loaded.
+    put("day1/a.json", envelope(record("9")), 1_700_000_100)
+    put("day2/b.json", envelope(record("3")), 1_700_000_200)
+    ingest_new_files_stream(spark, landing, wh, ckpt).awaitTermination()
+    rows = streamed_bronze(wh).collect()
+    assert sorted((r.file_name, r.file_row_number) for r in rows) == [
+        ("day1/a.json", 1), ("day1/a.json", 2), ("day2/b.json", 1)
+    ]
+    assert len({r.batch_id for r in rows}) == 2
