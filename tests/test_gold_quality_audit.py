@@ -155,3 +155,24 @@ def test_marts_sum_to_the_wa_star(spark):
     built = gold.build_gold(s)
     for name in ("mart_year_make", "mart_county_adoption", "mart_type_share"):
         assert built[name].agg(F.sum("registration_count")).first()[0] == 3
+
+
+def test_ratio_half_up_agrees_with_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rnd = random.Random(7)
+    cases = []
+    for _ in range(400):
+        den = rnd.choice([1, 2, 3, 4, 7, 8, 16, 40, 125, 1000, rnd.randint(1, 10**9)]) * rnd.choice([1, -1])
+        num = rnd.randint(-10**12, 10**12)
+        cases.append((num, den, rnd.choice([0, 1, 2, 3])))
+    cases += [(5, 10, 0), (-5, 10, 0), (25, 1000, 2), (-25, 1000, 2), (1, 8, 2), (2253, 10, 1)]
+    df = spark.createDataFrame(cases, "n long, d long, k int")
+    got = {}
+    for k in range(4):
+        for r in df.where(F.col("k") == k).select("n", "d", "k", ratio_half_up("n", "d", k).alias("v")).collect():
+            got[(r.n, r.d, r.k)] = r.v
+    for n, d, k in cases:
+        exact = (Decimal(n) / Decimal(d)).quantize(Decimal(1).scaleb(-k), rounding=ROUND_HALF_UP)
+        assert got[(n, d, k)] == float(exact), (n, d, k)
