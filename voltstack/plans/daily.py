@@ -139,21 +139,9 @@ def gold_refresh(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
     group whose last vehicle left disappears. Appends one refresh record per
     table and returns ``(table_name, row_count)``.
     """
-    built = gold.build_gold(silver_version)
-    counted = write_tables(
-        wh, "gold", {n: built[n] for n in ["fact_registration", "dim_vehicle", "dim_location", "dim_utility"]}
-    )
-    # Marts are built from the written fact and dimensions, not recomputed.
-    fact = wh.read("gold", "fact_registration")
-    vehicles = wh.read("gold", "dim_vehicle")
-    locations = wh.read("gold", "dim_location")
-    star = gold.star_counts(fact, vehicles, locations)
-    marts = {
-        "mart_year_make": gold.mart_year_make(star),
-        "mart_county_adoption": gold.mart_county_adoption(star),
-        "mart_type_share": gold.mart_type_share(star),
-    }
-    counted.update(write_tables(wh, "gold", marts))
+    # Every table is a function of the same silver version, so the seven writes
+    # are independent and run as one wave of concurrent jobs.
+    counted = write_tables(wh, "gold", gold.build_gold(silver_version), parallel=7)
     counts = [(name, counted[name]) for name in GOLD_TABLES]
     spark = silver_version.sparkSession
     out = spark.createDataFrame(counts, "table_name string, row_count bigint")
