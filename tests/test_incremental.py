@@ -47,3 +47,16 @@ def test_any_split_gives_the_full_rebuild(spark, tmp_path_factory, cuts, replay)
     got = state.current_silver(wh)
     expected = silver.silver_registrations(b)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_merge_gives_the_same_rows_with_and_without_broadcast(spark):
+    b = _bronze(spark)
+    first = b.where(b.batch_id.isin([f"batch_{n}" for n in range(5)]))
+    rest = b.where(~b.batch_id.isin([f"batch_{n}" for n in range(5)]))
+    current = silver.silver_with_lineage(first)
+    new_rows = silver.positional_rows(rest)
+    broadcast = silver.merge_latest(current, new_rows)
+    shuffled = silver.merge_latest(current, new_rows, broadcast_limit=0)
+    expected = silver.silver_with_lineage(b)
+    for got in (broadcast, shuffled):
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -260,18 +260,27 @@ def quarantine_from_keys(keys: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(current: DataFrame, new_rows: DataFrame) -> DataFrame:
+# Largest number of touched vehicle ids that is broadcast to the current silver rows.
+BROADCAST_TOUCHED_IDS = 2_000_000
+
+
+def merge_latest(current: DataFrame, new_rows: DataFrame, broadcast_limit: int = BROADCAST_TOUCHED_IDS) -> DataFrame:
     """Silver rows (with lineage) updated by newly typed rows: the newest row per vehicle id.
 
     Only vehicles present in ``new_rows`` are deduplicated again; every other
     current row passes through an anti join against the touched ids, so a load
-    that touches few vehicles does not re-sort the whole table. The result
-    equals :func:`silver_registrations` over all rows seen so far. Both inputs
-    carry the silver columns plus ``file_name``, ``file_row_number`` and
+    that touches few vehicles does not re-sort the whole table. The touched ids
+    are counted first (a job over the new rows only); up to ``broadcast_limit``
+    of them are broadcast, so the current rows are filtered where they lie
+    instead of being shuffled; beyond it both sides are shuffled by id. The
+    result equals :func:`silver_registrations` over all rows seen so far. Both
+    inputs carry the silver columns plus ``file_name``, ``file_row_number`` and
     ``position``.
     """
     cols = [*SILVER_COLUMNS, *LINEAGE]
     touched = new_rows.select(F.col("dol_vehicle_id").alias("__tid")).distinct()
+    if touched.count() <= broadcast_limit:
+        touched = F.broadcast(touched)
     on = current["dol_vehicle_id"].eqNullSafe(touched["__tid"])
     untouched = current.join(touched, on, "left_anti").select(*cols)
     contenders = current.join(touched, on, "left_semi").select(*cols).unionByName(new_rows.select(*cols))
