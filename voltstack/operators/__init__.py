@@ -27,13 +27,14 @@ from voltstack.operators.filters import (
     flag_equals,
     split_known,
 )
-from voltstack.operators.joins import anti_join_not_in, exists_gate, star_join
+from voltstack.operators.joins import anti_join_not_in, bounded_broadcast, exists_gate, star_join
 from voltstack.operators.order import latest_row, sort_by, top_k
 from voltstack.operators.sets import labelled_counts
 from voltstack.operators.windows import period_growth, rank_by, share_of_parent
 
 __all__ = [
     "anti_join_not_in",
+    "bounded_broadcast",
     "conditional_count",
     "dedup_latest",
     "distinct_count",

@@ -51,3 +51,13 @@ def anti_join_not_in(df: DataFrame, dim: DataFrame, key: str, dim_key: str | Non
 def exists_gate(df: DataFrame, probe: DataFrame) -> DataFrame:
     """``df`` unchanged if ``probe`` has any row, else no rows (uncorrelated ``EXISTS``)."""
     return df if probe.take(1) else df.where(F.lit(False))
+
+
+def bounded_broadcast(df: DataFrame, limit: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged.
+
+    The row count is measured (one job), so a broadcast never carries a side
+    whose size is not known to be small; above the bound the planner's shuffle
+    join is kept.
+    """
+    return F.broadcast(df) if df.count() <= limit else df

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltstack.functions import normalize_text, zero_to_null
-from voltstack.operators import dedup_latest, flag_contains_ci, flag_equals, losers_with_winner
+from voltstack.operators import bounded_broadcast, dedup_latest, flag_contains_ci, flag_equals, losers_with_winner
 
 # Envelope position -> silver column (zero-based positions in each data element).
 FIELDS = [
@@ -278,9 +278,7 @@ def merge_latest(current: DataFrame, new_rows: DataFrame, broadcast_limit: int =
     ``position``.
     """
     cols = [*SILVER_COLUMNS, *LINEAGE]
-    touched = new_rows.select(F.col("dol_vehicle_id").alias("__tid")).distinct()
-    if touched.count() <= broadcast_limit:
-        touched = F.broadcast(touched)
+    touched = bounded_broadcast(new_rows.select(F.col("dol_vehicle_id").alias("__tid")).distinct(), broadcast_limit)
     on = current["dol_vehicle_id"].eqNullSafe(touched["__tid"])
     untouched = current.join(touched, on, "left_anti").select(*cols)
     contenders = current.join(touched, on, "left_semi").select(*cols).unionByName(new_rows.select(*cols))

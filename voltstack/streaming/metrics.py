@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltstack.operators import dedup_latest
+from voltstack.operators import bounded_broadcast, dedup_latest
 from voltstack.plans import quality, silver
 from voltstack.sources import Warehouse
 from voltstack.sources.store import list_dirs, path_exists
@@ -74,7 +74,13 @@ def measure_loads(prev: DataFrame, batch: DataFrame) -> DataFrame:
     rows = silver.positional_rows(batch)
     # Newest row of each vehicle within each load.
     groups = dedup_latest(rows, ["dol_vehicle_id", "ingested_at"], K)
-    p = prev.select(
+    # Only previous rows of vehicles this micro-batch touches can change; the
+    # touched ids are broadcast when their measured count is small.
+    touched = bounded_broadcast(
+        groups.select(F.col("dol_vehicle_id").alias("__tid")).distinct(), silver.BROADCAST_TOUCHED_IDS
+    )
+    prev_touched = prev.join(touched, prev["dol_vehicle_id"].eqNullSafe(touched["__tid"]), "left_semi")
+    p = prev_touched.select(
         F.col("dol_vehicle_id").alias("__pid"),
         *[F.col(c).alias(f"__p_{c}") for c in K],
         F.lit(True).alias("__has_prev"),
@@ -95,7 +101,7 @@ def measure_loads(prev: DataFrame, batch: DataFrame) -> DataFrame:
         .groupBy(F.col("dol_vehicle_id").alias("__rid"))
         .agg(F.min("ingested_at").alias("t"))
     )
-    gone = prev.join(replaced_at, prev["dol_vehicle_id"].eqNullSafe(replaced_at["__rid"]), "inner")
+    gone = prev_touched.join(replaced_at, prev_touched["dol_vehicle_id"].eqNullSafe(replaced_at["__rid"]), "inner")
     gone = gone.select("t", *_with_indicators(inds, -1))
     changes = starts.unionByName(ends).unionByName(gone).groupBy("t").agg(*[F.sum(n).alias(n) for n in names])
 
