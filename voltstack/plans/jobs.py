@@ -347,7 +347,10 @@ def orphan_fact_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_metrics_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure the nine checks on silver and fact, append them to the metric log, return them."""
-    wh, current = _gold(spark, tables_dir, "quality_run")
+    wh, current = _silver(spark, tables_dir, "quality_run")
+    built = gold.build_gold(current)
+    # The checks read only the fact and the vehicle dimension.
+    daily.write_tables(wh, "gold", {n: built[n] for n in ("fact_registration", "dim_vehicle")})
     _attach(wh, tables_dir, "dq_metric_log", "governance", "dq_metric_log")
     return daily.measure(wh, current, DEFAULT_AS_OF)
 
