@@ -52,12 +52,6 @@ def _silver(spark: SparkSession, tables_dir: str, run: str) -> tuple[Warehouse,
     return wh, daily.refresh_silver(wh, read_table(spark, tables_dir, "ev_raw"))
 
 
-def _gold(spark: SparkSession, tables_dir: str, run: str) -> tuple[Warehouse, DataFrame]:
-    wh, current = _silver(spark, tables_dir, run)
-    daily.gold_refresh(wh, current, DEFAULT_AS_OF)
-    return wh, current
-
-
 def _star(spark: SparkSession, tables_dir: str, run: str, wa_only: bool = True) -> DataFrame:
     _, current = _silver(spark, tables_dir, run)
     return gold.star_counts(
@@ -66,7 +60,10 @@ def _star(spark: SparkSession, tables_dir: str, run: str, wa_only: bool = True)
 
 
 def _marts(spark: SparkSession, tables_dir: str, run: str) -> Warehouse:
-    wh, _ = _gold(spark, tables_dir, run)
+    """A warehouse holding the three marts, written from a freshly built silver version."""
+    wh, current = _silver(spark, tables_dir, run)
+    built = gold.build_gold(current)
+    daily.write_tables(wh, "gold", {n: built[n] for n in gold.MART_EXPORT_NAMES}, parallel=3)
     return wh
 
 
