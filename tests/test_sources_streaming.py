@@ -6,6 +6,8 @@ import os
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import envelope, record, ts
@@ -245,3 +247,21 @@ def test_landing_stream_ignores_known_paths_and_other_files(spark, scratch):
         ("day1/a.json", 1), ("day1/a.json", 2), ("day2/b.json", 1)
     ]
     assert len({r.batch_id for r in rows}) == 2
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    docs=st.lists(st.integers(min_value=0, max_value=99), min_size=0, max_size=6),
+    gaps=st.lists(st.sampled_from(["", " ", "\t", "  \t "]), min_size=0, max_size=8),
+    crlf=st.booleans(),
+)
+def test_documents_are_numbered_skipping_blank_lines(spark, docs, gaps, crlf):
+    end = "\r\n" if crlf else "\n"
+    texts = [envelope(record(str(d))) for d in docs]
+    lines = []
+    for i, t in enumerate(texts):
+        lines.extend(gaps[i % len(gaps)] for _ in range(i % 3) if gaps)
+        lines.append(t)
+    content = end.join(lines) + (end if docs else "")
+    got = split_documents(_stage(spark, [("f.json", content)])).collect()
+    assert [(r.file_row_number, r.raw_record) for r in got] == [(i + 1, t) for i, t in enumerate(texts)]

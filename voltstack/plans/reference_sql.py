@@ -381,7 +381,7 @@ new_docs AS (
     SELECT regexp_replace(line, '\r$', '') AS raw_record, file_path AS file_name,
            CAST(row_number() OVER (PARTITION BY file_path ORDER BY idx) AS BIGINT) AS file_row_number,
            """ + AS_OF + """ AS ingested_at, 'batch_20240401_063000' AS batch_id
-    FROM lines WHERE trim(line) <> ''
+    FROM lines WHERE NOT regexp_full_match(line, '\\s*')
 ),
 bronze_all AS (SELECT * FROM ev_raw UNION ALL SELECT * FROM new_docs)"""
 
@@ -409,7 +409,7 @@ lines AS (
 docs AS (
     SELECT CAST(row_number() OVER (ORDER BY idx) AS BIGINT) AS file_row_number,
            regexp_replace(line, '\r$', '') AS raw_record
-    FROM lines WHERE trim(line) <> ''
+    FROM lines WHERE NOT regexp_full_match(line, '\\s*')
 )
 SELECT * FROM docs WHERE file_row_number <= 5"""
 

@@ -49,14 +49,14 @@ def stage_list(stage: DataFrame) -> DataFrame:
 def split_documents(stage: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per JSON document of each file.
 
-    Documents are separated by newlines; blank lines are skipped and do not
-    count. ``file_row_number`` is the 1-based position among the documents.
+    Documents are separated by newlines; blank lines (empty or whitespace
+    only) are skipped and do not count. ``file_row_number`` is the 1-based position among the documents.
     The split happens inside each row (no shuffle).
     """
     keep = keep or []
     lines = F.split(F.coalesce(F.col("content"), F.lit("")), "\n")
     cleaned = F.transform(lines, lambda x: F.regexp_replace(x, "\r$", ""))
-    docs = F.filter(cleaned, lambda x: F.length(F.trim(x)) > 0)
+    docs = F.filter(cleaned, lambda x: ~x.rlike(r"^\s*$"))
     exploded = stage.select("file_path", *keep, F.posexplode(docs).alias("__pos", "raw_record"))
     return exploded.select(
         "file_path",
