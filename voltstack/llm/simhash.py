@@ -91,7 +91,7 @@ def close_pairs(prints: DataFrame, max_bits: int = 4, segments: int = 3) -> Data
     connected, and a bucket gives fewer links than it holds fingerprints. A value shared
     by more than ``BUCKET_BLOCK`` fingerprints is cut into blocks that are compared two by two.
     """
-    column = F.col(prints.columns[0])
+    column = F.col("f")
 
     def lookups(segment: int, low: int, width: int, radius: int):
         value = F.shiftrightunsigned(column, low).bitwiseAND(F.lit((1 << width) - 1))
@@ -102,7 +102,7 @@ def close_pairs(prints: DataFrame, max_bits: int = 4, segments: int = 3) -> Data
         )
 
     balls = F.concat(*[lookups(i, *plan) for i, plan in enumerate(segment_plan(max_bits, segments))])
-    rows = prints.select(column.alias("f"), F.explode(balls).alias("x")).select("x.k", "x.own", "f")
+    rows = prints.toDF("f").select("f", F.explode(balls).alias("x")).select("x.k", "x.own", "f")
     large = rows.where("own").groupBy("k").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BUCKET_BLOCK)
     large = written(large, "buckets")
     if large.take(1):
