@@ -23,14 +23,15 @@ ODD = [
 @pytest.fixture(scope="module")
 def pair():
     with open(PATH, encoding="utf-8") as f:
-        return bpe.PrefixEncoder(f.read()), Tokenizer.from_file(PATH)
+        spec = f.read()
+    return bpe.PrefixEncoder(spec), bpe.Decoder(spec), Tokenizer.from_file(PATH)
 
 
 def agree(pair, text):
-    own, library = pair
+    own, decoder, library = pair
     expected = library.encode(text, add_special_tokens=False).ids
     assert own.encode(text).tolist() == expected
-    assert own.decode(own.encode(text)) == library.decode(expected, skip_special_tokens=False)
+    assert decoder.decode(own.encode(text)) == library.decode(expected, skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("text", ODD)

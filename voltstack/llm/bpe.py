@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A space beside other white space: there, a text does not fall apart at its spaces.
 WIDE_SPACE = regex.compile(r"\s | \s")
-CACHED_PIECES = 600_000
-CACHED_PAIRS = 1_000_000
+CACHED_PIECES = 250_000
+CACHED_PAIRS = 500_000
 BATCH_BYTES = 8 << 20
 
 
@@ -55,19 +55,29 @@ class _Cache(dict):
         return made
 
 
+class Decoder:
+    """Decoder for one byte-level BPE vocabulary file (``tokenizers`` JSON)."""
+
+    def __init__(self, spec: str):
+        parsed = json.loads(spec)
+        byte_of = {letter: value for value, letter in enumerate(byte_letters())}
+        added = {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
+        vocab = {i: bytes(byte_of[c] for c in token) for token, i in parsed["model"]["vocab"].items()} | added
+        self._bytes = [vocab.get(i, b"") for i in range(max(vocab) + 1)]
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ``ids``; bytes that are not UTF-8 become replacement characters."""
+        return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
 class PrefixEncoder:
-    """Encoder and decoder for one byte-level BPE vocabulary file (``tokenizers`` JSON)."""
+    """Encoder for one byte-level BPE vocabulary file (``tokenizers`` JSON)."""
 
     def __init__(self, spec: str):
         parsed = json.loads(spec)
         vocab, merges = parsed["model"]["vocab"], parsed["model"]["merges"]
-        letters = byte_letters()
-        self._letter_of = dict(enumerate(letters))
-        byte_of = {letter: value for value, letter in enumerate(letters)}
+        self._letter_of = dict(enumerate(byte_letters()))
         size = max([*vocab.values(), *[t["id"] for t in parsed["added_tokens"]]]) + 1
-        self._bytes = [b""] * size
-        for token, i in vocab.items():
-            self._bytes[i] = bytes(byte_of[c] for c in token)
         self._rank: dict[tuple[int, int], int] = {}
         parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(merges):
@@ -86,8 +96,6 @@ class PrefixEncoder:
         self._size = size
         self._fits = _Cache(lambda pair: self.compatible(*divmod(pair, size)), CACHED_PAIRS)
         self._special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        for content, i in self._special.items():
-            self._bytes[i] = content.encode()
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_text = regex.compile("|".join(map(regex.escape, longest_first))) if longest_first else None
         self._word = _Cache(self._encode_word, CACHED_PIECES)
@@ -156,14 +164,10 @@ class PrefixEncoder:
             parts.append(self._encode_plain(text[at:] if at else text))
         return np.frombuffer(b"".join(parts), np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ``ids``; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
-def _encoder(spec: str) -> PrefixEncoder:
-    return PrefixEncoder(spec)
+def _loaded(kind: type, spec: str):
+    return kind(spec)
 
 
 def _read(path: str) -> str:
@@ -211,7 +215,7 @@ def encode(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "i
     spec = df.sparkSession.sparkContext.broadcast(_read(tokenizer_path))
 
     def convert(column: pa.Array) -> pa.Array:
-        encoder = _encoder(spec.value)
+        encoder = _loaded(PrefixEncoder, spec.value)
         rows = [encoder.encode(t or "") for t in column.to_pylist()]
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else [], pa.int32()))
@@ -224,10 +228,10 @@ def decode(df: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "te
     spec = df.sparkSession.sparkContext.broadcast(_read(tokenizer_path))
 
     def convert(column: pa.Array) -> pa.Array:
-        encoder = _encoder(spec.value)
+        decoder = _loaded(Decoder, spec.value)
         values = np.asarray(column.values)
         ends = np.asarray(column.offsets)
-        rows = [encoder.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        rows = [decoder.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return pa.array(rows, pa.string())
 
     return _with_column(df, text, T.StringType(), ids, convert)
