@@ -12,24 +12,23 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from voltstack.llm.columns import add_column, arrays_of
+
 # The split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A space beside other white space: there, a text does not fall apart at its spaces.
 WIDE_SPACE = regex.compile(r"\s | \s")
 CACHED_PIECES = 250_000
 CACHED_PAIRS = 500_000
-BATCH_BYTES = 8 << 20
 
 
 def byte_letters() -> list[str]:
@@ -175,37 +174,6 @@ def _read(path: str) -> str:
         return f.read()
 
 
-def _cuts(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``BATCH_BYTES`` each, or one row."""
-    start, held = 0, 0
-    for i, size in enumerate(sizes.tolist()):
-        if i > start and held + size > BATCH_BYTES:
-            yield start, i
-            start, held = i, 0
-        held += size
-    if start < len(sizes):
-        yield start, len(sizes)
-
-
-def _with_column(df: DataFrame, name: str, kind: T.DataType, source: str, convert) -> DataFrame:
-    kept = df.drop(name)
-    schema = T.StructType([*kept.schema.fields, T.StructField(name, kind)])
-    at, names = df.columns.index(source), kept.columns
-    places = [df.columns.index(c) for c in names]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(at)
-            lengths = pc.fill_null(
-                pc.binary_length(column) if pa.types.is_string(column.type) else pc.list_value_length(column), 0
-            )
-            for start, end in _cuts(lengths.to_numpy(zero_copy_only=False)):
-                part = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([*[part.column(i) for i in places], convert(part.column(at))], [*names, name])
-
-    return df.mapInArrow(run, schema)
-
-
 def encode(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the array column ``ids`` with the token ids of each whole text.
 
@@ -217,10 +185,9 @@ def encode(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "i
     def convert(column: pa.Array) -> pa.Array:
         encoder = _loaded(PrefixEncoder, spec.value)
         rows = [encoder.encode(t or "") for t in column.to_pylist()]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else [], pa.int32()))
+        return arrays_of(rows, pa.int32())
 
-    return _with_column(df, ids, T.ArrayType(T.IntegerType()), text, convert)
+    return add_column(df, text, ids, T.ArrayType(T.IntegerType()), convert)
 
 
 def decode(df: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -234,4 +201,4 @@ def decode(df: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "te
         rows = [decoder.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return pa.array(rows, pa.string())
 
-    return _with_column(df, text, T.StringType(), ids, convert)
+    return add_column(df, ids, text, T.StringType(), convert)

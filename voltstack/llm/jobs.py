@@ -13,9 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltstack.llm import bpe, sharding, simhash
+from voltstack.llm import bpe, sharding, simhash, toxicity
 
 SHARDS = 24
+TOXIC_FROM = 0.7
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +59,17 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: 4-word shingles, at most 4 differing bits."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels.
+
+    Documents whose id has a CRC-32 of remainder 1 by 3 are held out: their labels are never read.
+    """
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = toxicity.train(documents, labels.where(~held_out))
+    scored = model.score(documents.select("doc_id", "text"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )

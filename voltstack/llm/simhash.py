@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltstack.llm.columns import add_column
 from voltstack.llm.components import connected_components
 from voltstack.llm.storage import written
 
@@ -57,16 +58,11 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 def with_fingerprint(df: DataFrame, text: str = "text", shingle_words: int = 4, name: str = "fingerprint") -> DataFrame:
     """Replace the column ``text`` by ``name``: the fingerprint as a signed 64-bit integer."""
-    kept = [c for c in df.columns if c not in (text, name)]
-    schema = T.StructType([*[df.schema[c] for c in kept], T.StructField(name, T.LongType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(len(kept))], np.uint64)
-            columns = [*[batch.column(i) for i in range(len(kept))], pa.array(prints.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, name])
+    def convert(column: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), shingle_words) for t in column], np.uint64).view(np.int64))
 
-    return df.select(*[F.col(f"`{c}`") for c in [*kept, text]]).mapInArrow(run, schema)
+    return add_column(df, text, name, T.LongType(), convert, keep_source=False)
 
 
 def segment_plan(max_bits: int, segments: int) -> list[tuple[int, int, int]]:
