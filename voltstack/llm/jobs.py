@@ -13,10 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltstack.llm import bpe, sharding, simhash, toxicity
+from voltstack.llm import bpe, quality, sharding, simhash, toxicity
 
 SHARDS = 24
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.5
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +74,10 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of good quality of every document, and whether it is good enough to keep."""
+    documents = _table(spark, tables_dir, "documents")
+    scored = quality.train(documents, _table(spark, tables_dir, "labels")).score(documents)
+    return scored.select("doc_id", "quality", (F.col("quality") >= GOOD_FROM).alias("keep"))
