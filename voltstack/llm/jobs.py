@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltstack.llm import bpe, quality, sharding, simhash, toxicity
+from voltstack.llm import bpe, mixing, quality, sharding, simhash, toxicity
 
 SHARDS = 24
 TOXIC_FROM = 0.7
@@ -45,7 +45,7 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoding_digests(_table(spark, tables_dir, "documents"))
 
 
-def encoding_digests(docs: DataFrame) -> DataFrame:
+def encoding_digests(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
     """Per document: number of tokens, digest of the ids and digest of the decoded text."""
     encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer_path()).drop("text")
     return bpe.decode(encoded, tokenizer_path()).select(
@@ -53,6 +53,7 @@ def encoding_digests(docs: DataFrame) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
+        *["ids"] * keep_ids,
     )
 
 
@@ -81,3 +82,12 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     scored = quality.train(documents, _table(spark, tables_dir, "labels")).score(documents)
     return scored.select("doc_id", "quality", (F.col("quality") >= GOOD_FROM).alias("keep"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order all documents so that sources alternate by target weight.
+
+    Targets lie between the sources' shares of the corpus and equal shares.
+    """
+    documents = _table(spark, tables_dir, "documents")
+    return mixing.mix(documents, mixing.tempered_weights(documents)).select("doc_id", "source", "slot")
