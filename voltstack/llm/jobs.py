@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltstack.llm import bpe, mixing, quality, sharding, simhash, toxicity
+from voltstack.llm import ann, bpe, mixing, quality, sharding, simhash, topk, toxicity, warc_zip
+from voltstack.llm.storage import run_folder
+from voltstack.llm.vectors import usable
 
 SHARDS = 24
 TOXIC_FROM = 0.7
@@ -91,3 +93,31 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = _table(spark, tables_dir, "documents")
     return mixing.mix(documents, mixing.tempered_weights(documents)).select("doc_id", "source", "slot")
+
+
+def most_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest integer inner product for each 20th vector id, exactly."""
+    vectors = usable(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    whole = vectors.withColumn("vector", F.transform("vector", lambda x: F.floor(x * 64).cast("double")))
+    found = topk.top_k(whole, whole.where("id % 20 = 0"), 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the 5 nearest vectors by cosine for each 50th vector id."""
+    vectors = usable(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", nonzero=True)
+    found = ann.nearest(vectors, vectors.where("id % 50 = 0"), 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page as a WARC record into ZIP archives on shared storage and read all of them back."""
+    pages = _table(spark, tables_dir, "pages")
+    archives = warc_zip.write_archives(pages, run_folder(spark, "page-archives"), "2024-01-01T00:00:00Z")
+    return warc_zip.read_archives(archives).select(
+        F.expr("try_cast(substr(record_id, 10) AS long)").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.expr("try_cast(substr(refers_to, 10) AS long)").alias("refers_to"),
+    )
