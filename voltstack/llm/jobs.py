@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltstack.llm import ann, bpe, mixing, quality, sharding, simhash, topk, toxicity, warc_zip
+from voltstack.llm import ann, bpe, licences, mixing, quality, sharding, simhash, topk, toxicity, warc_zip
 from voltstack.llm.storage import run_folder
 from voltstack.llm.vectors import usable
 
@@ -121,3 +121,9 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         F.expr("try_cast(substr(refers_to, 10) AS long)").alias("refers_to"),
     )
+
+
+def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents, one row per paragraph that holds one."""
+    documents = _table(spark, tables_dir, "documents")
+    return licences.train(documents).find(documents)

@@ -35,6 +35,9 @@ READ_BYTES = 8 << 20
 MAX_BROADCAST_ROWS = 200_000
 # The end of a ZIP file: its last record and the longest comment after it.
 TAIL_BYTES = 22 + 65_535
+# Characters that stand for themselves in an address.
+SAFE = "!#$%&'()*+,/:;=?@[]~"
+REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_FIELDS = (
     "record_id string, record_type string, refers_to string, target_uri string,"
     " payload_bytes long, payload_digest string, payload binary"
@@ -59,10 +62,6 @@ def _record(kind: str, name: str, refers_to: str | None, uri: str | None, date:
     return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
-SAFE = "!#$%&'()*+,/:;=?@[]~"
-REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-
-
 def _save(folder: str, records: list[bytes], index: list[dict]) -> tuple[str, int]:
     """Write one archive under a name of its own, so that a repeated task never meets its first try."""
     made = io.BytesIO()
