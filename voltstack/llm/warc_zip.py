@@ -248,7 +248,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     places = archives.select("path").mapInArrow(locate, "path string, start long, length long")
     piece = F.floor(F.col("start") / READ_BYTES)
-    dealt = places.repartition(F.col("path"), piece).sortWithinPartitions("path", "start")
+    # The places are few bytes but stand for many: their number of tasks must not shrink with their size.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = places.repartition(tasks, F.col("path"), piece).sortWithinPartitions("path", "start")
     return dealt.mapInArrow(fetch, f"path string, {RECORD_FIELDS}")
 
 
