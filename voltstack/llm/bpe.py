@@ -27,8 +27,8 @@ from voltstack.llm.columns import add_column, arrays_of
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A space beside other white space: there, a text does not fall apart at its spaces.
 WIDE_SPACE = regex.compile(r"\s | \s")
-CACHED_PIECES = 250_000
-CACHED_PAIRS = 500_000
+CACHED_PIECES = 150_000
+CACHED_PAIRS = 250_000
 
 
 def byte_letters() -> list[str]:
