@@ -58,4 +58,7 @@ def test_frames_keep_rows_and_columns(spark, pair):
     assert encoded.columns == ["n", "text", "ids"]
     back = bpe.decode(encoded.drop("text"), PATH).collect()
     assert {r["n"]: r["text"] for r in back} == {i: t or "" for i, t in rows}
+    both = bpe.encode(df, PATH, ids="tokens", decoded="text")
+    assert both.columns == ["ids", "tokens", "text"]
+    assert {r["ids"]: r["text"] for r in both.collect()} == {i: t or "" for i, t in rows}
     assert bpe.encode(df.limit(0), PATH).count() == 0

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from voltstack.llm.columns import add_column, arrays_of
+from voltstack.llm.columns import add_column, add_columns, arrays_of
 
 # The split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -174,31 +174,31 @@ def _read(path: str) -> str:
         return f.read()
 
 
-def encode(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def _decoded(decoder: Decoder, ids: pa.ListArray) -> pa.Array:
+    values, ends = np.asarray(ids.values), np.asarray(ids.offsets)
+    return pa.array([decoder.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+
+
+def encode(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add the array column ``ids`` with the token ids of each whole text.
 
     Null and empty texts give an empty array. All other columns are kept; an existing
-    column named ``ids`` is replaced. The vocabulary file is read on the driver.
+    column named ``ids`` is replaced. ``decoded`` names a further column for the text that the
+    ids decode to, made in the same pass; it may be ``text`` itself. The vocabulary file is
+    read on the driver.
     """
     spec = df.sparkSession.sparkContext.broadcast(_read(tokenizer_path))
+    added = {ids: T.ArrayType(T.IntegerType())} | ({decoded: T.StringType()} if decoded else {})
 
-    def convert(column: pa.Array) -> pa.Array:
+    def convert(column: pa.Array) -> list[pa.Array]:
         encoder = _loaded(PrefixEncoder, spec.value)
-        rows = [encoder.encode(t or "") for t in column.to_pylist()]
-        return arrays_of(rows, pa.int32())
+        made = arrays_of([encoder.encode(t or "") for t in column.to_pylist()], pa.int32())
+        return [made, _decoded(_loaded(Decoder, spec.value), made)] if decoded else [made]
 
-    return add_column(df, text, ids, T.ArrayType(T.IntegerType()), convert)
+    return add_columns(df, text, added, convert)
 
 
 def decode(df: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """Add the column ``text`` decoded from the array column ``ids``; null or empty arrays give ''."""
     spec = df.sparkSession.sparkContext.broadcast(_read(tokenizer_path))
-
-    def convert(column: pa.Array) -> pa.Array:
-        decoder = _loaded(Decoder, spec.value)
-        values = np.asarray(column.values)
-        ends = np.asarray(column.offsets)
-        rows = [decoder.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        return pa.array(rows, pa.string())
-
-    return add_column(df, ids, text, T.StringType(), convert)
+    return add_column(df, ids, text, T.StringType(), lambda column: _decoded(_loaded(Decoder, spec.value), column))

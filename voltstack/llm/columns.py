@@ -26,16 +26,16 @@ def _slices(column: pa.Array) -> Iterator[tuple[int, int]]:
         yield start, len(column)
 
 
-def add_column(
-    df: DataFrame, source: str, name: str, kind: T.DataType, convert: Callable[[pa.Array], pa.Array], keep_source: bool = True
+def add_columns(
+    df: DataFrame, source: str, added: dict[str, T.DataType], convert: Callable[[pa.Array], list[pa.Array]], keep_source: bool = True
 ) -> DataFrame:
-    """``df`` with the column ``name``: ``convert`` applied to the text or array column ``source``.
+    """``df`` with the columns ``added``: ``convert`` applied to the text or array column ``source``.
 
-    ``convert`` gets Arrow arrays of a few megabytes. Other columns pass unchanged; one that
-    is already called ``name`` is replaced. ``source`` is dropped unless ``keep_source``.
+    ``convert`` gets Arrow arrays of a few megabytes. Other columns pass unchanged; those that
+    are already called like an added one are replaced. ``source`` is dropped unless ``keep_source``.
     """
-    names = [c for c in df.columns if c != name and (keep_source or c != source)]
-    schema = T.StructType([*[df.schema[c] for c in names], T.StructField(name, kind)])
+    names = [c for c in df.columns if c not in added and (keep_source or c != source)]
+    schema = T.StructType([*[df.schema[c] for c in names], *[T.StructField(n, kind) for n, kind in added.items()]])
     at, places = df.columns.index(source), [df.columns.index(c) for c in names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,11 +43,18 @@ def add_column(
             for start, end in _slices(batch.column(at)):
                 part = batch.slice(start, end - start)
                 made = convert(part.column(at))
-                yield pa.RecordBatch.from_arrays([*[part.column(i) for i in places], made], [*names, name])
+                yield pa.RecordBatch.from_arrays([*[part.column(i) for i in places], *made], [*names, *added])
 
     return df.mapInArrow(run, schema)
 
 
+def add_column(
+    df: DataFrame, source: str, name: str, kind: T.DataType, convert: Callable[[pa.Array], pa.Array], keep_source: bool = True
+) -> DataFrame:
+    """:func:`add_columns` for a single column."""
+    return add_columns(df, source, {name: kind}, lambda column: [convert(column)], keep_source)
+
+
 def arrays_of(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     """One Arrow list per numpy array."""
     ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)

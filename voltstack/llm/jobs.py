@@ -49,8 +49,7 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoding_digests(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
     """Per document: number of tokens, digest of the ids and digest of the decoded text."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer_path()).drop("text")
-    return bpe.decode(encoded, tokenizer_path()).select(
+    return bpe.encode(docs.select("doc_id", "text"), tokenizer_path(), decoded="text").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
