@@ -78,16 +78,12 @@ class PrefixEncoder:
         self._letter_of = dict(enumerate(byte_letters()))
         size = max([*vocab.values(), *[t["id"] for t in parsed["added_tokens"]]]) + 1
         self._rank: dict[tuple[int, int], int] = {}
-        parts: dict[int, tuple[int, int, int]] = {}
+        self._parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(merges):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             pair = vocab[left], vocab[right]
             self._rank[pair] = rank
-            parts.setdefault(vocab[left + right], (*pair, rank))
-        # What stands at a token's right (left) edge while it is merged together, each with
-        # the rank of the merge that ends its time there.
-        self._right_edge = [self._edge(i, parts, 1) for i in range(size)]
-        self._left_edge = [self._edge(i, parts, 0) for i in range(size)]
+            self._parts.setdefault(vocab[left + right], (*pair, rank))
         self._ending = ahocorasick.Automaton()
         for token, i in vocab.items():
             self._ending.add_word(token, (len(token), i))
@@ -100,20 +96,22 @@ class PrefixEncoder:
         self._word = _Cache(self._encode_word, CACHED_PIECES)
         self._spaced = _Cache(lambda piece: self._encode_words(f" {piece}"), CACHED_PIECES)
 
-    @staticmethod
-    def _edge(token: int, parts: dict, side: int) -> list[tuple[int, float]]:
+    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
+        """What stands at a token's left (0) or right (1) edge while it is merged together, each
+        with the rank of the merge that ends its time there."""
         edge, until = [], float("inf")
         while True:
             edge.append((token, until))
-            if token not in parts:
+            if token not in self._parts:
                 return edge
-            until = parts[token][2]
-            token = parts[token][side]
+            until = self._parts[token][2]
+            token = self._parts[token][side]
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether ``left`` and ``right`` side by side stay apart when their bytes are merged."""
-        for a, a_until in self._right_edge[left]:
-            for b, b_until in self._left_edge[right]:
+        left_parts = self._edge(right, 0)
+        for a, a_until in self._edge(left, 1):
+            for b, b_until in left_parts:
                 rank = self._rank.get((a, b))
                 # Of two merges of equal rank, the one further left comes first.
                 if rank is not None and rank < a_until and rank <= b_until:
