@@ -12,19 +12,20 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from voltstack import DEFAULT_AS_OF
-
 
 def _daily(spark: SparkSession, args) -> int:
-    from voltstack.plans import daily
+    from voltstack.plans import audit, daily
     from voltstack.sources import Warehouse, read_landing
 
     wh = Warehouse(spark, args.warehouse)
-    row = daily.daily_run(wh, read_landing(spark, args.landing), args.as_of, args.batch_id)
+    as_of = args.as_of or f"{datetime.now():%Y-%m-%d %H:%M:%S}"
+    row = daily.daily_run(wh, read_landing(spark, args.landing), as_of, args.batch_id)
     row.show(truncate=False)
+    print(audit.status_message(row).first().message)
     return 0 if row.first().overall_status == "PASS" else 2
 
 
@@ -58,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     d = sub.add_parser("daily", help="ingest, refresh, measure, reconcile and summarise")
     d.add_argument("--landing", required=True)
     d.add_argument("--warehouse", required=True)
-    d.add_argument("--as-of", default=DEFAULT_AS_OF)
+    d.add_argument("--as-of", default=None, help="time of the run (default: now)")
     d.add_argument("--batch-id", default=None)
     j = sub.add_parser("job", help="run one job over a folder of input tables and show its rows")
     j.add_argument("name")

@@ -62,21 +62,22 @@ def append_bronze(wh: Warehouse, rows: DataFrame) -> None:
     wh.append(silver.bronze_keys(rows), "bronze", "ev_raw_keys")
 
 
-KEY_INDEX_SCHEMA = "batch_id string, dol_vehicle_id string, rows bigint"
+# What identifies one load of one file.
+LOAD = ["batch_id", "file_name"]
+KEY_INDEX_SCHEMA = "batch_id string, file_name string, dol_vehicle_id string, rows bigint"
 
 
 def bronze_key_index(wh: Warehouse) -> DataFrame:
     """The per-load vehicle-id index, first completed for any bronze batch it lacks.
 
     A run that stopped between the bronze append and the index append leaves a
-    batch unindexed; it is found by comparing batch ids (one narrow column of
-    bronze) and indexed from its documents, so the counts never miss a load.
+    load unindexed; it is found by comparing batch ids and file names (two narrow
+    columns of bronze) and indexed from its documents, so the counts never miss a load.
     """
     index = wh.read_log("bronze", "ev_raw_keys", KEY_INDEX_SCHEMA)
-    loaded = bronze(wh).select("batch_id").distinct()
-    missing = loaded.join(index.select("batch_id").distinct(), "batch_id", "left_anti")
+    missing = bronze(wh).select(*LOAD).distinct().join(index.select(*LOAD).distinct(), LOAD, "left_anti")
     if missing.take(1):
-        gap = bronze(wh).join(missing, "batch_id", "left_semi")
+        gap = bronze(wh).join(missing, LOAD, "left_semi")
         wh.append(silver.bronze_keys(gap), "bronze", "ev_raw_keys")
         index = wh.read_log("bronze", "ev_raw_keys", KEY_INDEX_SCHEMA)
     return index
@@ -132,6 +133,24 @@ def merge_silver(wh: Warehouse, new_bronze: DataFrame, lenient: bool = False) ->
     return current_silver(wh)
 
 
+def catch_up_silver(wh: Warehouse, loaded: DataFrame) -> DataFrame:
+    """Merge ``loaded`` and every earlier load that silver lacks; returns the new version.
+
+    A run that stopped after its bronze append left silver behind. The ledger of
+    merged loads is appended after each silver write, so whatever is missing from
+    it is merged here; merging a load twice changes nothing.
+    """
+    ledger = wh.read_log("silver", "merged_loads", "batch_id string, file_name string")
+    waiting = bronze(wh).select(*LOAD).distinct().join(ledger, LOAD, "left_anti").checkpoint()
+    if wh.versions("silver", "registrations"):
+        behind = waiting.join(loaded.select(*LOAD).distinct(), LOAD, "left_anti")
+        if behind.take(1):
+            loaded = loaded.unionByName(bronze(wh).join(behind, LOAD, "left_semi"))
+    current = merge_silver(wh, loaded)
+    wh.append(waiting, "silver", "merged_loads")
+    return current
+
+
 def gold_refresh(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
     """Write fact, the three dimensions and the three marts from one silver version.
 
@@ -154,7 +173,7 @@ def measure(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
     """Measure the nine checks on the current silver and gold and append them to the metric log."""
     rows = quality.measure_quality(
         silver_version, wh.read("gold", "fact_registration"), wh.read("gold", "dim_vehicle"), as_of
-    )
+    ).checkpoint()  # nine rows, both logged and returned; measured once
     wh.append(quality.to_metric_log(rows), "governance", "dq_metric_log")
     return rows
 
@@ -175,14 +194,14 @@ def daily_run(wh: Warehouse, stage: DataFrame, as_of, batch_id: str | None = Non
     """Ingest, refresh silver and gold, measure quality, reconcile and summarise.
 
     One batch id is used by every step (default ``batch_`` + ``as_of``). Silver is
-    refreshed incrementally from the documents this run loaded (a full rebuild
-    on the first run). Returns the audit row of this run. Re-running with the
+    refreshed incrementally from the documents that it lacks, those of stopped
+    runs included (a full rebuild on the first run). Returns the audit row of this run. Re-running with the
     same inputs appends no bronze rows and yields the same counts.
     """
     if batch_id is None:
         batch_id = stage.sparkSession.range(1).select(batch_id_for(F.lit(as_of).cast("timestamp_ntz"))).first()[0]
     loaded = ingest(wh, stage, batch_id, as_of)
-    current = merge_silver(wh, loaded)
+    current = catch_up_silver(wh, loaded)
     gold_refresh(wh, current, as_of)
     measure(wh, current, as_of)
     row = reconcile(wh, batch_id, as_of)

@@ -447,14 +447,14 @@ def export_top_counties(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return snap.orderBy(F.col("county_rank").asc(), F.col("county").asc_nulls_last()).limit(k)
 
 
-def export_county_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The top county's EV-type shares, read from the exported type-share mart."""
+def export_county_mix(spark: SparkSession, tables_dir: str, county: str | None = None) -> DataFrame:
+    """One county's EV-type shares (default: the top county), read from the exported type-share mart."""
     _, base, _ = _exported(spark, tables_dir, "export_mix")
-    county = _snapshot_read(spark, base, "agg_adoption_by_county", SNAPSHOT_VERSION)
+    counties = _snapshot_read(spark, base, "agg_adoption_by_county", SNAPSHOT_VERSION)
     shares = _snapshot_read(spark, base, "agg_ev_type_share_by_county", SNAPSHOT_VERSION)
     # The top county is one row, so the broadcast is size-safe.
-    chosen = F.broadcast(insights.top_county(county))
-    mix = shares.join(chosen, "county", "left_semi")
+    chosen = F.broadcast(insights.top_county(counties))
+    mix = shares.join(chosen, "county", "left_semi") if county is None else shares.where(F.col("county") == county)
     return mix.select("county", "ev_type", "registration_count", "pct_of_county").orderBy(
         F.col("pct_of_county").desc(), F.col("ev_type").asc_nulls_last()
     )
@@ -527,6 +527,16 @@ def silver_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_silver(wh)
 
 
+def stream_refresh_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh status of silver as logged by the stream that keeps it current."""
+    from voltstack.streaming import silver_stream_upsert as run
+    from voltstack.streaming.state import refreshes
+
+    wh = _warehouse(spark, "stream_refresh_log")
+    run(spark, tables_dir, wh, f"{_stream_dirs(wh)}/silver", glob="ev_raw.parquet").awaitTermination()
+    return monitoring.refresh_status(refreshes(wh))
+
+
 def metrics_on_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the bronze table, keep silver current and measure the checks after every load."""
     from voltstack.streaming import metrics_on_change_stream as run

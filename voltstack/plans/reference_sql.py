@@ -317,12 +317,10 @@ QUERIES = {
     " s = f AS reconcile_silver_fact,"
     " CASE WHEN distinct_ids = s AND s = f THEN 'PASS' WHEN distinct_ids <> s AND s <> f THEN 'FAIL'"
     " ELSE 'WARN' END AS overall_status,"
-    " CASE WHEN distinct_ids = s AND s = f THEN 'All reconciliations passed.'"
-    " WHEN distinct_ids <> s AND s <> f THEN 'Both reconciliations failed. Bronze→Silver gap: '"
-    " || CAST(distinct_ids - s AS VARCHAR) || '. Silver→Fact gap: ' || CAST(s - f AS VARCHAR)"
-    " WHEN distinct_ids <> s THEN 'Bronze→Silver mismatch. Gap: ' || CAST(distinct_ids - s AS VARCHAR)"
-    " || ' rows. Possible refresh lag.'"
-    " ELSE 'Silver→Fact mismatch. Gap: ' || CAST(s - f AS VARCHAR) || ' rows. Fact may be refreshing.' END AS notes"
+    " CASE WHEN distinct_ids = s AND s = f THEN 'Each vehicle id has one row in silver and one in the fact table.'"
+    " ELSE concat_ws('; ',"
+    " CASE WHEN distinct_ids <> s THEN 'vehicle ids in bronze minus rows in silver: ' || CAST(distinct_ids - s AS VARCHAR) END,"
+    " CASE WHEN s <> f THEN 'rows in silver minus rows in the fact table: ' || CAST(s - f AS VARCHAR) END) END AS notes"
     " FROM c",
     "failure_alert": "SELECT " + AS_OF + " AS alert_time, CAST(count(*) AS BIGINT) AS run_count,"
     " string_agg(CASE WHEN notes IS NOT NULL THEN overall_status || ' — ' || notes END, chr(10)"

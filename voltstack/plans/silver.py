@@ -235,16 +235,16 @@ def quarantine_count(bronze: DataFrame) -> DataFrame:
 
 
 def bronze_keys(bronze: DataFrame) -> DataFrame:
-    """Per load batch and vehicle id: the number of flattened rows (NULL id kept as a group).
+    """Per load batch, file and vehicle id: the number of flattened rows (NULL id kept as a group).
 
     A compact index of bronze: it holds everything the reconciliation counts
     need, so they can be recomputed without parsing the documents again.
     """
-    ids = exploded_rows(bronze).select("batch_id", F.get(F.col("row"), POSITION["dol_vehicle_id"]).alias("dol_vehicle_id"))
-    counted = ids.groupBy("batch_id", "dol_vehicle_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    # One zero-count row per batch marks it as indexed even when its documents hold no rows.
-    markers = bronze.select("batch_id").distinct().select(
-        "batch_id", F.lit(None).cast("string").alias("dol_vehicle_id"), F.lit(0).cast("bigint").alias("rows")
+    ids = exploded_rows(bronze).select("batch_id", "file_name", F.get(F.col("row"), POSITION["dol_vehicle_id"]).alias("dol_vehicle_id"))
+    counted = ids.groupBy("batch_id", "file_name", "dol_vehicle_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    # One zero-count row per loaded file marks it as indexed even when its documents hold no rows.
+    markers = bronze.select("batch_id", "file_name").distinct().select(
+        "batch_id", "file_name", F.lit(None).cast("string").alias("dol_vehicle_id"), F.lit(0).cast("bigint").alias("rows")
     )
     return counted.unionByName(markers)
 

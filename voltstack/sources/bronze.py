@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstack.sources.landing import split_documents
@@ -17,6 +17,20 @@ def json_files(stage: DataFrame, suffix: str = ".json") -> DataFrame:
     return stage.where(F.col("file_path").endswith(suffix))
 
 
+def checked_document(spark: SparkSession) -> Column:
+    """The column ``raw_record``, failing the job where it is not one valid JSON document.
+
+    The parser stops at the end of the first value and so overlooks what follows it; a
+    document is one value if it parses inside a list and inside an object. Repeated keys
+    are valid JSON, which the session has to be told.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    doc = F.col("raw_record")
+    inside = [F.concat(F.lit("["), doc, F.lit("]")), F.concat(F.lit('{"d":'), doc, F.lit("}"))]
+    broken = F.try_parse_json(inside[0]).isNull() | F.try_parse_json(inside[1]).isNull()
+    return F.when(broken, F.raise_error(F.concat(F.lit("malformed JSON document in "), F.col("file_path")))).otherwise(doc)
+
+
 def new_documents(stage: DataFrame, bronze: DataFrame, batch_id: str, as_of) -> DataFrame:
     """Bronze rows for every ``.json`` file not yet in bronze, one per JSON document.
 
@@ -30,12 +44,8 @@ def new_documents(stage: DataFrame, bronze: DataFrame, batch_id: str, as_of) ->
     loaded = bronze.select(F.col("file_name").alias("file_path")).distinct()
     candidates = json_files(stage).join(loaded, on="file_path", how="left_anti")
     docs = split_documents(candidates)
-    checked = F.when(
-        F.try_parse_json(F.col("raw_record")).isNull(),
-        F.raise_error(F.concat(F.lit("malformed JSON document in "), F.col("file_path"))),
-    ).otherwise(F.col("raw_record"))
     return docs.select(
-        checked.alias("raw_record"),
+        checked_document(stage.sparkSession).alias("raw_record"),
         F.col("file_path").alias("file_name"),
         "file_row_number",
         F.lit(as_of).cast("timestamp_ntz").alias("ingested_at"),

@@ -126,6 +126,37 @@ class Warehouse:
             raise FileNotFoundError(f"table {layer}.{name} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
+    # -- one write per streaming micro-batch --------------------------------
+    def epoch_dir(self, layer: str, name: str, epoch: int) -> str:
+        return f"{self.table_dir(layer, name)}/epoch={epoch:08d}"
+
+    def epoch_path(self, layer: str, name: str, epoch: int) -> str | None:
+        """The committed write of micro-batch ``epoch``, if there is one."""
+        base = self.epoch_dir(layer, name, epoch)
+        done = [d for d in list_dirs(self.spark, base) if path_exists(self.spark, f"{base}/{d}/_SUCCESS")]
+        return f"{base}/{done[0]}" if done else None
+
+    def write_epoch(self, df: DataFrame, layer: str, name: str, epoch: int) -> str:
+        """Write the rows of micro-batch ``epoch`` unless that is done already; returns their path.
+
+        Every attempt has a folder of its own, so one that stopped midway is in nobody's way.
+        """
+        path = self.epoch_path(layer, name, epoch)
+        if path is None:
+            path = f"{self.epoch_dir(layer, name, epoch)}/attempt={uuid.uuid4().hex}"
+            df.write.parquet(path)
+        return path
+
+    def epoch_paths(self, layer: str, name: str, before: int | None = None) -> list[str]:
+        """The committed writes in order, optionally only those before a micro-batch."""
+        epochs = [int(d.removeprefix("epoch=")) for d in list_dirs(self.spark, self.table_dir(layer, name)) if d.startswith("epoch=")]
+        paths = [self.epoch_path(layer, name, e) for e in epochs if before is None or e < before]
+        return [p for p in paths if p]
+
+    def read_epochs(self, layer: str, name: str, schema: str, before: int | None = None) -> DataFrame:
+        paths = self.epoch_paths(layer, name, before)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     # -- append-only logs ---------------------------------------------------
     def append(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> None:
         """Append rows; ``partition_by`` lays the log out in one folder per value."""

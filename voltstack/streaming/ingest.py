@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstack.functions import batch_id_for
 from voltstack.sources import BRONZE_SCHEMA, Warehouse, split_documents
 from voltstack.sources.landing import qualified_path
-from voltstack.sources.store import list_dirs, path_exists
+from voltstack.sources.bronze import checked_document
 
 STREAM_TABLE = "ev_raw_stream"
+CLOCK_TABLE = "ev_raw_stream_clock"
+# The file source would otherwise skip files a week older than the newest, and forget known paths.
+ANY_AGE = "36500d"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
@@ -26,11 +27,13 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files: int | None
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.json")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(landing_dir).select(
-        F.col("_metadata.file_path").alias("abs_path"),
+        # Spark reports paths percent-encoded; a plus sign stands for itself.
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("abs_path"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("value").alias("content"),
     )
@@ -43,19 +46,12 @@ def _documents(batch: DataFrame, root: str) -> DataFrame:
     files = batch.where(rel.endswith(".json")).select(rel.alias("file_path"), "content")
     docs = split_documents(files)
     return docs.select(
-        F.when(
-            F.try_parse_json(F.col("raw_record")).isNull(),
-            F.raise_error(F.concat(F.lit("malformed JSON document in "), F.col("file_path"))),
-        ).otherwise(F.col("raw_record")).alias("raw_record"),
+        checked_document(batch.sparkSession).alias("raw_record"),
         F.col("file_path").alias("file_name"),
         "file_row_number",
     )
 
 
-def _committed(wh: Warehouse, epoch_dir: str) -> bool:
-    return any(path_exists(wh.spark, f"{epoch_dir}/{d}/_SUCCESS") for d in list_dirs(wh.spark, epoch_dir))
-
-
 def ingest_new_files_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -67,7 +63,8 @@ def ingest_new_files_stream(
 
     Runs with ``availableNow`` (process what has landed, then stop). Every
     document of a micro-batch gets the micro-batch time - the newest
-    modification time among its files - and a batch id naming it. Each
+    modification time among all files taken so far, so it never falls when a
+    file lands late - and a batch id naming it. Each
     micro-batch writes to its own folder in a fresh attempt sub-folder and is
     skipped when a committed attempt exists, so a restart neither loses nor
     repeats rows. With a fixed ``max_files`` the split into micro-batches, and
@@ -76,11 +73,13 @@ def ingest_new_files_stream(
     root = qualified_path(spark, landing_dir).rstrip("/") + "/"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        epoch_dir = f"{wh.table_dir('bronze', STREAM_TABLE)}/epoch={epoch:08d}"
-        if _committed(wh, epoch_dir) or not batch.take(1):
+        if wh.epoch_path("bronze", STREAM_TABLE, epoch) or not batch.take(1):
             return
-        # The micro-batch time: one value, read by a small aggregate.
-        when = batch.agg(F.max("modified").cast("timestamp_ntz")).first()[0]
+        # The micro-batch time: one value per micro-batch, kept for those after it.
+        times = batch.select(F.col("modified").cast("timestamp_ntz").alias("t"))
+        earlier = wh.read_epochs("bronze", CLOCK_TABLE, "t timestamp_ntz", before=epoch)
+        wh.write_epoch(times.unionByName(earlier).agg(F.max("t").alias("t")), "bronze", CLOCK_TABLE, epoch)
+        when = wh.spark.read.parquet(wh.epoch_path("bronze", CLOCK_TABLE, epoch)).first()[0]
         t = F.lit(when).cast("timestamp_ntz")
         rows = _documents(batch, root).select(
             "raw_record",
@@ -89,7 +88,7 @@ def ingest_new_files_stream(
             t.alias("ingested_at"),
             F.concat(batch_id_for(t), F.lit(f"_{epoch}")).alias("batch_id"),
         )
-        rows.write.mode("errorifexists").parquet(f"{epoch_dir}/attempt={uuid.uuid4().hex}")
+        wh.write_epoch(rows, "bronze", STREAM_TABLE, epoch)
 
     return (
         landing_stream(spark, landing_dir, max_files)
@@ -102,7 +101,4 @@ def ingest_new_files_stream(
 
 def streamed_bronze(wh: Warehouse) -> DataFrame:
     """All bronze rows loaded by the stream (committed micro-batches only)."""
-    base = wh.table_dir("bronze", STREAM_TABLE)
-    if not path_exists(wh.spark, base):
-        return wh.spark.createDataFrame([], BRONZE_SCHEMA)
-    return wh.spark.read.schema(BRONZE_SCHEMA).parquet(f"{base}/epoch=*/attempt=*")
+    return wh.read_epochs("bronze", STREAM_TABLE, BRONZE_SCHEMA)

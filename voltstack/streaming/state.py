@@ -1,9 +1,9 @@
 """Silver kept as streaming state: one version per micro-batch, idempotent on replay.
 
 The state table is silver plus the lineage columns that decide which delivered
-row is newest (``file_name``, ``file_row_number``, ``position``). Micro-batch
-``e`` writes version ``e + 1``; a replayed micro-batch finds its version
-committed and is skipped, so replays change nothing.
+row is newest (``file_name``, ``file_row_number``, ``position``). Each micro-batch
+writes its version once; a replayed micro-batch finds it committed and changes
+nothing, and a write that stopped midway is ignored and done again.
 """
 
 from __future__ import annotations
@@ -16,39 +16,42 @@ from voltstack.sources import BRONZE_SCHEMA, Warehouse
 
 STATE_LAYER = "silver"
 STATE_TABLE = "registrations_state"
+REFRESH_TABLE = "stream_refresh_log"
 
 
 def committed(wh: Warehouse, epoch: int) -> bool:
-    return (epoch + 1) in wh.versions(STATE_LAYER, STATE_TABLE)
+    return wh.epoch_path(STATE_LAYER, STATE_TABLE, epoch) is not None
 
 
-def previous_state(wh: Warehouse, epoch: int) -> DataFrame:
-    """The state as of before micro-batch ``epoch`` (empty before the first one)."""
-    earlier = [v for v in wh.versions(STATE_LAYER, STATE_TABLE) if v <= epoch]
+def previous_state(wh: Warehouse, epoch: int | None) -> DataFrame:
+    """The state as of before micro-batch ``epoch`` (empty before the first one; None: the newest)."""
+    earlier = wh.epoch_paths(STATE_LAYER, STATE_TABLE, epoch)
     if not earlier:
         schema = silver.positional_rows(wh.spark.createDataFrame([], BRONZE_SCHEMA)).schema
         return wh.spark.createDataFrame([], schema)
-    return wh.spark.read.parquet(wh.version_path(STATE_LAYER, STATE_TABLE, earlier[-1]))
+    return wh.spark.read.parquet(earlier[-1])
 
 
 def upsert(wh: Warehouse, prev: DataFrame, new_rows: DataFrame, epoch: int) -> None:
-    """Write state version ``epoch + 1``: the newest row per vehicle id over old state and new rows."""
-    merged = silver.merge_latest(prev, new_rows)
-    path = wh.version_path(STATE_LAYER, STATE_TABLE, epoch + 1)
-    merged.write.mode("errorifexists").parquet(path)
+    """Write the state after ``epoch``: the newest row per vehicle id over old state and new rows."""
+    wh.write_epoch(silver.merge_latest(prev, new_rows), STATE_LAYER, STATE_TABLE, epoch)
 
 
 def current_silver(wh: Warehouse) -> DataFrame:
     """Silver as of the last committed micro-batch (lineage columns dropped)."""
-    return wh.read(STATE_LAYER, STATE_TABLE).select(*silver.SILVER_COLUMNS)
+    return previous_state(wh, None).select(*silver.SILVER_COLUMNS)
 
 
 def record_refresh(wh: Warehouse, epoch: int, data_timestamp) -> None:
-    """Append one refresh-log record for a micro-batch."""
-    spark = wh.spark
-    tables = spark.createDataFrame([("registrations",)], "table_name string")
+    """Log the refresh that a micro-batch made, once however often it is replayed."""
+    tables = wh.spark.createDataFrame([("registrations",)], "table_name string")
     rec = monitoring.refresh_records(tables, data_timestamp, data_timestamp, schema="SILVER")
     rec = rec.withColumn("target_lag", F.lit("10 minutes")).withColumn("refresh_mode", F.lit("INCREMENTAL")).withColumn(
         "refresh_action", F.lit("INCREMENTAL")
     )
-    wh.append(rec, "governance", "refresh_log")
+    wh.write_epoch(rec, "governance", REFRESH_TABLE, epoch)
+
+
+def refreshes(wh: Warehouse) -> DataFrame:
+    """One refresh record per non-empty micro-batch, in the layout of the refresh log."""
+    return wh.read_epochs("governance", REFRESH_TABLE, monitoring.REFRESH_LOG_SCHEMA)

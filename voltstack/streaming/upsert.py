@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from voltstack.plans import silver
 from voltstack.sources import BRONZE_SCHEMA, Warehouse
 from voltstack.streaming import state
+from voltstack.streaming.ingest import ANY_AGE
 
 
 def bronze_stream(spark: SparkSession, bronze_dir: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Bronze Parquet files as a stream, oldest file first."""
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
+    reader = spark.readStream.schema(BRONZE_SCHEMA).option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
@@ -40,13 +41,12 @@ def silver_stream_upsert(
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if state.committed(wh, epoch) or not batch.take(1):
+        if not batch.take(1):
             return
-        prev = state.previous_state(wh, epoch)
-        new_rows = silver.positional_rows(batch)
-        state.upsert(wh, prev, new_rows, epoch)
-        newest = batch.agg(F.max("ingested_at")).first()[0]
-        state.record_refresh(wh, epoch, newest)
+        if not state.committed(wh, epoch):
+            state.upsert(wh, state.previous_state(wh, epoch), silver.positional_rows(batch), epoch)
+        # Also after a replay: the run may have stopped between the two writes.
+        state.record_refresh(wh, epoch, batch.agg(F.max("ingested_at")).first()[0])
 
     writer = bronze_stream(spark, bronze_dir, glob, max_files).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint
