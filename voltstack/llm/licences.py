@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 import random
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -49,7 +51,7 @@ TEMPLATES = {
     "reserved": ["All rights reserved"],
 }
 # Words that many sentences hold; they neither confirm a notice nor make a paragraph worth a look.
-COMMON = set("a all and any are can in is it of or the this to under use with you".split())
+COMMON = set("a all and any are by can in is it of or the this to under use with you".split())
 UNKNOWN = "unknown"
 SHARE_OF_TEMPLATE = 0.7
 VARIANTS = 40
@@ -141,7 +143,9 @@ class LicenceModel:
         """
         pattern = "(?i)(?<![a-z])(" + "|".join(anchors()) + ")(?![a-z0-9])"
         # Every paragraph that a template can confirm passes, so the filter loses nothing.
-        lines = paragraphs(df.where(F.col(text).rlike(pattern)), id_column, text).where(F.col("text").rlike(pattern))
+        # Plain substring search comes first: it is much faster than the pattern over whole texts.
+        near = F.exists(F.array(F.lower(text)), lambda t: reduce(or_, [t.contains(a) for a in anchors()]))
+        lines = paragraphs(df.where(near), id_column, text).where(F.col("text").rlike(pattern))
         guessed = self.calibration.transform(self._guess(lines))
         known = F.element_at(F.array(*map(F.lit, self.families)), (F.col("prediction") + 1).cast("int"))
         share = {family: F.lit(0.0) for family in self.families}
