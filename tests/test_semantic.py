@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from voltstack.plans import gold, jobs, semantic
+from tests.builders import bronze, envelope, record, ts
+from voltstack.plans import gold, jobs, semantic, silver
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +101,46 @@ def test_top_counties_question(stars):
     got = semantic.answer(everything, semantic.resolve_question("Which counties have the most EV registrations?"))
     top = semantic.top_counties(wa, k=1000).collect()
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, top), key=repr)
+
+
+@pytest.fixture(scope="module")
+def small_star(spark):
+    """A handful of registrations, made up for the tests."""
+    rows = [
+        record("1", county="King", year="2022"),
+        record("2", county="King", year="2021", city="Kent"),
+        record("3", county="King", year="2022", make="FORD", model="E", ev_type="Plug-in Hybrid Electric Vehicle (PHEV)"),
+        record("4", county="Grays Harbor", city="Hoquiam", year="2022"),
+        record("5", county="King", city=None, year="2022"),
+    ]
+    current = silver.silver_registrations(bronze(spark, [(envelope(*rows), "f", 1, ts("2024-01-01 00:00:00"), "b")]))
+    return gold.star_counts(gold.fact_registration(current), gold.dim_vehicle(current), gold.dim_location(current), wa_only=False)
+
+
+def ask(star, question):
+    return [tuple(r) for r in semantic.answer(star, semantic.resolve_question(question, semantic.named_values(star, [question]))).collect()]
+
+
+def test_questions_filter_by_all_that_they_name(small_star):
+    assert ask(small_star, "How many Teslas are registered in King county?") == [(3,)]
+    assert ask(small_star, "How many Teslas are registered in Grays Harbor county?") == [(1,)]
+    assert ask(small_star, "How many BEVs were registered in 2022 by county?") == [("Grays Harbor", 1), ("King", 2)]
+    assert ask(small_star, "Which make is most popular in Seattle?") == [("FORD", 1), ("TESLA", 1)]
+    assert [r[:2] for r in ask(small_star, "growth trend for Tesla")] == [(2021, 1), (2022, 3)]
+
+
+@pytest.mark.parametrize("question", [
+    "How many red cars are registered?", "How many Teslas since 2020?", "What is the range of a Tesla?",
+    "What is Tesla market share?", "growth by county", "How many counties have a Tesla?", "How many of those are new?",
+])
+def test_questions_beyond_the_model_are_refused(small_star, question):
+    with pytest.raises(ValueError):
+        ask(small_star, question)
+
+
+def test_dialogue_keeps_context(small_star):
+    asked = ["how many teslas are registered in KING county?", "How many of those are from 2022?", "Split them by city",
+             "How many red cars are registered?", "How many PHEVs are registered?", "How many Teslas are in Nowhere county?"]
+    got = sorted(map(tuple, semantic.dialogue(small_star, asked).collect()), key=repr)
+    assert got == sorted([(1, None, True, 3), (2, None, True, 2), (3, "Seattle", True, 1), (3, None, True, 1),
+                          (4, None, False, None), (5, None, True, 1), (6, None, True, 0)], key=repr)

@@ -2,30 +2,20 @@
 
 from voltstack.functions.columns import (
     batch_id_for,
-    classify,
-    concat_text,
-    default_if_null,
     format_time,
     join_array,
     normalize_text,
     ratio_half_up,
-    shift_time,
     surrogate_key,
-    year_of,
     zero_to_null,
 )
 
 __all__ = [
     "batch_id_for",
-    "classify",
-    "concat_text",
-    "default_if_null",
     "format_time",
     "join_array",
     "normalize_text",
     "ratio_half_up",
-    "shift_time",
     "surrogate_key",
-    "year_of",
     "zero_to_null",
 ]

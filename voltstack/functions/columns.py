@@ -26,21 +26,6 @@ def zero_to_null(c: ColumnOrName) -> Column:
     return F.nullif(_col(c), F.lit(0))
 
 
-def default_if_null(c: ColumnOrName, fallback) -> Column:
-    """NULL fallback."""
-    return F.coalesce(_col(c), fallback if isinstance(fallback, Column) else F.lit(fallback))
-
-
-def concat_text(*cols: ColumnOrName) -> Column:
-    """Concatenate text; a NULL part makes the whole result NULL."""
-    return F.concat(*[_col(c) for c in cols])
-
-
-def classify(cond: Column, when_true, when_false) -> Column:
-    """Two-way CASE."""
-    return F.when(cond, when_true).otherwise(when_false)
-
-
 def join_array(c: ColumnOrName, sep: str = ", ") -> Column:
     """Array of strings to delimited text; an empty array gives empty text."""
     return F.array_join(_col(c), sep)
@@ -84,12 +69,3 @@ def format_time(ts: ColumnOrName, pattern: str) -> Column:
 def batch_id_for(ts: ColumnOrName) -> Column:
     """Load batch id: ``batch_`` followed by the load start as ``yyyyMMdd_HHmmss``."""
     return F.concat(F.lit("batch_"), F.date_format(_col(ts), "yyyyMMdd_HHmmss"))
-
-
-def shift_time(ts: ColumnOrName, hours: int) -> Column:
-    """Timestamp plus (or minus) whole hours."""
-    return F.timestamp_add("HOUR", F.lit(hours), _col(ts))
-
-
-def year_of(ts: ColumnOrName) -> Column:
-    return F.year(_col(ts))

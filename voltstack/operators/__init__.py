@@ -4,64 +4,25 @@ They are the building blocks of the data products in ``voltstack.plans``; each o
 is a plain composition of built-in Spark operators that Catalyst can optimise.
 """
 
-from voltstack.operators.aggregate import (
-    conditional_count,
-    distinct_count,
-    distinct_values,
-    group_any,
-    group_count,
-    group_having,
-    group_max,
-    group_sum_mean,
-    merge_single_rows,
-    pivot_fill,
-    string_agg,
-    weighted_mean,
-)
+from voltstack.operators.aggregate import merge_single_rows, pivot_fill
 from voltstack.operators.dedup import dedup_latest, losers_with_winner
-from voltstack.operators.filters import (
-    filter_compare,
-    filter_contains,
-    filter_in_recent,
-    flag_contains_ci,
-    flag_equals,
-    split_known,
-)
-from voltstack.operators.joins import anti_join_not_in, bounded_broadcast, exists_gate, star_join
-from voltstack.operators.order import latest_row, sort_by, top_k
+from voltstack.operators.filters import filter_in_recent, flag_contains_ci, flag_equals
+from voltstack.operators.joins import anti_join_not_in, bounded_broadcast
 from voltstack.operators.sets import labelled_counts
 from voltstack.operators.windows import period_growth, rank_by, share_of_parent
 
 __all__ = [
     "anti_join_not_in",
     "bounded_broadcast",
-    "conditional_count",
     "dedup_latest",
-    "distinct_count",
-    "distinct_values",
-    "exists_gate",
-    "filter_compare",
-    "filter_contains",
     "filter_in_recent",
     "flag_contains_ci",
     "flag_equals",
-    "group_any",
-    "group_count",
-    "group_having",
-    "group_max",
-    "group_sum_mean",
     "labelled_counts",
-    "latest_row",
     "losers_with_winner",
     "merge_single_rows",
     "period_growth",
     "pivot_fill",
     "rank_by",
     "share_of_parent",
-    "sort_by",
-    "split_known",
-    "star_join",
-    "string_agg",
-    "top_k",
-    "weighted_mean",
 ]

@@ -1,8 +1,4 @@
-"""Grouped and global aggregates.
-
-Everything here is a declarative aggregate, so Spark runs a partial (map-side)
-aggregation before the shuffle; exact distinct counts are never approximated.
-"""
+"""Reshaping by aggregates, which Spark combines before the shuffle."""
 
 from __future__ import annotations
 
@@ -12,50 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def group_count(df: DataFrame, keys: Sequence[str] = (), col: str | None = None, alias: str = "cnt") -> DataFrame:
-    """Row count (``col`` None) or non-NULL count, global or grouped."""
-    agg = F.count(F.lit(1)) if col is None else F.count(F.col(col))
-    return df.groupBy(*keys).agg(agg.alias(alias))
-
-
-def distinct_count(df: DataFrame, col: str, alias: str = "distinct_count") -> DataFrame:
-    """Exact number of distinct non-NULL values."""
-    return df.agg(F.count_distinct(F.col(col)).alias(alias))
-
-
-def group_max(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Collapse attributes by their maximum within each group."""
-    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols])
-
-
-def group_any(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Boolean OR within each group: true if any true, false if any false, else NULL."""
-    return df.groupBy(*keys).agg(F.bool_or(F.col(flag)).alias(flag))
-
-
-def conditional_count(df: DataFrame, keys: Sequence[str], cond: Column, alias: str) -> DataFrame:
-    """Count of rows where ``cond`` is true; NULL counts as false."""
-    return df.groupBy(*keys).agg(F.count_if(F.coalesce(cond, F.lit(False))).alias(alias))
-
-
-def group_having(df: DataFrame, keys: Sequence[str], min_rows: int, aggs: Sequence[Column] = ()) -> DataFrame:
-    """Grouped aggregates for groups holding at least ``min_rows`` rows."""
-    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"), *aggs)
-    return out.where(F.col("__rows") >= min_rows).drop("__rows")
-
-
-def group_sum_mean(df: DataFrame, keys: Sequence[str], sum_col: str, mean_col: str) -> DataFrame:
-    """Per group: sum of one column and the NULL-skipping mean of another."""
-    return df.groupBy(*keys).agg(F.sum(sum_col).alias(sum_col), F.avg(mean_col).alias(mean_col))
-
-
-def weighted_mean(df: DataFrame, keys: Sequence[str], value: str, weight: str, alias: str) -> DataFrame:
-    """Sum of value * weight over sum of weight, per group."""
-    return df.groupBy(*keys).agg(
-        F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(F.col(weight))).alias(alias)
-    )
-
-
 def pivot_fill(df: DataFrame, index: Sequence[str], column: str, value: str, values: Sequence | None = None) -> DataFrame:
     """Long to wide: one column per distinct ``column`` value, absent cells 0.
 
@@ -69,21 +21,6 @@ def pivot_fill(df: DataFrame, index: Sequence[str], column: str, value: str, val
     return out.fillna(0, subset=fill_cols)
 
 
-def string_agg(df: DataFrame, keys: Sequence[str], expr: Column, sep: str, order: Sequence[Column], alias: str) -> DataFrame:
-    """Concatenate ``expr`` over each group in ``order`` with ``sep``; NULL values are skipped."""
-    ordered = F.array_sort(
-        F.collect_list(F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], expr.alias("__v")))
-    )
-    text = F.array_join(F.transform(ordered, lambda s: s["__v"]), sep)
-    agg = F.when(F.count(expr) > 0, text)
-    return df.groupBy(*keys).agg(agg.alias(alias))
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """Sorted distinct non-NULL values of one column."""
-    return df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)
-
-
 def merge_single_rows(*frames: DataFrame) -> DataFrame:
     """Combine one-row DataFrames with disjoint columns into a single row.
 

@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def filter_compare(df: DataFrame, cond: Column) -> DataFrame:
-    """Plain predicate filter (comparisons, boolean tests, AND / OR)."""
-    return df.where(cond)
-
-
 def flag_contains_ci(c: str | Column, text: str) -> Column:
     """True unless ``c`` contains ``text`` in any letter case; NULL stays NULL."""
     col = F.col(c) if isinstance(c, str) else c
@@ -32,15 +27,3 @@ def filter_in_recent(
     """Rows whose ``col`` is one of ``values`` and whose ``ts`` is strictly after ``as_of - lookback``."""
     lower = F.timestamp_add("SECOND", F.lit(-int(lookback_seconds)), F.lit(as_of).cast("timestamp_ntz"))
     return df.where(F.col(col).isin(list(values)) & (F.col(ts) > lower))
-
-
-def filter_contains(df: DataFrame, col: str, text: str) -> DataFrame:
-    """Case-sensitive substring filter."""
-    return df.where(F.col(col).contains(text))
-
-
-def split_known(df: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
-    """Split into rows with a known positive value and rows with a NULL or zero value."""
-    known = df.where(F.col(col).isNotNull() & (F.col(col) > 0))
-    unknown = df.where(F.col(col).isNull() | (F.col(col) == 0))
-    return known, unknown

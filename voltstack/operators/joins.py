@@ -1,26 +1,11 @@
-"""Join operators: star join, SQL ``NOT IN`` anti join, ``EXISTS`` gate."""
+"""Joins: SQL ``NOT IN`` anti join, and broadcasts of a checked size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:
-    """Inner many-to-one equi-joins of a fact table to each ``(dimension, key)``.
-
-    No broadcast is forced: adaptive execution switches a join to broadcast at
-    run time only when the materialised dimension is under the broadcast size
-    threshold, and keeps a sort-merge join otherwise.
-    """
-    out = fact
-    for dim, key in dims:
-        out = out.join(dim, on=key, how="inner")
-    return out
-
-
 def anti_join_not_in(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` is ``NOT IN`` the ``dim_key`` values, under SQL NULL rules.
 
@@ -48,11 +33,6 @@ def anti_join_not_in(df: DataFrame, dim: DataFrame, key: str, dim_key: str | Non
     return df.where(F.col(key).isNotNull()).join(present, df[key] == present["__k"], "left_anti")
 
 
-def exists_gate(df: DataFrame, probe: DataFrame) -> DataFrame:
-    """``df`` unchanged if ``probe`` has any row, else no rows (uncorrelated ``EXISTS``)."""
-    return df if probe.take(1) else df.where(F.lit(False))
-
-
 def bounded_broadcast(df: DataFrame, limit: int) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged.
 

@@ -20,6 +20,8 @@ tables come from the same silver version.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ GOLD_TABLES = [
     "mart_county_adoption",
     "mart_type_share",
 ]
+
+
 def write_tables(wh: Warehouse, layer: str, frames: dict[str, DataFrame], parallel: int = 4) -> dict[str, int]:
     """Write independent tables as concurrent Spark jobs; returns rows written per table.
 
@@ -133,6 +137,23 @@ def merge_silver(wh: Warehouse, new_bronze: DataFrame, lenient: bool = False) ->
     return current_silver(wh)
 
 
+# What identifies a load to silver. Loads may share a batch id, and any part may be NULL.
+MERGED = [*LOAD, "ingested_at"]
+
+
+def _loads(df: DataFrame, loads: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``df`` with some loads."""
+    named = loads.select(*[F.col(c).alias(f"load_{c}") for c in MERGED])
+    same = [df[c].eqNullSafe(named[f"load_{c}"]) for c in MERGED]
+    return df.join(named, reduce(and_, same), how)
+
+
+def unmerged_loads(wh: Warehouse) -> DataFrame:
+    """The loads in bronze that silver lacks."""
+    ledger = wh.read_log("silver", "merged_loads", "batch_id string, file_name string, ingested_at timestamp_ntz")
+    return _loads(bronze(wh).select(*MERGED).distinct(), ledger, "left_anti").checkpoint()
+
+
 def catch_up_silver(wh: Warehouse, loaded: DataFrame) -> DataFrame:
     """Merge ``loaded`` and every earlier load that silver lacks; returns the new version.
 
@@ -140,17 +161,48 @@ def catch_up_silver(wh: Warehouse, loaded: DataFrame) -> DataFrame:
     merged loads is appended after each silver write, so whatever is missing from
     it is merged here; merging a load twice changes nothing.
     """
-    ledger = wh.read_log("silver", "merged_loads", "batch_id string, file_name string")
-    waiting = bronze(wh).select(*LOAD).distinct().join(ledger, LOAD, "left_anti").checkpoint()
+    waiting = unmerged_loads(wh)
     if wh.versions("silver", "registrations"):
-        behind = waiting.join(loaded.select(*LOAD).distinct(), LOAD, "left_anti")
+        behind = _loads(waiting, loaded.select(*MERGED).distinct(), "left_anti")
         if behind.take(1):
-            loaded = loaded.unionByName(bronze(wh).join(behind, LOAD, "left_semi"))
+            loaded = loaded.unionByName(_loads(bronze(wh), behind, "left_semi"))
     current = merge_silver(wh, loaded)
     wh.append(waiting, "silver", "merged_loads")
     return current
 
 
+def catch_up_refresh(wh: Warehouse, as_of) -> DataFrame:
+    """Merge every load that stopped runs left out of silver, refresh gold, and report the loads.
+
+    Returns per ``batch_id`` the ``documents``, their ``delivered_rows`` and the
+    ``kept_rows`` that are now in silver (of equal copies in several batches the greatest
+    batch id counts). With nothing to merge it returns no rows and changes nothing.
+    """
+    waiting = unmerged_loads(wh)
+    if not waiting.take(1):
+        return wh.spark.createDataFrame([], "batch_id string, documents bigint, delivered_rows bigint, kept_rows bigint")
+    late = _loads(bronze(wh), waiting, "left_semi")
+    merge_silver(wh, late)
+    wh.append(waiting, "silver", "merged_loads")
+    gold_refresh(wh, current_silver(wh), as_of)
+
+    version = ["dol_vehicle_id", *silver.LATEST_FIRST]
+    # Parsed once; only the narrow columns are stored.
+    delivered = silver.positional_rows(late, keep=["batch_id"]).select("batch_id", *version).checkpoint()
+    seen = delivered.select("batch_id", *version, F.lit(1).alias("late"), F.lit(0).alias("kept")).unionByName(
+        wh.read("silver", "registrations").select(F.lit(None).cast("string").alias("batch_id"), *version, F.lit(0).alias("late"), F.lit(1).alias("kept"))
+    )
+    kept = seen.groupBy(*version).agg(F.max("batch_id").alias("batch_id"), F.max("late").alias("late"), F.sum("kept").alias("kept_rows"))
+    none = F.lit(0).cast("bigint")
+    counts = [
+        late.select("batch_id", F.lit(1).alias("documents"), none.alias("delivered_rows"), none.alias("kept_rows")),
+        delivered.select("batch_id", none.alias("documents"), F.lit(1).alias("delivered_rows"), none.alias("kept_rows")),
+        kept.where("late = 1").select("batch_id", none.alias("documents"), none.alias("delivered_rows"), "kept_rows"),
+    ]
+    totals = [F.sum(c).cast("bigint").alias(c) for c in ("documents", "delivered_rows", "kept_rows")]
+    return reduce(DataFrame.unionByName, counts).groupBy("batch_id").agg(*totals)
+
+
 def gold_refresh(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
     """Write fact, the three dimensions and the three marts from one silver version.
 
@@ -158,13 +210,16 @@ def gold_refresh(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
     group whose last vehicle left disappears. Appends one refresh record per
     table and returns ``(table_name, row_count)``.
     """
-    # Every table is a function of the same silver version, so the seven writes
-    # are independent and run as one wave of concurrent jobs.
-    counted = write_tables(wh, "gold", gold.build_gold(silver_version), parallel=7)
+    # Only the fact and the dimensions read silver. The marts start from the star, which is
+    # counted once from the tables just written.
+    counted = write_tables(wh, "gold", gold.build_base(silver_version))
+    fact, vehicles, locations = (wh.read("gold", t) for t in ("fact_registration", "dim_vehicle", "dim_location"))
+    star = gold.star_counts(fact, vehicles, locations).checkpoint()
+    counted |= write_tables(wh, "gold", gold.build_marts(star))
     counts = [(name, counted[name]) for name in GOLD_TABLES]
     spark = silver_version.sparkSession
     out = spark.createDataFrame(counts, "table_name string, row_count bigint")
-    newest = silver_version.agg(F.max("ingested_at")).first()[0]
+    newest = fact.agg(F.max("ingested_at")).first()[0]
     wh.append(monitoring.refresh_records(out, as_of, newest), "governance", "refresh_log")
     return out
 

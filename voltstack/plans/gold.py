@@ -104,16 +104,6 @@ def dim_utility(silver: DataFrame) -> DataFrame:
     )
 
 
-def star_rows(fact: DataFrame, vehicles: DataFrame, locations: DataFrame, wa_only: bool = True) -> DataFrame:
-    """Row-level star: fact inner-joined to both dimensions (a repeated key multiplies rows)."""
-    loc = locations.where(F.col("is_wa_registration")) if wa_only else locations
-    v = vehicles.select(
-        "vehicle_key", "make", "model", F.col("model_year").alias("vehicle_model_year"),
-        "ev_type", "cafv_eligibility", "electric_range", "range_is_researched",
-    )
-    return fact.join(v, "vehicle_key").join(loc.drop("is_wa_registration") if wa_only else loc, "location_key")
-
-
 def star_counts(fact: DataFrame, vehicles: DataFrame, locations: DataFrame, wa_only: bool = True) -> DataFrame:
     """The star, pre-aggregated to one row per (vehicle_key, location_key) pair.
 
@@ -175,15 +165,23 @@ def mart_type_share(star: DataFrame) -> DataFrame:
 
 def build_gold(silver: DataFrame) -> dict[str, DataFrame]:
     """Fact, dimensions and marts from one silver DataFrame (lazy; nothing is written)."""
-    fact = fact_registration(silver)
-    vehicles = dim_vehicle(silver)
-    locations = dim_location(silver)
-    star = star_counts(fact, vehicles, locations)
+    base = build_base(silver)
+    return base | build_marts(star_counts(base["fact_registration"], base["dim_vehicle"], base["dim_location"]))
+
+
+def build_base(silver: DataFrame) -> dict[str, DataFrame]:
+    """The fact table and the dimensions."""
     return {
-        "fact_registration": fact,
-        "dim_vehicle": vehicles,
-        "dim_location": locations,
+        "fact_registration": fact_registration(silver),
+        "dim_vehicle": dim_vehicle(silver),
+        "dim_location": dim_location(silver),
         "dim_utility": dim_utility(silver),
+    }
+
+
+def build_marts(star: DataFrame) -> dict[str, DataFrame]:
+    """The three marts from the Washington star."""
+    return {
         "mart_year_make": mart_year_make(star),
         "mart_county_adoption": mart_county_adoption(star),
         "mart_type_share": mart_type_share(star),

@@ -10,6 +10,8 @@ what they read back from the written files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,21 @@ from voltstack.sources import (
     register_external,
     snapshot_location,
     snapshot_export as _snapshot_export,
+    snapshot_changes as _snapshot_changes,
     snapshot_read as _snapshot_read,
     stage_list as _stage_list,
     stage_preview as _stage_preview,
 )
 
 SNAPSHOT_VERSION = "v1"
+# An example conversation: a make in a county, two follow-ups, a new question, one beyond the model.
+DIALOGUE = (
+    "How many Teslas are registered in Kestrel county?",
+    "How many of those are from 2022?",
+    "Split them by city",
+    "How many BEVs from 2022 are registered in each county?",
+    "How many red cars are registered?",
+)
 EXTERNAL_COUNTY_TABLE = "agg_adoption_by_county_snapshot"
 # Consumer view name for each publishable mart.
 VIEW_NAMES = {
@@ -110,6 +121,11 @@ def superseded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.superseded_rows(read_table(spark, tables_dir, "ev_raw"))
 
 
+def vehicle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each vehicle's registration changed over all delivered extracts, with periods of validity."""
+    return silver.vehicle_history(read_table(spark, tables_dir, "ev_raw"))
+
+
 def quarantine_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened bronze rows, distinct non-NULL vehicle ids, and rows deduplication discards."""
     return silver.quarantine_count(read_table(spark, tables_dir, "ev_raw"))
@@ -171,6 +187,17 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.gold_refresh(wh, current, DEFAULT_AS_OF)
 
 
+def catch_up_refresh(spark: SparkSession, tables_dir: str, refreshed_to: str = "2024-03-24 12:00:00") -> DataFrame:
+    """Bring silver and gold that hold the loads up to ``refreshed_to`` up to date; what each later load gave."""
+    wh = _warehouse(spark, "catch_up")
+    _attach(wh, tables_dir, "ev_raw", "bronze", "ev_raw")
+    early = daily.bronze(wh).where(F.col("ingested_at") <= F.lit(refreshed_to).cast("timestamp_ntz"))
+    daily.refresh_silver(wh, early)
+    wh.append(early.select(*daily.MERGED).distinct(), "silver", "merged_loads")
+    daily.gold_refresh(wh, daily.current_silver(wh), refreshed_to)
+    return daily.catch_up_refresh(wh, DEFAULT_AS_OF)
+
+
 # -- semantic model and named queries ------------------------------------------
 
 def registrations_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,6 +272,11 @@ def ask_question(
     return semantic.answer(star, semantic.resolve_question(question))
 
 
+def question_dialogue(spark: SparkSession, tables_dir: str, questions: Sequence[str] = DIALOGUE) -> DataFrame:
+    """Answer a conversation about registrations, follow-up questions in the light of earlier ones."""
+    return semantic.dialogue(_star(spark, tables_dir, "dialogue", wa_only=False).checkpoint(), questions)
+
+
 # -- dashboard figures -----------------------------------------------------------
 
 def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,6 +384,12 @@ def quality_metrics_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.measure(wh, current, DEFAULT_AS_OF)
 
 
+def quality_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver rows that fail a quality check, and where in the landed files they came from."""
+    wh, _ = _silver(spark, tables_dir, "exceptions")
+    return quality.quality_exceptions(wh.read("silver", "registrations"), DEFAULT_AS_OF)
+
+
 def custom_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Example user metric: silver rows whose location could not be parsed, logged to the metric log."""
     wh, current = _silver(spark, tables_dir, "custom_metric")
@@ -440,6 +478,19 @@ def snapshot_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _snapshot_read(spark, base, "agg_adoption_by_county", SNAPSHOT_VERSION)
 
 
+def snapshot_changes(spark: SparkSession, tables_dir: str, old_time: str = "2024-03-01 00:00:00") -> DataFrame:
+    """Export the county mart as of ``old_time`` and as of now, and compare the two exports."""
+    wh, name = _warehouse(spark, "snapshot_changes"), gold.MART_EXPORT_NAMES["mart_county_adoption"]
+    rows = read_table(spark, tables_dir, "ev_raw")
+    is_old = F.coalesce(F.col("ingested_at") <= F.lit(old_time).cast("timestamp_ntz"), F.lit(False))
+    for version, refresh in (
+        ("old", lambda: daily.refresh_silver(wh, rows.where(is_old))),
+        ("new", lambda: daily.merge_silver(wh, rows.where(~is_old))),
+    ):
+        _snapshot_export({name: gold.build_gold(refresh())["mart_county_adoption"]}, f"{wh.root}/exports", version)
+    return _snapshot_changes(*[_snapshot_read(spark, f"{wh.root}/exports", name, v) for v in ("old", "new")])
+
+
 def export_top_counties(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The first ten counties by rank, read from the exported county mart."""
     _, base, _ = _exported(spark, tables_dir, "export_top")

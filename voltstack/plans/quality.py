@@ -63,13 +63,21 @@ def freshness(ts: str, as_of) -> Column:
     return F.timestamp_diff("SECOND", F.max(F.col(ts)), _ts(as_of))
 
 
+def range_is_invalid(range_col: str = "electric_range", flag: str = "range_is_researched") -> Column:
+    return F.col(flag) & (F.col(range_col) <= 0)
+
+
+def model_year_is_invalid(as_of, year_col: str = "model_year") -> Column:
+    last_valid = F.year(_ts(as_of)) + F.lit(MODEL_YEAR_LEAD)
+    return (F.col(year_col) < MIN_MODEL_YEAR) | (F.col(year_col) > last_valid)
+
+
 def invalid_range(range_col: str = "electric_range", flag: str = "range_is_researched") -> Column:
-    return F.count_if(F.col(flag) & (F.col(range_col) <= 0))
+    return F.count_if(range_is_invalid(range_col, flag))
 
 
 def invalid_model_year(as_of, year_col: str = "model_year") -> Column:
-    last_valid = F.year(_ts(as_of)) + F.lit(MODEL_YEAR_LEAD)
-    return F.count_if((F.col(year_col) < MIN_MODEL_YEAR) | (F.col(year_col) > last_valid))
+    return F.count_if(model_year_is_invalid(as_of, year_col))
 
 
 def silver_checks(silver: DataFrame, as_of) -> DataFrame:
@@ -87,6 +95,30 @@ def silver_checks(silver: DataFrame, as_of) -> DataFrame:
     )
 
 
+def quality_exceptions(silver_rows: DataFrame, as_of) -> DataFrame:
+    """The silver rows behind the counts of :func:`silver_checks`, one row per row and failed check.
+
+    ``silver_rows`` carries the delivery columns (``file_name``, ``file_row_number``,
+    ``position``), which say where to find the bad value (``bad_value``, NULL if missing).
+    """
+    nothing = F.lit(None).cast("string")
+    failed = {
+        "null_vehicle_id": (F.col("dol_vehicle_id").isNull(), nothing),
+        "null_make": (F.col("make").isNull(), nothing),
+        "null_county": (F.col("county").isNull(), nothing),
+        "invalid_range_count": (range_is_invalid(), F.col("electric_range").cast("string")),
+        "invalid_model_year_count": (model_year_is_invalid(as_of), F.col("model_year").cast("string")),
+    }
+    found = [
+        F.when(failed[check][0], F.struct(
+            F.lit(name).alias("metric_name"), F.lit(", ".join(cols)).alias("column_list"), failed[check][1].alias("bad_value")
+        ))
+        for name, cols, check, _ in ATTACHED_CHECKS if check in failed
+    ]
+    rows = silver_rows.withColumn("found", F.explode(F.filter(F.array(*found), lambda f: f.isNotNull())))
+    return rows.select("found.metric_name", "found.column_list", "dol_vehicle_id", "found.bad_value", "file_name", "file_row_number", "position")
+
+
 def orphan_fact_count(fact: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Fact rows whose ``vehicle_key`` is ``NOT IN`` the dimension's keys (SQL NULL rules).
 

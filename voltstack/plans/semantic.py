@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ REFUSED = {
     "base_msrp": "base_msrp is almost always missing and is not answered",
     "ingested_at": "ingested_at is pipeline metadata; use model_year for trends",
 }
-MEASURES = ["registrations", "rows", "avg_range"]
+DEFAULT_MAKE = "TESLA"
 
 
 def resolve_dimension(name: str) -> str:
@@ -68,9 +69,9 @@ def resolve_dimension(name: str) -> str:
 
 def _measure(name: str) -> Column:
     if name == "registrations":
-        return F.sum("n_registrations").cast("bigint").alias("registrations")
+        return F.coalesce(F.sum("n_registrations"), F.lit(0)).cast("bigint").alias("registrations")
     if name == "rows":
-        return F.sum("n_rows").cast("bigint").alias("rows")
+        return F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("rows")
     if name == "avg_range":
         ok = F.col("range_is_researched") & F.col("electric_range").isNotNull()
         num = F.sum(F.when(ok, F.col("electric_range").cast("bigint") * F.col("n_rows")))
@@ -138,7 +139,7 @@ def type_breakdown(star: DataFrame) -> DataFrame:
     return g.orderBy(F.col("registrations").desc(), F.col("ev_type").asc_nulls_last())
 
 
-def make_by_county(star: DataFrame, make: str = "TESLA", min_rows: int = 10) -> DataFrame:
+def make_by_county(star: DataFrame, make: str = DEFAULT_MAKE, min_rows: int = 10) -> DataFrame:
     """Per county with at least ``min_rows`` star rows: all rows and those of one make."""
     g = star.groupBy("county").agg(
         F.sum("n_rows").cast("bigint").alias("total"),
@@ -240,13 +241,30 @@ class Request:
     filters: dict = field(default_factory=dict)
     all_states: bool = False
     limit: int | None = None
+    largest_first: bool = False
 
 
 _WORDS = re.compile(r"[a-z0-9_\-]+")
-# Multi-word names written as one dimension token before matching.
+# Multi-word names written as one word before matching.
 _PHRASES = {"model year": "model_year", "vehicle year": "vehicle_year", "ev type": "ev_type",
-            "zip code": "zip_code", "vehicle type": "electric_vehicle_type"}
+            "zip code": "zip_code", "vehicle type": "electric_vehicle_type",
+            "battery electric": "bev", "plug-in hybrid": "phev"}
 _NOT_GROUPED = ("vehicle_key", "location_key", "electric_range")
+_NAMED = ("make", "city", "county", "model")
+_TYPES = {"bev": "BEV", "phev": "PHEV"}
+_BACK = {"those", "them", "these", "they"}
+_LARGEST = {"most", "popular", "top", "highest"}
+# Words that set no condition: a question may hold them without asking for anything more.
+_PLAIN = set(
+    "a an and are at breakdown by car cars compare count counts do does each ev evs for from give got had has have "
+    "how in is list many me number of on per registered registration registrations show split that the there to "
+    "total vehicle vehicles versus vs washington were what which with across".split()
+) | _BACK | _LARGEST
+# Words that only some kinds of question use up.
+_GROWTH = {"growth", "trend", "trends", "year-over-year", "yoy", "electric"}
+_SHARE = {"share", "percent", "percentage", "market"}
+_ELIGIBLE = {"cafv", "eligible", "eligibility", "status"}
+_RANGE = {"average", "mean", "avg", "electric", "range", "researched"}
 
 
 def _singular(word: str) -> str:
@@ -267,74 +285,169 @@ def _dimension_of(word: str) -> str | None:
     return None
 
 
-def resolve_question(question: str) -> Request:
+def _words_of(question: str) -> list[str]:
+    text = question.lower()
+    for phrase, word in _PHRASES.items():
+        text = text.replace(phrase, word)
+    return _WORDS.findall(text)
+
+
+def named_values(star: DataFrame, questions: Sequence[str]) -> dict[str, dict[str, list[str]]]:
+    """The makes, models, cities and counties that questions name, as the data spells them.
+
+    The phrases of the questions are looked up in the star, so only values that
+    occur in a question reach the driver. Returns lower-case name -> spellings per column.
+    """
+    phrases = set()
+    for words in map(_words_of, questions):
+        for n in range(1, 5):
+            phrases |= {" ".join(words[i : i + n]) for i in range(len(words) - n + 1)}
+    phrases |= {_singular(p) for p in phrases}
+    pairs = F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in _NAMED])
+    found = star.select(F.explode(pairs).alias("p")).select("p.*").where(F.lower("value").isin(sorted(phrases)))
+    names: dict[str, dict[str, list[str]]] = {}
+    for row in found.distinct().orderBy("dimension", "value").collect():
+        names.setdefault(row.dimension, {}).setdefault(row.value.lower(), []).append(row.value)
+    return names
+
+
+def _filter_at(words: list[str], at: int, names: dict) -> tuple[str, list, int] | None:
+    """The filter that starts at a word: column, values and number of words; None if there is none."""
+    word = words[at]
+    if re.fullmatch(r"(19|20)\d\d", word) and words[at - 1 : at] != ["top"]:
+        return "model_year", [int(word)], 1
+    if _singular(word) in _TYPES:
+        return "ev_type", [_TYPES[_singular(word)]], 1
+    if word in _PLAIN or _dimension_of(word):
+        return None
+    for n in range(min(4, len(words) - at), 0, -1):
+        phrase = " ".join(words[at : at + n])
+        if words[at + n : at + n + 1] in (["county"], ["counties"]):
+            spelled = names.get("county", {}).get(phrase, [])
+            usual = phrase.title()
+            if spelled or (n == 1 and word.isalpha() and _singular(phrase).upper() != DEFAULT_MAKE and phrase not in names.get("make", {})):
+                return "county", [usual] if usual in spelled or not spelled else spelled, n + 1
+        for column in _NAMED:
+            for name in (phrase, _singular(phrase)):
+                if name in names.get(column, {}):
+                    return column, names[column][name], n
+    return ("make", [DEFAULT_MAKE], 1) if _singular(word).upper() == DEFAULT_MAKE else None
+
+
+def _take_filters(words: list[str], names: dict) -> tuple[dict[str, list], list[str]]:
+    """Split a question's words into the filters that they name and the words left over."""
+    filters: dict[str, list] = {}
+    rest: list[str] = []
+    at = 0
+    while at < len(words):
+        found = _filter_at(words, at, names)
+        if found is None:
+            rest.append(words[at])
+            at += 1
+            continue
+        column, values, used = found
+        if rest and _dimension_of(rest[-1]) == column:
+            rest.pop()  # "make Tesla", "model year 2022"
+        filters[column] = sorted({*filters.get(column, []), *values})
+        at += used
+    return filters, rest
+
+
+def resolve_question(question: str, names: dict | None = None, previous: Request | None = None) -> Request:
     """Map a question in plain words to a request over the semantic model.
 
-    Keyword rules: growth / trend / year-over-year give the growth query; share
-    or percent of eligibility gives the eligibility share; "average range" asks
-    for the researched mean range; "by / per / each X" and "top N X" choose the
-    grouping, where X is a dimension name or synonym; "make X" filters one make;
-    "all states" lifts the Washington rule. Price questions are refused.
+    Makes, models, places, model years and EV types that the question names become
+    filters (``names`` comes from :func:`named_values`; a name that is both a city and a
+    county means the city unless "county" follows). Dimension names and their synonyms
+    choose the grouping. Growth, eligibility share, a make's share by county and the mean
+    researched range have answers of their own. "those" or "them" keeps the filters of
+    ``previous``; "all states" lifts the Washington rule.
+
+    A question with a word that none of this uses raises ``ValueError``: it asks for more
+    than the model can answer, and is not answered in part.
     """
-    q = question.lower()
-    for phrase, token in _PHRASES.items():
-        q = q.replace(phrase, token)
-    if "msrp" in q or "price" in q:
+    if "msrp" in question.lower() or "price" in question.lower():
         raise ValueError(REFUSED["base_msrp"])
-    all_states = "all states" in q or "every state" in q
-    if any(w in q for w in ("growth", "trend", "year-over-year", "yoy")):
-        return Request("yoy_growth", all_states=all_states)
-    if "eligib" in q and any(w in q for w in ("share", "percent", "%")):
-        return Request("cafv_share", all_states=all_states)
-
-    share = re.search(r"\b([a-z][a-z\-]*)\s+(?:market\s+)?share\s+(?:by|per|in each)\s+count", q)
-    if share and _dimension_of(share.group(1)) is None and share.group(1) not in ("the", "market", "type"):
-        return Request("make_by_county", filters={"make": share.group(1).upper()}, all_states=all_states)
-    filters: dict = {}
-    mk = re.search(r"\bmake\s+([a-z][a-z\-]*)", q)
-    if mk and _dimension_of(mk.group(1)) is None and mk.group(1) not in ("and", "in", "for"):
-        filters["make"] = mk.group(1).upper()
-        q = q[: mk.start()] + q[mk.end():]
-
-    limit = None
-    dims: list[str] = []
-    top = re.search(r"\btop\s+(\d+)\s+([a-z_]+)", q)
+    text, lifted = re.subn(r"\b(all|every) states?\b", " ", question.lower())
+    asked = _words_of(text)
+    found, rest = _take_filters(asked, names or {})
+    dims = list(dict.fromkeys(d for d in map(_dimension_of, rest) if d))
+    if len(found.get("ev_type", [])) > 1:  # naming both types asks for a comparison
+        del found["ev_type"]
+        dims.append("ev_type")
+    filters = {c: v[0] if len(v) == 1 else v for c, v in found.items()}
+    all_states = bool(lifted)
+    if _BACK & set(asked):
+        if previous is None:
+            raise ValueError("the question refers to an earlier one, but there is none")
+        filters, all_states = {**previous.filters, **filters}, all_states or previous.all_states
+
+    words, limit = set(rest), None
+    top = re.search(r"\btop (\d+)\b", " ".join(rest))
     if top:
         limit = int(top.group(1))
-        col = _dimension_of(top.group(2))
-        if col:
-            dims.append(col)
-    for m in re.finditer(r"\b(?:by|per|each|across)\s+([a-z_]+)(?:\s+and\s+([a-z_]+))?", q):
-        for word in m.groups():
-            col = _dimension_of(word) if word else None
-            if col and col not in dims:
-                dims.append(col)
-    if not dims:
-        for word in _WORDS.findall(q):
-            col = _dimension_of(word)
-            if col and col not in dims:
-                dims.append(col)
-    if not dims and re.search(r"\b(bev|phev)\b", q):
-        dims.append("ev_type")
-    if re.search(r"\b(average|mean|avg)\s+(electric\s+)?range\b", q):
-        measures = ["avg_range"]
-    else:
-        measures = ["registrations"]
-    return Request("semantic", dims, measures, filters, all_states, limit)
+        words.discard(top.group(1))
+    request = Request("semantic", dims, ["registrations"], filters, all_states, limit, bool(words & _LARGEST))
+    used: set[str] = set()
+    if words & (_GROWTH - {"electric"}) and set(dims) <= {"model_year"}:
+        request.kind, used = "yoy_growth", _GROWTH
+    elif words & _SHARE and words & _ELIGIBLE and set(dims) <= {"cafv_eligibility"}:
+        request.kind, used = "cafv_share", _SHARE | _ELIGIBLE
+    elif "share" in words and dims == ["county"] and isinstance(filters.get("make"), str):
+        request.kind, used = "make_by_county", _SHARE
+    elif "range" in words and words & {"average", "mean", "avg"}:
+        request.measures, used = ["avg_range"], _RANGE
+    elif "cafv_eligibility" in dims:
+        used = _ELIGIBLE
+    unknown = [w for w in rest if w in words and w not in _PLAIN | used and not _dimension_of(w)]
+    if unknown:
+        raise ValueError(f"cannot answer a question about: {', '.join(unknown)}")
+    counted = re.search(r"\bhow many (\S+)", " ".join(rest))
+    if counted and _dimension_of(counted.group(1)):
+        raise ValueError(f"only registrations are counted, not {counted.group(1)}")
+    return request
 
 
 def answer(star_all_states: DataFrame, request: Request) -> DataFrame:
-    """Run a resolved request."""
-    wa = star_all_states if request.all_states else star_all_states.where(F.col("is_wa_registration"))
-    if request.kind == "yoy_growth":
-        return yoy_growth(wa)
-    if request.kind == "cafv_share":
-        return cafv_share(wa)
-    if request.kind == "make_by_county":
-        return make_by_county(wa, make=request.filters["make"])
+    """Run a resolved request; its filters apply to every kind of answer."""
+    named = {"yoy_growth": yoy_growth, "cafv_share": cafv_share}
+    if request.kind != "semantic":
+        star = star_all_states if request.all_states else star_all_states.where(F.col("is_wa_registration"))
+        share = request.kind == "make_by_county"
+        for column, value in request.filters.items():
+            if not (share and column == "make"):  # the share needs the other makes as well
+                star = star.where(_filter(column, value))
+        return make_by_county(star, make=request.filters["make"]) if share else named[request.kind](star)
     out = semantic_query(star_all_states, request.dimensions, request.measures, request.filters, request.all_states)
-    if request.limit:
+    if request.dimensions and (request.limit or request.largest_first):
         lead = request.measures[0]
         out = out.orderBy(F.col(lead).desc_nulls_last(), *[F.col(d).asc_nulls_last() for d in request.dimensions])
-        out = out.limit(request.limit)
-    return out
+    return out.limit(request.limit) if request.limit else out
+
+
+def dialogue(star_all_states: DataFrame, questions: Sequence[str]) -> DataFrame:
+    """Answer questions about registration counts in order, follow-ups in the light of earlier ones.
+
+    Returns ``question_no`` (from 1), ``group_value`` (NULL if the question asks for no
+    groups), ``answered`` and ``registrations``. A question that asks for more than counts
+    by one dimension, or for something the model lacks, gives one row that is not answered.
+    The star is read once per question, so pass a stored one.
+    """
+    names = named_values(star_all_states, questions)
+    previous, parts = None, []
+    for number, question in enumerate(questions, 1):
+        group, answered, count = F.lit(None), True, F.col("registrations")
+        try:
+            request = resolve_question(question, names, previous)
+            if request.kind != "semantic" or request.measures != ["registrations"] or len(request.dimensions) > 1:
+                raise ValueError("only counts by one dimension are given")
+            rows, previous = answer(star_all_states, request), request
+            if request.dimensions:
+                group = F.col(request.dimensions[0])
+        except ValueError:
+            rows, answered, count = star_all_states.sparkSession.range(1), False, F.lit(None)
+        parts.append(rows.select(
+            F.lit(number).alias("question_no"), group.cast("string").alias("group_value"),
+            F.lit(answered).alias("answered"), count.cast("bigint").alias("registrations"),
+        ))
+    return reduce(DataFrame.unionByName, parts)

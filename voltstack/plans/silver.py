@@ -7,7 +7,9 @@ positions 8-24 carry the registration fields listed in :data:`FIELDS`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltstack.functions import normalize_text, zero_to_null
@@ -172,8 +174,8 @@ def typed_columns(lenient: bool = False) -> list[Column]:
     ]
 
 
-def positional_rows(bronze: DataFrame, lenient: bool = False) -> DataFrame:
-    """Typed rows before deduplication: silver columns plus lineage.
+def positional_rows(bronze: DataFrame, lenient: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rows before deduplication: silver columns plus lineage, and the bronze columns in ``keep``.
 
     ``lenient`` turns malformed numbers into NULL instead of failing the job.
     """
@@ -184,6 +186,7 @@ def positional_rows(bronze: DataFrame, lenient: bool = False) -> DataFrame:
         "file_name",
         "file_row_number",
         F.col("position").cast("int").alias("position"),
+        *keep,
     )
 
 
@@ -289,3 +292,24 @@ def silver_with_lineage(bronze: DataFrame, lenient: bool = False) -> DataFrame:
     """Silver plus the lineage columns that order deliveries (kept for incremental merges)."""
     latest = dedup_latest(positional_rows(bronze, lenient), ["dol_vehicle_id"], LATEST_FIRST)
     return latest.select(*SILVER_COLUMNS, *LINEAGE)
+
+
+def vehicle_history(bronze: DataFrame) -> DataFrame:
+    """How each vehicle's registration changed: one row per distinct state and its period.
+
+    The newest row of a vehicle within each load time is its state from then on; a state
+    equal to the one before it (load time apart) starts no new version. Rows without an id
+    are left out. ``valid_to`` is NULL for the current version.
+    """
+    state = [c for c in SILVER_COLUMNS if c not in ("dol_vehicle_id", "ingested_at")]
+    rows = positional_rows(bronze).where(F.col("dol_vehicle_id").isNotNull())
+    # A vehicle has at most one row per load after this, so the windows below stay small.
+    loads = dedup_latest(rows, ["dol_vehicle_id", "ingested_at"], LATEST_FIRST)
+    in_time = Window.partitionBy("dol_vehicle_id").orderBy("ingested_at")
+    now = F.struct(*state)
+    changed = loads.withColumn("before", F.lag(now).over(in_time)).where(~now.eqNullSafe(F.col("before")))
+    until = F.lead("ingested_at").over(in_time)
+    return changed.select(
+        "dol_vehicle_id", F.row_number().over(in_time).alias("version"), F.col("ingested_at").alias("valid_from"),
+        until.alias("valid_to"), until.isNull().alias("is_current"), *state,
+    )

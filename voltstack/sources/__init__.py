@@ -6,6 +6,7 @@ from voltstack.sources.landing import STAGE_SCHEMA, read_landing, split_document
 from voltstack.sources.snapshots import (
     publish_views,
     register_external,
+    snapshot_changes,
     snapshot_export,
     snapshot_location,
     snapshot_read,
@@ -23,6 +24,7 @@ __all__ = [
     "read_landing",
     "register_external",
     "shared_dir",
+    "snapshot_changes",
     "snapshot_export",
     "snapshot_location",
     "snapshot_read",

@@ -46,6 +46,23 @@ def snapshot_read(spark: SparkSession, base: str, table_name: str, version: str,
     return spark.read.format(fmt).load(snapshot_location(base, table_name, version))
 
 
+def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What changed per county between two versions of the county mart, unchanged counties included.
+
+    Counts and ranks are NULL in a version that lacks the county; for ``count_change`` a
+    missing count is 0. A NULL county is compared like any other.
+    """
+    versions = {"old": old, "new": new}
+    tagged = [df.select("county", "registration_count", "county_rank", F.lit(v).alias("v")) for v, df in versions.items()]
+    # One row per county and version: grouping the union needs no join and pairs NULL with NULL.
+    both = tagged[0].unionByName(tagged[1]).groupBy("county").agg(
+        *[F.max(F.when(F.col("v") == v, F.col("registration_count"))).alias(f"{v}_count") for v in versions],
+        *[F.max(F.when(F.col("v") == v, F.col("county_rank"))).alias(f"{v}_rank") for v in versions],
+    )
+    change = F.coalesce("new_count", F.lit(0)) - F.coalesce("old_count", F.lit(0))
+    return both.select("county", "old_count", "new_count", change.cast("bigint").alias("count_change"), "old_rank", "new_rank")
+
+
 def register_external(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
     """Expose existing files as a catalog table named ``name``; the files are not copied.
 
