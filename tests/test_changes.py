@@ -82,3 +82,10 @@ def test_late_loads_are_merged_once(spark, scratch):
     assert all(rows_of(wh.read("gold", t)) == rows_of(built[t]) for t in daily.GOLD_TABLES)
     versions = wh.versions("silver", "registrations")
     assert daily.catch_up_refresh(wh, DEFAULT_AS_OF).count() == 0 and wh.versions("silver", "registrations") == versions
+
+
+def test_continuous_refresh_equals_the_batch_jobs(spark, sf0001):
+    streamed = jobs.continuous_refresh(spark, sf0001)
+    documents = jobs.read_table(spark, sf0001, "ev_raw").unionByName(jobs.bronze_ingest(spark, sf0001))
+    expected = gold.build_gold(silver.silver_registrations(documents))["mart_county_adoption"]
+    assert rows_of(streamed) == rows_of(expected)

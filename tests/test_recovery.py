@@ -7,9 +7,9 @@ import os
 import pytest
 
 from tests.builders import bronze, envelope, record, ts
-from voltstack.plans import daily, silver
-from voltstack.sources import Warehouse, new_documents
-from voltstack.streaming import silver_stream_upsert, state
+from voltstack.plans import daily, gold, silver
+from voltstack.sources import Warehouse, new_documents, publish_views, read_landing
+from voltstack.streaming import continuous_refresh, landed_files, silver_stream_upsert, state
 from voltstack.streaming.ingest import ingest_new_files_stream, streamed_bronze
 
 TIME = "2024-04-01 06:30:00"
@@ -85,3 +85,20 @@ def test_malformed_json_fails_the_load(spark, text):
 def test_repeated_keys_are_valid_json(spark):
     text = '{"data": [], "a": 1, "a": 2}'
     assert [r.raw_record for r in new_documents(stage(spark, x=text), bronze(spark, []), "b", TIME).collect()] == [text]
+
+
+def test_stream_and_batch_share_all_tables_and_views_follow(spark, scratch):
+    landing, wh = os.path.join(scratch, "landing"), Warehouse(spark, os.path.join(scratch, "wh"))
+    daily.daily_run(wh, stage(spark, a=envelope(record("1"))), TIME)
+    publish_views(spark, {m: wh.current_path("gold", m) for m in gold.VIEW_NAMES}, gold.VIEW_NAMES)
+    put(landing, "a.json", envelope(record("8")), 1_700_000_000)  # known to bronze
+    put(landing, "b.json", envelope(record("2")), 1_600_000_000)
+    put(landing, "c.json", envelope(record("3"), record("3")), 1_700_000_000)
+    # A run that stopped after its bronze append: the stream finishes it.
+    wh.append(new_documents(stage(spark, b=envelope(record("2"))), daily.bronze(wh), "lost", TIME), "bronze", "ev_raw")
+    for _ in range(2):  # the second run finds nothing new
+        continuous_refresh(landed_files(spark, landing, max_files=2), wh, os.path.join(scratch, "ckpt"), TIME).awaitTermination()
+        assert {r.dol_vehicle_id for r in daily.current_silver(wh).collect()} == {"1", "2", "3"}
+        assert [r.registration_count for r in spark.table(gold.VIEW_NAMES["mart_county_adoption"]).collect()] == [3]
+    assert new_documents(read_landing(spark, landing), daily.bronze(wh), "b", TIME).count() == 0
+    assert daily.bronze(wh).count() == 3

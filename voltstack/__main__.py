@@ -53,6 +53,16 @@ def _stream_silver(spark: SparkSession, args) -> int:
     return 0
 
 
+def _stream_refresh(spark: SparkSession, args) -> int:
+    from voltstack.sources import Warehouse
+    from voltstack.streaming import continuous_refresh, landed_files
+
+    wh = Warehouse(spark, args.warehouse)
+    checkpoint = args.checkpoint or f"{wh.root}/_checkpoints/refresh"
+    continuous_refresh(landed_files(spark, args.landing), wh, checkpoint, every=args.every).awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="voltstack")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -70,10 +80,15 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--warehouse", required=True)
     s.add_argument("--checkpoint", default=None)
     s.add_argument("--continuous", action="store_true", help="keep running on a processing-time trigger")
+    r = sub.add_parser("stream-refresh", help="load landed files as a stream and keep all layers current")
+    r.add_argument("--landing", required=True)
+    r.add_argument("--warehouse", required=True)
+    r.add_argument("--checkpoint", default=None)
+    r.add_argument("--every", default=None, help='keep running, with a trigger such as "10 minutes"')
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"voltstack-{args.command}").getOrCreate()
-    handlers = {"daily": _daily, "job": _job, "stream-silver": _stream_silver}
+    handlers = {"daily": _daily, "job": _job, "stream-silver": _stream_silver, "stream-refresh": _stream_refresh}
     return handlers[args.command](spark, args)
 
 

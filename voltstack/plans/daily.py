@@ -23,12 +23,12 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstack.functions import batch_id_for
 from voltstack.plans import audit, gold, monitoring, quality, silver
-from voltstack.sources import BRONZE_SCHEMA, Warehouse, new_documents
+from voltstack.sources import BRONZE_SCHEMA, Warehouse, follow_marts, new_documents
 
 GOLD_TABLES = [
     "fact_registration",
@@ -52,6 +52,11 @@ def write_tables(wh: Warehouse, layer: str, frames: dict[str, DataFrame], parall
         return {name: f.result()[1] for name, f in futures.items()}
 
 
+def batch_name(spark: SparkSession, as_of) -> str:
+    """The batch id of a run that starts at ``as_of``."""
+    return spark.range(1).select(batch_id_for(F.lit(as_of).cast("timestamp_ntz"))).first()[0]
+
+
 def bronze(wh: Warehouse) -> DataFrame:
     return wh.read_log("bronze", "ev_raw", BRONZE_SCHEMA)
 
@@ -216,6 +221,7 @@ def gold_refresh(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
     fact, vehicles, locations = (wh.read("gold", t) for t in ("fact_registration", "dim_vehicle", "dim_location"))
     star = gold.star_counts(fact, vehicles, locations).checkpoint()
     counted |= write_tables(wh, "gold", gold.build_marts(star))
+    follow_marts(wh, gold.VIEW_NAMES)
     counts = [(name, counted[name]) for name in GOLD_TABLES]
     spark = silver_version.sparkSession
     out = spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -254,7 +260,7 @@ def daily_run(wh: Warehouse, stage: DataFrame, as_of, batch_id: str | None = Non
     same inputs appends no bronze rows and yields the same counts.
     """
     if batch_id is None:
-        batch_id = stage.sparkSession.range(1).select(batch_id_for(F.lit(as_of).cast("timestamp_ntz"))).first()[0]
+        batch_id = batch_name(stage.sparkSession, as_of)
     loaded = ingest(wh, stage, batch_id, as_of)
     current = catch_up_silver(wh, loaded)
     gold_refresh(wh, current, as_of)

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstack import DEFAULT_AS_OF
-from voltstack.functions import batch_id_for
 from voltstack.operators import labelled_counts
 from voltstack.plans import audit, daily, gold, insights, monitoring, quality, semantic, silver
 from voltstack.sources import (
+    STAGE_SCHEMA,
     Warehouse,
     default_root,
     publish_views as _publish_views,
@@ -42,12 +42,6 @@ DIALOGUE = (
     "How many red cars are registered?",
 )
 EXTERNAL_COUNTY_TABLE = "agg_adoption_by_county_snapshot"
-# Consumer view name for each publishable mart.
-VIEW_NAMES = {
-    "mart_year_make": "sv_agg_registrations_by_year_make",
-    "mart_county_adoption": "sv_agg_adoption_by_county",
-    "mart_type_share": "sv_agg_ev_type_share_by_county",
-}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -95,7 +89,7 @@ def _attach(wh: Warehouse, tables_dir: str, table: str, layer: str, name: str) -
 
 
 def _batch_id(spark: SparkSession, as_of: str) -> str:
-    return spark.range(1).select(batch_id_for(F.lit(as_of).cast("timestamp_ntz"))).first()[0]
+    return daily.batch_name(spark, as_of)
 
 
 # -- bronze and silver -------------------------------------------------------
@@ -521,8 +515,8 @@ def register_external_snapshot(spark: SparkSession, tables_dir: str) -> DataFram
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the three consumer views over the marts; rows per view."""
     wh = _marts(spark, tables_dir, "views")
-    marts = {m: wh.current_path("gold", m) for m in VIEW_NAMES}
-    return _publish_views(spark, marts, VIEW_NAMES)
+    marts = {m: wh.current_path("gold", m) for m in gold.VIEW_NAMES}
+    return _publish_views(spark, marts, gold.VIEW_NAMES)
 
 
 # -- landing folder and bronze ----------------------------------------------------
@@ -588,6 +582,20 @@ def stream_refresh_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.refresh_status(refreshes(wh))
 
 
+def continuous_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed files into bronze, silver, gold and the metric log; the published county view afterwards."""
+    from voltstack.streaming import continuous_refresh as run
+
+    wh = _warehouse(spark, "continuous_refresh")
+    _attach(wh, tables_dir, "ev_raw", "bronze", "ev_raw")
+    daily.catch_up_refresh(wh, DEFAULT_AS_OF)
+    _publish_views(spark, {m: wh.current_path("gold", m) for m in gold.VIEW_NAMES}, gold.VIEW_NAMES)
+    # The table of landed files is itself read as a stream; the pattern fits a file and a folder.
+    files = spark.readStream.schema(STAGE_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/stage_files.parquet*")
+    run(files, wh, f"{_stream_dirs(wh)}/refresh", DEFAULT_AS_OF).awaitTermination()
+    return spark.table(gold.VIEW_NAMES["mart_county_adoption"])
+
+
 def metrics_on_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the bronze table, keep silver current and measure the checks after every load."""
     from voltstack.streaming import metrics_on_change_stream as run

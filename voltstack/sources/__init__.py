@@ -4,6 +4,7 @@ open-format snapshots, external tables and consumer views."""
 from voltstack.sources.bronze import BRONZE_SCHEMA, json_files, new_documents
 from voltstack.sources.landing import STAGE_SCHEMA, read_landing, split_documents, stage_list, stage_preview
 from voltstack.sources.snapshots import (
+    follow_marts,
     publish_views,
     register_external,
     snapshot_changes,
@@ -18,6 +19,7 @@ __all__ = [
     "STAGE_SCHEMA",
     "Warehouse",
     "default_root",
+    "follow_marts",
     "json_files",
     "new_documents",
     "publish_views",

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from voltstack.sources.store import path_exists
+from voltstack.sources.store import Warehouse, path_exists
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -81,6 +81,23 @@ def register_external(spark: SparkSession, name: str, location: str, fmt: str =
     return spark.table(name)
 
 
+def _point_view(spark: SparkSession, view: str, location: str, fmt: str = "parquet") -> None:
+    files = location.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {fmt}.`{files}`")
+
+
+def follow_marts(wh: Warehouse, views: dict[str, str]) -> None:
+    """Point the views published over this warehouse's marts (mart -> view) at their current versions.
+
+    Views that do not exist, or that show other files, are left alone.
+    """
+    for mart, view in views.items():
+        if wh.spark.catalog.tableExists(view):
+            shown = wh.spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
+            if f"{wh.table_dir('gold', mart)}/" in shown:
+                _point_view(wh.spark, view, wh.current_path("gold", mart))
+
+
 def publish_views(spark: SparkSession, marts: dict[str, str], allow_list: dict[str, str], fmt: str = "parquet") -> DataFrame:
     """Create or replace one consumer view per mart, ``<view> = SELECT * FROM <mart files>``.
 
@@ -97,8 +114,7 @@ def publish_views(spark: SparkSession, marts: dict[str, str], allow_list: dict[s
         view = allow_list[mart]
         if not _NAME.match(view):
             raise ValueError(f"invalid view name: {view}")
-        loc = location.replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {fmt}.`{loc}`")
+        _point_view(spark, view, location, fmt)
         counts.append((view, spark.table(view).count()))
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 

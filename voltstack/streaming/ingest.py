@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstack.functions import batch_id_for
@@ -39,10 +39,19 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files: int | None
     )
 
 
+def _relative(root: str) -> Column:
+    inside = F.col("abs_path").startswith(root)
+    return F.when(inside, F.substring("abs_path", len(root) + 1, 1 << 30)).otherwise(F.col("abs_path"))
+
+
+def landed_files(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
+    """:func:`landing_stream` as ``file_path`` (relative to the folder) and ``content``."""
+    root = qualified_path(spark, landing_dir).rstrip("/") + "/"
+    return landing_stream(spark, landing_dir, max_files).select(_relative(root).alias("file_path"), "content")
+
+
 def _documents(batch: DataFrame, root: str) -> DataFrame:
-    rel = F.when(F.col("abs_path").startswith(root), F.substring("abs_path", len(root) + 1, 1 << 30)).otherwise(
-        F.col("abs_path")
-    )
+    rel = _relative(root)
     files = batch.where(rel.endswith(".json")).select(rel.alias("file_path"), "content")
     docs = split_documents(files)
     return docs.select(
