@@ -59,10 +59,19 @@ def test_odd_documents(spark):
     assert got == {(5, 3), (3, 3), (9, 7), (8, 7), (7, 7), (2, 2), (None, 3), (6, 6)}
     kept = simhash.keep_first(df)
     assert kept.columns == df.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 3, 6, 7]
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 6, 7]
     assert simhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_when_ids_repeat_or_lack(spark):
+    rows = [(1, "red green blue"), (1, "one two three"), (1, "one two three"), (4, "ONE two three"), (None, "nobody knows"), (None, "nobody knows"), (None, "red green blue")]
+    df = spark.createDataFrame([(i, t, t) for i, t in rows], "doc_id long, text string, content string")
+    kept = simhash.keep_first(df)
+    assert kept.columns == df.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "nobody knows"), (1, "one two three"), (1, "red green blue")]
+    assert simhash.keep_first(df.limit(0)).count() == 0
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501)], "x long, y long")
     got = {r.node: r.root for r in connected_components(links).collect()}

@@ -180,6 +180,18 @@ def _forest(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(a or empty), np.concatenate(b or empty)
 
 
+def _grouped(docs: DataFrame, max_bits: int, segments: int) -> DataFrame:
+    """``docs`` (``id``, ``fingerprint``, others) with the ``root`` fingerprint and ``component_id`` of their components."""
+    prints = written(docs.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
+    roots = connected_components(close_pairs(prints.select("fingerprint"), max_bits, segments))
+    linked = prints.join(roots, prints.fingerprint == roots.node).groupBy("root").agg(F.min("first").alias("component_id"))
+    linked = roots.join(linked, "root").select(F.col("node").alias("fingerprint"), "root", "component_id")
+    component = prints.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), F.coalesce("component_id", "first").alias("component_id")
+    )
+    return docs.join(component, "fingerprint")
+
+
 def near_duplicates(
     df: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4, segments: int = 3
 ) -> DataFrame:
@@ -191,25 +203,27 @@ def near_duplicates(
     fingerprint 0. Rows with a null id are kept; they count as the largest id, and a
     component of such rows only has a null ``component_id``. An empty table gives an empty result.
     """
-    docs = written(
-        with_fingerprint(df.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text}`").alias("text")), "text", shingle_words),
-        "fingerprints",
-    )
-    prints = written(docs.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    roots = connected_components(close_pairs(prints.select("fingerprint"), max_bits, segments))
-    linked = prints.join(roots, prints.fingerprint == roots.node).groupBy("root").agg(F.min("first").alias("component_id"))
-    linked = roots.join(linked, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    component = prints.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first").alias("component_id")
-    )
-    return docs.join(component, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    texts = df.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    docs = written(with_fingerprint(texts, "text", shingle_words), "fingerprints")
+    return _grouped(docs, max_bits, segments).select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
-def keep_first(df: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+def keep_first(
+    df: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4, segments: int = 3
+) -> DataFrame:
     """The rows of ``df`` without near duplicates: of each group, the document with the smallest id stays.
 
-    Of several rows with that id, one stays. Rows with a null id form no group and all stay.
+    Null ids count as the largest. Where several texts of a group have the smallest id, one
+    of them stays; texts that share an id but are no near duplicates all stay.
     """
-    groups = near_duplicates(df, id_column, text, shingle_words, max_bits)
-    first = groups.where(F.col(id_column) == F.col("component_id")).select(F.col(id_column)).distinct()
-    return df.join(first, id_column, "left_semi").dropDuplicates([id_column]).unionByName(df.where(F.col(id_column).isNull()))
+    # An id may repeat, so a row is known by its id and the hash of its text.
+    rows = df.select(
+        F.struct("*").alias("row"), F.col(f"`{id_column}`").alias("id"), F.xxhash64(f"`{text}`").alias("content"), F.col(f"`{text}`").alias("text")
+    )
+    docs = written(with_fingerprint(rows.drop("row"), "text", shingle_words), "fingerprints")
+    first = _grouped(docs, max_bits, segments).where(F.col("id").eqNullSafe(F.col("component_id")))
+    kept = written(first.groupBy("root").agg(F.min("id").alias("id"), F.min("content").alias("content")).drop("root"), "kept")
+    rows = rows.drop("text")
+    named = rows.join(kept, ["id", "content"], "left_semi").dropDuplicates(["id", "content"])
+    unnamed = rows.where("id IS NULL").join(kept.where("id IS NULL"), "content", "left_semi").dropDuplicates(["content"])
+    return named.unionByName(unnamed).select("row.*")
