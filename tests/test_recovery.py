@@ -9,8 +9,9 @@ import pytest
 from tests.builders import bronze, envelope, record, ts
 from voltstack.plans import daily, gold, silver
 from voltstack.sources import Warehouse, new_documents, publish_views, read_landing
-from voltstack.streaming import continuous_refresh, landed_files, silver_stream_upsert, state
+from voltstack.streaming import continuous_refresh, landed_files, metrics_on_change_stream, silver_stream_upsert, state
 from voltstack.streaming.ingest import ingest_new_files_stream, streamed_bronze
+from voltstack.streaming.metrics import logged_measurements, measure_loads
 
 TIME = "2024-04-01 06:30:00"
 
@@ -102,3 +103,28 @@ def test_stream_and_batch_share_all_tables_and_views_follow(spark, scratch):
         assert [r.registration_count for r in spark.table(gold.VIEW_NAMES["mart_county_adoption"]).collect()] == [3]
     assert new_documents(read_landing(spark, landing), daily.bronze(wh), "b", TIME).count() == 0
     assert daily.bronze(wh).count() == 3
+
+
+def test_stream_metrics_report_surplus_rows_until_the_vehicle_comes_again(spark):
+    held = bronze(spark, [(envelope(record("1"), record("1"), record("2")), "a", 1, ts("2024-01-01 06:00:00"), "b")])
+    loads = [(envelope(record("2")), "b", 1, ts("2024-01-02 06:00:00"), "b"), (envelope(record("1")), "c", 1, ts("2024-01-03 06:00:00"), "b")]
+    rows = measure_loads(silver.positional_rows(held), bronze(spark, loads), orphan_facts=4).collect()
+    got = {(r.measurement_time.day, r.metric_name): r.value for r in rows}
+    assert [got[day, "DUPLICATE_COUNT"] for day in (2, 3)] == [1, 0]
+    assert [got[day, "ROW_COUNT"] for day in (2, 3)] == [3, 2]
+    assert got[3, "ORPHAN_FACT_COUNT"] == 4
+
+
+def test_stream_metrics_of_a_load_in_two_files(spark, scratch):
+    source, wh = os.path.join(scratch, "bronze"), Warehouse(spark, os.path.join(scratch, "wh"))
+    for i in "12":
+        doc = (envelope(record(i)), f"{i}.json", 1, ts("2024-01-01 06:00:00"), "b")
+        bronze(spark, [doc]).coalesce(1).write.mode("append").parquet(source)
+    facts = spark.createDataFrame([("known",), ("lost",), ("lost",)], "vehicle_key string")
+    wh.replace(facts, "gold", "fact_registration")
+    wh.replace(facts.limit(1), "gold", "dim_vehicle")
+    metrics_on_change_stream(spark, source, wh, os.path.join(scratch, "ckpt"), max_files=1).awaitTermination()
+    rows = logged_measurements(wh).collect()
+    assert len(rows) == len({(r.metric_name, r.column_list) for r in rows}) == 9
+    got = {r.metric_name: r.value for r in rows}
+    assert (got["ROW_COUNT"], got["ORPHAN_FACT_COUNT"], got["DUPLICATE_COUNT"]) == (2, 2, 0)

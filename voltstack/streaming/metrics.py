@@ -10,6 +10,8 @@ micro-batch computes the measurements of all its loads at once, exactly:
 * the additive checks (NULL counts, row count, invalid range, invalid years) at
   a load time are the checks over the previous state plus a running sum of the
   +1 / -1 changes of rows becoming alive or being replaced;
+* surplus rows of one vehicle id are counted in the previous state; they go with the first
+  load that delivers the id;
 * freshness is the load time minus the newest ingest time seen so far.
 
 All per-vehicle work is grouped by (id, load time), so a hot id contributes one
@@ -18,15 +20,12 @@ row per load, and the running sums run over the loads of the micro-batch only.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltstack.operators import bounded_broadcast, dedup_latest
 from voltstack.plans import quality, silver
 from voltstack.sources import Warehouse
-from voltstack.sources.store import list_dirs, path_exists
 from voltstack.streaming import state
 from voltstack.streaming.upsert import bronze_stream
 
@@ -57,9 +56,10 @@ def _key(prefix: str = "") -> Column:
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in K])
 
 
-def measure_loads(prev: DataFrame, batch: DataFrame) -> DataFrame:
+def measure_loads(prev: DataFrame, batch: DataFrame, orphan_facts: int = 0) -> DataFrame:
     """Quality checks at every load time in ``batch``, given the state ``prev`` before it.
 
+    ``orphan_facts`` is the number of fact rows without a vehicle in the dimension.
     Returns rows of (measurement_time, metric_name, table_name, column_list, value).
     """
     spark = batch.sparkSession
@@ -69,7 +69,8 @@ def measure_loads(prev: DataFrame, batch: DataFrame) -> DataFrame:
         return spark.createDataFrame([], OUT_SCHEMA)
     years = list(range(span["lo"], span["hi"] + 1))
     inds = _indicators(years)
-    names = list(inds)
+    names = [*inds, "duplicate_count"]
+    single = inds | {"duplicate_count": F.lit(False)}
 
     rows = silver.positional_rows(batch)
     # Newest row of each vehicle within each load.
@@ -80,7 +81,9 @@ def measure_loads(prev: DataFrame, batch: DataFrame) -> DataFrame:
         groups.select(F.col("dol_vehicle_id").alias("__tid")).distinct(), silver.BROADCAST_TOUCHED_IDS
     )
     prev_touched = prev.join(touched, prev["dol_vehicle_id"].eqNullSafe(touched["__tid"]), "left_semi")
-    p = prev_touched.select(
+    newest_first = Window.partitionBy("dol_vehicle_id").orderBy(*[F.col(c).desc() for c in K])
+    prev_touched = prev_touched.withColumn("__rank", F.row_number().over(newest_first))
+    p = prev_touched.where("__rank = 1").select(
         F.col("dol_vehicle_id").alias("__pid"),
         *[F.col(c).alias(f"__p_{c}") for c in K],
         F.lit(True).alias("__has_prev"),
@@ -91,24 +94,27 @@ def measure_loads(prev: DataFrame, batch: DataFrame) -> DataFrame:
     nxt = F.lead("ingested_at").over(Window.partitionBy("dol_vehicle_id").orderBy("ingested_at"))
     g = g.withColumn("__alive", beats_prev).withColumn("__end", nxt)
 
-    starts = g.where("__alive").select(F.col("ingested_at").alias("t"), *_with_indicators(inds, 1))
+    starts = g.where("__alive").select(F.col("ingested_at").alias("t"), *_with_indicators(single, 1))
     ends = g.where(F.col("__alive") & F.col("__end").isNotNull()).select(
-        F.col("__end").alias("t"), *_with_indicators(inds, -1)
+        F.col("__end").alias("t"), *_with_indicators(single, -1)
     )
-    # A previous row is replaced at the first load whose newest row beats it.
-    replaced_at = (
-        g.where(F.col("__alive") & F.col("__has_prev").isNotNull())
-        .groupBy(F.col("dol_vehicle_id").alias("__rid"))
-        .agg(F.min("ingested_at").alias("t"))
+    # A vehicle's previous row is replaced at the first load whose newest row beats it. Should
+    # there be surplus ones, they go at the first load that holds the vehicle.
+    beaten = F.when(F.col("__alive") & F.col("__has_prev").isNotNull(), F.col("ingested_at"))
+    leaves = g.groupBy(F.col("dol_vehicle_id").alias("__rid")).agg(
+        F.min(beaten).alias("__beaten"), F.min("ingested_at").alias("__touched")
     )
-    gone = prev_touched.join(replaced_at, prev_touched["dol_vehicle_id"].eqNullSafe(replaced_at["__rid"]), "inner")
-    gone = gone.select("t", *_with_indicators(inds, -1))
+    gone = prev_touched.join(leaves, prev_touched["dol_vehicle_id"].eqNullSafe(leaves["__rid"]), "inner")
+    gone = gone.withColumn("t", F.when(F.col("__rank") == 1, F.col("__beaten")).otherwise(F.col("__touched"))).where("t IS NOT NULL")
+    surplus = {"duplicate_count": (F.col("__rank") > 1) & F.col("dol_vehicle_id").isNotNull()}
+    gone = gone.select("t", *_with_indicators(inds | surplus, -1))
     changes = starts.unionByName(ends).unionByName(gone).groupBy("t").agg(*[F.sum(n).alias(n) for n in names])
 
     # Checks over the state before this micro-batch and its newest ingest time:
     # a handful of numbers, read by one aggregate and applied as literals.
-    base = prev.select(*_with_indicators(inds, 1), "ingested_at").agg(
-        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names],
+    base = prev.select(*_with_indicators(inds, 1), "dol_vehicle_id", "ingested_at").agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in inds],
+        quality.duplicate_count("dol_vehicle_id").alias("duplicate_count"),
         F.max("ingested_at").alias("__newest_prev"),
     ).first()
     flat_times = rows.select(F.col("ingested_at").alias("t")).distinct().withColumn("__has_rows", F.lit(True))
@@ -130,8 +136,7 @@ def measure_loads(prev: DataFrame, batch: DataFrame) -> DataFrame:
         "null_vehicle_id": F.col("null_vehicle_id"),
         "null_make": F.col("null_make"),
         "null_county": F.col("null_county"),
-        # Silver holds one row per id at every load time, so there are no surplus ids.
-        "duplicate_count": F.lit(0).cast("bigint"),
+        "duplicate_count": F.col("duplicate_count"),
         "row_count": F.col("row_count"),
         "freshness_seconds": F.timestamp_diff("SECOND", F.col("__newest"), F.col("t")),
         "invalid_range_count": F.col("invalid_range_count"),
@@ -150,9 +155,7 @@ def measure_loads(prev: DataFrame, batch: DataFrame) -> DataFrame:
         F.lit("ORPHAN_FACT_COUNT").alias("metric_name"),
         F.lit(quality.FACT_TABLE[2]).alias("table_name"),
         F.lit("VEHICLE_KEY").alias("column_list"),
-        # The fact and the vehicle dimension are both built from the same silver,
-        # so every fact key has its dimension row.
-        F.lit(0).cast("bigint").alias("value"),
+        F.lit(orphan_facts).cast("bigint").alias("value"),
     )
     out = series.select("t", F.explode(F.array(*silver_rows, orphan)).alias("m"))
     return out.select(F.col("t").alias("measurement_time"), "m.*")
@@ -177,11 +180,9 @@ def metrics_on_change_stream(
         if state.committed(wh, epoch) or not batch.take(1):
             return
         prev = state.previous_state(wh, epoch)
-        epoch_dir = f"{wh.table_dir('governance', METRICS_TABLE)}/epoch={epoch:08d}"
-        if not _measured(wh, epoch_dir):
-            # A fresh attempt folder per try: a crashed attempt never commits and is ignored.
-            rows = quality.to_metric_log(measure_loads(prev, batch))
-            rows.write.mode("errorifexists").parquet(f"{epoch_dir}/attempt={uuid.uuid4().hex}")
+        if wh.epoch_path("governance", METRICS_TABLE, epoch) is None:
+            measured = measure_loads(prev, batch, _orphan_facts(wh))
+            wh.write_epoch(quality.to_metric_log(measured), "governance", METRICS_TABLE, epoch)
         state.upsert(wh, prev, silver.positional_rows(batch), epoch)
 
     return (
@@ -193,18 +194,26 @@ def metrics_on_change_stream(
     )
 
 
-def _measured(wh: Warehouse, epoch_dir: str) -> bool:
-    return any(
-        path_exists(wh.spark, f"{epoch_dir}/{d}/_SUCCESS") for d in list_dirs(wh.spark, epoch_dir)
-    )
+def _orphan_facts(wh: Warehouse) -> int:
+    """Orphans in the warehouse's current fact table; none while there is no fact table."""
+    if wh.current_path("gold", "fact_registration") is None or wh.current_path("gold", "dim_vehicle") is None:
+        return 0
+    return quality.orphan_fact_count(wh.read("gold", "fact_registration"), wh.read("gold", "dim_vehicle")).first()[0]
 
 
 def metric_log_rows(wh: Warehouse) -> DataFrame:
-    """The stream's metric-log rows (metric-log layout; committed attempts only)."""
-    base = wh.table_dir("governance", METRICS_TABLE)
-    if not path_exists(wh.spark, base):
+    """The stream's metric-log rows, one per load time and metric.
+
+    A load whose files came in several micro-batches was measured after each; the last
+    measurement, which saw the whole load, counts.
+    """
+    paths = wh.epoch_paths("governance", METRICS_TABLE)
+    if not paths:
         return wh.spark.createDataFrame([], quality.METRIC_LOG_SCHEMA)
-    return wh.spark.read.schema(quality.METRIC_LOG_SCHEMA).parquet(f"{base}/epoch=*/attempt=*")
+    reader = wh.spark.read.schema(f"{quality.METRIC_LOG_SCHEMA}, epoch int").option("basePath", wh.table_dir("governance", METRICS_TABLE))
+    rows = reader.parquet(*paths)
+    metric = [c for c in rows.columns if c not in ("value", "epoch", "attempt")]
+    return rows.groupBy(*metric).agg(F.max_by("value", "epoch").alias("value"))
 
 
 def logged_measurements(wh: Warehouse) -> DataFrame:
