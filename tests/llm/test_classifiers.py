@@ -73,3 +73,28 @@ def test_licences(spark):
     got = {(r.doc_id, r.paragraph, r.family) for r in licences.train(docs).find(docs).collect()}
     assert got == {(1, 2 * i, f) for i, (_, f) in enumerate(lines) if f} | {(None, 0, "reserved")}
     assert licences.train(docs.limit(0)).find(docs.limit(0)).count() == 0
+
+
+def test_licences_in_other_words_than_the_templates(spark):
+    lines = [
+        ("Licensed under the MIT License", "MIT"),
+        ("Distributed under the MIT License. See LICENSE for more information.", "MIT"),
+        ("MIT License", "MIT"),
+        ("License: MIT", "MIT"),
+        ("Licensed under the BSD 3-Clause License", "BSD"),
+        ("SPDX-License-Identifier: Apache-2.0", "Apache"),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL"),
+        ("Licensed under the Mozilla Public License 2.0", "MPL"),
+        ("This package is available under the ISC license", "ISC"),
+        ("Eclipse Public License - v 2.0", "EPL"),
+        ("This text is shared as CC-BY-NC-SA 4.0", "CC-BY-NC-SA"),
+        ("Copyright 2020 Ann. All rights reserved. Apache License 2.0 applies.", "Apache"),
+        ("Use is governed by the Frobnicate Community License", "unknown"),
+        ("SPDX-License-Identifier: Zlib", "unknown"),
+        ("Students of MIT need a driving license", None),
+        ("The report was released under pressure, mit freundlichen Worten", None),
+        ("She gave permission to leave and reserved a table", None),
+    ]
+    docs = spark.createDataFrame([(1, "\n".join(line for line, _ in lines))], "doc_id long, text string")
+    got = {r.paragraph: r.family for r in licences.train(docs).find(docs).collect()}
+    assert got == {i: family for i, (_, family) in enumerate(lines) if family}

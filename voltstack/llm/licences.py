@@ -1,16 +1,16 @@
-"""Find licence notices: a paragraph classifier whose findings a template has to confirm.
-
-A logistic regression over hashed word n-grams tells licence families apart. It is trained
-on notices made from the templates below, with words lost, added and renumbered, against
-paragraphs of the corpus itself and notices cut so short that they say nothing. How often
-the winning family is right at a given probability is learned from examples kept aside;
-paragraphs that are more likely wrong than right are of unknown licence. A finding stands
-if the paragraph also holds most words of one of the family's templates.
+"""Find licence notices: patterns say which licences a paragraph names, a classifier decides between them.
+
+A notice counts by the words that identify its licence ('MIT' with 'License', 'Apache-2.0'
+after an SPDX tag), however the rest is worded. If a paragraph names several licences, a
+logistic regression over hashed word n-grams picks the likeliest. It is trained on notices
+made from the templates below, with words lost, added and renumbered, against paragraphs of
+the corpus itself and notices cut so short that they say nothing. How often the pick is
+right at a given probability is learned from examples kept aside. Paragraphs that speak of
+a licence without naming a known one are of unknown licence.
 """
 
 from __future__ import annotations
 
-import math
 import random
 import re
 from functools import reduce
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from voltstack.llm.samples import fold, sampled
 from voltstack.llm.storage import written
 
-# Usual notices of each licence family.
+# Usual notices of each licence family, to train on.
 TEMPLATES = {
     "AGPL": ["Licensed under the GNU Affero General Public License, version 3"],
     "Apache": ["Licensed under the Apache License, Version 2.0", "Distributed under the terms of the Apache License"],
@@ -37,11 +37,16 @@ TEMPLATES = {
     "CC0": ["Dedicated to the public domain under CC0", "Released under the Creative Commons Zero public domain dedication"],
     "CC-BY": ["Licensed under CC BY 4.0", "Licensed under a Creative Commons Attribution License"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0", "Licensed under a Creative Commons Attribution NonCommercial License"],
+    "CC-BY-NC-ND": ["Licensed under CC BY-NC-ND 4.0", "Licensed under a Creative Commons Attribution NonCommercial NoDerivatives License"],
+    "CC-BY-NC-SA": ["Licensed under CC BY-NC-SA 4.0", "Licensed under a Creative Commons Attribution NonCommercial ShareAlike License"],
+    "CC-BY-ND": ["Licensed under CC BY-ND 4.0", "Licensed under a Creative Commons Attribution NoDerivatives License"],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0", "Licensed under a Creative Commons Attribution ShareAlike License"],
+    "EPL": ["Made available under the terms of the Eclipse Public License 2.0"],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3",
         "You can redistribute it and/or modify it under the terms of the GNU General Public License",
     ],
+    "ISC": ["Released under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose"],
     "LGPL": ["Licensed under the GNU Lesser General Public License, version 2.1"],
     "MIT": [
         "Released under the MIT License",
@@ -50,36 +55,74 @@ TEMPLATES = {
     "MPL": ["Subject to the terms of the Mozilla Public License, version 2.0"],
     "reserved": ["All rights reserved"],
 }
-# Words that many sentences hold; they neither confirm a notice nor make a paragraph worth a look.
-COMMON = set("a all and any are by can in is it of or the this to under use with you".split())
 UNKNOWN = "unknown"
-SHARE_OF_TEMPLATE = 0.7
 VARIANTS = 40
 MAX_PARAGRAPHS = 3_000
 FEATURES = 1 << 13
-WORD = re.compile(r"[a-z]+[0-9]?")
 
-
-def _words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
-
-
-def template_words() -> list[tuple[str, list[str]]]:
-    """Family and telling words of every template."""
-    return [(f, sorted(set(_words(t)) - COMMON)) for f, texts in TEMPLATES.items() for t in texts]
-
-
-def anchors() -> list[str]:
-    """Words of which every confirmed paragraph holds at least one.
-
-    A confirmed paragraph lacks few words of a template, so it has one of any larger set of
-    them. The longest words are taken, as the rarest.
-    """
-    found = set()
-    for _, words in template_words():
-        missing = len(words) - math.ceil(SHARE_OF_TEMPLATE * len(words))
-        found.update(sorted(words, key=lambda w: (-len(w), w))[: missing + 1])
-    return sorted(found)
+# 'licence-free' and the like are no licences.
+LICENCE = r"licen[cs](?:e|es|ed|ing)(?![\w-])"
+GRANTS = ("released", "distributed", "available", "published", "provided", "covered")
+GRANTED = f"(?:licen[cs]ed|{'|'.join(GRANTS)})"
+
+
+def _named(name: str) -> str:
+    """Pattern of a name that means a licence only beside a word that says so."""
+    between = r"(?:[^\w\n]|v?\d[\w.]*|clause|software|style|expat|new|simplified|modified|revised|version|public){1,12}?"
+    before = r"(?:(?:the|terms|conditions|of|either|both|and|or|apache|bsd|isc|mit|[\w.-]*\d[\w.+-]*),? )"
+    return "|".join([
+        rf"\b(?:{name})\b{between}{LICENCE}",
+        rf"licen[cs]e(?:-identifier)?\s*:\W*(?:[\w.+-]+\W+){{0,4}}?(?:{name})\b",
+        rf"{GRANTED} under {before}{{0,6}}?(?:{name})(?=\W*$|\s*[.,;:)/]|[ -]v?\d| and\b| or\b)",
+    ])
+
+
+def _commons(*limits: tuple[str, str]) -> str:
+    """Pattern of the Creative Commons licence with exactly these ``(code, words)`` besides attribution."""
+    codes, words = "".join(f"[ -]{c}" for c, _ in limits), "".join(rf"[\s,-]*{w}" for _, w in limits)
+    return (
+        rf"\b(?:cc[ -]|licenses/)by{codes}\b(?![ -](?:nc|nd|sa)\b)"
+        rf"|creative commons[\s,-]*attribution{words}(?![\s,-]*(?:non|no-?deriv|share))"
+    )
+
+
+NC, ND, SA = ("nc", "non-?commercial"), ("nd", "no-?deriv(?:ative)?s?(?: works)?"), ("sa", "share-?alike")
+# What identifies each family in lower-case text.
+NAMES = {
+    "AGPL": r"\bagpl|\baffero\b.{0,20}licen[cs]e",
+    "Apache": _named("apache") + r"|\bapache-2\.0\b",
+    "BSD": _named("bsd") + r"|\bbsd-[0-4]-clause\b|redistribution and use in source and binary forms",
+    "CC0": r"\bcc0\b|creative commons zero|publicdomain/zero",
+    "CC-BY": _commons(),
+    "CC-BY-NC": _commons(NC),
+    "CC-BY-NC-ND": _commons(NC, ND),
+    "CC-BY-NC-SA": _commons(NC, SA),
+    "CC-BY-ND": _commons(ND),
+    "CC-BY-SA": _commons(SA),
+    "EPL": _named("epl") + r"|\bepl-\d|eclipse public licen[cs]e",
+    "GPL": r"\bgpl(?:v?\d|\b)|(?<!affero |lesser |library )general public licen[cs]e|gnu public licen[cs]e",
+    "ISC": _named("isc") + r"|permission to use, copy, modify, and(?:/or)? distribute this software for any purpose",
+    "LGPL": r"\blgpl|(?:lesser|library) general public licen[cs]e",
+    "MIT": _named("mit") + r"|permission is hereby granted, free of charge, to any person obtaining a copy",
+    "MPL": _named("mpl") + r"|\bmpl-\d|mozilla public licen[cs]e",
+    "reserved": r"all rights (?:are )?reserved",
+}
+# Speaks of a licence, whichever it is.
+LICENCE_LIKE = "|".join([
+    r"spdx-licen[cs]e-identifier",
+    r"\blicen[cs]ed under\b",
+    rf"\b(?:{GRANTED}|governed|subject|terms|permitted)\b.{{0,60}}?\b{LICENCE}",
+    r"\b(?:public|software|source|free|documentation|font|end[ -]user) licen[cs]e(?![\w-])",
+    r"^\W*(?:the )?[\w.-]+(?: [\w.-]+){0,2} licen[cs]e\W*(?:(?:version )?v?[\d.]+)?\W*$",
+    r"\bpermission is (?:hereby )?granted\b",
+    r"\bredistribut\w+\b.{0,80}?\b(?:permitted|allowed)\b",
+    r"\b(?:released|dedicated|placed)\b.{0,30}?\b(?:in|into|to) the public domain\b",
+])
+# Every paragraph that a pattern above fits holds one of these.
+HINTS = (
+    "licen", "reserved", "permission", "redistribut", "public domain", "publicdomain", "creative commons", "cc by", "cc-by", "cc0",
+    "gpl", "apache-", "bsd-", "mpl-", "epl-", *(f"{verb} under" for verb in GRANTS),
+)
 
 
 def examples(seed: int = 0) -> list[tuple[str, str]]:
@@ -111,6 +154,11 @@ def paragraphs(df: DataFrame, id_column: str, text: str) -> DataFrame:
     return df.select(F.col(id_column).alias("id"), lines)
 
 
+def _hinted(text: Column) -> Column:
+    """Whether a pattern can fit; plain substring search is much faster than the patterns."""
+    return F.exists(F.array(F.lower(text)), lambda t: reduce(or_, [t.contains(hint) for hint in HINTS]))
+
+
 class LicenceModel:
     """Classifier, calibration and the names of the families."""
 
@@ -120,45 +168,45 @@ class LicenceModel:
         rows = notices.unionByName(others.select("text", F.lit(UNKNOWN).alias("family")))
         self.families = [*TEMPLATES, UNKNOWN]
         number = F.array_position(F.array(*map(F.lit, self.families)), F.col("family")) - 1
-        rows = written(rows.select("text", number.cast("double").alias("label"), fold("text").alias("part")).coalesce(2), "notices")
+        rows = written(rows.select("text", "family", number.cast("double").alias("label"), fold("text").alias("part")).coalesce(2), "notices")
         self.hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
         learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40)
         self.model = learner.fit(self._features(rows.where("part < 0.7")))
-        judged = self._guess(rows.where("part >= 0.7")).withColumn("right", (F.col("label") == F.col("prediction")).cast("double"))
+        judged = self._pick(rows.where("part >= 0.7").withColumnRenamed("family", "true_family"))
+        judged = judged.withColumn("right", (F.col("true_family") == F.col("family")).cast("double"))
         self.calibration = IsotonicRegression(featuresCol="highest", labelCol="right", predictionCol="probability_right").fit(judged)
 
     def _features(self, df: DataFrame) -> DataFrame:
         return self.hashed.transform(df.withColumn("grams", _grams(F.col("text"))))
 
-    def _guess(self, df: DataFrame) -> DataFrame:
-        return self.model.transform(self._features(df)).withColumn("highest", F.array_max(vector_to_array("probability")))
+    def _pick(self, df: DataFrame) -> DataFrame:
+        """Add ``family``, the likeliest of the licences named, and ``highest``, its share of their probability."""
+        lower = F.lower("text")
+        licences = F.array_compact(F.array(*[F.when(lower.rlike(p), F.lit(f)) for f, p in NAMES.items() if f != "reserved"]))
+        reserved = F.when(lower.rlike(NAMES["reserved"]), F.array(F.lit("reserved"))).otherwise(F.array(F.lit(UNKNOWN)))
+        df = df.withColumn("named", licences).withColumn("named", F.when(F.size("named") > 0, F.col("named")).otherwise(reserved))
+        df = self.model.transform(self._features(df)).withColumn("each", vector_to_array("probability"))
+        number = {f: i for i, f in enumerate(self.families)}
+        numbers = F.create_map(*[F.lit(x) for pair in number.items() for x in pair])
+        likely = F.transform("named", lambda f: F.struct(F.get("each", F.element_at(numbers, f)).alias("p"), f.alias("family")))
+        df = df.withColumn("likely", likely).withColumn("best", F.array_max("likely"))
+        total = F.aggregate("likely", F.lit(0.0), lambda a, x: a + x["p"])
+        share = F.when(F.col("best.family") == UNKNOWN, F.col("best.p")).otherwise(F.col("best.p") / F.greatest(total, F.lit(1e-300)))
+        return df.withColumn("family", F.col("best.family")).withColumn("highest", share)
 
     def find(self, df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
         """The licence notices in all texts, one row per paragraph.
 
-        Returns the id, ``paragraph`` (line number from 0), ``family``, ``confidence`` (how
-        likely the family is right) and ``template_share`` (the part of the template's telling
-        words found). Paragraphs that resemble a template but cannot be told apart have the
-        family 'unknown'. Null and empty texts have no notices.
+        Returns the id, ``paragraph`` (line number from 0), ``family`` and ``confidence`` (how
+        likely the family is right). Of several licences in a paragraph, the likeliest is
+        given; 'reserved' only if there is no other. Paragraphs that speak of a licence but
+        name none of the families have the family 'unknown'. Null and empty texts have no
+        notices.
         """
-        pattern = "(?i)(?<![a-z])(" + "|".join(anchors()) + ")(?![a-z0-9])"
-        # Every paragraph that a template can confirm passes, so the filter loses nothing.
-        # Plain substring search comes first: it is much faster than the pattern over whole texts.
-        near = F.exists(F.array(F.lower(text)), lambda t: reduce(or_, [t.contains(a) for a in anchors()]))
-        lines = paragraphs(df.where(near), id_column, text).where(F.col("text").rlike(pattern))
-        guessed = self.calibration.transform(self._guess(lines))
-        known = F.element_at(F.array(*map(F.lit, self.families)), (F.col("prediction") + 1).cast("int"))
-        share = {family: F.lit(0.0) for family in self.families}
-        for family, words in template_words():
-            held = F.size(F.array_intersect("grams", F.array(*map(F.lit, words)))) / len(words)
-            share[family] = F.greatest(share[family], held)
-            share[UNKNOWN] = F.greatest(share[UNKNOWN], held)
-        shares = F.create_map(*[x for family in self.families for x in (F.lit(family), share[family])])
-        found = guessed.withColumn("family", F.when(F.col("probability_right") >= 0.5, known).otherwise(UNKNOWN))
-        found = found.withColumn("template_share", F.element_at(shares, F.col("family")))
-        return found.where(F.col("template_share") >= SHARE_OF_TEMPLATE).select(
-            F.col("id").alias(id_column), "paragraph", "family", F.col("probability_right").alias("confidence"), "template_share"
-        )
+        lines = paragraphs(df.where(_hinted(F.col(text))), id_column, text).where(_hinted(F.col("text")))
+        notices = lines.where(reduce(or_, [F.lower("text").rlike(p) for p in [*NAMES.values(), LICENCE_LIKE]]))
+        found = self.calibration.transform(self._pick(notices))
+        return found.select(F.col("id").alias(id_column), "paragraph", "family", F.col("probability_right").alias("confidence"))
 
 
 def train(documents: DataFrame, id_column: str = "doc_id", text: str = "text", limit: int = MAX_PARAGRAPHS) -> LicenceModel:
