@@ -59,3 +59,22 @@ def test_neighbours_found_over_several_blocks(spark):
     assert {r.query_id for r in got} == set(by_query) and len(got) == len(truth)
     hits = sum(r.score >= min(by_query[r.query_id].values()) - 1e-8 for r in got)
     assert hits >= 0.95 * len(truth)
+
+
+@pytest.mark.parametrize("scale", [1.0, 3.0])
+def test_neighbours_inside_and_outside_a_large_group_of_copies(scale):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(0, 0.3, (1500, 24))
+    copies = rng.permutation(1500)[:500]
+    vectors[copies] = vectors[copies[0]]
+    vectors[copies[::2]] *= scale
+    ids = np.arange(1500)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    search = ann.block_search(vectors, ids, 5)
+    for asked in (copies[:100], np.setdiff1d(ids, copies)[:300]):
+        row, match, score = search(vectors[asked], asked)
+        assert (np.bincount(row, minlength=len(asked)) == 5).all() and (asked[row] != match).all()
+        cosine = unit[asked] @ unit.T
+        cosine[np.arange(len(asked)), asked] = -np.inf
+        fifth = np.sort(cosine, axis=1)[:, -5]
+        assert np.mean(score >= fifth[row] - 1e-8) >= 0.95

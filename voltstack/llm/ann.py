@@ -4,7 +4,8 @@ Each block of vectors becomes a directed graph. A vector's neighbours are propos
 greedy search in the graph built so far, and relaxed pruning keeps a few that lie in
 different directions, so that a walk can both leap and close in. A query walks every
 block's graph with a beam of the best vectors seen; the best of all blocks are returned
-with their exact cosines.
+with their exact cosines. Vectors of the same direction share one place in the graph, so
+that copies neither hide each other nor use up the edges.
 """
 
 from __future__ import annotations
@@ -111,17 +112,33 @@ class Graph:
             self.links[some] = self.prune(some, np.hstack([self.links[some], incoming[i : i + AT_ONCE]]))
 
 
+def smallest_ids(place: np.ndarray, ids: np.ndarray, places: int, most: int) -> np.ndarray:
+    """Per place, the rows with its ``most`` smallest ids, -1 where there are fewer; a repeated id counts once."""
+    order = np.lexsort((ids, place))
+    order = order[np.r_[True, (np.diff(place[order]) != 0) | (np.diff(ids[order]) != 0)]]
+    own = place[order]
+    number = np.arange(len(own)) - np.searchsorted(own, own)
+    members = np.full((places, most), -1)
+    members[own[number < most], number[number < most]] = order[number < most]
+    return members
+
+
 def block_search(vectors: np.ndarray, ids: np.ndarray, k: int, beam: int = BEAM) -> Search:
     """The graph search of one block."""
     lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    graph = Graph(vectors / lengths[:, None])
+    # Adding 0 turns -0 into 0.
+    directions, place = np.unique((vectors / lengths[:, None]).astype(np.float32) + 0, axis=0, return_inverse=True)
+    graph, members = Graph(directions), smallest_ids(place.ravel(), ids, len(directions), k + 1)
 
     def search(queries: np.ndarray, query_ids: np.ndarray):
         found = []
         for i in range(0, len(queries), AT_ONCE):
             some, own = queries[i : i + AT_ONCE], query_ids[i : i + AT_ONCE, None]
             norms = np.sqrt(np.einsum("ij,ij->i", some, some))
-            rows, _ = graph.walk((some / norms[:, None]).astype(np.float32), max(beam, k + 1))
+            places, near = graph.walk((some / norms[:, None]).astype(np.float32), max(beam, k + 1))
+            rows = np.where((places >= 0)[:, :, None], members[places], -1).reshape(len(some), -1)
+            near = np.where((rows >= 0) & (ids[rows] != own), np.repeat(near, members.shape[1], 1), -np.inf)
+            rows = np.take_along_axis(rows, np.argsort(-near, axis=1, kind="stable")[:, : places.shape[1]], 1)
             cosine = np.einsum("qcd,qd->qc", vectors[rows], some) / (lengths[rows] * norms[:, None])
             real = (rows >= 0) & (ids[rows] != own)
             cosine[~real] = -np.inf
