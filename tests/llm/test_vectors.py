@@ -14,7 +14,7 @@ def made_up_vectors(n: int, size: int, seed: int = 0) -> list[tuple[int, list[fl
     rng = np.random.default_rng(seed)
     rows = [(i, v) for i, v in enumerate(rng.normal(0, 0.3, (n, size)).tolist())]
     rows += [(n + i, rows[3][1]) for i in range(40)]
-    odd = [None, [], [None] + [0.5] * (size - 1), [float("nan")] * size, [float("inf")] + [0.0] * (size - 1), [1.0]]
+    odd = [None, [], [None] + [0.5] * (size - 1), [float("nan")] * size, [float("inf")] + [0.0] * (size - 1), [1.0], [0.5] * (size + 1)]
     return rows + [(10_000 + i, v) for i, v in enumerate(odd)] + [(None, rows[0][1])]
 
 

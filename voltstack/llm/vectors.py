@@ -23,7 +23,7 @@ def usable(df: DataFrame, id_column: str, vector: str, nonzero: bool = False) ->
 
     Left out are null ids, null or empty vectors, vectors with null or non-finite
     components, with ``nonzero`` those that are all zero, and vectors of another length
-    than the longest.
+    than the most frequent one (of equally frequent lengths, the smaller counts).
     """
     v = F.col("vector")
     rows = df.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
@@ -31,8 +31,8 @@ def usable(df: DataFrame, id_column: str, vector: str, nonzero: bool = False) ->
     rows = rows.where(F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     if nonzero:
         rows = rows.where(F.exists(v, lambda x: x != 0))
-    length = rows.agg(F.max(F.size(v))).first()[0] or 0
-    return rows.where(F.size(v) == length)
+    usual = rows.groupBy(F.size(v).alias("length")).count().orderBy(F.desc("count"), "length").first()
+    return rows.where(F.size(v) == (usual["length"] if usual else 0))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
