@@ -37,8 +37,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, with digests of the ids and of the text decoded from them."""
-    return jobs.encoding_digests(docs, keep_ids=True)
+    """Token ids of every document, with digests of the ids and of the text decoded from them.
+
+    ``docs`` is read from the files of the mix. Readers take files in any order, so each row
+    gets its ``position``: it grows in the order in which the rows were written, with gaps.
+    """
+    # Written files are named part-<task>-<id>-c<file of the task>.
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract(name, r"^part-(\d+)", 1).cast("long")
+    file = F.coalesce(F.expr(r"try_cast(regexp_extract(_metadata.file_name, '-c([0-9]+)[.]', 1) AS long)"), F.lit(0))
+    position = F.shiftleft(task, 40) + F.shiftleft(file, 28) + F.col("_metadata.row_index")
+    return jobs.encoding_digests(docs.withColumn("position", position), "position", keep_ids=True)
 
 
 STAGES = [

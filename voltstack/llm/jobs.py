@@ -47,10 +47,11 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoding_digests(_table(spark, tables_dir, "documents"))
 
 
-def encoding_digests(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
-    """Per document: number of tokens, digest of the ids and digest of the decoded text."""
-    return bpe.encode(docs.select("doc_id", "text"), tokenizer_path(), decoded="text").select(
+def encoding_digests(docs: DataFrame, *others: str, keep_ids: bool = False) -> DataFrame:
+    """Per document: the columns ``others``, number of tokens, digest of the ids and digest of the decoded text."""
+    return bpe.encode(docs.select("doc_id", *others, "text"), tokenizer_path(), decoded="text").select(
         "doc_id",
+        *others,
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
