@@ -42,3 +42,17 @@ def test_missing_weight_and_empty_table(spark):
         mixing.mix(df, {"other": 1}).collect()
     assert mixing.tempered_weights(df.limit(0)) == {}
     assert mixing.mix(df.limit(0), {}).count() == 0
+
+
+def test_rows_that_share_an_id_or_are_copies_are_spread(spark):
+    rows = [(None if i % 3 else i, "copy" if i % 3 else f"text {i}", "ab"[i % 2]) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix(df, {"a": 1, "b": 1}, blocks=50).collect()
+    assert Counter((r.doc_id, r.text, r.source) for r in got) == Counter(rows)
+    assert max(Counter(r.slot for r in got).values()) < 200
+
+
+def test_blocks_do_not_grow_with_the_corpus(spark):
+    df = spark.range(2000).selectExpr("id doc_id", "repeat('x', 99) text", "'s' source")
+    slots = Counter(r.slot for r in mixing.mix(df, {"s": 1}, blocks=2, block_chars=5000).collect())
+    assert len(slots) >= 30 and max(slots.values()) < 150

@@ -16,12 +16,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltstack.llm.storage import written
 from voltstack.operators.joins import bounded_broadcast
 
 PERIOD = 4096
-# Each source is dealt to so many hash buckets; a block is a run of buckets.
-BUCKETS = 4096
+# At least so many blocks, none much larger than so many characters.
 BLOCKS = 1024
+BLOCK_CHARS = 1 << 19
+# Each source is dealt to hash buckets; a block is a run of about so many.
+BUCKETS_A_BLOCK = 4
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -62,34 +65,42 @@ def tempered_weights(df: DataFrame, power: float = 0.7, source: str = "source",
 
 def mix(
     df: DataFrame, weights: Mapping[str, float], id_column: str = "doc_id", source: str = "source", text: str = "text",
-    blocks: int = BLOCKS, slot: str = "slot", seed: int = 0,
+    blocks: int = BLOCKS, slot: str = "slot", seed: int = 0, block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """All rows of ``df`` in mixed order, with their ``slot``; the rows come sorted by it.
 
-    The corpus is cut into about ``blocks`` blocks of equal numbers of characters, each from
-    one source in random order. Every row stays: when a source runs out, the others go on in
-    the slots that are theirs. A null source counts as the source ''. A source missing from
-    ``weights`` raises an error. Rows with the same id and source share a block. An existing
-    column named ``slot`` is replaced.
+    The corpus is cut into blocks of equal numbers of characters, each from one source in
+    random order: about ``blocks`` of them, or more if they would exceed ``block_chars``.
+    Every row stays: when a source runs out, the others go on in the slots that are theirs.
+    A null source counts as the source ''. A source missing from ``weights`` raises an error.
+    Rows are placed one by one, also those that share an id or are copies; the order depends
+    on ``seed`` and on how the rows lie in partitions. An existing column named ``slot`` is
+    replaced.
     """
     if not weights:
         return df.drop(slot).withColumn(slot, F.lit(None).cast("long"))
-    spark, rows = df.sparkSession, df.drop(slot)
+    spark = df.sparkSession
     key = F.coalesce(F.col(source).cast("string"), F.lit(""))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(BUCKETS))
+    place = F.xxhash64(F.lit(seed), id_column, text, F.monotonically_increasing_id())
+    # Written, as a row must have the same place when it is counted and when it is sorted.
+    rows = written(df.drop(slot).withColumn("_source", key).withColumn("_place", place), "mixing")
     size = F.coalesce(F.length(text), F.lit(0)) + 1
-    sizes = rows.groupBy(key.alias("_source"), bucket.alias("_bucket")).agg(F.sum(size).alias("n"))
-    total = sizes.agg(F.sum("n")).first()[0] or 1
+    totals = {r["_source"]: r["n"] for r in rows.groupBy("_source").agg(F.sum(size).alias("n")).collect()}
+    if missing := sorted(totals.keys() - weights.keys()):
+        raise ValueError(f"no weight for source {', '.join(missing)}")
+    block_size = max(1.0, min(block_chars, sum(totals.values()) / blocks))
     times = schedule(whole_parts(weights))
     period = sum(map(len, times.values()))
-    slots = spark.createDataFrame([(s, t) for s, t in times.items()], "_source string, times array<int>")
+    buckets = {s: int(BUCKETS_A_BLOCK * totals.get(s, 0) / block_size) + 1 for s in times}
+    sources = F.broadcast(spark.createDataFrame([(s, t, buckets[s]) for s, t in times.items()], "_source string, times array<int>, _buckets long"))
+    rows = rows.join(sources.drop("times"), "_source").withColumn("_bucket", F.pmod("_place", "_buckets")).drop("_buckets")
+    sizes = rows.groupBy("_source", "_bucket").agg(F.sum(size).alias("n"))
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    block = F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) * blocks / F.lit(total)).cast("long")
-    placed = sizes.withColumn("block", block).join(F.broadcast(slots), "_source", "left")
+    block = F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / F.lit(block_size)).cast("long")
+    placed = sizes.withColumn("block", block).join(sources, "_source")
     turn = F.floor(F.col("block") / F.size("times")) * period + F.element_at("times", (F.col("block") % F.size("times") + 1).cast("int"))
-    known = F.when(F.col("times").isNull(), F.raise_error(F.concat(F.lit("no weight for source "), "_source"))).otherwise(turn)
-    # At most sources x BUCKETS rows; above the bound the planner shuffles instead.
-    placed = bounded_broadcast(placed.select("_source", "_bucket", known.cast("long").alias(slot)), MAX_BROADCAST_ROWS)
-    mixed = rows.withColumn("_source", key).withColumn("_bucket", bucket).join(placed, ["_source", "_bucket"])
-    order = [F.col(slot), F.xxhash64(F.lit(~seed), id_column)]
-    return mixed.drop("_source", "_bucket").repartitionByRange(*order).sortWithinPartitions(*order)
+    # A few rows per block; above the bound the planner shuffles instead.
+    placed = bounded_broadcast(placed.select("_source", "_bucket", turn.cast("long").alias(slot)), MAX_BROADCAST_ROWS)
+    mixed = rows.join(placed, ["_source", "_bucket"])
+    order = [F.col(slot), F.xxhash64(F.lit(~seed), "_place")]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_source", "_bucket", "_place")
