@@ -52,6 +52,15 @@ def test_quality(tables):
     assert right >= 0.95 * len(held_out)
 
 
+@pytest.mark.parametrize(("module", "model"), [(quality, "QualityModel"), (toxicity, "ToxicityModel")])
+def test_a_frequent_id_enters_the_examples_once(tables, monkeypatch, module, model):
+    docs, labels, _ = tables
+    copies = docs.where("doc_id = 7").selectExpr("explode(sequence(1, 300)) i", "*").selectExpr("doc_id", "concat(text, i) text", "lang", "source", "n_chars")
+    monkeypatch.setattr(module, model, lambda examples: examples)
+    ids = [r.id for r in module.train(docs.unionByName(copies), labels).select("id").collect()]
+    assert len(ids) == len(set(ids)) >= 450
+
+
 def test_no_labels_and_no_rows(tables):
     docs, labels, _ = tables
     assert toxicity.train(docs, labels.limit(0)).score(docs.limit(0)).count() == 0

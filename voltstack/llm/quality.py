@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltstack.llm.columns import add_column, arrays_of
-from voltstack.llm.samples import fold, labels_of, sampled
+from voltstack.llm.samples import fold, labels_of, one_per_id, sampled
 from voltstack.llm.storage import written
 
 MAX_LABELLED, MAX_UNLABELLED = 20_000, 20_000
@@ -160,10 +160,10 @@ def train(
     source: str = "source", n_chars: str = "n_chars", labelled: int = MAX_LABELLED, unlabelled: int = MAX_UNLABELLED,
 ) -> QualityModel:
     """Co-train on at most about ``labelled`` documents of ``labels`` (``id_column``, ``quality``)
-    and ``unlabelled`` other documents."""
+    and ``unlabelled`` other documents, one for each id."""
     known = labels_of(labels, "quality", labelled, id_column)
     others = sampled(documents.select(id_column).distinct(), unlabelled, id_column).select(id_column, F.lit(None).cast("double").alias("label"))
     picked = known.unionByName(others).groupBy(id_column).agg(F.max("label").alias("label"))
     docs = documents.join(F.broadcast(picked), id_column)  # bounded by the two limits
     sample = docs.select(*_columns(docs, id_column, text, lang, source, n_chars), "label")
-    return QualityModel(written(sample, "quality-documents"))
+    return QualityModel(written(one_per_id(sample), "quality-documents"))

@@ -20,6 +20,12 @@ def labels_of(labels: DataFrame, label: str, limit: int, id_column: str = "doc_i
     return sampled(known.groupBy(id_column).agg(F.max(label).cast("double").alias("label")), limit, id_column)
 
 
+def one_per_id(df: DataFrame) -> DataFrame:
+    """One row for each ``id`` of ``df``, picked by a hash of its ``text``: a frequent id weighs no more than others."""
+    row = F.min_by(F.struct(*df.columns), F.xxhash64("text")).alias("row")
+    return df.groupBy("id").agg(row).select("row.*")
+
+
 def fold(*keys: str) -> Column:
     """A number in [0, 1) per row for splitting a sample into parts."""
     return F.pmod(F.xxhash64(F.lit("fold"), *keys), F.lit(1000)) / 1000

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltstack.llm.columns import add_column, arrays_of
-from voltstack.llm.samples import fold, labels_of
+from voltstack.llm.samples import fold, labels_of, one_per_id
 from voltstack.llm.storage import written
 
 # General insults, known before any label is seen.
@@ -156,9 +156,9 @@ class ToxicityModel:
 
 
 def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", limit: int = MAX_LABELLED) -> ToxicityModel:
-    """Fit a model on at most about ``limit`` labelled documents (``labels``: ``id_column``, ``toxic``)."""
+    """Fit a model on at most about ``limit`` labelled documents (``labels``: ``id_column``, ``toxic``), one for each id."""
     known = F.broadcast(labels_of(labels, "toxic", limit, id_column))  # bounded by limit
     examples = documents.join(known, id_column).select(
         F.col(id_column).alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), "label"
     )
-    return ToxicityModel(written(examples, "labelled-texts"))
+    return ToxicityModel(written(one_per_id(examples), "labelled-texts"))
