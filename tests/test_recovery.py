@@ -128,3 +128,13 @@ def test_stream_metrics_of_a_load_in_two_files(spark, scratch):
     assert len(rows) == len({(r.metric_name, r.column_list) for r in rows}) == 9
     got = {r.metric_name: r.value for r in rows}
     assert (got["ROW_COUNT"], got["ORPHAN_FACT_COUNT"], got["DUPLICATE_COUNT"]) == (2, 2, 0)
+
+
+def test_metric_stream_measures_orphans_without_a_fact_table(spark, sf0001, monkeypatch):
+    from voltstack.plans import jobs
+    from voltstack.streaming import metrics
+
+    count = metrics.quality.orphan_fact_count
+    monkeypatch.setattr(metrics.quality, "orphan_fact_count", lambda fact, vehicles: count(fact, vehicles.limit(0)))
+    rows = jobs.metrics_on_change_stream(spark, sf0001).where("metric_name = 'ORPHAN_FACT_COUNT'").collect()
+    assert rows and all(r.value > 0 for r in rows)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltstack.operators import bounded_broadcast, dedup_latest
-from voltstack.plans import quality, silver
+from voltstack.plans import gold, quality, silver
 from voltstack.sources import Warehouse
 from voltstack.streaming import state
 from voltstack.streaming.upsert import bronze_stream
@@ -177,13 +177,15 @@ def metrics_on_change_stream(
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if state.committed(wh, epoch) or not batch.take(1):
+        measured = wh.epoch_path("governance", METRICS_TABLE, epoch) is not None
+        if (measured and state.committed(wh, epoch)) or not batch.take(1):
             return
         prev = state.previous_state(wh, epoch)
-        if wh.epoch_path("governance", METRICS_TABLE, epoch) is None:
-            measured = measure_loads(prev, batch, _orphan_facts(wh))
-            wh.write_epoch(quality.to_metric_log(measured), "governance", METRICS_TABLE, epoch)
-        state.upsert(wh, prev, silver.positional_rows(batch), epoch)
+        if not state.committed(wh, epoch):
+            state.upsert(wh, prev, silver.positional_rows(batch), epoch)
+        if not measured:
+            checks = measure_loads(prev, batch, _orphan_facts(wh, state.previous_state(wh, epoch + 1)))
+            wh.write_epoch(quality.to_metric_log(checks), "governance", METRICS_TABLE, epoch)
 
     return (
         bronze_stream(spark, bronze_dir, glob, max_files)
@@ -194,10 +196,11 @@ def metrics_on_change_stream(
     )
 
 
-def _orphan_facts(wh: Warehouse) -> int:
-    """Orphans in the warehouse's current fact table; none while there is no fact table."""
+def _orphan_facts(wh: Warehouse, current: DataFrame) -> int:
+    """Orphans in the warehouse's fact table or, while it has none, in the one that ``current`` silver gives."""
     if wh.current_path("gold", "fact_registration") is None or wh.current_path("gold", "dim_vehicle") is None:
-        return 0
+        current = current.select(*silver.SILVER_COLUMNS)
+        return quality.orphan_fact_count(gold.fact_registration(current), gold.dim_vehicle(current)).first()[0]
     return quality.orphan_fact_count(wh.read("gold", "fact_registration"), wh.read("gold", "dim_vehicle")).first()[0]
 
 
