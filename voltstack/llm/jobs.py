@@ -1,8 +1,8 @@
 """The operators of this package applied to whole tables.
 
 Each job takes ``(spark, tables_dir)``, reads its input from ``tables_dir`` as Parquet
-(``documents.parquet``, ``embeddings.parquet``, ``pages.parquet``, ``labels.parquet``) and
-returns one result row per document, page or match. Vocabulary files come from the folder
+(``documents.parquet``, ``embeddings.parquet``, ``pages.parquet``, ``labels.parquet``,
+``benchmark.parquet``) and returns one result row per document, page or match. Vocabulary files come from the folder
 that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltstack.llm import ann, bpe, licences, mixing, quality, sharding, simhash, topk, toxicity, warc_zip
+from voltstack.llm import ann, bpe, lexical, licences, mixing, quality, repeats, sharding, simhash, topk, toxicity, warc_zip
 from voltstack.llm.storage import run_folder
 from voltstack.llm.vectors import usable
 
@@ -127,3 +127,14 @@ def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in all documents, one row per paragraph that holds one."""
     documents = _table(spark, tables_dir, "documents")
     return licences.train(documents).find(documents)
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that occur elsewhere, as a digest."""
+    left = repeats.remove_repeats(_table(spark, tables_dir, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
