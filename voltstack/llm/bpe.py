@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from functools import lru_cache
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from voltstack.llm.columns import add_column, add_columns, arrays_of
+from voltstack.llm.columns import add_column, add_columns, arrays_of, held
 
 # The split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -162,9 +162,19 @@ class PrefixEncoder:
         return np.frombuffer(b"".join(parts), np.int32)
 
 
-@lru_cache(maxsize=2)
-def _loaded(kind: type, spec: str):
-    return kind(spec)
+class _Vocabulary:
+    """Encoder and decoder of one vocabulary file, each built when first used."""
+
+    def __init__(self, spec: str):
+        self.spec = spec
+
+    @cached_property
+    def encoder(self) -> PrefixEncoder:
+        return PrefixEncoder(self.spec)
+
+    @cached_property
+    def decoder(self) -> Decoder:
+        return Decoder(self.spec)
 
 
 def _read(path: str) -> str:
@@ -189,14 +199,18 @@ def encode(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "i
     added = {ids: T.ArrayType(T.IntegerType())} | ({decoded: T.StringType()} if decoded else {})
 
     def convert(column: pa.Array) -> list[pa.Array]:
-        encoder = _loaded(PrefixEncoder, spec.value)
-        made = arrays_of([encoder.encode(t or "") for t in column.to_pylist()], pa.int32())
-        return [made, _decoded(_loaded(Decoder, spec.value), made)] if decoded else [made]
+        vocabulary = held(tokenizer_path, lambda: _Vocabulary(spec.value))
+        made = arrays_of([vocabulary.encoder.encode(t or "") for t in column.to_pylist()], pa.int32())
+        return [made, _decoded(vocabulary.decoder, made)] if decoded else [made]
 
-    return add_columns(df, text, added, convert)
+    return add_columns(df, text, added, convert, holds=True)
 
 
 def decode(df: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """Add the column ``text`` decoded from the array column ``ids``; null or empty arrays give ''."""
     spec = df.sparkSession.sparkContext.broadcast(_read(tokenizer_path))
-    return add_column(df, ids, text, T.StringType(), lambda column: _decoded(_loaded(Decoder, spec.value), column))
+
+    def convert(column: pa.Array) -> pa.Array:
+        return _decoded(held(tokenizer_path, lambda: _Vocabulary(spec.value)).decoder, column)
+
+    return add_column(df, ids, text, T.StringType(), convert, holds=True)

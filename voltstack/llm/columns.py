@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,29 @@ from pyspark.sql import types as T
 
 BATCH_BYTES = 8 << 20
 
+_held: dict[str, object] = {}
+
+
+def held(name: str, make: Callable[[], object]) -> object:
+    """``make()``, kept in this Python worker for its next tasks, until one of them needs nothing or something else."""
+    if name not in _held:
+        _held.clear()
+        _held[name] = make()
+    return _held[name]
+
+
+def release() -> None:
+    """Let go of what earlier tasks of this Python worker kept."""
+    _held.clear()
+
+
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with underscores in front if columns in ``taken`` are called so."""
+    taken = {t.lower() for t in taken}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
 
 def _slices(column: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``BATCH_BYTES`` values each, or one row."""
@@ -27,18 +50,21 @@ def _slices(column: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def add_columns(
-    df: DataFrame, source: str, added: dict[str, T.DataType], convert: Callable[[pa.Array], list[pa.Array]], keep_source: bool = True
+    df: DataFrame, source: str, added: dict[str, T.DataType], convert: Callable[[pa.Array], list[pa.Array]], keep_source: bool = True, holds: bool = False
 ) -> DataFrame:
     """``df`` with the columns ``added``: ``convert`` applied to the text or array column ``source``.
 
     ``convert`` gets Arrow arrays of a few megabytes. Other columns pass unchanged; those that
     are already called like an added one are replaced. ``source`` is dropped unless ``keep_source``.
+    ``holds`` says that ``convert`` uses :func:`held`; otherwise what a worker kept is let go first.
     """
     names = [c for c in df.columns if c not in added and (keep_source or c != source)]
     schema = T.StructType([*[df.schema[c] for c in names], *[T.StructField(n, kind) for n, kind in added.items()]])
     at, places = df.columns.index(source), [df.columns.index(c) for c in names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not holds:
+            release()
         for batch in batches:
             for start, end in _slices(batch.column(at)):
                 part = batch.slice(start, end - start)
@@ -49,10 +75,10 @@ def add_columns(
 
 
 def add_column(
-    df: DataFrame, source: str, name: str, kind: T.DataType, convert: Callable[[pa.Array], pa.Array], keep_source: bool = True
+    df: DataFrame, source: str, name: str, kind: T.DataType, convert: Callable[[pa.Array], pa.Array], keep_source: bool = True, holds: bool = False
 ) -> DataFrame:
     """:func:`add_columns` for a single column."""
-    return add_columns(df, source, {name: kind}, lambda column: [convert(column)], keep_source)
+    return add_columns(df, source, {name: kind}, lambda column: [convert(column)], keep_source, holds)
 
 
 def arrays_of(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
