@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from voltstack.llm import licences, quality, toxicity
+from voltstack.llm import licences, quality, samples, toxicity
 
 GOOD_WORDS = "the river was calm and people walked along its bank while boats passed slowly in evening light".split()
 
@@ -107,3 +107,16 @@ def test_licences_in_other_words_than_the_templates(spark):
     docs = spark.createDataFrame([(1, "\n".join(line for line, _ in lines))], "doc_id long, text string")
     got = {r.paragraph: r.family for r in licences.train(docs).find(docs).collect()}
     assert got == {i: family for i, (_, family) in enumerate(lines) if family}
+
+
+def test_samples_of_very_large_tables_are_not_empty():
+    """A share of less than one in a million rows is still taken."""
+
+    class Counted:
+        def count(self):
+            return 50_000_000_000
+
+        def where(self, condition):
+            return condition
+
+    assert str(-(2**63) + (20_000 << 64) // 50_000_000_000) in str(samples.sampled(Counted(), 20_000, "id"))

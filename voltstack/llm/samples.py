@@ -11,7 +11,8 @@ def sampled(df: DataFrame, limit: int, *keys: str) -> DataFrame:
     rows = df.count()
     if rows <= limit:
         return df
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(1_000_000)) < int(1_000_000 * limit / rows))
+    # The hash covers all 64-bit integers evenly, so any share of the rows can be taken.
+    return df.where(F.xxhash64(F.lit("sample"), *keys) < (limit << 64) // rows - (1 << 63))
 
 
 def labels_of(labels: DataFrame, label: str, limit: int, id_column: str = "doc_id") -> DataFrame:
