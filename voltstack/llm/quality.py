@@ -164,6 +164,6 @@ def train(
     known = labels_of(labels, "quality", labelled, id_column)
     others = sampled(documents.select(id_column).distinct(), unlabelled, id_column).select(id_column, F.lit(None).cast("double").alias("label"))
     picked = known.unionByName(others).groupBy(id_column).agg(F.max("label").alias("label"))
-    docs = documents.join(F.broadcast(picked), id_column)  # bounded by the two limits
-    sample = docs.select(*_columns(docs, id_column, text, lang, source, n_chars), "label")
+    seen = documents.select(*_columns(documents, id_column, text, lang, source, n_chars))
+    sample = seen.join(F.broadcast(picked.withColumnRenamed(id_column, "id")), "id")  # bounded by the two limits
     return QualityModel(written(one_per_id(sample), "quality-documents"))

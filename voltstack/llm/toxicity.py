@@ -34,9 +34,8 @@ SECOND_PERSON = set(
 )
 NEAR_WORDS = 5
 STEM_LETTERS = 4
-# Bounds of what is learned: labelled documents read, and lexicon entries kept.
+# Labelled documents read. They bound the lexicon, too.
 MAX_LABELLED = 30_000
-MAX_LEXICON = 5_000
 # A lexicon entry is in at least so many toxic texts, and so many times likelier there.
 LEAST_TEXTS, LEAST_RATIO = 3, 10.0
 
@@ -101,8 +100,8 @@ def learn_lexicon(examples: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
         counted = words.select("label", F.explode(entries).alias("entry")).where("entry <> ''").groupBy("entry")
         counted = counted.agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c"))
         ratio = (F.col("t") + 0.5) / (toxic + 1) / ((F.col("c") + 0.5) / (clean + 1))
-        best = counted.where((F.col("t") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO)).orderBy(F.desc("t"), "entry")
-        learned.append(frozenset(r["entry"] for r in best.limit(MAX_LEXICON).collect()))
+        typical = counted.where((F.col("t") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO))
+        learned.append(frozenset(r["entry"] for r in typical.select("entry").collect()))
     return learned[0] | GENERAL, learned[1]
 
 
@@ -127,8 +126,10 @@ class ToxicityModel:
             boosted = GBTClassifier(featuresCol="x", labelCol="label", maxIter=10, maxDepth=3, stepSize=0.3, seed=7)
             self.trees = [boosted.fit(part) for part in parts]
             judged = self._raw(parts[0], self.trees[1:]).unionByName(self._raw(parts[1], self.trees[:1]))
-            isotonic = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated")
-            self.calibration = isotonic.fit(judged.select("raw", "label"))
+            isotonic = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="n", predictionCol="calibrated")
+            # Equal scores weigh as one row, however many texts have them.
+            equal = judged.groupBy("raw").agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("n"))
+            self.calibration = isotonic.fit(equal)
 
     @staticmethod
     def _raw(df: DataFrame, models: list) -> DataFrame:
@@ -158,7 +159,6 @@ class ToxicityModel:
 def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", limit: int = MAX_LABELLED) -> ToxicityModel:
     """Fit a model on at most about ``limit`` labelled documents (``labels``: ``id_column``, ``toxic``), one for each id."""
     known = F.broadcast(labels_of(labels, "toxic", limit, id_column))  # bounded by limit
-    examples = documents.join(known, id_column).select(
-        F.col(id_column).alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), "label"
-    )
+    texts = documents.select(F.col(f"`{id_column}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    examples = texts.join(known.withColumnRenamed(id_column, "id"), "id")
     return ToxicityModel(written(one_per_id(examples), "labelled-texts"))
