@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltstack.llm.columns import free_name
 from voltstack.llm.storage import written
 from voltstack.operators.joins import bounded_broadcast
 
@@ -25,6 +26,8 @@ BLOCKS = 1024
 BLOCK_CHARS = 1 << 19
 # Each source is dealt to hash buckets; a block is a run of about so many.
 BUCKETS_A_BLOCK = 4
+# Buckets whose sizes one task adds up.
+BUCKETS_A_RUN = 1024
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -83,8 +86,10 @@ def mix(
     key = F.coalesce(F.col(source).cast("string"), F.lit(""))
     place = F.xxhash64(F.lit(seed), id_column, text, F.monotonically_increasing_id())
     # Written, as a row must have the same place when it is counted and when it is sorted.
-    rows = written(df.drop(slot).withColumn("_source", key).withColumn("_place", place), "mixing")
-    size = F.coalesce(F.length(text), F.lit(0)) + 1
+    names = {c: free_name(f"mixed-{i}", df.columns) for i, c in enumerate(df.drop(slot).columns)}
+    rows = df.drop(slot).select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()], key.alias("_source"), place.alias("_place"))
+    rows = written(rows, "mixing")
+    size = F.coalesce(F.length(F.col(f"`{names[text]}`")), F.lit(0)) + 1
     totals = {r["_source"]: r["n"] for r in rows.groupBy("_source").agg(F.sum(size).alias("n")).collect()}
     if missing := sorted(totals.keys() - weights.keys()):
         raise ValueError(f"no weight for source {', '.join(missing)}")
@@ -95,12 +100,18 @@ def mix(
     sources = F.broadcast(spark.createDataFrame([(s, t, buckets[s]) for s, t in times.items()], "_source string, times array<int>, _buckets long"))
     rows = rows.join(sources.drop("times"), "_source").withColumn("_bucket", F.pmod("_place", "_buckets")).drop("_buckets")
     sizes = rows.groupBy("_source", "_bucket").agg(F.sum(size).alias("n"))
-    before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    block = F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / F.lit(block_size)).cast("long")
+    sizes = sizes.withColumn("_run", F.floor(F.col("_bucket") / BUCKETS_A_RUN))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    runs = sizes.groupBy("_source", "_run").agg(F.sum("n").alias("n"))
+    runs = runs.select("_source", "_run", F.sum("n").over(earlier.partitionBy("_source").orderBy("_run")).alias("earlier"))
+    sizes = sizes.join(runs, ["_source", "_run"])
+    within = F.sum("n").over(earlier.partitionBy("_source", "_run").orderBy("_bucket"))
+    block = F.floor((F.coalesce("earlier", F.lit(0)) + F.coalesce(within, F.lit(0))) / F.lit(block_size)).cast("long")
     placed = sizes.withColumn("block", block).join(sources, "_source")
     turn = F.floor(F.col("block") / F.size("times")) * period + F.element_at("times", (F.col("block") % F.size("times") + 1).cast("int"))
     # A few rows per block; above the bound the planner shuffles instead.
     placed = bounded_broadcast(placed.select("_source", "_bucket", turn.cast("long").alias(slot)), MAX_BROADCAST_ROWS)
     mixed = rows.join(placed, ["_source", "_bucket"])
     order = [F.col(slot), F.xxhash64(F.lit(~seed), "_place")]
-    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_source", "_bucket", "_place")
+    mixed = mixed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return mixed.select(*[F.col(f"`{name}`").alias(c) for c, name in names.items()], slot)
