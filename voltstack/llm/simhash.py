@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from voltstack.llm.columns import add_column
 from voltstack.llm.components import connected_components
+from voltstack.llm.lookups import with_facts
 from voltstack.llm.storage import written
 
 BITS = 64
@@ -189,7 +190,7 @@ def _grouped(docs: DataFrame, max_bits: int, segments: int) -> DataFrame:
     component = prints.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root"), F.coalesce("component_id", "first").alias("component_id")
     )
-    return docs.join(component, "fingerprint")
+    return with_facts(docs, component, "fingerprint", "inner")
 
 
 def near_duplicates(
