@@ -1,4 +1,4 @@
-"""The order of the mix has to survive files that are read in another order."""
+"""The whole pipeline on a given table, and the order of the mix."""
 
 from __future__ import annotations
 
@@ -17,3 +17,27 @@ def test_positions_follow_the_written_order(spark, scratch, monkeypatch):
     got = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch}/mix"), scratch).collect()
     assert [r.doc_id for r in got] != list(range(4000))
     assert [r.doc_id for r in sorted(got, key=lambda r: r.position)] == list(range(4000))
+
+
+def test_all_stages_and_clashing_columns(spark, sf001, scratch):
+    """Columns that are called like working columns change nothing and are kept up to the last stage."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    clashing = {c: F.lit(c) for c in ("label", "score", "_score", "slot", "_slot", "_source", "_place", "_bucket", "id", "row", "n")}
+    kept = {}
+    for name, table in (("plain", docs), ("clashing", docs.withColumns(clashing))):
+        for step, stage in corpus_pipeline.STAGES[:4]:
+            table = stage(spark, table, sf001)
+            if name == "clashing":
+                assert set(table.columns) == {*docs.columns, *clashing}, step
+            table.write.parquet(f"{scratch}/{name}-{step}")
+            table = spark.read.parquet(f"{scratch}/{name}-{step}")
+        kept[name] = {r.doc_id for r in table.select("doc_id").collect()}
+    assert kept["plain"] == kept["clashing"]
+    labels = {r.doc_id: r for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
+    clean = [i for i, r in labels.items() if r.quality == 1 and r.toxic == 0]
+    assert 400 < len(kept["plain"]) < docs.count()
+    assert not [i for i in kept["plain"] if i in labels and labels[i].quality == 0 and labels[i].toxic == 1]
+    assert sum(i in kept["plain"] for i in clean) > 0.8 * len(clean)
+
+    encoded = corpus_pipeline.run(spark, sf001)
+    assert {r.doc_id for r in encoded.collect()} == kept["plain"]
