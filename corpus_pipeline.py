@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstack.llm import bpe, jobs, mixing, quality, simhash, toxicity
+from voltstack.llm.columns import free_name
 from voltstack.llm.storage import written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return quality.train(docs, labels).score(docs, "_score").where(F.col("_score") >= jobs.GOOD_FROM).drop("_score")
+    score = free_name("score", docs.columns)
+    return quality.train(docs, labels).score(docs, score).where(F.col(score) >= jobs.GOOD_FROM).drop(score)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that are likely toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return toxicity.train(docs, labels).score(docs, name="_score").where(F.col("_score") < jobs.TOXIC_FROM).drop("_score")
+    score = free_name("score", docs.columns)
+    return toxicity.train(docs, labels).score(docs, name=score).where(F.col(score) < jobs.TOXIC_FROM).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,7 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put the documents into the order of the mix; the rows are written in that order."""
-    return mixing.mix(docs, mixing.tempered_weights(docs), slot="_slot").drop("_slot")
+    slot = free_name("slot", docs.columns)
+    return mixing.mix(docs, mixing.tempered_weights(docs), slot=slot).drop(slot)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
