@@ -38,11 +38,11 @@ def test_any_split_gives_the_full_rebuild(spark, tmp_path_factory, cuts, replay)
     epoch = 0
     for lo, hi in zip(bounds, bounds[1:]):
         part = b.where(b.batch_id.isin([f"batch_{n}" for n in range(lo, hi)]))
-        state.upsert(wh, state.previous_state(wh, epoch), silver.positional_rows(part), epoch)
+        state.upsert(wh, silver.positional_rows(part), epoch)
         epoch += 1
         if replay:
             # The same batch delivered a second time, as a new micro-batch, changes nothing.
-            state.upsert(wh, state.previous_state(wh, epoch), silver.positional_rows(part), epoch)
+            state.upsert(wh, silver.positional_rows(part), epoch)
             epoch += 1
     got = state.current_silver(wh)
     expected = silver.silver_registrations(b)

@@ -4,8 +4,8 @@ Table layout under the warehouse root:
 
 * ``bronze/ev_raw``                 append-only log of loaded documents
 * ``bronze/ev_raw_keys``            per-load vehicle-id counts (what reconciliation counts)
-* ``silver/registrations``          versioned, replaced on every refresh; stores the
-                                    delivery-order columns so loads merge incrementally
+* ``silver/registrations``          versioned, in buckets of the vehicle id; a load writes
+                                    those it touches. Stores the delivery-order columns
 * ``gold/<table>``                  fact, dimensions and marts, versioned
 * ``governance/pipeline_audit``     append-only reconciliation log
 * ``governance/dq_metric_log``      append-only metric log
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from voltstack.functions import batch_id_for
 from voltstack.plans import audit, gold, monitoring, quality, silver
-from voltstack.sources import BRONZE_SCHEMA, Warehouse, follow_marts, new_documents
+from voltstack.sources import BRONZE_SCHEMA, Warehouse, follow_marts, merged_buckets, new_documents
 
 GOLD_TABLES = [
     "fact_registration",
@@ -132,13 +132,14 @@ def refresh_silver(wh: Warehouse, bronze_rows: DataFrame | None = None, lenient:
 def merge_silver(wh: Warehouse, new_bronze: DataFrame, lenient: bool = False) -> DataFrame:
     """Merge newly loaded bronze rows into silver as a new version; returns it.
 
-    Only the new documents are parsed; the result equals a rebuild from all of
-    bronze. Falls back to the full rebuild when no silver version exists yet.
+    Only the new documents are parsed, and only the buckets of vehicles that they
+    touch are read and written; the result equals a rebuild from all of bronze. Falls back to the full rebuild when no silver version exists yet.
     """
     if not wh.versions("silver", "registrations"):
         return refresh_silver(wh, lenient=lenient)
-    merged = silver.merge_latest(wh.read("silver", "registrations"), silver.positional_rows(new_bronze, lenient))
-    wh.replace(merged, "silver", "registrations")
+    paths = wh.version_paths("silver", "registrations")
+    merged = merged_buckets(wh.spark, paths, silver.positional_rows(new_bronze, lenient), "dol_vehicle_id", silver.merge_latest)
+    wh.replace(merged[0], "silver", "registrations", partition_by=merged[1])
     return current_silver(wh)
 
 

@@ -68,6 +68,7 @@ LINEAGE = ["file_name", "file_row_number", "position"]
 LATEST_FIRST = ["ingested_at", "file_name", "file_row_number", "position"]
 
 _ELEMENTS_SCHEMA = "struct<data:array<string>>"
+_VALUES_SCHEMA = "struct<data:array<variant>>"
 _FIELDS_SCHEMA = "array<string>"
 _POINT = r"^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$"
 
@@ -86,17 +87,15 @@ def spread(bronze: DataFrame) -> DataFrame:
 def flatten_envelope(bronze: DataFrame) -> DataFrame:
     """One row per element of each document's ``data`` array, with lineage.
 
-    ``row_json`` is the element re-serialised as compact JSON. A missing, null or
-    empty ``data`` member gives no rows; repeated bronze rows give repeated output.
+    ``row_json`` is the element re-serialised as compact JSON, text in quotes and null as
+    ``null``. A missing, null or empty ``data`` member gives no rows; repeated bronze rows
+    give repeated output.
     """
-    doc = F.from_json(F.col("raw_record"), _ELEMENTS_SCHEMA)
-    return spread(bronze).select(
-        "file_name",
-        "file_row_number",
-        "batch_id",
-        "ingested_at",
-        F.posexplode(doc["data"]).alias("position", "row_json"),
+    doc = F.from_json(F.col("raw_record"), _VALUES_SCHEMA)
+    rows = spread(bronze).select(
+        "file_name", "file_row_number", "batch_id", "ingested_at", F.posexplode(doc["data"]).alias("position", "value")
     )
+    return rows.withColumn("row_json", F.coalesce(F.to_json("value"), F.lit("null"))).drop("value")
 
 
 def exploded_rows(bronze: DataFrame) -> DataFrame:

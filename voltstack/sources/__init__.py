@@ -2,6 +2,7 @@
 open-format snapshots, external tables and consumer views."""
 
 from voltstack.sources.bronze import BRONZE_SCHEMA, json_files, new_documents
+from voltstack.sources.buckets import merged_buckets, read_buckets
 from voltstack.sources.landing import STAGE_SCHEMA, read_landing, split_documents, stage_list, stage_preview
 from voltstack.sources.snapshots import (
     follow_marts,
@@ -21,8 +22,10 @@ __all__ = [
     "default_root",
     "follow_marts",
     "json_files",
+    "merged_buckets",
     "new_documents",
     "publish_views",
+    "read_buckets",
     "read_landing",
     "register_external",
     "shared_dir",

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltstack.operators.joins import bounded_broadcast
 from voltstack.sources.landing import split_documents
 
+# Largest number of new paths that is broadcast to the landed files.
+BROADCAST_PATHS = 500_000
+
 BRONZE_SCHEMA = (
     "raw_record string, file_name string, file_row_number bigint, ingested_at timestamp_ntz, batch_id string"
 )
@@ -42,8 +46,9 @@ def new_documents(stage: DataFrame, bronze: DataFrame, batch_id: str, as_of) ->
     if batch_id is None:
         raise ValueError("batch_id must not be NULL")
     loaded = bronze.select(F.col("file_name").alias("file_path")).distinct()
-    candidates = json_files(stage).join(loaded, on="file_path", how="left_anti")
-    docs = split_documents(candidates)
+    # The new paths are found first; only then are texts read, and they stay where they are if the paths are few.
+    new_paths = json_files(stage).select("file_path").join(loaded, on="file_path", how="left_anti").distinct()
+    docs = split_documents(stage.join(bounded_broadcast(new_paths, BROADCAST_PATHS), on="file_path", how="left_semi"))
     return docs.select(
         checked_document(stage.sparkSession).alias("raw_record"),
         F.col("file_path").alias("file_name"),

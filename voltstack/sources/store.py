@@ -4,7 +4,8 @@ Derived tables (silver, fact, dimensions, marts) are *replaced* by writing a
 complete new version directory ``<root>/<layer>/<name>/v<NNNNNNNN>`` and never
 overwriting a directory that readers may be scanning; the current version is
 the highest one whose write committed (Spark leaves ``_SUCCESS`` on job
-commit). Logs (bronze, audit, metric and refresh logs) are append-only
+commit). Tables that change by key may write only their changed buckets
+(:mod:`voltstack.sources.buckets`). Logs (bronze, audit, metric and refresh logs) are append-only
 directories written with ``mode("append")``.
 
 This assumes one writer per table at a time, as a scheduled pipeline has.
@@ -17,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from voltstack.sources.buckets import read_buckets
+
 WAREHOUSE_CONF = "voltstack.warehouse.dir"
 
 
@@ -97,17 +100,20 @@ class Warehouse:
         vs = self.versions(layer, name)
         return self.version_path(layer, name, vs[-1]) if vs else None
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> str:
+    def version_paths(self, layer: str, name: str) -> list[str]:
+        return [self.version_path(layer, name, v) for v in self.versions(layer, name)]
+
+    def replace(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> str:
         """Write ``df`` as the next version of the table; returns its path.
 
         The write uses ``errorifexists``, so an existing version is never
-        overwritten.
+        overwritten. ``partition_by`` is the column of a write in buckets.
         """
         base = self.table_dir(layer, name)
         taken = [int(d[1:]) for d in list_dirs(self.spark, base) if d.startswith("v") and d[1:].isdigit()]
         version = (max(taken) if taken else 0) + 1
         path = self.version_path(layer, name, version)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
         return path
 
     def replace_counted(self, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
@@ -121,10 +127,10 @@ class Warehouse:
         return path, int(obs.get["rows"])
 
     def read(self, layer: str, name: str) -> DataFrame:
-        path = self.current_path(layer, name)
-        if path is None:
+        paths = self.version_paths(layer, name)
+        if not paths:
             raise FileNotFoundError(f"table {layer}.{name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return read_buckets(self.spark, paths)
 
     # -- one write per streaming micro-batch --------------------------------
     def epoch_dir(self, layer: str, name: str, epoch: int) -> str:
@@ -136,7 +142,7 @@ class Warehouse:
         done = [d for d in list_dirs(self.spark, base) if path_exists(self.spark, f"{base}/{d}/_SUCCESS")]
         return f"{base}/{done[0]}" if done else None
 
-    def write_epoch(self, df: DataFrame, layer: str, name: str, epoch: int) -> str:
+    def write_epoch(self, df: DataFrame, layer: str, name: str, epoch: int, partition_by: str | None = None) -> str:
         """Write the rows of micro-batch ``epoch`` unless that is done already; returns their path.
 
         Every attempt has a folder of its own, so one that stopped midway is in nobody's way.
@@ -144,7 +150,7 @@ class Warehouse:
         path = self.epoch_path(layer, name, epoch)
         if path is None:
             path = f"{self.epoch_dir(layer, name, epoch)}/attempt={uuid.uuid4().hex}"
-            df.write.parquet(path)
+            df.write.parquet(path, partitionBy=partition_by)
         return path
 
     def epoch_paths(self, layer: str, name: str, before: int | None = None) -> list[str]:

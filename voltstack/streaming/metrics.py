@@ -182,7 +182,7 @@ def metrics_on_change_stream(
             return
         prev = state.previous_state(wh, epoch)
         if not state.committed(wh, epoch):
-            state.upsert(wh, prev, silver.positional_rows(batch), epoch)
+            state.upsert(wh, silver.positional_rows(batch), epoch)
         if not measured:
             checks = measure_loads(prev, batch, _orphan_facts(wh, state.previous_state(wh, epoch + 1)))
             wh.write_epoch(quality.to_metric_log(checks), "governance", METRICS_TABLE, epoch)

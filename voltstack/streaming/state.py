@@ -2,7 +2,7 @@
 
 The state table is silver plus the lineage columns that decide which delivered
 row is newest (``file_name``, ``file_row_number``, ``position``). Each micro-batch
-writes its version once; a replayed micro-batch finds it committed and changes
+writes the buckets of the vehicles it touches once; a replayed micro-batch finds it committed and changes
 nothing, and a write that stopped midway is ignored and done again.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltstack.plans import monitoring, silver
-from voltstack.sources import BRONZE_SCHEMA, Warehouse
+from voltstack.sources import BRONZE_SCHEMA, Warehouse, merged_buckets, read_buckets
 
 STATE_LAYER = "silver"
 STATE_TABLE = "registrations_state"
@@ -29,12 +29,17 @@ def previous_state(wh: Warehouse, epoch: int | None) -> DataFrame:
     if not earlier:
         schema = silver.positional_rows(wh.spark.createDataFrame([], BRONZE_SCHEMA)).schema
         return wh.spark.createDataFrame([], schema)
-    return wh.spark.read.parquet(earlier[-1])
+    return read_buckets(wh.spark, earlier)
 
 
-def upsert(wh: Warehouse, prev: DataFrame, new_rows: DataFrame, epoch: int) -> None:
-    """Write the state after ``epoch``: the newest row per vehicle id over old state and new rows."""
-    wh.write_epoch(silver.merge_latest(prev, new_rows), STATE_LAYER, STATE_TABLE, epoch)
+def upsert(wh: Warehouse, new_rows: DataFrame, epoch: int) -> None:
+    """Write what ``epoch`` changes: the newest row per vehicle id over old state and new rows, in the buckets it touches."""
+    earlier = wh.epoch_paths(STATE_LAYER, STATE_TABLE, epoch)
+    if earlier:
+        merged, column = merged_buckets(wh.spark, earlier, new_rows, "dol_vehicle_id", silver.merge_latest)
+        wh.write_epoch(merged, STATE_LAYER, STATE_TABLE, epoch, partition_by=column)
+    else:
+        wh.write_epoch(silver.merge_latest(previous_state(wh, epoch), new_rows), STATE_LAYER, STATE_TABLE, epoch)
 
 
 def current_silver(wh: Warehouse) -> DataFrame:

@@ -44,7 +44,7 @@ def silver_stream_upsert(
         if not batch.take(1):
             return
         if not state.committed(wh, epoch):
-            state.upsert(wh, state.previous_state(wh, epoch), silver.positional_rows(batch), epoch)
+            state.upsert(wh, silver.positional_rows(batch), epoch)
         # Also after a replay: the run may have stopped between the two writes.
         state.record_refresh(wh, epoch, batch.agg(F.max("ingested_at")).first()[0])
 
