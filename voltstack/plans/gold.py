@@ -6,6 +6,8 @@ MD5 hash keys computed from the same attributes, so the fact load needs no join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,15 +113,17 @@ def dim_utility(silver: DataFrame) -> DataFrame:
     )
 
 
-def star_counts(fact: DataFrame, vehicles: DataFrame, locations: DataFrame, wa_only: bool = True) -> DataFrame:
-    """The star, pre-aggregated to one row per (vehicle_key, location_key) pair.
+def star_counts(
+    fact: DataFrame, vehicles: DataFrame, locations: DataFrame, wa_only: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The star, pre-aggregated to one row per (vehicle_key, location_key) pair and fact columns in ``keep``.
 
     ``n_rows`` counts fact rows and ``n_registrations`` non-NULL registration
     keys. Counting the fact before joining makes the joins work on distinct key
     pairs instead of every fact row; every star query below is a sum of these
     weights, so results equal the row-level star exactly.
     """
-    pairs = fact.groupBy("vehicle_key", "location_key").agg(
+    pairs = fact.groupBy("vehicle_key", "location_key", *keep).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("registration_key").alias("n_registrations"),
     )

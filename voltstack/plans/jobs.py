@@ -115,6 +115,11 @@ def superseded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.superseded_rows(read_table(spark, tables_dir, "ev_raw"))
 
 
+def stale_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles whose newer data was overwritten by an old extract delivered late, and what that set back."""
+    return silver.stale_overwrites(read_table(spark, tables_dir, "ev_raw"))
+
+
 def vehicle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each vehicle's registration changed over all delivered extracts, with periods of validity."""
     return silver.vehicle_history(read_table(spark, tables_dir, "ev_raw"))
@@ -258,6 +263,21 @@ def semantic_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return semantic.semantic_query(star, ["region", "powertrain"], ["registrations", "rows", "avg_range"])
 
 
+def model_requests(spark: SparkSession, tables_dir: str, requests: Sequence[semantic.ModelRequest] | None = None) -> DataFrame:
+    """Registrations by any dimension of the model; by default five example requests, the last one refused."""
+    _, current = _silver(spark, tables_dir, "model_requests")
+    if requests is None:
+        first = current.agg(F.min("dol_vehicle_id")).first()[0]
+        requests = [
+            semantic.ModelRequest(("utility_key", "brand")),
+            semantic.ModelRequest(("VIN_PREFIX",)),
+            semantic.ModelRequest(("registration_key", "region"), {"dol_vehicle_id": first}, all_states=True),
+            semantic.ModelRequest(("year",), all_states=True),
+            semantic.ModelRequest(("base_msrp",)),
+        ]
+    return semantic.model_requests(gold.fact_registration(current), gold.dim_vehicle(current), gold.dim_location(current), requests)
+
+
 def ask_question(
     spark: SparkSession, tables_dir: str, question: str = "What is Tesla market share by county?"
 ) -> DataFrame:
@@ -284,10 +304,10 @@ def top_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.top_makes(_mart_frames(spark, tables_dir, "top_makes")["mart_year_make"])
 
 
-def county_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The top county's registrations split by EV type, with the county total."""
+def county_drilldown(spark: SparkSession, tables_dir: str, county: str | None = None) -> DataFrame:
+    """One county's registrations (default: the top county's) split by EV type, with the county total."""
     m = _mart_frames(spark, tables_dir, "drilldown")
-    return insights.county_drilldown(m["mart_type_share"], m["mart_county_adoption"])
+    return insights.county_drilldown(m["mart_type_share"], m["mart_county_adoption"], county)
 
 
 def make_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,6 +415,21 @@ def custom_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.metric_log(wh).where(F.col("metric_name") == "MISSING_LOCATION_COUNT")
 
 
+def cross_table_metrics(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, refreshed_to: str = "2024-03-24 12:00:00",
+    metrics: Sequence[quality.TableMetric] = quality.REFERENCE_METRICS,
+) -> DataFrame:
+    """Metrics over several tables, while the dimensions have only been refreshed up to ``refreshed_to``."""
+    wh, current = _silver(spark, tables_dir, "cross_table_metrics")
+    _attach(wh, tables_dir, "dq_metric_log", "governance", "dq_metric_log")
+    seen = read_table(spark, tables_dir, "ev_raw").where(F.col("ingested_at") <= F.lit(refreshed_to).cast("timestamp_ntz"))
+    older = daily.refresh_silver(_warehouse(spark, "cross_table_metrics_older"), seen)
+    tables = {"FACT_REGISTRATION": gold.fact_registration(current), "DIM_VEHICLE": gold.dim_vehicle(older), "DIM_LOCATION": gold.dim_location(older)}
+    rows = quality.measure_tables(metrics, tables, as_of).checkpoint()
+    wh.append(quality.to_metric_log(rows), "governance", "dq_metric_log")
+    return rows
+
+
 def freshness_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every freshness measurement of silver, labelled stale or fresh, newest first."""
     return quality.freshness_history(read_table(spark, tables_dir, "dq_metric_log"))
@@ -436,6 +471,11 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.run_summary(read_table(spark, tables_dir, "run_audit_log"), DEFAULT_AS_OF)
 
 
+def mismatch_causes(spark: SparkSession, tables_dir: str, max_lag: str = "10 minutes") -> DataFrame:
+    """For each failed reconciliation check, whether refresh lag explains it."""
+    return audit.mismatch_causes(read_table(spark, tables_dir, "run_audit_log"), read_table(spark, tables_dir, "refresh_log"), max_lag)
+
+
 def reconciliation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifty newest reconciliation runs."""
     return audit.reconciliation_history(read_table(spark, tables_dir, "run_audit_log"))
@@ -582,17 +622,21 @@ def stream_refresh_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.refresh_status(refreshes(wh))
 
 
-def continuous_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the landed files into bronze, silver, gold and the metric log; the published county view afterwards."""
+def continuous_refresh(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """Stream the landed files into bronze, silver, gold and the metric log; the published county view afterwards.
+
+    With the ``checkpoint`` of an earlier run only table files that came since are read.
+    """
     from voltstack.streaming import continuous_refresh as run
+    from voltstack.streaming.ingest import ANY_AGE
 
     wh = _warehouse(spark, "continuous_refresh")
     _attach(wh, tables_dir, "ev_raw", "bronze", "ev_raw")
     daily.catch_up_refresh(wh, DEFAULT_AS_OF)
     _publish_views(spark, {m: wh.current_path("gold", m) for m in gold.VIEW_NAMES}, gold.VIEW_NAMES)
     # The table of landed files is itself read as a stream; the pattern fits a file and a folder.
-    files = spark.readStream.schema(STAGE_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/stage_files.parquet*")
-    run(files, wh, f"{_stream_dirs(wh)}/refresh", DEFAULT_AS_OF).awaitTermination()
+    files = spark.readStream.schema(STAGE_SCHEMA).option("maxFileAge", ANY_AGE).parquet(f"{tables_dir.rstrip('/')}/stage_files.parquet*")
+    run(files, wh, checkpoint or f"{_stream_dirs(wh)}/refresh", DEFAULT_AS_OF).awaitTermination()
     return spark.table(gold.VIEW_NAMES["mart_county_adoption"])
 
 

@@ -10,6 +10,8 @@ All silver checks are computed in one aggregate, i.e. one scan of silver.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,17 +121,60 @@ def quality_exceptions(silver_rows: DataFrame, as_of) -> DataFrame:
     return rows.select("found.metric_name", "found.column_list", "dol_vehicle_id", "found.bad_value", "file_name", "file_row_number", "position")
 
 
-def orphan_fact_count(fact: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Fact rows whose ``vehicle_key`` is ``NOT IN`` the dimension's keys (SQL NULL rules).
+def orphan_fact_count(fact: DataFrame, dimension: DataFrame, key: str = "vehicle_key") -> DataFrame:
+    """Fact rows whose ``key`` is ``NOT IN`` the dimension's keys (SQL NULL rules).
 
     The fact is first counted per key (a map-side combinable aggregate), so the
     anti join sees one row per distinct key however many rows share it.
     """
-    per_key = fact.groupBy("vehicle_key").agg(F.count(F.lit(1)).alias("__rows"))
-    orphans = anti_join_not_in(per_key, vehicles.select("vehicle_key"), "vehicle_key")
+    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    orphans = anti_join_not_in(per_key, dimension.select(key), key)
     return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("orphan_count"))
 
 
+def unused_key_count(dimension: DataFrame, fact: DataFrame, key: str) -> DataFrame:
+    """Dimension rows whose ``key`` no fact row has."""
+    unused = dimension.join(fact.select(key).distinct(), key, "left_anti")
+    return unused.agg(F.count(F.lit(1)).alias("unused_count"))
+
+
+@dataclass(frozen=True)
+class TableMetric:
+    """A user's own metric of a table, which may look into others.
+
+    ``rule`` gets the measured table and the tables named in ``others``, in that order, and
+    returns a DataFrame of one row and one column: the value.
+    """
+
+    name: str
+    table: str
+    columns: tuple[str, ...]
+    rule: Callable[..., DataFrame]
+    others: tuple[str, ...] = ()
+
+
+REFERENCE_METRICS = (
+    TableMetric("ORPHAN_FACT_COUNT", "FACT_REGISTRATION", ("VEHICLE_KEY",), lambda f, d: orphan_fact_count(f, d, "vehicle_key"), ("DIM_VEHICLE",)),
+    TableMetric("ORPHAN_FACT_COUNT", "FACT_REGISTRATION", ("LOCATION_KEY",), lambda f, d: orphan_fact_count(f, d, "location_key"), ("DIM_LOCATION",)),
+    TableMetric("UNUSED_KEY_COUNT", "DIM_VEHICLE", ("VEHICLE_KEY",), lambda d, f: unused_key_count(d, f, "vehicle_key"), ("FACT_REGISTRATION",)),
+)
+
+
+def measure_tables(metrics: Sequence[TableMetric], tables: dict[str, DataFrame], as_of) -> DataFrame:
+    """The values of ``metrics`` over ``tables`` by name, one row each, as :func:`measure_quality` returns them."""
+    rows = [
+        metric.rule(tables[metric.table], *[tables[other] for other in metric.others]).toDF("value").select(
+            _ts(as_of).alias("measurement_time"),
+            F.lit(metric.name).alias("metric_name"),
+            F.lit(metric.table).alias("table_name"),
+            F.lit(", ".join(metric.columns)).alias("column_list"),
+            F.col("value").cast("bigint").alias("value"),
+        )
+        for metric in metrics
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def measure_quality(silver: DataFrame, fact: DataFrame, vehicles: DataFrame, as_of) -> DataFrame:
     """The nine attached checks as rows: measurement_time, metric_name, table_name, column_list, value.
 
@@ -159,7 +204,7 @@ def measure_quality(silver: DataFrame, fact: DataFrame, vehicles: DataFrame, as_
 def to_metric_log(rows: DataFrame) -> DataFrame:
     """Rows of :func:`measure_quality` in the metric-log layout."""
     system = F.col("metric_name").isin([n for n, _, _, sysm in ATTACHED_CHECKS if sysm])
-    fact = F.col("table_name") == F.lit(FACT_TABLE[2])
+    gold = F.col("table_name") != F.lit(SILVER_TABLE[2])
     cols = F.when(F.col("column_list") == "", F.array().cast("array<string>")).otherwise(
         F.split(F.col("column_list"), ", ")
     )
@@ -168,8 +213,8 @@ def to_metric_log(rows: DataFrame) -> DataFrame:
         F.when(system, F.lit(SYSTEM_METRIC[0])).otherwise(F.lit(CUSTOM_METRIC[0])).alias("metric_database"),
         F.when(system, F.lit(SYSTEM_METRIC[1])).otherwise(F.lit(CUSTOM_METRIC[1])).alias("metric_schema"),
         "metric_name",
-        F.when(fact, F.lit(FACT_TABLE[0])).otherwise(F.lit(SILVER_TABLE[0])).alias("table_database"),
-        F.when(fact, F.lit(FACT_TABLE[1])).otherwise(F.lit(SILVER_TABLE[1])).alias("table_schema"),
+        F.when(gold, F.lit(FACT_TABLE[0])).otherwise(F.lit(SILVER_TABLE[0])).alias("table_database"),
+        F.when(gold, F.lit(FACT_TABLE[1])).otherwise(F.lit(SILVER_TABLE[1])).alias("table_schema"),
         "table_name",
         cols.alias("column_names"),
         F.col("value").cast("bigint").alias("value"),

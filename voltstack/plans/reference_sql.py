@@ -498,3 +498,83 @@ JOIN dim_location l ON f.location_key = l.location_key
 JOIN dim_utility u ON f.utility_key = u.utility_key
 WHERE l.is_wa_registration
 GROUP BY u.electric_utility"""
+
+
+# Each run against every refresh of the table that its failed check concerns.
+QUERIES["mismatch_causes"] = """
+WITH failed AS (
+    SELECT audit_id, run_timestamp AS t, 'REGISTRATIONS' AS table_name, bronze_minus_dupes - silver_row_count AS gap
+    FROM run_audit_log WHERE NOT reconcile_bronze_silver AND run_timestamp IS NOT NULL
+    UNION ALL
+    SELECT audit_id, run_timestamp, 'FACT_REGISTRATION', silver_row_count - gold_fact_count
+    FROM run_audit_log WHERE NOT reconcile_silver_fact AND run_timestamp IS NOT NULL
+),
+known AS (
+    SELECT f.audit_id, f.t, f.table_name, f.gap,
+           coalesce(bool_or(r.refresh_start <= f.t AND f.t < r.refresh_end), false) AS refreshing,
+           max(r.data_timestamp) FILTER (WHERE r.state = 'SUCCEEDED' AND r.refresh_end <= f.t) AS data_timestamp
+    FROM failed f LEFT JOIN refresh_log r ON r.table_name = f.table_name AND r.refresh_end IS NOT NULL
+    GROUP BY ALL
+)
+SELECT audit_id, t AS run_timestamp, table_name, gap, refreshing, data_timestamp,
+       refreshing OR data_timestamp IS NULL OR t - data_timestamp > INTERVAL 10 MINUTE AS explained
+FROM known"""
+
+_STATE = [
+    "vin_prefix", "county", "city", "state", "postal_code", "model_year", "make", "model", "ev_type", "cafv_eligibility", "electric_range",
+    "base_msrp", "legislative_district", "vehicle_location", "electric_utility", "census_tract", "range_is_researched", "is_wa_registration",
+]
+_UPDATED = TYPED.replace("e->>21 AS dol_vehicle_id", "e->>21 AS dol_vehicle_id, e->>5 AS updated_text")
+_NEWEST = "ingested_at DESC, file_name DESC, file_row_number DESC, position DESC"
+
+QUERIES["stale_overwrites"] = _with(FLAT, _UPDATED) + f""",
+dated AS (
+    SELECT *, CASE WHEN regexp_full_match(updated_text, '-?[0-9]+') THEN TRY_CAST(updated_text AS BIGINT) END AS updated
+    FROM typed WHERE dol_vehicle_id IS NOT NULL
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY dol_vehicle_id ORDER BY {_NEWEST}) AS nth_newest,
+           row_number() OVER (PARTITION BY dol_vehicle_id ORDER BY updated DESC NULLS LAST, {_NEWEST}) AS nth_freshest
+    FROM dated
+)
+SELECT c.dol_vehicle_id, make_timestamp(c.updated * 1000000) AS current_updated_at, make_timestamp(f.updated * 1000000) AS fresh_updated_at,
+       c.file_name AS current_file_name, f.file_name AS fresh_file_name,
+       concat_ws(', ', {", ".join(f"CASE WHEN c.{x} IS DISTINCT FROM f.{x} THEN '{x}' END" for x in _STATE)}) AS changed_columns
+FROM numbered c JOIN numbered f USING (dol_vehicle_id)
+WHERE c.nth_newest = 1 AND f.nth_freshest = 1 AND c.updated < f.updated"""
+
+QUERIES["model_requests"] = _ALL + """,
+every_star AS (
+    SELECT f.registration_key, f.dol_vehicle_id, f.vin_prefix, f.utility_key, v.make, v.model_year, l.county, l.is_wa_registration AS wa
+    FROM fact f JOIN dim_vehicle v ON f.vehicle_key = v.vehicle_key JOIN dim_location l ON f.location_key = l.location_key
+)
+SELECT 1 AS request_no, utility_key AS group_1, make AS group_2, true AS answered, count(registration_key) AS registrations
+FROM every_star WHERE wa GROUP BY ALL
+UNION ALL SELECT 2, vin_prefix, NULL, true, count(registration_key) FROM every_star WHERE wa GROUP BY ALL
+UNION ALL SELECT 3, registration_key, county, true, count(registration_key) FROM every_star
+    WHERE dol_vehicle_id = (SELECT min(dol_vehicle_id) FROM silver) GROUP BY ALL
+UNION ALL SELECT 4, CAST(model_year AS VARCHAR), NULL, true, count(registration_key) FROM every_star GROUP BY ALL
+UNION ALL SELECT 5, NULL, NULL, false, NULL"""
+
+QUERIES["cross_table_metrics"] = _ALL + f""",
+older AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY dol_vehicle_id ORDER BY {_NEWEST}) AS nth
+    FROM typed WHERE ingested_at <= TIMESTAMP '2024-03-24 12:00:00'
+) WHERE nth = 1),
+old_vehicles AS (
+    SELECT DISTINCT make, model, model_year, ev_type, cafv_eligibility,
+           md5(coalesce(make, '') || '|' || coalesce(model, '') || '|' || coalesce(CAST(model_year AS VARCHAR), '')
+               || '|' || coalesce(ev_type, '') || '|' || coalesce(cafv_eligibility, '')) AS vehicle_key
+    FROM older
+),
+old_locations AS (
+    SELECT DISTINCT md5(coalesce(county, '') || '|' || coalesce(city, '') || '|' || coalesce(state, '') || '|'
+               || coalesce(postal_code, '')) AS location_key
+    FROM older
+)
+SELECT TIMESTAMP '2024-04-01 06:30:00' AS measurement_time, 'ORPHAN_FACT_COUNT' AS metric_name, 'FACT_REGISTRATION' AS table_name,
+       'VEHICLE_KEY' AS column_list, count(*) AS value FROM fact WHERE vehicle_key NOT IN (SELECT vehicle_key FROM old_vehicles)
+UNION ALL SELECT TIMESTAMP '2024-04-01 06:30:00', 'ORPHAN_FACT_COUNT', 'FACT_REGISTRATION', 'LOCATION_KEY', count(*)
+    FROM fact WHERE location_key NOT IN (SELECT location_key FROM old_locations)
+UNION ALL SELECT TIMESTAMP '2024-04-01 06:30:00', 'UNUSED_KEY_COUNT', 'DIM_VEHICLE', 'VEHICLE_KEY', count(*)
+    FROM old_vehicles WHERE vehicle_key NOT IN (SELECT vehicle_key FROM fact)"""

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from voltstack.functions import ratio_half_up
 from voltstack.operators import period_growth
+from voltstack.plans.gold import star_counts
 
 # Dimension column -> synonyms, as declared by the semantic model.
 LOCATION_DIMENSIONS = {
@@ -48,6 +49,12 @@ VEHICLE_DIMENSIONS = {
     "range_is_researched": ["has_range_data"],
     "vehicle_key": [],
 }
+FACT_DIMENSIONS = {
+    "registration_key": [],
+    "dol_vehicle_id": [],
+    "vin_prefix": [],
+    "utility_key": [],
+}
 REFUSED = {
     "base_msrp": "base_msrp is almost always missing and is not answered",
     "ingested_at": "ingested_at is pipeline metadata; use model_year for trends",
@@ -60,7 +67,7 @@ def resolve_dimension(name: str) -> str:
     key = name.strip().lower()
     if key in REFUSED:
         raise ValueError(REFUSED[key])
-    for dims in (VEHICLE_DIMENSIONS, LOCATION_DIMENSIONS):
+    for dims in (VEHICLE_DIMENSIONS, LOCATION_DIMENSIONS, FACT_DIMENSIONS):
         for col, syns in dims.items():
             if key == col or key in [s.lower() for s in syns]:
                 return col
@@ -113,6 +120,42 @@ def semantic_query(
     return out.orderBy(*[F.col(d).asc_nulls_last() for d in dims]) if dims else out
 
 
+@dataclass(frozen=True)
+class ModelRequest:
+    """A question in the model's terms: up to two grouping dimensions, filters, and whether all states count."""
+
+    dimensions: tuple[str, ...] = ()
+    filters: dict = field(default_factory=dict)
+    all_states: bool = False
+
+
+def model_requests(fact: DataFrame, vehicles: DataFrame, locations: DataFrame, requests: Sequence[ModelRequest]) -> DataFrame:
+    """Registrations for each request: ``request_no`` from 1, ``group_1``, ``group_2``, ``answered``, ``registrations``.
+
+    The fact is counted by the dimension keys and by those of its own columns that the request
+    names, before it meets the dimensions. A request for something that the model refuses gives
+    one row that says so; an unknown name raises an error.
+    """
+    answers = []
+    for number, request in enumerate(requests, 1):
+        named = [*request.dimensions, *request.filters]
+        refused = any(name.strip().lower() in REFUSED for name in named)
+        if refused:
+            found = fact.sparkSession.range(1).withColumn("registrations", F.lit(None).cast("bigint"))
+            groups = []
+        else:
+            columns = [resolve_dimension(name) for name in named]
+            groups = columns[: len(request.dimensions)]
+            star = star_counts(fact, vehicles, locations, wa_only=False, keep=[c for c in FACT_DIMENSIONS if c in columns])
+            found = semantic_query(star, list(dict.fromkeys(groups)), filters=request.filters, all_states=request.all_states)
+        texts = [F.col(c).cast("string") for c in groups] + [F.lit(None).cast("string")] * 2
+        answers.append(found.select(
+            F.lit(number).alias("request_no"), texts[0].alias("group_1"), texts[1].alias("group_2"),
+            F.lit(not refused).alias("answered"), "registrations",
+        ))
+    return reduce(DataFrame.unionByName, answers)
+
+
 # -- named queries (Washington star) --------------------------------------
 
 def registrations_by_year(star: DataFrame) -> DataFrame:

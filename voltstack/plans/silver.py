@@ -36,6 +36,8 @@ FIELDS = [
     (24, "census_tract"),
 ]
 POSITION = {name: pos for pos, name in FIELDS}
+# Export metadata: when the source last changed the record, in epoch seconds.
+UPDATED_AT = 5
 
 # Eligibility text that marks a range as not researched (matched in any case).
 NOT_RESEARCHED = "not been researched"
@@ -224,6 +226,33 @@ def superseded_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
+def stale_overwrites(bronze: DataFrame) -> DataFrame:
+    """Vehicles whose current row is older, by the source's own update time, than one delivered before.
+
+    An old extract that is loaded late wins in silver. Each such vehicle is listed with both update
+    times, the files that delivered the two rows, and the columns that the late one set back. Rows
+    without an id, and update times that are no whole number of seconds, are left out.
+    """
+    state = [c for c in SILVER_COLUMNS if c not in ("dol_vehicle_id", "ingested_at")]
+    updated = F.get("row", UPDATED_AT)
+    updated = F.when(updated.rlike(r"^-?\d+$"), updated).try_cast("bigint")
+    rows = positional_rows(bronze, keep=["row"]).where("dol_vehicle_id IS NOT NULL").withColumn("updated", updated)
+    # The greatest struct is the row that comes first in the order of its fields; vehicles with many rows shrink before the shuffle.
+    latest = F.struct(*LATEST_FIRST, "updated", *state)
+    freshest = F.when(F.col("updated").isNotNull(), F.struct("updated", *LATEST_FIRST, *state))
+    both = rows.groupBy("dol_vehicle_id").agg(F.max(latest).alias("now"), F.max(freshest).alias("fresh"))
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    changed = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"fresh.{c}")), F.lit(c)) for c in state]
+    return both.where("now.updated < fresh.updated").select(
+        "dol_vehicle_id",
+        F.timestamp_add("SECOND", F.col("now.updated"), start).alias("current_updated_at"),
+        F.timestamp_add("SECOND", F.col("fresh.updated"), start).alias("fresh_updated_at"),
+        F.col("now.file_name").alias("current_file_name"),
+        F.col("fresh.file_name").alias("fresh_file_name"),
+        F.concat_ws(", ", *changed).alias("changed_columns"),
+    )
+
+
 def quarantine_count(bronze: DataFrame) -> DataFrame:
     """Flattened rows, distinct non-NULL vehicle ids, and their difference (one pass)."""
     ids = exploded_rows(bronze).select(F.get(F.col("row"), POSITION["dol_vehicle_id"]).alias("id"))
