@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from tests.builders import bronze, envelope, record, ts
 from voltstack.plans import daily, gold, silver
-from voltstack.sources import Warehouse, new_documents, publish_views, read_landing
-from voltstack.streaming import continuous_refresh, landed_files, metrics_on_change_stream, silver_stream_upsert, state
-from voltstack.streaming.ingest import ingest_new_files_stream, streamed_bronze
+from voltstack.sources import STAGE_SCHEMA, Warehouse, new_documents, publish_views, read_landing
+from voltstack.streaming import continuous_refresh, landed_files, listed_files, metrics_on_change_stream, silver_stream_upsert, state
+from voltstack.streaming.ingest import ingest_new_files_stream
 from voltstack.streaming.metrics import logged_measurements, measure_loads
 
 TIME = "2024-04-01 06:30:00"
@@ -33,14 +34,14 @@ def test_late_files_known_paths_and_names_with_spaces(spark, scratch):
     landing, day = os.path.join(scratch, "landing"), 86_400
     wh, ckpt = Warehouse(spark, os.path.join(scratch, "wh")), os.path.join(scratch, "ckpt")
     put(landing, "d/a.json", envelope(record("1")), 1_700_000_000)
-    ingest_new_files_stream(spark, landing, wh, ckpt).awaitTermination()
+    ingest_new_files_stream(landed_files(spark, landing), wh, ckpt).awaitTermination()
     put(landing, "d/new+b c%.json", envelope(record("2")), 1_700_000_000 + 30 * day)
-    ingest_new_files_stream(spark, landing, wh, ckpt).awaitTermination()
+    ingest_new_files_stream(landed_files(spark, landing), wh, ckpt).awaitTermination()
     put(landing, "d/late.json", envelope(record("3")), 1_700_000_000 + day)
     put(landing, "d/a.json", envelope(record("4")), 1_700_000_000 + 41 * day)
-    ingest_new_files_stream(spark, landing, wh, ckpt).awaitTermination()
-    rows = {r.file_name: r for r in streamed_bronze(wh).collect()}
-    assert len(rows) == streamed_bronze(wh).count() == 3
+    ingest_new_files_stream(landed_files(spark, landing), wh, ckpt).awaitTermination()
+    rows = {r.file_name: r for r in daily.bronze(wh).collect()}
+    assert len(rows) == daily.bronze(wh).count() == 3
     assert set(rows) == {"d/a.json", "d/new+b c%.json", "d/late.json"}
     assert "\"1\"" in rows["d/a.json"].raw_record
     assert rows["d/late.json"].ingested_at == rows["d/new+b c%.json"].ingested_at  # time never falls
@@ -138,3 +139,39 @@ def test_metric_stream_measures_orphans_without_a_fact_table(spark, sf0001, monk
     monkeypatch.setattr(metrics.quality, "orphan_fact_count", lambda fact, vehicles: count(fact, vehicles.limit(0)))
     rows = jobs.metrics_on_change_stream(spark, sf0001).where("metric_name = 'ORPHAN_FACT_COUNT'").collect()
     assert rows and all(r.value > 0 for r in rows)
+
+
+def test_streamed_files_keep_their_exact_times_and_share_bronze(spark, scratch):
+    """Files that come in two parts of the table, the later one with an older time; then a known path again."""
+    def land(part, rows):
+        spark.createDataFrame(rows, STAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/stage/part={part}")
+
+    wh, ckpt = Warehouse(spark, f"{scratch}/wh"), f"{scratch}/ckpt"
+    times = [dt.datetime(2024, 3, 30, 4, 2, 16, 657277), dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 31)]
+    doc = envelope(record("1"))
+    for part, rows in enumerate([
+        [("a.json", 1, times[0], doc), ("b.txt", 1, times[2], "x")],
+        [("late.json", 1, times[1], f"{doc}\n\n{doc}"), ("empty.json", 0, times[1], "")],
+        [("a.json", 1, times[2], f"{doc}\n{doc}")],
+    ]):
+        land(part, rows)
+        files = listed_files(spark, f"{scratch}/stage/*")
+        ingest_new_files_stream(files, wh, ckpt).awaitTermination()
+        ingest_new_files_stream(files, wh, ckpt).awaitTermination()
+    got = sorted((r.file_name, r.file_row_number, r.ingested_at) for r in daily.bronze(wh).collect())
+    assert got == [("a.json", 1, times[0]), ("late.json", 1, times[0]), ("late.json", 2, times[0])]
+    assert daily.ingest(wh, spark.read.parquet(f"{scratch}/stage/part=1"), "b", "2024-04-01 00:00:00").count() == 0
+
+
+def test_a_finished_refresh_is_logged_once(spark, scratch, monkeypatch):
+    """The same micro-batch comes again after it was finished."""
+    applied = []
+    writer = type(spark.readStream.schema(STAGE_SCHEMA).parquet(scratch).writeStream)
+    monkeypatch.setattr(writer, "foreachBatch", lambda self, f: (applied.append(f), self)[1])
+    monkeypatch.setattr(writer, "start", lambda self: None)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    continuous_refresh(listed_files(spark, scratch), wh, f"{scratch}/ckpt", "2024-04-01 06:30:00")
+    batch = spark.createDataFrame([("a.json", 1, dt.datetime(2024, 3, 30), envelope(record("1")))], STAGE_SCHEMA)
+    for _ in range(2):
+        applied[0](batch, 0)
+        assert daily.metric_log(wh).count() == 9 and daily.refresh_log(wh).count() == 7

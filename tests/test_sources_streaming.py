@@ -217,7 +217,7 @@ def test_register_external_replaces_only_external_tables(spark, scratch):
 
 
 def test_landing_stream_ignores_known_paths_and_other_files(spark, scratch):
-    from voltstack.streaming.ingest import ingest_new_files_stream, streamed_bronze
+    from voltstack.streaming.ingest import ingest_new_files_stream, landed_files
 
     landing = os.path.join(scratch, "landing")
     os.makedirs(os.path.join(landing, "day1"))
@@ -235,14 +235,14 @@ def test_landing_stream_ignores_known_paths_and_other_files(spark, scratch):
     put("day1/part.json.tmp", '{"data": [', 1_700_000_030)
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     ckpt = os.path.join(scratch, "ckpt")
-    ingest_new_files_stream(spark, landing, wh, ckpt).awaitTermination()
-    first = streamed_bronze(wh).collect()
+    ingest_new_files_stream(landed_files(spark, landing), wh, ckpt).awaitTermination()
+    first = daily.bronze(wh).collect()
     assert sorted((r.file_name, r.file_row_number) for r in first) == [("day1/a.json", 1), ("day1/a.json", 2)]
     # The known path changes and a new file lands; only the new file is loaded.
     put("day1/a.json", envelope(record("9")), 1_700_000_100)
     put("day2/b.json", envelope(record("3")), 1_700_000_200)
-    ingest_new_files_stream(spark, landing, wh, ckpt).awaitTermination()
-    rows = streamed_bronze(wh).collect()
+    ingest_new_files_stream(landed_files(spark, landing), wh, ckpt).awaitTermination()
+    rows = daily.bronze(wh).collect()
     assert sorted((r.file_name, r.file_row_number) for r in rows) == [
         ("day1/a.json", 1), ("day1/a.json", 2), ("day2/b.json", 1)
     ]

@@ -19,7 +19,6 @@ from voltstack import DEFAULT_AS_OF
 from voltstack.operators import labelled_counts
 from voltstack.plans import audit, daily, gold, insights, monitoring, quality, semantic, silver
 from voltstack.sources import (
-    STAGE_SCHEMA,
     Warehouse,
     default_root,
     publish_views as _publish_views,
@@ -601,6 +600,20 @@ def _stream_dirs(wh: Warehouse) -> str:
     return f"{wh.root}/_checkpoints"
 
 
+def _landed(tables_dir: str) -> str:
+    """The table of landed files is itself read as a stream; the pattern fits a file and a folder."""
+    return f"{tables_dir.rstrip('/')}/stage_files.parquet*"
+
+
+def ingest_new_files_stream(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """Stream the landed files into an empty bronze table; its rows afterwards."""
+    from voltstack.streaming import ingest_new_files_stream as run, listed_files
+
+    wh = _warehouse(spark, "ingest_stream")
+    run(listed_files(spark, _landed(tables_dir)), wh, checkpoint or f"{_stream_dirs(wh)}/ingest").awaitTermination()
+    return daily.bronze(wh)
+
+
 def silver_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the bronze table into silver with upserts; returns silver after the stream ends."""
     from voltstack.streaming import silver_stream_upsert as run
@@ -627,15 +640,13 @@ def continuous_refresh(spark: SparkSession, tables_dir: str, checkpoint: str | N
 
     With the ``checkpoint`` of an earlier run only table files that came since are read.
     """
-    from voltstack.streaming import continuous_refresh as run
-    from voltstack.streaming.ingest import ANY_AGE
+    from voltstack.streaming import continuous_refresh as run, listed_files
 
     wh = _warehouse(spark, "continuous_refresh")
     _attach(wh, tables_dir, "ev_raw", "bronze", "ev_raw")
     daily.catch_up_refresh(wh, DEFAULT_AS_OF)
     _publish_views(spark, {m: wh.current_path("gold", m) for m in gold.VIEW_NAMES}, gold.VIEW_NAMES)
-    # The table of landed files is itself read as a stream; the pattern fits a file and a folder.
-    files = spark.readStream.schema(STAGE_SCHEMA).option("maxFileAge", ANY_AGE).parquet(f"{tables_dir.rstrip('/')}/stage_files.parquet*")
+    files = listed_files(spark, _landed(tables_dir))
     run(files, wh, checkpoint or f"{_stream_dirs(wh)}/refresh", DEFAULT_AS_OF).awaitTermination()
     return spark.table(gold.VIEW_NAMES["mart_county_adoption"])
 

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from voltstack.sources.buckets import read_buckets
 
 WAREHOUSE_CONF = "voltstack.warehouse.dir"
+# What streams add to a log lies in a folder of the log's name with this ending.
+STREAMED = "_stream"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -172,8 +174,10 @@ class Warehouse:
         writer.parquet(self.table_dir(layer, name))
 
     def read_log(self, layer: str, name: str, schema: str) -> DataFrame:
+        """All rows of a log, including those that streams wrote to ``<name>_stream`` once for each micro-batch."""
         own = self.table_dir(layer, name)
         paths = [*self.attached.get((layer, name), []), *([own] if path_exists(self.spark, own) else [])]
+        paths += self.epoch_paths(layer, f"{name}{STREAMED}")
         if not paths:
             return self.spark.createDataFrame([], schema)
         parts = [self.spark.read.schema(schema).parquet(p) for p in paths]

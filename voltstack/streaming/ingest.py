@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltstack.functions import batch_id_for
-from voltstack.sources import BRONZE_SCHEMA, Warehouse, split_documents
+from voltstack.plans import daily
+from voltstack.sources import STAGE_SCHEMA, Warehouse, json_files
 from voltstack.sources.landing import qualified_path
-from voltstack.sources.bronze import checked_document
 
-STREAM_TABLE = "ev_raw_stream"
 CLOCK_TABLE = "ev_raw_stream_clock"
 # The file source would otherwise skip files a week older than the newest, and forget known paths.
 ANY_AGE = "36500d"
@@ -45,69 +45,41 @@ def _relative(root: str) -> Column:
 
 
 def landed_files(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
-    """:func:`landing_stream` as ``file_path`` (relative to the folder) and ``content``."""
+    """:func:`landing_stream` as ``file_path`` (relative to the folder), ``modified_at`` and ``content``."""
     root = qualified_path(spark, landing_dir).rstrip("/") + "/"
-    return landing_stream(spark, landing_dir, max_files).select(_relative(root).alias("file_path"), "content")
+    return landing_stream(spark, landing_dir, max_files).select(
+        _relative(root).alias("file_path"), F.col("modified").cast("timestamp_ntz").alias("modified_at"), "content"
+    )
 
 
-def _documents(batch: DataFrame, root: str) -> DataFrame:
-    rel = _relative(root)
-    files = batch.where(rel.endswith(".json")).select(rel.alias("file_path"), "content")
-    docs = split_documents(files)
-    return docs.select(
-        checked_document(batch.sparkSession).alias("raw_record"),
-        F.col("file_path").alias("file_name"),
-        "file_row_number",
-    )
+def listed_files(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
+    """A stored table of landed files as a stream of its rows; files added to the table later follow."""
+    reader = spark.readStream.schema(STAGE_SCHEMA).option("maxFileAge", ANY_AGE)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(location)
 
 
-def ingest_new_files_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    wh: Warehouse,
-    checkpoint: str,
-    max_files: int | None = 64,
-):
-    """Load each new ``.json`` file of the landing folder into bronze exactly once.
-
-    Runs with ``availableNow`` (process what has landed, then stop). Every
-    document of a micro-batch gets the micro-batch time - the newest
-    modification time among all files taken so far, so it never falls when a
-    file lands late - and a batch id naming it. Each
-    micro-batch writes to its own folder in a fresh attempt sub-folder and is
-    skipped when a committed attempt exists, so a restart neither loses nor
-    repeats rows. With a fixed ``max_files`` the split into micro-batches, and
-    therefore every row, is the same after a stop and restart.
+def ingest_new_files_stream(files: DataFrame, wh: Warehouse, checkpoint: str):
+    """Load each new ``.json`` file of a stream of landed files into bronze exactly once.
+
+    ``files`` has ``file_path``, ``modified_at`` and ``content``, as from :func:`landed_files` or
+    :func:`listed_files`. The query takes what has landed, then stops. Documents join the bronze table of
+    the daily job, and paths that are in it are skipped, so a repeated micro-batch adds nothing. Every document gets the
+    time of its micro-batch: the newest modification time among all ``.json`` files taken so far,
+    which never falls when a file lands late. The batch id names the micro-batch. With a fixed
+    number of files in each, every row is the same after a stop and restart.
     """
-    root = qualified_path(spark, landing_dir).rstrip("/") + "/"
+    clock = f"{CLOCK_TABLE}_{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if wh.epoch_path("bronze", STREAM_TABLE, epoch) or not batch.take(1):
+        batch = json_files(batch)
+        if not batch.take(1):
             return
-        # The micro-batch time: one value per micro-batch, kept for those after it.
-        times = batch.select(F.col("modified").cast("timestamp_ntz").alias("t"))
-        earlier = wh.read_epochs("bronze", CLOCK_TABLE, "t timestamp_ntz", before=epoch)
-        wh.write_epoch(times.unionByName(earlier).agg(F.max("t").alias("t")), "bronze", CLOCK_TABLE, epoch)
-        when = wh.spark.read.parquet(wh.epoch_path("bronze", CLOCK_TABLE, epoch)).first()[0]
-        t = F.lit(when).cast("timestamp_ntz")
-        rows = _documents(batch, root).select(
-            "raw_record",
-            "file_name",
-            "file_row_number",
-            t.alias("ingested_at"),
-            F.concat(batch_id_for(t), F.lit(f"_{epoch}")).alias("batch_id"),
-        )
-        wh.write_epoch(rows, "bronze", STREAM_TABLE, epoch)
-
-    return (
-        landing_stream(spark, landing_dir, max_files)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
+        # One value for each micro-batch, kept for those after it.
+        earlier = wh.read_epochs("bronze", clock, "t timestamp_ntz", before=epoch)
+        newest = batch.select(F.col("modified_at").alias("t")).unionByName(earlier).agg(F.max("t").alias("t"))
+        when = str(wh.spark.read.parquet(wh.write_epoch(newest, "bronze", clock, epoch)).first()[0])
+        daily.ingest(wh, batch, f"{daily.batch_name(wh.spark, when)}_{epoch}", when)
 
-def streamed_bronze(wh: Warehouse) -> DataFrame:
-    """All bronze rows loaded by the stream (committed micro-batches only)."""
-    return wh.read_epochs("bronze", STREAM_TABLE, BRONZE_SCHEMA)
+    return files.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

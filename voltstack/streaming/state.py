@@ -16,7 +16,7 @@ from voltstack.sources import BRONZE_SCHEMA, Warehouse, merged_buckets, read_buc
 
 STATE_LAYER = "silver"
 STATE_TABLE = "registrations_state"
-REFRESH_TABLE = "stream_refresh_log"
+REFRESH_TABLE = "refresh_log_stream"
 
 
 def committed(wh: Warehouse, epoch: int) -> bool:
