@@ -109,6 +109,24 @@ def test_licences_in_other_words_than_the_templates(spark):
     assert got == {i: family for i, (_, family) in enumerate(lines) if family}
 
 
+def test_names_in_passing_are_no_notices_and_broken_lines_are_joined(spark):
+    lines = [
+        ("Le GPL est un carburant moins cher", None),
+        ("CC0 is a protein", None),
+        ("This program is licensed under the GNU General", "GPL"),
+        (" * Public License, version 3", None),
+        ("Some words in between", None),
+        ("Released under the", "MIT"),
+        ("MIT", None),
+        ("License.", None),
+        ("Shared under the terms of the Quux Community License and nothing else", "unknown"),
+    ]
+    docs = spark.createDataFrame([(1, "\n".join(line for line, _ in lines))], "doc_id long, text string")
+    found = licences.train(docs).find(docs).collect()
+    assert {r.paragraph: r.family for r in found} == {i: family for i, (_, family) in enumerate(lines) if family}
+    assert len({r.confidence for r in found}) == len(found) and all(0.5 < r.confidence < 1 for r in found)
+
+
 def test_samples_of_very_large_tables_are_not_empty():
     """A share of less than one in a million rows is still taken."""
 

@@ -1,64 +1,76 @@
-"""Find licence notices: patterns say which licences a paragraph names, a classifier decides between them.
-
-A notice counts by the words that identify its licence ('MIT' with 'License', 'Apache-2.0'
-after an SPDX tag), however the rest is worded. If a paragraph names several licences, a
-logistic regression over hashed word n-grams picks the likeliest. It is trained on notices
-made from the templates below, with words lost, added and renumbered, against paragraphs of
-the corpus itself and notices cut so short that they say nothing. How often the pick is
-right at a given probability is learned from examples kept aside. Paragraphs that speak of
-a licence without naming a known one are of unknown licence.
+"""Find licence notices: a trained classifier names the licence of a paragraph, templates confirm it.
+
+Patterns only pick the paragraphs that are worth judging. A logistic regression over hashed
+words and word pairs then tells the licence families, notices of other licences ('unknown') and
+ordinary text apart. It is trained on notices made from the templates below, against ordinary
+paragraphs of the corpus and sentences that mention a licence's name in passing. How often
+it is right at a given probability is learned from examples kept aside. A family counts
+only if the paragraph also holds the telling words of one of the family's templates.
 """
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from functools import reduce
 from operator import or_
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstack.llm.samples import fold, sampled
 from voltstack.llm.storage import written
 
-# Usual notices of each licence family, to train on.
-TEMPLATES = {
-    "AGPL": ["Licensed under the GNU Affero General Public License, version 3"],
-    "Apache": ["Licensed under the Apache License, Version 2.0", "Distributed under the terms of the Apache License"],
-    "BSD": [
-        "Released under the BSD License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    ],
-    "CC0": ["Dedicated to the public domain under CC0", "Released under the Creative Commons Zero public domain dedication"],
-    "CC-BY": ["Licensed under CC BY 4.0", "Licensed under a Creative Commons Attribution License"],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0", "Licensed under a Creative Commons Attribution NonCommercial License"],
-    "CC-BY-NC-ND": ["Licensed under CC BY-NC-ND 4.0", "Licensed under a Creative Commons Attribution NonCommercial NoDerivatives License"],
-    "CC-BY-NC-SA": ["Licensed under CC BY-NC-SA 4.0", "Licensed under a Creative Commons Attribution NonCommercial ShareAlike License"],
-    "CC-BY-ND": ["Licensed under CC BY-ND 4.0", "Licensed under a Creative Commons Attribution NoDerivatives License"],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0", "Licensed under a Creative Commons Attribution ShareAlike License"],
-    "EPL": ["Made available under the terms of the Eclipse Public License 2.0"],
-    "GPL": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "You can redistribute it and/or modify it under the terms of the GNU General Public License",
-    ],
-    "ISC": ["Released under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose"],
-    "LGPL": ["Licensed under the GNU Lesser General Public License, version 2.1"],
-    "MIT": [
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ],
-    "MPL": ["Subject to the terms of the Mozilla Public License, version 2.0"],
+# How notices name each licence family.
+TITLES = {
+    "AGPL": ["GNU Affero General Public License", "AGPL-3.0", "AGPLv3", "GNU AGPL"],
+    "Apache": ["Apache License", "Apache-2.0", "Apache License, Version 2.0", "Apache 2.0 license"],
+    "BSD": ["BSD License", "BSD 3-Clause License", "BSD-3-Clause", "BSD"],
+    "CC0": ["CC0", "CC0 1.0", "Creative Commons Zero public domain dedication"],
+    "CC-BY": ["CC BY 4.0", "CC-BY", "Creative Commons Attribution License"],
+    "CC-BY-NC": ["CC BY-NC 4.0", "CC-BY-NC", "Creative Commons Attribution NonCommercial License"],
+    "CC-BY-NC-ND": ["CC BY-NC-ND 4.0", "CC-BY-NC-ND", "Creative Commons Attribution NonCommercial NoDerivatives License"],
+    "CC-BY-NC-SA": ["CC BY-NC-SA 4.0", "CC-BY-NC-SA", "Creative Commons Attribution NonCommercial ShareAlike License"],
+    "CC-BY-ND": ["CC BY-ND 4.0", "CC-BY-ND", "Creative Commons Attribution NoDerivatives License"],
+    "CC-BY-SA": ["CC BY-SA 4.0", "CC-BY-SA", "Creative Commons Attribution ShareAlike License"],
+    "EPL": ["Eclipse Public License", "EPL-2.0", "EPL"],
+    "GPL": ["GNU General Public License", "GPL-3.0", "GPLv3", "GNU GPL", "GPL"],
+    "ISC": ["ISC License", "ISC"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "LGPL-2.1", "LGPLv3", "LGPL"],
+    "MIT": ["MIT License", "MIT"],
+    "MPL": ["Mozilla Public License", "MPL-2.0", "MPL"],
+}
+# Sentences that stand for a licence without its title.
+SENTENCES = {
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose"],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "reserved": ["All rights reserved"],
 }
-UNKNOWN = "unknown"
-VARIANTS = 40
+# What notices say around a title.
+CARRIERS = [
+    "Released under the {}", "Released under {}", "Licensed under the {}", "Licensed under {}", "License: {}",
+    "Distributed under the terms of the {}", "Distributed under the {}", "Available under the {}", "Published under the {}",
+    "Subject to the terms of the {}", "Use is governed by the {}", "SPDX-License-Identifier: {}", "Shared as {}",
+    "Dedicated to the public domain under {}", "You can redistribute it and/or modify it under the terms of the {}",
+    "{} applies", "{}, licensed", "{}",
+]
+# Titles of licences outside the families; the first word is made up.
+OTHER_TITLES = ["{} License", "{} Public License", "{} Community License", "{} Software License", "{}"]
+# Ordinary mentions: a driving licence, a name that means something else.
+MENTIONS = ["license", "licence", "permission", "rights", "reserved", "released under", "available under", "distributed", "public domain"]
+FAMILIES = sorted({*TITLES, *SENTENCES})
+UNKNOWN, ORDINARY = "unknown", "ordinary"
+VARIANTS = 8
 MAX_PARAGRAPHS = 3_000
 FEATURES = 1 << 13
+WORD = re.compile(r"[a-z]+[0-9]?")
+# Share of a template's telling weight that a paragraph must hold.
+CONFIRMED = 0.75
 
 # 'licence-free' and the like are no licences.
 LICENCE = r"licen[cs](?:e|es|ed|ing)(?![\w-])"
@@ -87,7 +99,7 @@ def _commons(*limits: tuple[str, str]) -> str:
 
 
 NC, ND, SA = ("nc", "non-?commercial"), ("nd", "no-?deriv(?:ative)?s?(?: works)?"), ("sa", "share-?alike")
-# What identifies each family in lower-case text.
+# Paragraphs worth judging: those that hold a family's name in lower-case text ...
 NAMES = {
     "AGPL": r"\bagpl|\baffero\b.{0,20}licen[cs]e",
     "Apache": _named("apache") + r"|\bapache-2\.0\b",
@@ -107,7 +119,7 @@ NAMES = {
     "MPL": _named("mpl") + r"|\bmpl-\d|mozilla public licen[cs]e",
     "reserved": r"all rights (?:are )?reserved",
 }
-# Speaks of a licence, whichever it is.
+# ... or speak of a licence, whichever it is.
 LICENCE_LIKE = "|".join([
     r"spdx-licen[cs]e-identifier",
     r"\blicen[cs]ed under\b",
@@ -126,32 +138,71 @@ HINTS = (
 
 
 def examples(seed: int = 0) -> list[tuple[str, str]]:
-    """Made-up notices ``(text, family)`` from the templates, cut ones as unknown."""
+    """Made-up paragraphs ``(text, family)``: notices, notices of other licences, and mentions in passing."""
     rng, rows = random.Random(seed), []
-    for family, texts in TEMPLATES.items():
-        for text in texts:
-            for _ in range(VARIANTS):
-                words = [re.sub(r"\d", lambda _: str(rng.randint(1, 4)), w) for w in text.split()]
-                held = [w for w in words if rng.random() > 0.05]
-                around = [f"w{rng.randint(0, 999)}" for _ in range(rng.choice([0, 0, 2, 6]))]
-                at = rng.randint(0, len(around))
-                rows.append((" ".join([*around[:at], *held, *around[at:]]), family))
-                few = rng.sample(words, max(1, len(words) // 4))
-                rows.append((" ".join([*around, *few, *around]), UNKNOWN))
+
+    def filler(*lengths: int) -> list[str]:
+        return [f"w{rng.randint(0, 999)}" for _ in range(rng.choice(lengths))]
+
+    def add(text: str, family: str) -> None:
+        text = re.sub(r"\d", lambda _: str(rng.randint(1, 4)), text) if family != "CC0" else text
+        also = ["All rights reserved."] if family != "reserved" and rng.random() < 0.1 else []
+        rows.append((" ".join([*filler(0, 0, 2, 6), *also, text, *filler(0, 0, 2, 6)]), family))
+
+    for _ in range(VARIANTS):
+        for carrier in CARRIERS:
+            for family, titles in TITLES.items():
+                for title in titles:
+                    if carrier != "{}" or " " in title:
+                        add(carrier.format(title), family)
+            for title in OTHER_TITLES:
+                if carrier != "{}" or " " in title:
+                    for _ in range(4):
+                        add(carrier.format(title.format(" ".join(filler(1, 1, 2)))), UNKNOWN)
+        for family, texts in SENTENCES.items():
+            for text in texts * len(CARRIERS):
+                add(text, family)
+        for mention in [*MENTIONS, *(title for titles in TITLES.values() for title in titles if re.fullmatch(r"\w+", title))]:
+            for _ in range(6):
+                rows.append((" ".join([*filler(0, 1, 4), mention, *filler(2, 3, 6, 9)]), ORDINARY))
     return rows
 
 
+def templates() -> list[tuple[str, dict[str, float]]]:
+    """For each title and sentence its family and words, a word weighing more the fewer families use it."""
+    texts = [(f, set(WORD.findall(t.lower()))) for part in (TITLES, SENTENCES) for f, ts in part.items() for t in ts]
+    users = {w: len({f for f, words in texts if w in words}) for _, words in texts for w in words}
+    return [(f, {w: math.log(1 + len(FAMILIES) / users[w]) for w in sorted(words)}) for f, words in texts]
+
+
+def _phrase_breaks() -> str:
+    """Pattern of a line break between two neighbouring words of a title or carrier, with the rest of the second line."""
+    texts = [*(t for ts in TITLES.values() for t in ts), *(c.replace("{}", "") for c in CARRIERS), *(t for ts in SENTENCES.values() for t in ts)]
+    follow: dict[str, set[str]] = {"under": {"the"}, "the": {ts[0].split()[0].lower() for ts in TITLES.values()}}
+    for text in texts:
+        words = re.findall(r"[a-z]+", text.lower())
+        for a, b in zip(words, words[1:]):
+            follow.setdefault(a, set()).add(b)
+    pairs = "|".join(rf"{a}(?=\s*\n[\s#*/;-]*(?:{'|'.join(sorted(bs))})\b)" for a, bs in sorted(follow.items()))
+    return rf"(?i)\b({pairs})(\s*\n[\s#*/;-]*)([^\n]*)"
+
+
 def _grams(text: Column) -> Column:
     """Words and pairs of neighbouring words of a paragraph."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"([a-z]+[0-9]?)"), 1)
+    words = F.regexp_extract_all(F.lower(text), F.lit(f"({WORD.pattern})"), 1)
     pairs = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
     return F.concat(words, F.filter(pairs, lambda p: p.contains(" ")))
 
 
 def paragraphs(df: DataFrame, id_column: str, text: str) -> DataFrame:
-    """The lines of all texts: ``id``, ``paragraph`` (from 0) and ``text``."""
-    lines = F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "text")
-    return df.select(F.col(id_column).alias("id"), lines)
+    """The lines of all texts: ``id``, ``paragraph`` (line number from 0) and ``text``.
+
+    A line that breaks off inside a phrase of a notice takes in the next one, which is then empty.
+    """
+    whole = F.col(text)
+    for _ in range(3):  # each pass joins neighbours, so a notice may span eight lines
+        whole = F.regexp_replace(whole, F.lit(_phrase_breaks()), F.lit("$1 $3$2"))
+    return df.select(F.col(id_column).alias("id"), F.posexplode(F.split(whole, "\n")).alias("paragraph", "text"))
 
 
 def _hinted(text: Column) -> Column:
@@ -160,57 +211,62 @@ def _hinted(text: Column) -> Column:
 
 
 class LicenceModel:
-    """Classifier, calibration and the names of the families."""
+    """Classifier, its calibration and the comparison with templates."""
 
     def __init__(self, spark: SparkSession, others: DataFrame):
         """``others`` has a bounded number of paragraphs (``text``) that are no licence notices."""
         notices = spark.createDataFrame(examples(), "text string, family string")
-        rows = notices.unionByName(others.select("text", F.lit(UNKNOWN).alias("family")))
-        self.families = [*TEMPLATES, UNKNOWN]
-        number = F.array_position(F.array(*map(F.lit, self.families)), F.col("family")) - 1
-        rows = written(rows.select("text", "family", number.cast("double").alias("label"), fold("text").alias("part")).coalesce(2), "notices")
+        rows = notices.unionByName(others.select("text", F.lit(ORDINARY).alias("family")))
+        self.classes = [*FAMILIES, UNKNOWN, ORDINARY]
+        number = F.array_position(F.array(*map(F.lit, self.classes)), F.col("family")) - 1
+        rows = written(rows.select("text", number.cast("double").alias("label"), fold("text").alias("part")).coalesce(2), "notices")
         self.hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
-        learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40)
+        learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60)
         self.model = learner.fit(self._features(rows.where("part < 0.7")))
-        judged = self._pick(rows.where("part >= 0.7").withColumnRenamed("family", "true_family"))
-        judged = judged.withColumn("right", (F.col("true_family") == F.col("family")).cast("double"))
-        self.calibration = IsotonicRegression(featuresCol="highest", labelCol="right", predictionCol="probability_right").fit(judged)
+        judged = self._judged(rows.where("part >= 0.7")).withColumn("right", (F.col("label") == F.col("prediction")).cast("double"))
+        self.odds = VectorAssembler(inputCols=["log_odds"], outputCol="odds")
+        scale = LogisticRegression(featuresCol="odds", labelCol="right", predictionCol="is_right", probabilityCol="p_right", rawPredictionCol="raw_right", regParam=1e-3)
+        self.calibration = scale.fit(self.odds.transform(judged))
 
     def _features(self, df: DataFrame) -> DataFrame:
         return self.hashed.transform(df.withColumn("grams", _grams(F.col("text"))))
 
-    def _pick(self, df: DataFrame) -> DataFrame:
-        """Add ``family``, the likeliest of the licences named, and ``highest``, its share of their probability."""
-        lower = F.lower("text")
-        licences = F.array_compact(F.array(*[F.when(lower.rlike(p), F.lit(f)) for f, p in NAMES.items() if f != "reserved"]))
-        reserved = F.when(lower.rlike(NAMES["reserved"]), F.array(F.lit("reserved"))).otherwise(F.array(F.lit(UNKNOWN)))
-        df = df.withColumn("named", licences).withColumn("named", F.when(F.size("named") > 0, F.col("named")).otherwise(reserved))
+    def _judged(self, df: DataFrame) -> DataFrame:
+        """Add the class ``prediction``, the probabilities of ``each`` class and the ``log_odds`` of the likeliest."""
         df = self.model.transform(self._features(df)).withColumn("each", vector_to_array("probability"))
-        number = {f: i for i, f in enumerate(self.families)}
-        numbers = F.create_map(*[F.lit(x) for pair in number.items() for x in pair])
-        likely = F.transform("named", lambda f: F.struct(F.get("each", F.element_at(numbers, f)).alias("p"), f.alias("family")))
-        df = df.withColumn("likely", likely).withColumn("best", F.array_max("likely"))
-        total = F.aggregate("likely", F.lit(0.0), lambda a, x: a + x["p"])
-        share = F.when(F.col("best.family") == UNKNOWN, F.col("best.p")).otherwise(F.col("best.p") / F.greatest(total, F.lit(1e-300)))
-        return df.withColumn("family", F.col("best.family")).withColumn("highest", share)
+        highest = F.least(F.array_max("each"), F.lit(1 - 1e-9))
+        return df.withColumn("log_odds", F.log(highest / (1 - highest)))
+
+    def _confirmed(self) -> Column:
+        """Whether the paragraph holds the telling words of a template of the ``family`` that was predicted."""
+        def share(words: dict[str, float]) -> Column:
+            held = [F.when(F.array_contains("grams", word), weight).otherwise(0.0) for word, weight in words.items()]
+            return reduce(lambda a, b: a + b, held) / sum(words.values())
+
+        return reduce(or_, [(F.col("family") == family) & (share(words) >= CONFIRMED) for family, words in templates()])
 
     def find(self, df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
         """The licence notices in all texts, one row per paragraph.
 
         Returns the id, ``paragraph`` (line number from 0), ``family`` and ``confidence`` (how
-        likely the family is right). Of several licences in a paragraph, the likeliest is
-        given; 'reserved' only if there is no other. Paragraphs that speak of a licence but
-        name none of the families have the family 'unknown'. Null and empty texts have no
-        notices.
+        likely the classifier is right). Of several licences in a paragraph, the likeliest is
+        given; 'reserved' only if there is no other. Notices of other licences, and those that no
+        template confirms, have the family 'unknown'. Null and empty texts have no notices.
         """
         lines = paragraphs(df.where(_hinted(F.col(text))), id_column, text).where(_hinted(F.col("text")))
-        notices = lines.where(reduce(or_, [F.lower("text").rlike(p) for p in [*NAMES.values(), LICENCE_LIKE]]))
-        found = self.calibration.transform(self._pick(notices))
-        return found.select(F.col("id").alias(id_column), "paragraph", "family", F.col("probability_right").alias("confidence"))
+        candidates = lines.where(reduce(or_, [F.lower("text").rlike(p) for p in [*NAMES.values(), LICENCE_LIKE]]))
+        judged = self.calibration.transform(self.odds.transform(self._judged(candidates)))
+        judged = judged.withColumn("family", F.get(F.array(*map(F.lit, self.classes)), F.col("prediction").cast("int")))
+        p_unknown, p_ordinary = (F.get("each", F.lit(self.classes.index(c))) for c in (UNKNOWN, ORDINARY))
+        unnamed = F.when((F.col("family") != ORDINARY) & (p_unknown >= p_ordinary), UNKNOWN)
+        family = F.when(self._confirmed(), F.col("family")).otherwise(unnamed)
+        confidence = F.get(vector_to_array("p_right"), F.lit(1))
+        found = judged.select(F.col("id").alias(id_column), "paragraph", family.alias("family"), confidence.alias("confidence"))
+        return found.where("family IS NOT NULL")
 
 
 def train(documents: DataFrame, id_column: str = "doc_id", text: str = "text", limit: int = MAX_PARAGRAPHS) -> LicenceModel:
     """Fit a model; its examples of ordinary text are about ``limit`` paragraphs of ``documents`` at most."""
     some = sampled(documents, limit // 3, id_column)
-    lines = paragraphs(some, id_column, text).where(~F.lower("text").rlike(r"licen[cs]|copyright|rights|permi|domain"))
+    lines = paragraphs(some, id_column, text).where(~_hinted(F.col("text")) & ~F.lower("text").rlike("copyright|rights"))
     return LicenceModel(documents.sparkSession, sampled(written(lines, "paragraphs"), limit, "id", "paragraph"))
