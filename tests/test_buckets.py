@@ -6,7 +6,7 @@ import glob
 import os
 
 from tests.builders import bronze, envelope, record, ts
-from voltstack.plans import daily, silver
+from voltstack.plans import daily, gold, silver
 from voltstack.sources import Warehouse
 from voltstack.streaming import state
 
@@ -41,6 +41,30 @@ def test_untouched_buckets_keep_their_files(spark, scratch):
     assert as_text(daily.merge_silver(wh, parts[1])) == as_text(silver.silver_registrations(parts[0].unionByName(parts[1])))
 
 
+def test_gold_follows_changed_buckets(spark, scratch):
+    wh, parts = Warehouse(spark, scratch), loads(spark)
+    back = bronze(spark, [(envelope(record("7", county="C2"), record("8", state="OR")), "e.json", 1, ts("2024-01-04 06:00:00"), "b4")])
+    daily.refresh_silver(wh, parts[0])
+    daily.refresh_changed_gold(wh, "2024-01-05 06:00:00")  # silver has no buckets yet
+
+    def check():
+        counts = {r.table_name: r.row_count for r in daily.refresh_changed_gold(wh, "2024-01-05 06:00:00").collect()}
+        for name, expected in gold.build_gold(daily.current_silver(wh)).items():
+            stored = wh.read("gold", name)
+            assert stored.columns == expected.columns
+            assert as_text(stored) == as_text(expected), name
+            assert counts[name] == stored.count()
+
+    for part in (parts[1], parts[2], back):  # the county "Moved" comes and goes
+        daily.merge_silver(wh, part)
+        check()
+    paths = wh.version_paths("gold", "fact_registration")
+    assert [len(glob.glob(f"{path}/*_of_*")) for path in paths] == [0, 16, 2, 2]
+    # A fact table that was replaced as a whole is put back into buckets.
+    wh.replace(wh.read("gold", "fact_registration").limit(5), "gold", "fact_registration")
+    check()
+
+
 def test_stream_state_in_buckets(spark, scratch):
     parts = loads(spark)
     for epoch, part in enumerate([*parts, bronze(spark, [(envelope(), "e.json", 1, ts("2024-01-04 06:00:00"), "b4")])]):

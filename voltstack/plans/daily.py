@@ -7,6 +7,7 @@ Table layout under the warehouse root:
 * ``silver/registrations``          versioned, in buckets of the vehicle id; a load writes
                                     those it touches. Stores the delivery-order columns
 * ``gold/<table>``                  fact, dimensions and marts, versioned
+* ``gold/<name>_parts``             what each silver bucket adds to dimensions and star
 * ``governance/pipeline_audit``     append-only reconciliation log
 * ``governance/dq_metric_log``      append-only metric log
 * ``governance/refresh_log``        append-only refresh history
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from voltstack.functions import batch_id_for
 from voltstack.plans import audit, gold, monitoring, quality, silver
 from voltstack.sources import BRONZE_SCHEMA, Warehouse, follow_marts, merged_buckets, new_documents
+from voltstack.sources.buckets import bucket_of, current_buckets, read_buckets
 
 GOLD_TABLES = [
     "fact_registration",
@@ -41,14 +43,14 @@ GOLD_TABLES = [
 ]
 
 
-def write_tables(wh: Warehouse, layer: str, frames: dict[str, DataFrame], parallel: int = 4) -> dict[str, int]:
+def write_tables(wh: Warehouse, layer: str, frames: dict[str, DataFrame], parallel: int = 4, partition_by: str | None = None) -> dict[str, int]:
     """Write independent tables as concurrent Spark jobs; returns rows written per table.
 
     Small tables use a fraction of the task slots each; submitting them together
     keeps the cluster busy instead of waiting for each write in turn.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
-        futures = {name: pool.submit(wh.replace_counted, df, layer, name) for name, df in frames.items()}
+        futures = {name: pool.submit(wh.replace_counted, df, layer, name, partition_by) for name, df in frames.items()}
         return {name: f.result()[1] for name, f in futures.items()}
 
 
@@ -190,7 +192,7 @@ def catch_up_refresh(wh: Warehouse, as_of) -> DataFrame:
     late = _loads(bronze(wh), waiting, "left_semi")
     merge_silver(wh, late)
     wh.append(waiting, "silver", "merged_loads")
-    gold_refresh(wh, current_silver(wh), as_of)
+    refresh_changed_gold(wh, as_of)
 
     version = ["dol_vehicle_id", *silver.LATEST_FIRST]
     # Parsed once; only the narrow columns are stored.
@@ -220,17 +222,53 @@ def gold_refresh(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
     # counted once from the tables just written.
     counted = write_tables(wh, "gold", gold.build_base(silver_version))
     fact, vehicles, locations = (wh.read("gold", t) for t in ("fact_registration", "dim_vehicle", "dim_location"))
-    star = gold.star_counts(fact, vehicles, locations).checkpoint()
-    counted |= write_tables(wh, "gold", gold.build_marts(star))
-    follow_marts(wh, gold.VIEW_NAMES)
-    counts = [(name, counted[name]) for name in GOLD_TABLES]
-    spark = silver_version.sparkSession
-    out = spark.createDataFrame(counts, "table_name string, row_count bigint")
     newest = fact.agg(F.max("ingested_at")).first()[0]
+    return _refresh_marts(wh, gold.star_counts(fact, vehicles, locations), counted, newest, as_of)
+
+
+def _refresh_marts(wh: Warehouse, star: DataFrame, counted: dict[str, int], newest, as_of) -> DataFrame:
+    """Write the marts, and log and return the row counts of all gold tables; ``counted`` has those of the others."""
+    counted = counted | write_tables(wh, "gold", gold.build_marts(star.checkpoint()))
+    follow_marts(wh, gold.VIEW_NAMES)
+    out = wh.spark.createDataFrame([(name, counted[name]) for name in GOLD_TABLES], "table_name string, row_count bigint")
     wh.append(monitoring.refresh_records(out, as_of, newest), "governance", "refresh_log")
     return out
 
 
+def refresh_changed_gold(wh: Warehouse, as_of) -> DataFrame:
+    """:func:`gold_refresh` over the current silver that reads only the buckets changed since the last one.
+
+    Each silver bucket has its own part of the fact table and its own counts and maxima. Those of
+    changed buckets are written anew; dimensions and marts are put together from all of them, so a
+    group whose last vehicle left disappears. The ledger of covered silver versions is appended
+    last: after a stop, the same buckets are written again. Silver that is not in buckets yet, as
+    after a rebuild, gives a full refresh.
+    """
+    writes = wh.version_paths("silver", "registrations")
+    known = current_buckets(wh.spark, writes)
+    if known is None:
+        return gold_refresh(wh, current_silver(wh), as_of)
+    total, folders = known
+    versions = {bucket: path.split("/")[-2] for bucket, path in folders.items()}
+    covered = wh.read_log("gold", "covered_silver", "silver_version string").agg(F.max("silver_version")).first()[0]
+    stored = [current_buckets(wh.spark, wh.version_paths("gold", t)) for t in ("fact_registration", *gold.PARTS)]
+    complete = covered is not None and all(s is not None and s[0] == total for s in stored)
+    changed = {bucket for bucket, version in versions.items() if not complete or version > covered}
+    if changed:
+        column = f"{'bucket' if len(changed) == len(folders) else 'changed'}_of_{total}"
+        rows = read_buckets(wh.spark, writes, changed).withColumn(column, bucket_of("dol_vehicle_id", total))
+        write_tables(wh, "gold", gold.build_parts(rows, column), partition_by=column)
+        wh.append(wh.spark.createDataFrame([(max(versions.values()),)], "silver_version string"), "gold", "covered_silver")
+
+    vehicles, locations, utilities, pairs = (wh.read("gold", t) for t in gold.PARTS)
+    dimensions = {"dim_vehicle": gold.dim_vehicle(vehicles), "dim_location": gold.dim_location(locations), "dim_utility": gold.dim_utility(utilities)}
+    counted = write_tables(wh, "gold", dimensions)
+    facts, newest = pairs.agg(F.sum("n_rows"), F.max("ingested_at")).first()
+    pairs = pairs.groupBy("vehicle_key", "location_key").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_registrations")])
+    star = gold.join_star(pairs, wh.read("gold", "dim_vehicle"), wh.read("gold", "dim_location"))
+    return _refresh_marts(wh, star, counted | {"fact_registration": facts}, newest, as_of)
+
+
 def measure(wh: Warehouse, silver_version: DataFrame, as_of) -> DataFrame:
     """Measure the nine checks on the current silver and gold and append them to the metric log."""
     rows = quality.measure_quality(
@@ -264,7 +302,7 @@ def daily_run(wh: Warehouse, stage: DataFrame, as_of, batch_id: str | None = Non
         batch_id = batch_name(stage.sparkSession, as_of)
     loaded = ingest(wh, stage, batch_id, as_of)
     current = catch_up_silver(wh, loaded)
-    gold_refresh(wh, current, as_of)
+    refresh_changed_gold(wh, as_of)
     measure(wh, current, as_of)
     row = reconcile(wh, batch_id, as_of)
     wh.append(audit.run_summary(row, as_of), "governance", "run_summary")

@@ -57,8 +57,8 @@ def utility_key():
     return surrogate_key("electric_utility")
 
 
-def fact_registration(silver: DataFrame) -> DataFrame:
-    """One row per silver row with registration, vehicle, location and utility keys.
+def fact_registration(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per silver row with registration, vehicle, location and utility keys, and the columns in ``keep``.
 
     ``registration_key`` is the MD5 of the vehicle id and stays NULL for a NULL id.
     """
@@ -73,6 +73,7 @@ def fact_registration(silver: DataFrame) -> DataFrame:
         "base_msrp",
         "vehicle_location",
         "ingested_at",
+        *keep,
     )
 
 
@@ -127,6 +128,11 @@ def star_counts(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("registration_key").alias("n_registrations"),
     )
+    return join_star(pairs, vehicles, locations, wa_only)
+
+
+def join_star(pairs: DataFrame, vehicles: DataFrame, locations: DataFrame, wa_only: bool = True) -> DataFrame:
+    """Counted key pairs with the attributes of their vehicles and locations."""
     loc = locations.where(F.col("is_wa_registration")) if wa_only else locations
     return pairs.join(vehicles, "vehicle_key").join(loc, "location_key")
 
@@ -190,6 +196,35 @@ def build_base(silver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+# What each bucket of silver adds to the dimensions and to the star.
+PARTS = ["vehicle_parts", "location_parts", "utility_parts", "pair_parts"]
+
+
+def build_parts(silver: DataFrame, bucket: str) -> dict[str, DataFrame]:
+    """The fact table and :data:`PARTS` of some silver rows, per value of the column ``bucket``.
+
+    Maxima and counts can be put together from those of the buckets, so a bucket that
+    did not change need not be read again.
+    """
+    fact = fact_registration(silver, keep=[bucket])
+    pairs = silver.groupBy(bucket, vehicle_key().alias("vehicle_key"), location_key().alias("location_key")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("dol_vehicle_id").alias("n_registrations"), F.max("ingested_at").alias("ingested_at")
+    )
+    parts = {
+        "vehicle_parts": silver.groupBy(bucket, *VEHICLE_ATTRS).agg(
+            F.max("electric_range").alias("electric_range"), F.bool_or("range_is_researched").alias("range_is_researched")
+        ),
+        "location_parts": silver.groupBy(bucket, *LOCATION_ATTRS).agg(
+            F.max("legislative_district").alias("legislative_district"),
+            F.max("census_tract").alias("census_tract"),
+            F.bool_or("is_wa_registration").alias("is_wa_registration"),
+        ),
+        "utility_parts": silver.select(bucket, "electric_utility").distinct(),
+        "pair_parts": pairs,
+    }
+    return {"fact_registration": fact} | {name: df.repartition(bucket) for name, df in parts.items()}
+
+
 def build_marts(star: DataFrame) -> dict[str, DataFrame]:
     """The three marts from the Washington star."""
     return {

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A bucket is to hold about so many rows; their number is set when a table is first put into buckets.
@@ -47,6 +47,11 @@ def current_buckets(spark: SparkSession, writes: list[str]) -> tuple[int, dict[i
     return (total, found) if found else None
 
 
+def bucket_of(key: str, total: int) -> Column:
+    """The bucket that a row with this key belongs to."""
+    return F.pmod(F.xxhash64(key), F.lit(total))
+
+
 def read_buckets(spark: SparkSession, writes: list[str], only: set[int] | None = None) -> DataFrame:
     """The current rows of a table, optionally only those of some buckets."""
     known = current_buckets(spark, writes)
@@ -72,7 +77,7 @@ def merged_buckets(
         total, column = max(LEAST_BUCKETS, -(-current.count() // ROWS_A_BUCKET)), "bucket_of_{}"
     else:
         total, column = known[0], "changed_of_{}"
-        touched = {row[0] for row in new_rows.select(F.pmod(F.xxhash64(key), F.lit(total))).distinct().collect()}
+        touched = {row[0] for row in new_rows.select(bucket_of(key, total)).distinct().collect()}
         current = read_buckets(spark, writes, touched)
     column = column.format(total)
-    return merge(current, new_rows).withColumn(column, F.pmod(F.xxhash64(key), F.lit(total))).repartition(column), column
+    return merge(current, new_rows).withColumn(column, bucket_of(key, total)).repartition(column), column

@@ -118,14 +118,14 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
         return path
 
-    def replace_counted(self, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
+    def replace_counted(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> tuple[str, int]:
         """:meth:`replace`, also returning the number of rows written.
 
         The count is collected by an ``Observation`` during the write itself, so
         the new version is not scanned again.
         """
         obs = Observation()
-        path = self.replace(df.observe(obs, F.count(F.lit(1)).alias("rows")), layer, name)
+        path = self.replace(df.observe(obs, F.count(F.lit(1)).alias("rows")), layer, name, partition_by)
         return path, int(obs.get["rows"])
 
     def read(self, layer: str, name: str) -> DataFrame:

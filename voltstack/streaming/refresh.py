@@ -15,7 +15,7 @@ def continuous_refresh(files: DataFrame, wh: Warehouse, checkpoint: str, as_of=N
     """Load a stream of files (``file_path``, ``content``) into the tables of the daily job.
 
     Each micro-batch appends the documents of files that bronze lacks, merges them into
-    silver together with any load that silver lacks, rebuilds gold, and measures the quality
+    silver together with any load that silver lacks, brings gold up to date, and measures the quality
     checks. Every step starts from what the tables hold, so after a stop a repeated
     micro-batch finishes what is missing and adds nothing twice; batch jobs and the stream
     skip each other's files. A finished micro-batch is not measured or logged again. Views over the marts follow. ``as_of`` is the load time
@@ -31,7 +31,7 @@ def continuous_refresh(files: DataFrame, wh: Warehouse, checkpoint: str, as_of=N
         now = as_of or f"{datetime.now():%Y-%m-%d %H:%M:%S}"
         loaded = daily.ingest(wh, batch, daily.batch_name(wh.spark, now), now)
         current = daily.catch_up_silver(wh, loaded)
-        daily.gold_refresh(wh, current, now)
+        daily.refresh_changed_gold(wh, now)
         daily.measure(wh, current, now)
         wh.write_epoch(wh.spark.range(1), "governance", finished, epoch)
 
