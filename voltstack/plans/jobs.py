@@ -660,3 +660,14 @@ def metrics_on_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = run(spark, tables_dir, wh, f"{_stream_dirs(wh)}/metrics", glob="ev_raw.parquet")
     query.awaitTermination()
     return logged_measurements(wh)
+
+
+def incident_stream(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """Stream the reconciliation log into incidents, each with its first run, its end and its worst status."""
+    from voltstack.streaming import incident_stream as run
+    from voltstack.streaming.incidents import audit_stream, incidents
+
+    wh = _warehouse(spark, "incidents")
+    runs = audit_stream(spark, f"{tables_dir.rstrip('/')}/run_audit_log.parquet*")
+    run(runs, wh, checkpoint or f"{_stream_dirs(wh)}/incidents").awaitTermination()
+    return incidents(wh)

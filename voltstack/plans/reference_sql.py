@@ -578,3 +578,18 @@ UNION ALL SELECT TIMESTAMP '2024-04-01 06:30:00', 'ORPHAN_FACT_COUNT', 'FACT_REG
     FROM fact WHERE location_key NOT IN (SELECT location_key FROM old_locations)
 UNION ALL SELECT TIMESTAMP '2024-04-01 06:30:00', 'UNUSED_KEY_COUNT', 'DIM_VEHICLE', 'VEHICLE_KEY', count(*)
     FROM old_vehicles WHERE vehicle_key NOT IN (SELECT vehicle_key FROM fact)"""
+
+
+QUERIES["incident_stream"] = """
+WITH runs AS (
+    SELECT *, count(CASE WHEN overall_status = 'PASS' THEN 1 END)
+              OVER (ORDER BY run_timestamp, audit_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS passes
+    FROM run_audit_log WHERE run_timestamp IS NOT NULL AND overall_status IN ('PASS', 'WARN', 'FAIL')
+),
+series AS (
+    SELECT passes, arg_min(audit_id, (run_timestamp, audit_id)) AS first_audit_id, min(run_timestamp) AS opened_at,
+           count(*) AS run_count, min(overall_status) AS worst_status
+    FROM runs WHERE overall_status <> 'PASS' GROUP BY passes
+)
+SELECT s.first_audit_id, s.opened_at, p.run_timestamp AS closed_at, s.run_count, s.worst_status
+FROM series s LEFT JOIN runs p ON p.passes = s.passes + 1 AND p.overall_status = 'PASS'"""
