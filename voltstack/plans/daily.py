@@ -4,6 +4,7 @@ Table layout under the warehouse root:
 
 * ``bronze/ev_raw``                 append-only log of loaded documents
 * ``bronze/ev_raw_keys``            per-load vehicle-id counts (what reconciliation counts)
+* ``bronze/ev_raw_redelivered``     current documents of files that were replaced after loading
 * ``silver/registrations``          versioned, in buckets of the vehicle id; a load writes
                                     those it touches. Stores the delivery-order columns
 * ``gold/<table>``                  fact, dimensions and marts, versioned
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstack.functions import batch_id_for
+from voltstack.operators import bounded_broadcast
 from voltstack.plans import audit, gold, monitoring, quality, silver
 from voltstack.sources import BRONZE_SCHEMA, Warehouse, follow_marts, merged_buckets, new_documents
 from voltstack.sources.buckets import bucket_of, current_buckets, read_buckets
@@ -59,10 +61,33 @@ def batch_name(spark: SparkSession, as_of) -> str:
     return spark.range(1).select(batch_id_for(F.lit(as_of).cast("timestamp_ntz"))).first()[0]
 
 
-def bronze(wh: Warehouse) -> DataFrame:
+REDELIVERED = "ev_raw_redelivered"
+# Largest number of replaced files whose paths are broadcast to bronze.
+BROADCAST_REDELIVERED = 500_000
+
+
+def loaded_log(wh: Warehouse) -> DataFrame:
+    """Every document that was ever loaded, also those of files that were replaced since."""
     return wh.read_log("bronze", "ev_raw", BRONZE_SCHEMA)
 
 
+def redelivered(wh: Warehouse) -> DataFrame | None:
+    """What replaced files hold now, with one row without a document for each; None if there are none."""
+    return wh.read("bronze", REDELIVERED).select(*loaded_log(wh).columns) if wh.versions("bronze", REDELIVERED) else None
+
+
+def replaced_paths(replaced: DataFrame) -> DataFrame:
+    return bounded_broadcast(replaced.select("file_name").distinct(), BROADCAST_REDELIVERED)
+
+
+def bronze(wh: Warehouse) -> DataFrame:
+    """The loaded documents as they are now."""
+    log, replaced = loaded_log(wh), redelivered(wh)
+    if replaced is None:
+        return log
+    return log.join(replaced_paths(replaced), "file_name", "left_anti").select(*log.columns).unionByName(replaced.where("raw_record IS NOT NULL"))
+
+
 def append_bronze(wh: Warehouse, rows: DataFrame) -> None:
     """Append documents to bronze, and their per-batch vehicle-id counts to the key index.
 
@@ -85,13 +110,18 @@ def bronze_key_index(wh: Warehouse) -> DataFrame:
     load unindexed; it is found by comparing batch ids and file names (two narrow
     columns of bronze) and indexed from its documents, so the counts never miss a load.
     """
-    index = wh.read_log("bronze", "ev_raw_keys", KEY_INDEX_SCHEMA)
-    missing = bronze(wh).select(*LOAD).distinct().join(index.select(*LOAD).distinct(), LOAD, "left_anti")
+    index, log = wh.read_log("bronze", "ev_raw_keys", KEY_INDEX_SCHEMA), loaded_log(wh)
+    missing = log.select(*LOAD).distinct().join(index.select(*LOAD).distinct(), LOAD, "left_anti")
     if missing.take(1):
-        gap = bronze(wh).join(missing, LOAD, "left_semi")
+        gap = log.join(missing, LOAD, "left_semi")
         wh.append(silver.bronze_keys(gap), "bronze", "ev_raw_keys")
         index = wh.read_log("bronze", "ev_raw_keys", KEY_INDEX_SCHEMA)
-    return index
+    replaced = redelivered(wh)
+    if replaced is None:
+        return index
+    # Replaced files are few; their ids are taken from what they hold now.
+    index = index.join(replaced_paths(replaced), "file_name", "left_anti").select(*index.columns)
+    return index.unionByName(silver.bronze_keys(replaced.where("raw_record IS NOT NULL")))
 
 
 def audit_log(wh: Warehouse) -> DataFrame:
@@ -110,7 +140,7 @@ def ingest(wh: Warehouse, stage: DataFrame, batch_id: str, as_of) -> DataFrame:
     """Append the not-yet-loaded ``.json`` files of ``stage`` to bronze; returns the appended rows."""
     # The new documents depend on what bronze already holds, so they are pinned
     # (checkpointed to the shared folder) before bronze changes under them.
-    rows = new_documents(stage, bronze(wh), batch_id, as_of).checkpoint(eager=True)
+    rows = new_documents(stage, loaded_log(wh), batch_id, as_of).checkpoint(eager=True)
     append_bronze(wh, rows)
     return rows
 

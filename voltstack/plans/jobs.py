@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from voltstack import DEFAULT_AS_OF
 from voltstack.operators import labelled_counts
-from voltstack.plans import audit, daily, gold, insights, monitoring, quality, semantic, silver
+from voltstack.plans import audit, daily, gold, insights, monitoring, quality, quarantine, redelivery, semantic, silver
 from voltstack.sources import (
     Warehouse,
     default_root,
@@ -584,6 +584,21 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.ingest(wh, stage, _batch_id(spark, DEFAULT_AS_OF), DEFAULT_AS_OF)
 
 
+def quarantine_load(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, batch_id: str | None = None) -> DataFrame:
+    """Load new files past malformed content; every document or element that was set aside, with its reason."""
+    wh = _warehouse(spark, "quarantine_load")
+    _attach(wh, tables_dir, "ev_raw", "bronze", "ev_raw")
+    aside = quarantine.quarantine_load(wh, read_table(spark, tables_dir, "stage_files"), batch_id or _batch_id(spark, as_of), as_of)
+    return aside.select("file_name", "file_row_number", "position", "reason")
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, batch_id: str | None = None) -> DataFrame:
+    """Take in files that were replaced after loading; per vehicle in them, what that changes in silver."""
+    wh, _ = _silver(spark, tables_dir, "redelivered_files")
+    _attach(wh, tables_dir, "ev_raw", "bronze", "ev_raw")
+    return redelivery.redelivered_files(wh, read_table(spark, tables_dir, "stage_files"), batch_id or _batch_id(spark, as_of), as_of)
+
+
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, refresh silver and gold, measure, reconcile and summarise; the run's audit row."""
     wh = _warehouse(spark, "daily_run")

@@ -9,6 +9,8 @@ job returns, not the way the job computes it.
 
 from __future__ import annotations
 
+import re
+
 AS_OF = "TIMESTAMP '2024-04-01 06:30:00'"
 
 # Every element of every document's data array, with lineage.
@@ -593,3 +595,59 @@ series AS (
 )
 SELECT s.first_audit_id, s.opened_at, p.run_timestamp AS closed_at, s.run_count, s.worst_status
 FROM series s LEFT JOIN runs p ON p.passes = s.passes + 1 AND p.overall_status = 'PASS'"""
+
+QUERIES["quarantine_load"] = _with(NEW_DOCS) + """,
+documents AS (SELECT file_name, file_row_number, CASE WHEN json_valid(raw_record) THEN raw_record END AS doc FROM bronze_all),
+elements AS (
+    SELECT file_name, file_row_number, CAST(generate_subscripts(els, 1) - 1 AS INTEGER) AS position, unnest(els) AS e
+    FROM (SELECT *, CASE WHEN json_type(doc, '$.data') = 'ARRAY' THEN json_extract(doc, '$.data[*]') END AS els FROM documents)
+),
+judged AS (
+    SELECT file_name, file_row_number, position,
+           CASE WHEN json_type(e) <> 'ARRAY' THEN 'ROW'
+                WHEN e->>21 IS NULL THEN 'ID'
+                WHEN (e->>13 IS NOT NULL AND (NOT regexp_full_match(e->>13, '-?[0-9]+') OR TRY_CAST(e->>13 AS INTEGER) IS NULL))
+                  OR (e->>18 IS NOT NULL AND (NOT regexp_full_match(e->>18, '-?[0-9]+') OR TRY_CAST(e->>18 AS INTEGER) IS NULL))
+                  OR (e->>19 IS NOT NULL AND (NOT regexp_full_match(e->>19, '-?[0-9]+') OR TRY_CAST(e->>19 AS BIGINT) IS NULL))
+                  OR (e->>20 IS NOT NULL AND (NOT regexp_full_match(e->>20, '-?[0-9]+') OR TRY_CAST(e->>20 AS INTEGER) IS NULL))
+                THEN 'NUMBER' END AS reason
+    FROM elements
+)
+SELECT * FROM judged WHERE reason IS NOT NULL
+UNION ALL
+SELECT file_name, file_row_number, NULL, 'DOCUMENT' FROM documents
+WHERE doc IS NULL OR json_type(doc) <> 'OBJECT' OR coalesce(json_type(doc, '$.data'), 'NULL') NOT IN ('ARRAY', 'NULL')"""
+
+
+def _renamed(sql: str, **names: str) -> str:
+    """``sql`` with other names for its tables."""
+    for old, new in names.items():
+        sql = re.sub(rf"\b{old}\b", new, sql)
+    return sql
+
+
+_NOW = _renamed(NEW_DOCS.replace("NOT IN (SELECT file_name", "IN (SELECT file_name"), new_docs="landed_docs")
+QUERIES["redelivered_files"] = _with(_NOW) + """,
+known AS (
+    SELECT file_name, file_row_number, raw_record FROM ev_raw
+    WHERE file_name IN (SELECT file_path FROM stage_files WHERE file_path LIKE '%.json')
+),
+landed AS (SELECT file_name, file_row_number, raw_record FROM landed_docs),
+replaced AS (
+    SELECT file_name FROM (SELECT * FROM known EXCEPT SELECT * FROM landed)
+    UNION SELECT file_name FROM (SELECT * FROM landed EXCEPT SELECT * FROM known)
+),
+corrected AS (
+    SELECT * FROM ev_raw WHERE file_name NOT IN (SELECT file_name FROM replaced)
+    UNION ALL SELECT * FROM landed_docs WHERE file_name IN (SELECT file_name FROM replaced)
+),""" + ",".join([FLAT, TYPED, SILVER]) + "," + _renamed(
+    ",".join([FLAT, TYPED, SILVER]), ev_raw="corrected", flat="flat_after", typed="typed_after", ranked="ranked_after", silver="silver_after"
+) + f""",
+touched AS (
+    SELECT dol_vehicle_id FROM typed WHERE file_name IN (SELECT file_name FROM replaced)
+    UNION SELECT dol_vehicle_id FROM typed_after WHERE file_name IN (SELECT file_name FROM replaced)
+)
+SELECT t.dol_vehicle_id, CASE WHEN b.ingested_at IS NULL THEN 'ADDED' WHEN a.ingested_at IS NULL THEN 'REMOVED'
+    WHEN {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _STATE)} THEN 'CHANGED' ELSE 'UNCHANGED' END AS change
+FROM touched t LEFT JOIN silver b ON t.dol_vehicle_id IS NOT DISTINCT FROM b.dol_vehicle_id
+LEFT JOIN silver_after a ON t.dol_vehicle_id IS NOT DISTINCT FROM a.dol_vehicle_id"""

@@ -21,8 +21,8 @@ def json_files(stage: DataFrame, suffix: str = ".json") -> DataFrame:
     return stage.where(F.col("file_path").endswith(suffix))
 
 
-def checked_document(spark: SparkSession) -> Column:
-    """The column ``raw_record``, failing the job where it is not one valid JSON document.
+def is_document(spark: SparkSession) -> Column:
+    """Whether ``raw_record`` is one valid JSON document.
 
     The parser stops at the end of the first value and so overlooks what follows it; a
     document is one value if it parses inside a list and inside an object. Repeated keys
@@ -31,17 +31,22 @@ def checked_document(spark: SparkSession) -> Column:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.col("raw_record")
     inside = [F.concat(F.lit("["), doc, F.lit("]")), F.concat(F.lit('{"d":'), doc, F.lit("}"))]
-    broken = F.try_parse_json(inside[0]).isNull() | F.try_parse_json(inside[1]).isNull()
-    return F.when(broken, F.raise_error(F.concat(F.lit("malformed JSON document in "), F.col("file_path")))).otherwise(doc)
+    return F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull()
+
+
+def checked_document(spark: SparkSession) -> Column:
+    """The column ``raw_record``, failing the job where it is not one valid JSON document."""
+    broken = F.raise_error(F.concat(F.lit("malformed JSON document in "), F.col("file_path")))
+    return F.when(is_document(spark), F.col("raw_record")).otherwise(broken)
 
 
-def new_documents(stage: DataFrame, bronze: DataFrame, batch_id: str, as_of) -> DataFrame:
+def new_documents(stage: DataFrame, bronze: DataFrame, batch_id: str, as_of, check: bool = True) -> DataFrame:
     """Bronze rows for every ``.json`` file not yet in bronze, one per JSON document.
 
     A file counts as loaded when any bronze row carries its path, so a loaded
     path that is re-delivered with new content is skipped. Documents that are
     not valid JSON make the job fail (``raise_error``), so a write of this frame
-    commits nothing in that case.
+    commits nothing in that case; without ``check`` they are returned like any other.
     """
     if batch_id is None:
         raise ValueError("batch_id must not be NULL")
@@ -50,7 +55,7 @@ def new_documents(stage: DataFrame, bronze: DataFrame, batch_id: str, as_of) ->
     new_paths = json_files(stage).select("file_path").join(loaded, on="file_path", how="left_anti").distinct()
     docs = split_documents(stage.join(bounded_broadcast(new_paths, BROADCAST_PATHS), on="file_path", how="left_semi"))
     return docs.select(
-        checked_document(stage.sparkSession).alias("raw_record"),
+        (checked_document(stage.sparkSession) if check else F.col("raw_record")).alias("raw_record"),
         F.col("file_path").alias("file_name"),
         "file_row_number",
         F.lit(as_of).cast("timestamp_ntz").alias("ingested_at"),

@@ -63,12 +63,14 @@ def read_buckets(spark: SparkSession, writes: list[str], only: set[int] | None =
 
 
 def merged_buckets(
-    spark: SparkSession, writes: list[str], new_rows: DataFrame, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> tuple[DataFrame, str]:
+    spark: SparkSession, writes: list[str], new_rows: DataFrame, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame],
+    drops: bool = False,
+) -> tuple[DataFrame, str | None]:
     """What to write next after ``new_rows`` came in, and the column to partition that write by.
 
-    ``merge(current, new_rows)`` gives the rows that replace the current ones; it may neither drop a key nor
-    depend on rows of other keys. Only the buckets that ``new_rows`` touch are read and returned.
+    ``merge(current, new_rows)`` gives the rows that replace the current ones; it may not depend on rows of
+    other keys, and drop keys only if ``drops`` is set. Only the buckets that ``new_rows`` touch are read and
+    returned, unless one of them ends up empty: no folder would stand for it, so all rows are written, in plain files.
     """
     new_rows = new_rows.checkpoint()
     known = current_buckets(spark, writes)
@@ -80,4 +82,9 @@ def merged_buckets(
         touched = {row[0] for row in new_rows.select(bucket_of(key, total)).distinct().collect()}
         current = read_buckets(spark, writes, touched)
     column = column.format(total)
+    if drops:
+        keys = new_rows.select(key).unionByName(current.select(key))
+        before, after = ({row[0] for row in df.select(bucket_of(key, total)).distinct().collect()} for df in (keys, merge(current, new_rows)))
+        if before - after:
+            return merge(read_buckets(spark, writes), new_rows), None
     return merge(current, new_rows).withColumn(column, bucket_of(key, total)).repartition(column), column
