@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from tests.builders import bronze, envelope, record, ts
 from voltstack.plans import daily, quarantine, silver
 from voltstack.sources import STAGE_SCHEMA, Warehouse
@@ -49,3 +51,19 @@ def test_bad_content_is_set_aside_and_the_rest_is_loaded(spark, scratch):
     texts = {r.text for r in found.where("reason = 'DOCUMENT'").collect()}
     assert texts == set(BROKEN)
     assert daily.unmerged_loads(wh).count() == 0
+
+
+def test_documents_are_parsed_once_for_silver_and_what_is_set_aside(spark, scratch, monkeypatch):
+    wh, parsed = Warehouse(spark, scratch), spark.sparkContext.accumulator(0)
+    docs = [(envelope(record(str(i)), "x"), f"{i}.json", 1, ts("2024-01-01 06:00:00"), "b0") for i in range(5)]
+    wh.append(bronze(spark, docs), "bronze", "ev_raw")
+
+    def seen(text):
+        parsed.add(1)
+        return text
+
+    stored = daily.bronze
+    monkeypatch.setattr(daily, "bronze", lambda wh: stored(wh).withColumn("raw_record", F.udf(seen)("raw_record")))
+    assert quarantine.quarantine_load(wh, landed(spark, {"none.txt": ""}), "b1", TIME).count() == 5
+    assert daily.current_silver(wh).count() == 5
+    assert parsed.value == 5

@@ -2,25 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
+from voltstack.sources.store import run_folder, written
 
-from pyspark.sql import DataFrame, SparkSession
-
-from voltstack.sources.store import shared_dir
-
-
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder path for this run under the session's shared checkpoint folder."""
-    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder as Parquet and read back.
-
-    Cuts the lineage without keeping anything on an executor: a lost executor
-    costs only the tasks it was running, and the rows never change between uses.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["run_folder", "written"]

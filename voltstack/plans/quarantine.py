@@ -13,24 +13,27 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltstack.operators import dedup_latest
 from voltstack.plans import daily, silver
 from voltstack.sources import BRONZE_SCHEMA, Warehouse, new_documents
-from voltstack.sources.bronze import is_document
+from voltstack.sources.bronze import parsed_document
+from voltstack.sources.store import written
 
 NUMBERS = {"model_year": "int", "electric_range": "int", "base_msrp": "bigint", "legislative_district": "int"}
 REJECTED_DOCUMENTS, QUARANTINE = "ev_raw_rejected", "quarantined_items"
 _ELEMENTS = "struct<data:array<string>>"
 
 
-def is_envelope(spark: SparkSession) -> Column:
-    """Whether ``raw_record`` is a JSON object whose ``data`` is an array, null or missing."""
-    data = F.try_variant_get(F.try_parse_json("raw_record"), "$.data", "variant")
-    usable = data.isNull() | F.is_variant_null(data) | F.try_variant_get(data, "$", "array<variant>").isNotNull()
-    return F.coalesce(is_document(spark) & F.col("raw_record").rlike(r"^\s*\{") & usable, F.lit(False))
+def with_envelopes(documents: DataFrame) -> DataFrame:
+    """``documents`` with their ``data`` member, and whether they are ``usable``: JSON objects whose ``data`` is an array, null or missing."""
+    parsed = documents.withColumn("parsed", parsed_document(documents.sparkSession))
+    parsed = parsed.withColumn("data", F.try_variant_get("parsed", "$.d.data", "variant"))
+    fits = F.col("data").isNull() | F.is_variant_null("data") | F.try_variant_get("data", "$", "array<variant>").isNotNull()
+    usable = F.col("parsed").isNotNull() & F.col("raw_record").rlike(r"^\s*\{") & fits
+    return parsed.withColumn("usable", F.coalesce(usable, F.lit(False))).drop("parsed")
 
 
 def _unfit(name: str, type_: str) -> Column:
@@ -45,15 +48,15 @@ def checked_rows(documents: DataFrame) -> DataFrame:
     aside is one row without ``position``.
     """
     # As text, elements keep their numbers as written; as variants, arrays can be told from text that looks like one.
-    arrays = F.try_variant_get(F.try_parse_json("raw_record"), "$.data", "array<array<variant>>")
+    arrays = F.try_variant_get("data", "$", "array<array<variant>>")
     elements = F.arrays_zip(F.from_json("raw_record", _ELEMENTS)["data"].alias("text"), arrays.alias("array"))
     items = F.transform(
         elements, lambda e, i: F.struct(i.cast("int").alias("position"), e["text"].alias("text"), e["array"].isNotNull().alias("is_array"))
     )
     whole = F.array(F.struct(F.lit(None).cast("int").alias("position"), F.col("raw_record").alias("text"), F.lit(False).alias("is_array")))
     lineage = ["file_name", "file_row_number", "ingested_at", "batch_id"]
-    fine = is_envelope(documents.sparkSession)
-    rows = silver.spread(documents).select(*lineage, F.explode(F.when(fine, items).otherwise(whole)).alias("item")).select(*lineage, "item.*")
+    rows = with_envelopes(silver.spread(documents)).select(*lineage, F.explode(F.when(F.col("usable"), items).otherwise(whole)).alias("item"))
+    rows = rows.select(*lineage, "item.*")
     rows = rows.withColumn("row", F.when(F.col("is_array"), F.from_json("text", "array<string>")))
     reason = (
         F.when(F.col("position").isNull(), "DOCUMENT")
@@ -64,6 +67,13 @@ def checked_rows(documents: DataFrame) -> DataFrame:
     return rows.select(*lineage, "position", "row", F.coalesce("text", F.lit("null")).alias("text"), reason.alias("reason"))
 
 
+def typed_rows(checked: DataFrame) -> DataFrame:
+    """Checked elements with the silver columns of the usable ones and the text of the others."""
+    usable = F.col("reason").isNull()
+    rows = checked.withColumn("row", F.when(usable, F.col("row"))).withColumn("text", F.when(~usable, F.col("text")))
+    return rows.select(*silver.typed_columns(lenient=True), *silver.LATEST_FIRST, "batch_id", "reason", "text")
+
+
 def rejected_documents(wh: Warehouse) -> DataFrame:
     """Malformed documents of loaded files, as long as the file wasn't replaced since."""
     log, replaced = wh.read_log("bronze", REJECTED_DOCUMENTS, BRONZE_SCHEMA), daily.redelivered(wh)
@@ -79,18 +89,19 @@ def quarantine_load(wh: Warehouse, stage: DataFrame, batch_id: str, as_of) -> Da
     """
     rejected = rejected_documents(wh)
     docs = new_documents(stage, daily.loaded_log(wh), batch_id, as_of, check=False)
-    docs = docs.withColumn("usable", is_envelope(wh.spark)).checkpoint()
+    docs = with_envelopes(docs).drop("data").checkpoint()
     # First the malformed ones: after a stop, the file still counts as new and the rest follows.
     malformed = docs.where("NOT usable").drop("usable").join(rejected, ["file_name", "file_row_number", "raw_record"], "left_anti")
     wh.append(malformed.select(*rejected.columns).checkpoint(), "bronze", REJECTED_DOCUMENTS)
     daily.append_bronze(wh, docs.where("usable").drop("usable"))
 
     merged = daily.unmerged_loads(wh)
-    rows = checked_rows(daily.bronze(wh).unionByName(rejected_documents(wh)))
+    rows = typed_rows(checked_rows(daily.bronze(wh).unionByName(rejected_documents(wh))))
+    # Stored, so that the documents are parsed once for both tables, and no filter repeats the parsing for each field it looks at.
+    rows = written(rows, "checked-rows")
     aside = rows.where("reason IS NOT NULL").select("file_name", "file_row_number", "position", "reason", "text", "batch_id", "ingested_at")
     wh.replace(aside, "governance", QUARANTINE)
-    typed = rows.where("reason IS NULL").select(*silver.typed_columns(lenient=True), *silver.LATEST_FIRST)
-    latest = dedup_latest(typed, ["dol_vehicle_id"], silver.LATEST_FIRST)
+    latest = dedup_latest(rows.where("reason IS NULL").drop("reason", "text", "batch_id"), ["dol_vehicle_id"], silver.LATEST_FIRST)
     wh.replace(latest.select(*silver.SILVER_COLUMNS, *silver.LINEAGE), "silver", "registrations")
     wh.append(merged, "silver", "merged_loads")
     return wh.read("governance", QUARANTINE)

@@ -21,8 +21,8 @@ def json_files(stage: DataFrame, suffix: str = ".json") -> DataFrame:
     return stage.where(F.col("file_path").endswith(suffix))
 
 
-def is_document(spark: SparkSession) -> Column:
-    """Whether ``raw_record`` is one valid JSON document.
+def parsed_document(spark: SparkSession) -> Column:
+    """``raw_record`` as the only member, ``d``, of an object; NULL where it isn't one valid JSON document.
 
     The parser stops at the end of the first value and so overlooks what follows it; a
     document is one value if it parses inside a list and inside an object. Repeated keys
@@ -31,7 +31,12 @@ def is_document(spark: SparkSession) -> Column:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.col("raw_record")
     inside = [F.concat(F.lit("["), doc, F.lit("]")), F.concat(F.lit('{"d":'), doc, F.lit("}"))]
-    return F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull()
+    return F.when(F.try_parse_json(inside[0]).isNotNull(), F.try_parse_json(inside[1]))
+
+
+def is_document(spark: SparkSession) -> Column:
+    """Whether ``raw_record`` is one valid JSON document."""
+    return parsed_document(spark).isNotNull()
 
 
 def checked_document(spark: SparkSession) -> Column:
