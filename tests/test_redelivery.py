@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.builders import bronze, envelope, record, ts
 from voltstack.plans import daily, gold, redelivery, silver
@@ -80,3 +81,24 @@ def test_a_malformed_file_changes_nothing(spark, scratch):
         redelivery.redelivered_files(wh, stage(spark, {"b.json": envelope(record("1")), "c.json": "{"}), "b4", DAYS[3])
     assert len(wh.versions("silver", "registrations")) == 1 and text(daily.current_silver(wh)) == before
     assert text(daily.bronze(wh)) == text(bronze(spark, docs))
+
+
+def test_documents_are_indexed_where_they_lie(spark, scratch, monkeypatch):
+    wh, read = Warehouse(spark, scratch), spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        read.add(1)
+        return text
+
+    stored = daily.loaded_log
+    monkeypatch.setattr(daily, "loaded_log", lambda wh: stored(wh).withColumn("raw_record", F.udf(seen)("raw_record")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large for it
+    try:
+        for names, loaded, reads in ((["a", "b", "c"], "abc", 3), (["d"], "abcd", 3 + 4)):
+            wh.append(bronze(spark, [(envelope(record(n)), f"{n}.json", 1, DAYS[0], "b1") for n in names]), "bronze", "ev_raw")
+            index = daily.bronze_key_index(wh).where("rows > 0")
+            assert sorted(r.dol_vehicle_id for r in index.collect()) == list(loaded)
+            assert read.value == reads  # shuffled for a join, they would be read twice each time
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

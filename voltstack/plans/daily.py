@@ -100,6 +100,8 @@ def append_bronze(wh: Warehouse, rows: DataFrame) -> None:
 
 # What identifies one load of one file.
 LOAD = ["batch_id", "file_name"]
+# Largest number of loads missing from the key index that is broadcast to bronze.
+BROADCAST_LOADS = 500_000
 KEY_INDEX_SCHEMA = "batch_id string, file_name string, dol_vehicle_id string, rows bigint"
 
 
@@ -113,7 +115,8 @@ def bronze_key_index(wh: Warehouse) -> DataFrame:
     index, log = wh.read_log("bronze", "ev_raw_keys", KEY_INDEX_SCHEMA), loaded_log(wh)
     missing = log.select(*LOAD).distinct().join(index.select(*LOAD).distinct(), LOAD, "left_anti")
     if missing.take(1):
-        gap = log.join(missing, LOAD, "left_semi")
+        # The documents stay where they are: without an index all of them are missing, and later on few.
+        gap = log.dropna(subset=LOAD) if index.isEmpty() else log.join(bounded_broadcast(missing, BROADCAST_LOADS), LOAD, "left_semi")
         wh.append(silver.bronze_keys(gap), "bronze", "ev_raw_keys")
         index = wh.read_log("bronze", "ev_raw_keys", KEY_INDEX_SCHEMA)
     replaced = redelivered(wh)
